@@ -25,6 +25,8 @@ _ACHIEVEMENT_ANSWER = "struct<achievementpercentages: struct<achievements: array
 
 # A variant, because the number 12.7 is a count and the string "12.7" is not.
 _PLAYER_ANSWER = "struct<response: struct<player_count: variant>>"
+# Nine in ten answers are spelled exactly so, and starting a JSON parser costs ten times as much as this match.
+_USUAL_PLAYER_ANSWER = r'\A\{"response":\{"player_count":(0|[1-9][0-9]{0,17}),"result":1\}\}\z'
 
 # Outcomes of a call that brought no usable body, and of one that brought a list.
 FAILED_OUTCOMES = ("no_reply", "http_error", "bad_body")
@@ -50,7 +52,7 @@ def is_down(status: Column) -> Column:
 
 def is_answered(status: Column, body: Column) -> Column:
     """Whether a call came back without an error and with a JSON object; never null."""
-    return F.when(~is_error(status), is_json_object(body)).otherwise(False)
+    return F.when(~is_error(status) & (body.rlike(_USUAL_PLAYER_ANSWER) | is_json_object(body)), True).otherwise(False)
 
 
 def player_answer(status: Column, body: Column) -> Column:
@@ -60,23 +62,24 @@ def player_answer(status: Column, body: Column) -> Column:
     unless the outcome is ``ok``.
     """
 
+    def verdict(outcome: Column, count: Column) -> Column:
+        return F.struct(outcome.alias("outcome"), count.alias("parsed_count"))
+
     def judge(answer: Column) -> Column:
         value = answer["response"]["player_count"]
         is_numeric = F.to_json(value).rlike(r'\A(?:-?[0-9]|"-?[0-9]+"\z)')
+        missing = _failure(status, answer).when(value.isNull() | F.is_variant_null(value), "no_count")
         return let(
             F.when(is_numeric, F.try_variant_get(value, "$", "bigint")),
-            lambda count: F.struct(
-                _failure(status, answer)
-                .when(value.isNull() | F.is_variant_null(value), "no_count")
-                .when(count.isNull(), "bad_count")
-                .otherwise("ok")
-                .alias("outcome"),
-                count.alias("parsed_count"),
-            ),
+            lambda count: verdict(missing.when(count.isNull(), "bad_count").otherwise("ok"), count),
         )
 
     without_count = F.from_json(F.lit("{}"), _PLAYER_ANSWER)
-    return let(F.when(~is_error(status), read_object(body, _PLAYER_ANSWER, without_count)), judge)
+    parsed = let(F.when(~is_error(status), read_object(body, _PLAYER_ANSWER, without_count)), judge)
+    return let(
+        F.when(~is_error(status), F.regexp_extract(body, _USUAL_PLAYER_ANSWER, 1)),
+        lambda digits: F.when(digits != "", verdict(F.lit("ok"), digits.try_cast("bigint"))).otherwise(parsed),
+    )
 
 
 def achievement_answer(status: Column, body: Column) -> Column:

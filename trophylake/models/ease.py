@@ -21,7 +21,7 @@ def fit_game_ease(lists: DataFrame, iterations: int = 10, shrinkage: float = 10.
     by their number plus ``shrinkage``. ``raw_ease`` is the first ease and ``adjusted_ease`` the last.
     """
     links = materialize(_links(materialize(lists)))
-    hot_games, hot_names = hot_keys(links, "appid"), hot_keys(links, "name")
+    hot_games, hot_bundles = hot_keys(links, "appid"), hot_keys(links, "bundle")
 
     def mean_over_list(value: str) -> Column:
         return F.sum(F.col("names") * F.col(value)) / F.sum("names")
@@ -37,10 +37,10 @@ def fit_game_ease(lists: DataFrame, iterations: int = 10, shrinkage: float = 10.
     for iteration in range(1, iterations):
         effects = (
             join_spread(links, games.select("appid", "adjusted_ease"), ["appid"], hot=hot_games)
-            .groupBy("name")
+            .groupBy("bundle")
             .agg((F.sum(F.col("percentage") - F.col("adjusted_ease")) / (F.count("*") + shrinkage)).alias("effect"))
         )
-        games = ease_given(join_spread(links, effects, ["name"], hot=hot_names))
+        games = ease_given(join_spread(links, effects, ["bundle"], hot=hot_bundles))
         if iteration % _ITERATIONS_PER_WRITE == 0:
             games = materialize(games)
     return games
@@ -52,15 +52,16 @@ def adjusted_game_ease(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _links(lists: DataFrame) -> DataFrame:
-    """The lists with each game's private names folded into one row that stands for that many ``names``.
+    """The lists with all names that exactly the same games use folded into one ``bundle`` of that many ``names``.
 
-    The effect of a name that only one game uses is linear in its percentage, so the mean of such
-    names behaves exactly as they do together. Most names are private, which makes iterations cheap.
+    An effect is linear in the percentages, so the mean of such names behaves exactly as they do
+    together. Most games have one bundle of their own and one per edition, which makes iterations cheap.
     """
-    shared = lists.groupBy("achievement_name").count().where(F.col("count") > 1)
-    name = F.when(F.col("count").isNull(), F.concat(F.lit("game "), "appid"))
+    # A set of games is known by its lowest id, its size and a 64-bit checksum of its members.
+    fingerprint = F.concat_ws("/", F.min("appid"), F.count("*"), F.bit_xor(F.xxhash64("appid")))
+    bundles = lists.groupBy("achievement_name").agg(fingerprint.alias("bundle"))
     return (
-        join_spread(lists, shared, ["achievement_name"], "left")
-        .groupBy("appid", name.otherwise(F.concat(F.lit("name "), "achievement_name")).alias("name"))
+        join_spread(lists, bundles, ["achievement_name"])
+        .groupBy("appid", "bundle")
         .agg(F.count("*").alias("names"), F.avg("percentage").alias("percentage"))
     )

@@ -26,7 +26,7 @@ _GRID_STEPS = 25
 
 def rarity_profiles(achievements: DataFrame, rule: SilverRule = DEFAULT_RULE) -> DataFrame:
     """For each game with a long enough current list, the share of that list in each rarity tier."""
-    tier = F.when(F.col("percentage").isNotNull(), rarity(F.col("percentage")))
+    tier = rarity(F.col("percentage"))
     shares = [F.avg((tier == name).cast("int")).alias(share) for name, share in zip(RARITIES, SHARES)]
     games = summarize_current_lists(achievements, *shares)
     return games.where(F.col("achievements") >= rule.min_achievements).drop("achievements")

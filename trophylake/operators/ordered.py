@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from trophylake.operators.skew import is_among, join_spread
+from trophylake.operators.skew import hot_keys, is_among, join_spread
 from trophylake.sources.storage import materialize
 
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -29,6 +29,10 @@ class Scan:
     combine: Callable[[Column, Column], Column] = F.coalesce
 
 
+# A function that is called like ``scan_in_order``.
+Scanner = Callable[..., DataFrame]
+
+
 def running_sum(value: Column) -> Scan:
     """Sum of a non-null value over the row and all rows before it."""
     return Scan(
@@ -86,23 +90,52 @@ def following(value: Column) -> Scan:
     )
 
 
-def scan_in_order(
-    rows: DataFrame, by: list[str], order: list[Column | str], hot: list | None = None, **scans: Scan
-) -> DataFrame:
+def scan_in_order(rows: DataFrame, by: list[str], order: list[Column | str], **scans: Scan) -> DataFrame:
     """Add one column per scan, computed over each group of ``by`` in the given order.
 
-    By default every group may be huge, and ``by`` may be empty. If ``hot`` lists the values of
-    ``by[0]`` that are large, only those are cut into blocks and the rest use a plain window.
+    Any group may be huge, and ``by`` may be empty. If most groups are small, use ``per_key_in_order``.
+    """
+    # The blocks are stored because range boundaries come from a sample, and both readers below must see the
+    # same ones. The input partition is the last range key so that a large group of tied rows is cut as well.
+    blocks = materialize(
+        rows.withColumn("_block", F.spark_partition_id())
+        .repartitionByRange(*by, *order, "_block")
+        .withColumn("_block", F.spark_partition_id())
+    )
+    block_key = F.struct(*by, "_block").alias("_block_key")
+    across = Window.partitionBy(*by).orderBy("_block")
+    # Only a block's first and last group can go on in another block, so this has at most two rows per block.
+    carried = (
+        blocks.groupBy(*by, "_block")
+        .agg(*[scan.summary(F.struct(*order)).alias(name) for name, scan in scans.items()])
+        .select(
+            block_key,
+            *[scan.across(F.col(name), across).alias(f"_carried_{name}") for name, scan in scans.items()],
+            F.count("*").over(across.rowsBetween(*_ALL)).alias("_blocks"),
+        )
+        .where(F.col("_blocks") > 1)
+    )
+    one_per_task = blocks.repartitionById(max(1, len(blocks.inputFiles())), "_block")
+    scanned = _scan_by_window(one_per_task, [*by, "_block"], order, **scans).select("*", block_key)
+    combined = [scan.combine(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, scan in scans.items()]
+    return scanned.join(F.broadcast(carried), "_block_key", "left").select(*rows.columns, *combined)
+
+
+def per_key_in_order(
+    rows: DataFrame, key: str, compute: Callable[[DataFrame, Scanner], DataFrame], hot: list | None = None
+) -> DataFrame:
+    """Run ``compute(rows, scan)``, all of whose groups include ``key``, in the way that suits each key's size.
+
+    Ordinary keys are shuffled once, and every aggregation and window of ``compute`` reuses that
+    partitioning. Hot keys get partial aggregation and ``scan_in_order``. Pass ``hot`` when ``rows``
+    is costly to compute and its hot keys are known from its source.
     """
-    if hot is None:
-        return _scan_blocks(rows, by, order, scans)
-    window = Window.partitionBy(*by).orderBy(*order)
     return _route(
         rows,
-        by[0],
-        hot,
-        small=lambda part: part.withColumns({name: scan.within(window) for name, scan in scans.items()}),
-        large=lambda part: _scan_blocks(part, by, order, scans),
+        key,
+        hot_keys(rows, key) if hot is None else hot,
+        small=lambda part: compute(part.repartition(key), _scan_by_window),
+        large=lambda part: compute(part, scan_in_order),
     )
 
 
@@ -112,8 +145,8 @@ def with_rank(
     """Add 1 plus the number of rows of the group that come strictly before the row; ties share a rank.
 
     Large groups are ranked from a tally of their distinct values, so their rows are never sorted.
-    ``rows`` is read more than once, and ``by`` and ``value`` must not be null. For ``hot`` see
-    ``scan_in_order``.
+    ``hot`` lists the large values of ``by[0]``; without it every group counts as large. ``rows`` is
+    read more than once, and ``by`` and ``value`` must not be null.
     """
     order = F.desc(value) if descending else F.asc(value)
 
@@ -141,36 +174,9 @@ def _route(
     return small(rows.where(~is_hot)).unionByName(large(rows.where(is_hot)))
 
 
-def _scan_blocks(rows: DataFrame, by: list[str], order: list[Column | str], scans: dict[str, Scan]) -> DataFrame:
-    # The blocks are stored because range boundaries come from a sample, and both readers below must see the
-    # same ones. The input partition is the last range key so that a large group of tied rows is cut as well.
-    blocks = materialize(
-        rows.withColumn("_block", F.spark_partition_id())
-        .repartitionByRange(*by, *order, "_block")
-        .withColumn("_block", F.spark_partition_id())
-    )
-    block_key = F.struct(*by, "_block").alias("_block_key")
-    across = Window.partitionBy(*by).orderBy("_block")
-    carried = (
-        blocks.groupBy(*by, "_block")
-        .agg(*[scan.summary(F.struct(*order)).alias(name) for name, scan in scans.items()])
-        .select(
-            block_key,
-            *[scan.across(F.col(name), across).alias(f"_carried_{name}") for name, scan in scans.items()],
-            F.count("*").over(across.rowsBetween(*_ALL)).alias("_blocks"),
-        )
-        .where(F.col("_blocks") > 1)
-    )
-    within = Window.partitionBy(*by, "_block").orderBy(*order)
-    # Only a block's first and last group can go on in another block: at most two rows per shuffle partition.
-    return (
-        blocks.select("*", block_key)
-        .join(F.broadcast(carried), "_block_key", "left")
-        .select(
-            *rows.columns,
-            *[scan.combine(scan.within(within), F.col(f"_carried_{name}")).alias(name) for name, scan in scans.items()],
-        )
-    )
+def _scan_by_window(rows: DataFrame, by: list[str], order: list[Column | str], **scans: Scan) -> DataFrame:
+    window = Window.partitionBy(*by).orderBy(*order)
+    return rows.withColumns({name: scan.within(window) for name, scan in scans.items()})
 
 
 def _add(own: Column, carried: Column) -> Column:

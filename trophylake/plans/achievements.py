@@ -27,21 +27,23 @@ def achievement_rows(
 ) -> DataFrame:
     """One row per count row and element of the list in its game's latest call; a failed call gives none.
 
-    ``problems`` receives the number of ``failed_answers`` and ``unreadable_percents`` among the
-    latest calls.
+    ``problems`` receives the number of count rows that got ``missing_answers`` or
+    ``failed_answers``, and the number of new rows with ``unreadable_percents``.
     """
     games = counted_games(counts if budget is None else within_achievement_budget(counts, calls, budget))
     # Only the latest call of each game is parsed, and lists are joined whole, before they are flattened.
     answers = with_achievement_answer(latest_per_game(calls, "http_status", "body"))
+    judged = answers.withColumn("unreadable", unreadable_percents(F.col("elements")))
+    lookups = join_spread(games, judged, ["appid"], "left", fan_out=_LONG_LIST)
     if problems is not None:
-        answers = answers.observe(
+        lookups = lookups.observe(
             problems,
+            F.count_if(F.col("outcome").isNull()).alias("missing_answers"),
             F.count_if(F.col("outcome").isin(*FAILED_OUTCOMES)).alias("failed_answers"),
-            F.coalesce(F.sum(unreadable_percents(F.col("elements"))), F.lit(0)).alias("unreadable_percents"),
+            F.coalesce(F.sum("unreadable"), F.lit(0)).alias("unreadable_percents"),
         )
-    lists = answers.where(F.col("outcome") == "ok").select("appid", F.col("fetched_at").alias("pulled_at"), "elements")
-    listed = join_spread(games.withColumnRenamed("name", "game_name"), lists, ["appid"], fan_out=_LONG_LIST)
-    return flatten_lists(listed).select(*BRONZE_ACHIEVEMENTS.names)
+    rows = flatten_lists(lookups).withColumnsRenamed({"name": "game_name", "fetched_at": "pulled_at"})
+    return rows.select(*BRONZE_ACHIEVEMENTS.names)
 
 
 def load_achievements(warehouse: Warehouse, counts: DataFrame, calls: DataFrame, budget: int | None = None) -> Load:

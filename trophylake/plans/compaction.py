@@ -2,8 +2,9 @@
 
 import math
 from dataclasses import replace
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trophylake.functions.utc import utc_week
@@ -41,9 +42,9 @@ def compact_by_week(
     rows = by_week()
     files = {week: math.ceil(count / rows_per_file) for week, count in _rows_per_segment(rows).items()}
     if files:
-        files_of_week = F.map_from_arrays(F.lit(list(files)), F.lit(list(files.values())))[F.col("segment")]
-        numbered = rows.withColumn("file_no", scatter(rows, files_of_week))
-        arranged = numbered.repartition(sum(files.values()), "segment", "file_no")
+        first_files = dict(zip(files, accumulate(files.values(), initial=0)))
+        numbered = rows.withColumn("file_no", _of_segment(first_files) + scatter(rows, _of_segment(files)))
+        arranged = numbered.repartitionById(sum(files.values()), "file_no")
         replace(warehouse, rows_per_file=0).overwrite(table, arranged.sortWithinPartitions("segment", "appid"), check)
     return weekly_layout(warehouse, table)
 
@@ -65,5 +66,9 @@ def weekly_layout(warehouse: Warehouse, table: Table = BRONZE_ACHIEVEMENTS) -> D
     return contents.join(files.withColumnRenamed("count", "file_count"), "week_start")
 
 
+def _of_segment(numbers: dict[str, int]) -> Column:
+    return F.map_from_arrays(F.lit(list(numbers)), F.lit(list(numbers.values())))[F.col("segment")]
+
+
 def _rows_per_segment(rows: DataFrame) -> dict[str, int]:
     return dict(rows.groupBy("segment").count().collect())

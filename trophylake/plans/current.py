@@ -32,23 +32,8 @@ def current_lists(achievements: DataFrame) -> DataFrame:
 
 
 def summarize_current_lists(achievements: DataFrame, *aggregates: Column) -> DataFrame:
-    """Per game with a non-empty current list, its number of ``achievements`` and any further aggregates.
-
-    Every pull is summarised and the latest summary kept, which takes one scan and no join. The
-    aggregates see one row per name with its lowest ``percentage`` and highest ``player_count``;
-    ``percentage`` is null for a name that is not on the list.
-    """
-    pulls = (
-        achievements.where(F.col("appid").isNotNull())
-        .groupBy("appid", "pulled_at", "achievement_name")
-        .agg(
-            F.min(F.when(is_listable(), F.col("percentage"))).alias("percentage"),
-            F.max("player_count").alias("player_count"),
-        )
-        .groupBy("appid", "pulled_at")
-        .agg(F.count("percentage").alias("achievements"), *aggregates)
-    )
-    return greatest_row(pulls, ["appid"], ["pulled_at"]).drop("pulled_at").where(F.col("achievements") > 0)
+    """Per game with a non-empty current list, its number of ``achievements`` and further aggregates of that list."""
+    return current_lists(achievements).groupBy("appid").agg(F.count("*").alias("achievements"), *aggregates)
 
 
 def current_catalog(catalog: DataFrame) -> DataFrame:
@@ -57,6 +42,9 @@ def current_catalog(catalog: DataFrame) -> DataFrame:
 
 
 def current_counts(counts: DataFrame) -> DataFrame:
-    """Each game's highest ``player_count`` at its latest ``pulled_at``."""
-    known = counts.where(F.col("appid").isNotNull()).select("appid", "player_count", "pulled_at")
-    return greatest_row(known, ["appid"], ["pulled_at"])
+    """Each game's highest ``player_count`` at its latest ``pulled_at``, from count or achievement rows."""
+    known = counts.where(F.col("appid").isNotNull())
+    pulls = known.groupBy("appid", "pulled_at").agg(F.max("player_count").alias("player_count"))
+    return pulls.groupBy("appid").agg(
+        F.max_by("player_count", "pulled_at").alias("player_count"), F.max("pulled_at").alias("pulled_at")
+    )

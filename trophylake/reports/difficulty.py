@@ -11,7 +11,7 @@ from trophylake.functions.text import studio_name
 from trophylake.functions.tiers import RARITIES, price_band, rarity
 from trophylake.operators.ordered import position, scan_in_order, with_rank
 from trophylake.operators.skew import hot_keys
-from trophylake.plans.current import current_catalog, current_lists, summarize_current_lists
+from trophylake.plans.current import current_catalog, current_counts, current_lists, summarize_current_lists
 from trophylake.plans.gold import unlocked
 from trophylake.plans.silver import is_played
 from trophylake.settings import DEFAULT_RULE, SilverRule
@@ -43,13 +43,10 @@ def hardest_games(spark: SparkSession, data_dir: str, rule: SilverRule = DEFAULT
 
 def easiest_full_completion(spark: SparkSession, data_dir: str, rule: SilverRule = DEFAULT_RULE) -> DataFrame:
     """Rank played games by their rarest achievement, which caps the share of players who complete them fully."""
-    listed = F.when(F.col("percentage").isNotNull(), F.struct("percentage", "achievement_name"))
+    achievements = read_input(spark, data_dir, BRONZE_ACHIEVEMENTS)
     games = (
-        summarize_current_lists(
-            read_input(spark, data_dir, BRONZE_ACHIEVEMENTS),
-            F.max("player_count").alias("player_count"),
-            F.min(listed).alias("rarest"),
-        )
+        summarize_current_lists(achievements, F.min(F.struct("percentage", "achievement_name")).alias("rarest"))
+        .join(current_counts(achievements), "appid")
         .where((F.col("achievements") >= rule.min_achievements) & is_played(rule))
         .select(
             "appid",
@@ -93,16 +90,18 @@ def owners_price_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give completion by range of owners and by price band, with all subtotals; a null means all values."""
     games = summarize_current_lists(read_input(spark, data_dir, BRONZE_ACHIEVEMENTS), F.sum("percentage").alias("total"))
     catalog = current_catalog(read_input(spark, data_dir, BRONZE_CATALOG))
-    return (
+    sums = [F.sum(name).alias(name) for name in ("games", "achievements", "total")]
+    cells = (
         games.join(catalog, "appid", "left")
         .withColumns({"owners": F.coalesce("owners", F.lit("unknown")), "price_band": price_band(F.col("price"))})
+        .withColumn("games", F.lit(1))
         .cube("owners", "price_band")
-        .agg(
-            F.count("*").alias("games"),
-            F.sum("achievements").alias("achievements"),
-            (F.sum("total") / F.sum("achievements")).alias("avg_completion_percent"),
-        )
+        .agg(*sums)
     )
+    # The cube of no games has no rows, but a dashboard still needs its grand total.
+    nothing = spark.range(0, 1, 1, 1).select(F.lit(0).alias("games"), F.lit(0).alias("achievements"))
+    totals = cells.unionByName(nothing, allowMissingColumns=True).groupBy("owners", "price_band").agg(*sums)
+    return totals.withColumn("avg_completion_percent", F.try_divide("total", "achievements")).drop("total")
 
 
 def game_difficulty(achievements: DataFrame) -> DataFrame:

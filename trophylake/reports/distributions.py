@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trophylake.functions.tiers import is_percentage, popularity_band, valid_percentage
-from trophylake.operators.ordered import group_sum, running_sum, scan_in_order
-from trophylake.operators.skew import hot_keys
+from trophylake.operators.ordered import Scanner, group_sum, per_key_in_order, running_sum
 from trophylake.plans.silver import played_rows, silver_games
 from trophylake.settings import DEFAULT_RULE, SilverRule
 from trophylake.sources.inputs import read_input
@@ -50,25 +49,8 @@ def game_completion_quartiles(spark: SparkSession, data_dir: str, rule: SilverRu
     aggregate would hold all of a game's values in one task.
     """
     played = played_rows(read_input(spark, data_dir, BRONZE_ACHIEVEMENTS), rule)
-    tally = (
-        played.withColumn("percentage", valid_percentage(F.col("percentage")))
-        .groupBy("appid", "percentage")
-        .agg(F.count("*").alias("played"), F.count("percentage").alias("used"))
-    )
-    counted = scan_in_order(
-        tally,
-        ["appid"],
-        ["percentage"],
-        hot_keys(played, "appid"),
-        through=running_sum(F.col("used")),
-        row_count=group_sum(F.col("used")),
-        silver_rows=group_sum(F.col("played")),
-    )
-    return (
-        counted.where((F.col("silver_rows") >= rule.min_achievements) & (F.col("used") > 0))
-        .groupBy("appid", "row_count")
-        .agg(*[_quantile(share).alias(name) for name, share in _QUARTILES.items()])
-    )
+    games = per_key_in_order(played.withColumn("percentage", valid_percentage(F.col("percentage"))), "appid", _quartiles)
+    return games.where(F.col("played") >= rule.min_achievements).drop("played")
 
 
 def difficulty_by_popularity(spark: SparkSession, data_dir: str, rule: SilverRule = DEFAULT_RULE) -> DataFrame:
@@ -87,6 +69,20 @@ def difficulty_by_popularity(spark: SparkSession, data_dir: str, rule: SilverRul
     )
 
 
+def _quartiles(played: DataFrame, scan: Scanner) -> DataFrame:
+    tally = played.groupBy("appid", "percentage").agg(F.count("*").alias("rows"), F.count("percentage").alias("used"))
+    counted = scan(
+        tally,
+        ["appid"],
+        ["percentage"],
+        through=running_sum(F.col("used")),
+        row_count=group_sum(F.col("used")),
+        played=group_sum(F.col("rows")),
+    )
+    quartiles = [_quantile(share).alias(name) for name, share in _QUARTILES.items()]
+    return counted.where(F.col("used") > 0).groupBy("appid", "played", "row_count").agg(*quartiles)
+
+
 def _quantile(share: float) -> Column:
     def value_at(place: Column) -> Column:
         return F.min(F.when(F.col("through") > place, F.col("percentage")))

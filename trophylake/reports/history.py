@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trophylake.functions.utc import MICROS_PER_WEEK, micros_between
-from trophylake.operators.ordered import following, group_size, position, previous, scan_in_order
+from trophylake.operators.ordered import Scanner, following, group_size, per_key_in_order, position, previous
 from trophylake.operators.skew import hot_keys, join_spread
 from trophylake.plans.current import clean_lists
 from trophylake.plans.lookups import named_games
@@ -18,30 +18,7 @@ def game_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     Any change starts a version, also one of case or back to an earlier title. If rows of the same
     instant disagree, the greatest name counts.
     """
-    catalog = named_games(read_input(spark, data_dir, BRONZE_CATALOG))
-    hot = hot_keys(catalog, "appid")
-    sightings = scan_in_order(
-        catalog.groupBy("appid", F.col("pulled_at").alias("valid_from")).agg(F.max("name").alias("name")),
-        ["appid"],
-        ["valid_from"],
-        hot,
-        old_name=previous(F.col("name")),
-        sighting_no=position(),
-        all_sightings=group_size(),
-    )
-    versions = scan_in_order(
-        sightings.where(~F.col("name").eqNullSafe(F.col("old_name"))),
-        ["appid"],
-        ["valid_from"],
-        hot,
-        version_no=position(),
-        valid_to=following(F.col("valid_from")),
-        next_sighting_no=following(F.col("sighting_no")),
-    )
-    length = F.coalesce("next_sighting_no", F.col("all_sightings") + 1) - F.col("sighting_no")
-    return versions.select(
-        "appid", F.col("version_no").cast("int"), "name", "valid_from", "valid_to", length.alias("sightings")
-    )
+    return per_key_in_order(named_games(read_input(spark, data_dir, BRONZE_CATALOG)), "appid", _name_versions)
 
 
 def achievement_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,15 +29,7 @@ def achievement_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     achievements = read_input(spark, data_dir, BRONZE_ACHIEVEMENTS).where(F.col("appid").isNotNull())
     hot = hot_keys(achievements, "appid")
-    pulled_at = F.col("pulled_at")
-    pulls = scan_in_order(
-        achievements.select("appid", "pulled_at").distinct(),
-        ["appid"],
-        ["pulled_at"],
-        hot,
-        before=previous(pulled_at),
-        after=following(pulled_at),
-    )
+    pulls = per_key_in_order(achievements.select("appid", "pulled_at").distinct(), "appid", _neighbouring_pulls, hot)
     names = achievements.select("appid", "pulled_at", "achievement_name").where(F.col("achievement_name").isNotNull())
     both_sides = F.stack(F.lit(2), "before", "pulled_at", F.lit(True), "pulled_at", "after", F.lit(False))
     sides = join_spread(names, pulls, ["appid", "pulled_at"], hot=hot).select(
@@ -77,14 +46,40 @@ def achievement_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def completion_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the completion of each achievement that was seen at least twice moved over the pulls."""
-    achievements = read_input(spark, data_dir, BRONZE_ACHIEVEMENTS)
-    observations = scan_in_order(
-        clean_lists(achievements, "pulled_at"),
-        ["appid", "achievement_name"],
-        ["pulled_at"],
-        hot_keys(achievements, "appid"),
-        before=previous(F.col("percentage")),
+    return per_key_in_order(read_input(spark, data_dir, BRONZE_ACHIEVEMENTS), "appid", _drift)
+
+
+def _name_versions(catalog: DataFrame, scan: Scanner) -> DataFrame:
+    sightings = scan(
+        catalog.groupBy("appid", F.col("pulled_at").alias("valid_from")).agg(F.max("name").alias("name")),
+        ["appid"],
+        ["valid_from"],
+        old_name=previous(F.col("name")),
+        sighting_no=position(),
+        all_sightings=group_size(),
+    )
+    versions = scan(
+        sightings.where(~F.col("name").eqNullSafe(F.col("old_name"))),
+        ["appid"],
+        ["valid_from"],
+        version_no=position(),
+        valid_to=following(F.col("valid_from")),
+        next_sighting_no=following(F.col("sighting_no")),
+    )
+    length = F.coalesce("next_sighting_no", F.col("all_sightings") + 1) - F.col("sighting_no")
+    return versions.select(
+        "appid", F.col("version_no").cast("int"), "name", "valid_from", "valid_to", length.alias("sightings")
     )
+
+
+def _neighbouring_pulls(pulls: DataFrame, scan: Scanner) -> DataFrame:
+    pulled_at = F.col("pulled_at")
+    return scan(pulls, ["appid"], ["pulled_at"], before=previous(pulled_at), after=following(pulled_at))
+
+
+def _drift(achievements: DataFrame, scan: Scanner) -> DataFrame:
+    lowest = clean_lists(achievements, "pulled_at")
+    observations = scan(lowest, ["appid", "achievement_name"], ["pulled_at"], before=previous(F.col("percentage")))
     first, last = F.min_by("percentage", "pulled_at"), F.max_by("percentage", "pulled_at")
     weeks = micros_between(F.min("pulled_at"), F.max("pulled_at")) / MICROS_PER_WEEK
     return (

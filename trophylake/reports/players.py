@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trophylake.functions.utc import MICROS_PER_SECOND, micros_between, utc_date
-from trophylake.operators.ordered import last_known, scan_in_order, with_rank
+from trophylake.operators.ordered import Scanner, last_known, per_key_in_order, with_rank
 from trophylake.operators.skew import hot_keys, join_spread
 from trophylake.plans.calls import CALL_ORDER, readings, with_player_answer
 from trophylake.settings import DEFAULT_RULE, SilverRule
@@ -52,8 +52,7 @@ def player_count_as_of_call(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("is_question", F.col("reading").isNull())
     )
     hot = hot_keys(player_calls.select("appid").union(asked.select("appid")), "appid")
-    order = ["fetched_at", "is_question", "call_id"]
-    matched = scan_in_order(events, ["appid"], order, hot, known=last_known(F.col("reading"))).where("is_question")
+    matched = per_key_in_order(events, "appid", _questions_with_last_reading, hot)
     age = F.floor(micros_between("known.counted_at", "fetched_at") / MICROS_PER_SECOND)
     return matched.select("call_id", "appid", "fetched_at", "known.*", age.alias("age_seconds"))
 
@@ -84,3 +83,8 @@ def daily_player_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("peak_players") - F.max("peak_players").over(calendar.rangeBetween(-1, -1))).alias("peak_change"),
         "day_rank",
     )
+
+
+def _questions_with_last_reading(events: DataFrame, scan: Scanner) -> DataFrame:
+    order = ["fetched_at", "is_question", "call_id"]
+    return scan(events, ["appid"], order, known=last_known(F.col("reading"))).where("is_question")

@@ -1,4 +1,4 @@
-"""Answers that were landed as JSON lines, in one ``landed_date=YYYY-MM-DD`` subfolder per day."""
+"""Answers that were landed as JSON lines, in one subfolder per day whose name ends in its date, YYYY-MM-DD."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,14 +18,14 @@ def read_response_lines(spark: SparkSession, folder: str) -> DataFrame:
     A line is damaged unless all of it is a JSON object of the declared types with a ``call_id``.
     """
     call_type = "struct<" + ", ".join(": ".join(column.split()) for column in CALL_COLUMNS.split(",")) + ">"
-    lines = spark.read.schema("value string, landed_date date").text(folder)
-    parsed = lines.select("*", "_metadata.file_path", read_object(F.col("value"), call_type).alias("call"))
+    lines = spark.read.text(folder, recursiveFileLookup=True)
+    parsed = lines.select("value", "_metadata.file_path", read_object(F.col("value"), call_type).alias("call"))
     is_damaged = F.col("call.call_id").isNull()
     return parsed.select(
         F.when(~is_damaged, F.col("call")).alias("call"),
         F.when(is_damaged, F.col("value")).alias("line"),
         F.when(is_damaged, F.col("file_path")).alias("file_name"),
-        "landed_date",
+        F.regexp_extract("file_path", r"([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]+$", 1).try_cast("date").alias("landed_date"),
     )
 
 
