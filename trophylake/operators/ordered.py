@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from trophylake.operators.skew import hot_keys, is_among, join_spread
+from trophylake.operators.skew import hot_keys, is_hot, join_aggregate
 from trophylake.sources.storage import materialize
 
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -122,9 +122,9 @@ def scan_in_order(rows: DataFrame, by: list[str], order: list[Column | str], **s
 
 
 def per_key_in_order(
-    rows: DataFrame, key: str, compute: Callable[[DataFrame, Scanner], DataFrame], hot: list | None = None
+    rows: DataFrame, keys: list[str], compute: Callable[[DataFrame, Scanner], DataFrame], hot: list[int] | None = None
 ) -> DataFrame:
-    """Run ``compute(rows, scan)``, all of whose groups include ``key``, in the way that suits each key's size.
+    """Run ``compute(rows, scan)``, all of whose groups include ``keys``, in the way that suits each key's size.
 
     Ordinary keys are shuffled once, and every aggregation and window of ``compute`` reuses that
     partitioning. Hot keys get partial aggregation and ``scan_in_order``. Pass ``hot`` when ``rows``
@@ -132,20 +132,20 @@ def per_key_in_order(
     """
     return _route(
         rows,
-        key,
-        hot_keys(rows, key) if hot is None else hot,
-        small=lambda part: compute(part.repartition(key), _scan_by_window),
+        keys,
+        hot_keys(rows, keys) if hot is None else hot,
+        small=lambda part: compute(part.repartition(*keys), _scan_by_window),
         large=lambda part: compute(part, scan_in_order),
     )
 
 
 def with_rank(
-    rows: DataFrame, name: str, by: list[str], value: str, descending: bool = False, hot: list | None = None
+    rows: DataFrame, name: str, by: list[str], value: str, descending: bool = False, hot: list[int] | None = None
 ) -> DataFrame:
     """Add 1 plus the number of rows of the group that come strictly before the row; ties share a rank.
 
     Large groups are ranked from a tally of their distinct values, so their rows are never sorted.
-    ``hot`` lists the large values of ``by[0]``; without it every group counts as large. ``rows`` is
+    ``hot`` has the ``hot_keys`` of ``by``; without it every group counts as large. ``rows`` is
     read more than once, and ``by`` and ``value`` must not be null.
     """
     order = F.desc(value) if descending else F.asc(value)
@@ -156,22 +156,22 @@ def with_rank(
     def from_tally(part: DataFrame) -> DataFrame:
         tally = scan_in_order(part.groupBy(*by, value).count(), by, [order], through=running_sum(F.col("count")))
         ranks = tally.select(*by, value, (F.col("through") - F.col("count") + 1).alias(name))
-        return join_spread(part, ranks, [value, *by])
+        return join_aggregate(part, ranks, [*by, value])
 
-    return from_tally(rows) if hot is None else _route(rows, by[0], hot, from_window, from_tally)
+    return from_tally(rows) if hot is None else _route(rows, by, hot, from_window, from_tally)
 
 
 def _route(
     rows: DataFrame,
-    key: str,
-    hot: list,
+    keys: list[str],
+    hot: list[int],
     small: Callable[[DataFrame], DataFrame],
     large: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     if not hot:
         return small(rows)
-    is_hot = is_among(key, hot)
-    return small(rows.where(~is_hot)).unionByName(large(rows.where(is_hot)))
+    in_hot_key = is_hot(keys, hot)
+    return small(rows.where(~in_hot_key)).unionByName(large(rows.where(in_hot_key)))
 
 
 def _scan_by_window(rows: DataFrame, by: list[str], order: list[Column | str], **scans: Scan) -> DataFrame:

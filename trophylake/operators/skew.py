@@ -1,44 +1,64 @@
-"""Finding keys that are too large for one task, and joining on them evenly.
+"""Joining and sorting evenly when one key holds a large share of the rows.
 
 Adaptive execution splits a skewed join only when both sides come straight from a shuffle. Joining
 rows to an aggregate over the same key, the usual shape here, is not covered, so hot keys are
-salted explicitly. Which keys count as hot affects speed only, never a result.
+salted explicitly. What is decided here affects speed only, never a result.
+
+All three joins are inner, left, semi or anti joins to a side with one row per key:
+
+* ``join_spread`` shuffles both sides and takes any columns.
+* ``join_table`` first tries to broadcast a stored side, so that the rows need not be shuffled.
+* ``join_aggregate`` does the same for a side that has yet to be computed.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
+
+from trophylake.sources.storage import materialize
 
 ROWS_PER_TASK_SETTING = "spark.trophylake.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 250_000
+BROADCAST_ROWS_SETTING = "spark.trophylake.broadcastRows"
+DEFAULT_BROADCAST_ROWS = 2_000_000
 
-# A key beyond the largest 10,000 has under 0.01 % of the rows and takes the ordinary path.
-_MAX_HOT_KEYS = 10_000
+_FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
+# A key that is not among this many largest has under a quarter of the rows of an average partition.
+_HOT_KEYS_PER_PARTITION = 4
 _SAMPLED_ROWS_AT_LIMIT = 100
-_BYTES_PER_KEY = 8
+_BYTES_PER_HASH = 8
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that share a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(rows: DataFrame, key: str, fan_out: int = 1) -> list:
-    """Values of ``key`` with more rows than one task should get, judged from a sample of that column.
+def hot_keys(rows: DataFrame, keys: list[str], fan_out: int = 1) -> list[int]:
+    """Hashes of the keys with more rows than one task should get, judged from a sample of the key columns.
 
     ``fan_out`` is the number of rows that each row may turn into later. No job is run for input
     so small that all of it fits one task.
     """
-    limit = max(1, int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK))) // fan_out)
-    keys = rows.select(key)
-    if _estimated_bytes(keys) < limit * _BYTES_PER_KEY:
+    if _fits_one_task(rows, fan_out):
         return []
+    limit = _rows_per_task(rows.sparkSession, fan_out)
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
-    crowded = keys.sample(fraction, seed=0).groupBy(key).count().where(F.col("count") > limit * fraction)
-    return [row[key] for row in crowded.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).collect()]
+    sampled = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("hash")).count()
+    crowded = sampled.where(F.col("count") > limit * fraction).orderBy(F.desc("count"))
+    most = _HOT_KEYS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    return [row.hash for row in crowded.limit(most).collect()]
+
 
+def is_hot(keys: list[str], hot: list[int]) -> Column:
+    """Whether a row's key is among the result of ``hot_keys``; never null."""
+    return F.xxhash64(*keys).isin(hot)
 
-def is_among(key: str, values: list) -> Column:
-    """Whether the key is one of the values, which may include ``None``; never null."""
-    return F.coalesce(F.col(key).isin([value for value in values if value is not None]), F.lit(None in values))
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are of fixed width and, by their exact count, few enough to send to every executor."""
+    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+    return all(isinstance(field.dataType, _FIXED_WIDTH) for field in rows.schema) and rows.count() <= limit
 
 
 def scatter(rows: DataFrame, slices: Column) -> Column:
@@ -51,32 +71,57 @@ def scatter(rows: DataFrame, slices: Column) -> Column:
 
 
 def join_spread(
-    rows: DataFrame, per_key: DataFrame, on: list[str], how: str = "inner", hot: list | None = None, fan_out: int = 1
+    rows: DataFrame,
+    per_key: DataFrame,
+    on: list[str],
+    how: str = "inner",
+    hot: list[int] | None = None,
+    fan_out: int = 1,
 ) -> DataFrame:
-    """An inner, left, semi or anti join to a side that has one row, or few, per key.
+    """Scatter the rows of hot keys over all shuffle partitions, and copy only their partners to each.
 
-    Rows with a hot value of ``on[0]`` are scattered over all shuffle partitions, and only their
-    partners in ``per_key`` are copied to each. Pass ``hot`` when ``rows`` is costly to compute and
-    its hot keys are known from its source.
+    Pass ``hot`` when ``rows`` is costly to compute and its hot keys are known from its source.
     """
     if hot is None:
-        hot = hot_keys(rows, on[0], fan_out)
+        hot = hot_keys(rows, on, fan_out)
     if not hot:
         return rows.join(per_key, on, how)
     slices = shuffle_partitions(rows.sparkSession)
-    is_hot = is_among(on[0], hot)
-    salted = rows.withColumn("_salt", F.when(is_hot, scatter(rows, F.lit(slices))).otherwise(0))
-    copied = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, slices - 1).otherwise(0))))
+    in_hot_key = is_hot(on, hot)
+    salted = rows.withColumn("_salt", F.when(in_hot_key, scatter(rows, F.lit(slices))).otherwise(0))
+    copied = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(in_hot_key, slices - 1).otherwise(0))))
     if fan_out > 1:
         # Few bytes go in and many come out, so Spark must neither broadcast nor coalesce the slices.
         salted = salted.repartition(slices, *on, "_salt").hint("merge")
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def join_table(rows: DataFrame, per_key: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """Broadcast a stored side if it ``fits_broadcast``, and otherwise ``join_spread``."""
+    if _fits_one_task(rows):
+        return rows.join(per_key, on, how)
+    if fits_broadcast(per_key):
+        return rows.join(F.broadcast(per_key), on, how)
+    return join_spread(rows, per_key, on, how)
+
+
+def join_aggregate(rows: DataFrame, per_key: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """Store a computed side and ``join_table``; by itself Spark learns its size only after shuffling both sides."""
+    if _fits_one_task(rows):
+        return rows.join(per_key, on, how)
+    return join_table(rows, materialize(per_key), on, how)
+
+
 def sort_evenly(rows: DataFrame, *order: Column | str) -> DataFrame:
     """A global sort in which a large group of tied rows is still shared between tasks."""
     return rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def _rows_per_task(spark: SparkSession, fan_out: int) -> int:
+    return max(1, int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK))) // fan_out)
+
+
+def _fits_one_task(rows: DataFrame, fan_out: int = 1) -> bool:
+    """Judged without a job, from the size that ``explain("cost")`` shows for one narrow column."""
+    estimate = rows.select(F.xxhash64(rows.columns[0]))._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(estimate) < _rows_per_task(rows.sparkSession, fan_out) * _BYTES_PER_HASH

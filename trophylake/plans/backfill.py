@@ -41,7 +41,7 @@ def weekly_summaries(achievements: DataFrame, rule: SilverRule = DEFAULT_RULE) -
         .groupBy("appid")
         .agg(F.min("week").alias("admitted"))
     )
-    standings = join_spread(_standings(played), admissions, ["appid"], hot=hot_keys(played, "appid"))
+    standings = join_spread(_standings(played), admissions, ["appid"], hot=hot_keys(played, ["appid"]))
 
     all_weeks = dated.select("week").distinct().agg(F.collect_list("week")).scalar()
     weeks_in_force = F.filter(

@@ -13,7 +13,7 @@ from trophylake.functions.payloads import (
     page_state,
 )
 from trophylake.functions.text import to_integer
-from trophylake.operators.skew import join_spread
+from trophylake.operators.skew import join_table
 from trophylake.plans.loads import Load, append_load
 from trophylake.sources.inputs import read_input
 from trophylake.sources.warehouse import Warehouse
@@ -32,9 +32,6 @@ LOADED_CATALOG = Table(BRONZE_CATALOG.layer, BRONZE_CATALOG.name, f"crawl_id big
 
 MISSING_PAGE = "missing"
 
-# The service lists up to this many games on a page, so a page weighs as much as that many rows.
-ENTRIES_PER_PAGE = 1_000
-
 
 def first_gaps(states: DataFrame) -> DataFrame:
     """Per crawl, the lowest number from ``first_page`` up that has no good page.
@@ -86,8 +83,7 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
 
 def usable_pages(pages: DataFrame, stops: DataFrame) -> DataFrame:
     """One copy of each page that comes before its crawl's stop."""
-    stop_pages = stops.select("crawl_id", "stop_page")
-    with_stop = join_spread(pages.drop("landed_at"), stop_pages, ["crawl_id"], fan_out=ENTRIES_PER_PAGE)
+    with_stop = join_table(pages.drop("landed_at"), stops.select("crawl_id", "stop_page"), ["crawl_id"])
     return distinct_pages(with_stop.where((F.col("page") >= 0) & (F.col("page") < F.col("stop_page"))))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from trophylake.functions.text import is_blank
 from trophylake.functions.tiers import is_percentage
 from trophylake.operators.latest import greatest_row
-from trophylake.operators.skew import join_spread
+from trophylake.operators.skew import join_aggregate
 from trophylake.sources.inputs import read_input
 from trophylake.sources.warehouse import Warehouse
 from trophylake.tables import BRONZE_ACHIEVEMENTS, BRONZE_PLAYER_COUNTS, Table
@@ -47,7 +47,8 @@ def with_reasons(achievements: DataFrame, counts: DataFrame) -> DataFrame:
     """Add ``reasons``: the names of all rules that the row breaks, joined by commas; empty for a valid row."""
     counted = counts.select("appid", F.lit(True).alias("is_counted")).distinct()
     reasons = F.concat_ws(",", *[F.when(broken, rule) for rule, broken in _rules().items()])
-    return join_spread(achievements, counted, ["appid"], "left").select(*achievements.columns, reasons.alias("reasons"))
+    looked_up = join_aggregate(achievements, counted, ["appid"], "left")
+    return looked_up.select(*achievements.columns, reasons.alias("reasons"))
 
 
 def validate(warehouse: Warehouse, achievements: DataFrame, counts: DataFrame) -> Validation:

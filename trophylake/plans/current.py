@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trophylake.functions.tiers import is_percentage
 from trophylake.operators.latest import greatest_row
-from trophylake.operators.skew import join_spread
+from trophylake.operators.skew import join_aggregate
 from trophylake.tables import BRONZE_CATALOG
 
 
@@ -28,7 +28,7 @@ def latest_pulls(achievements: DataFrame) -> DataFrame:
 def current_lists(achievements: DataFrame) -> DataFrame:
     """Each game's current list: the ``clean_lists`` rows of its latest pull."""
     listable = achievements.where(is_listable()).select("appid", "pulled_at", "achievement_name", "percentage")
-    return clean_lists(join_spread(listable, latest_pulls(achievements), ["appid", "pulled_at"], "left_semi"))
+    return clean_lists(join_aggregate(listable, latest_pulls(achievements), ["appid", "pulled_at"], "left_semi"))
 
 
 def summarize_current_lists(achievements: DataFrame, *aggregates: Column) -> DataFrame:
@@ -38,7 +38,8 @@ def summarize_current_lists(achievements: DataFrame, *aggregates: Column) -> Dat
 
 def current_catalog(catalog: DataFrame) -> DataFrame:
     """Each game's latest catalogue row; ties go to the greatest, comparing columns from left to right."""
-    return greatest_row(catalog.where(F.col("appid").isNotNull()).select(*BRONZE_CATALOG.names), ["appid"], ["pulled_at"])
+    known = catalog.where(F.col("appid").isNotNull()).select(*BRONZE_CATALOG.names)
+    return greatest_row(known, ["appid"], ["pulled_at"])
 
 
 def current_counts(counts: DataFrame) -> DataFrame:

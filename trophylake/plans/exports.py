@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trophylake.functions.tiers import popularity_band, rarity
 from trophylake.operators.ordered import group_size, position, scan_in_order
-from trophylake.operators.skew import join_spread
+from trophylake.operators.skew import join_table
 from trophylake.plans.gold import unlocked
 from trophylake.plans.silver import played_rows, silver_games, silver_rows
 from trophylake.settings import DEFAULT_RULE, SilverRule
@@ -27,7 +27,8 @@ def draw_games(achievements: DataFrame, rule: SilverRule = DEFAULT_RULE, seed: i
     with_lot = games.withColumn("lot", F.xxhash64(F.lit(seed), "appid"))
     queue = scan_in_order(with_lot, ["band_low"], ["lot", "appid"], place=position(), games=group_size())
     drawn = F.ceil(F.col("games") / one_in)
-    return queue.where(F.col("place") <= drawn).withColumn("weight", F.col("games") / drawn).select(*SAMPLED_GAMES.names)
+    chosen = queue.where(F.col("place") <= drawn).withColumn("weight", F.col("games") / drawn)
+    return chosen.select(*SAMPLED_GAMES.names)
 
 
 def sample_games_by_popularity(
@@ -42,7 +43,7 @@ def sample_games_by_popularity(
     achievements = read_input(spark, data_dir, BRONZE_ACHIEVEMENTS)
     games = warehouse.overwrite(SAMPLED_GAMES, draw_games(achievements, rule, seed))
     played = played_rows(achievements, rule).select(*SAMPLED_ACHIEVEMENTS.names)
-    warehouse.overwrite(SAMPLED_ACHIEVEMENTS, join_spread(played, games.select("appid"), ["appid"], "left_semi"))
+    warehouse.overwrite(SAMPLED_ACHIEVEMENTS, join_table(played, games.select("appid"), ["appid"], "left_semi"))
     return games
 
 

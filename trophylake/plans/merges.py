@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trophylake.operators.latest import newer_wins
-from trophylake.operators.skew import join_spread
+from trophylake.operators.skew import join_table
 from trophylake.plans.calls import answered_lists, flatten_lists, latest_per_game, readings
 from trophylake.plans.catalog import catalog_rows, crawl_stops, usable_pages
 from trophylake.plans.current import clean_lists, current_catalog, current_counts, current_lists, latest_pulls
@@ -49,7 +49,7 @@ def replace_lists(warehouse: Warehouse, achievement_calls: DataFrame) -> DataFra
     is_newer = F.col("pulled_at").isNull() | (F.col("fetched_at") > F.col("pulled_at"))
     newer = materialize(landed.where(is_newer).select("appid", F.col("fetched_at").alias("pulled_at"), "elements"))
 
-    untouched = join_spread(before, newer.select("appid"), ["appid"], "left_anti")
+    untouched = join_table(before, newer.select("appid"), ["appid"], "left_anti")
     after = warehouse.overwrite(CURRENT_LISTS, untouched.unionByName(clean_lists(flatten_lists(newer))))
     # The times go second: a run that dies in between just applies the same lists again.
     warehouse.overwrite(LIST_TIMES, latest_pulls(times.unionByName(newer.drop("elements"))))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trophylake.operators.skew import join_spread
+from trophylake.operators.skew import join_aggregate
 from trophylake.settings import DEFAULT_RULE, SilverRule
 from trophylake.sources.inputs import read_input
 from trophylake.sources.warehouse import Warehouse
@@ -35,7 +35,7 @@ def silver_rows(achievements: DataFrame, rule: SilverRule = DEFAULT_RULE, only:
     ``only`` narrows the result to ``appid`` and the named columns.
     """
     played = played_rows(achievements, rule).select(["appid", *only] if only else SILVER_ACHIEVEMENTS.names)
-    return join_spread(played, silver_games(achievements, rule).select("appid"), ["appid"], "left_semi")
+    return join_aggregate(played, silver_games(achievements, rule).select("appid"), ["appid"], "left_semi")
 
 
 def build_silver(warehouse: Warehouse, achievements: DataFrame, rule: SilverRule = DEFAULT_RULE) -> DataFrame:

@@ -76,13 +76,15 @@ def call_outages(spark: SparkSession, data_dir: str, min_calls: int = 3) -> Data
     """Find runs of at least three consecutive calls in which a service was down for a caller.
 
     The calls of one run have the same number of working calls before them, which names the run.
+    Copies change that number but not which calls share it, so they are dropped from the runs only.
     """
     down = is_down(F.col("http_status")).alias("is_down")
-    calls = read_all_calls(spark, data_dir).select("endpoint", "caller_id", *CALL_ORDER, "appid", down).distinct()
+    calls = read_all_calls(spark, data_dir).select("endpoint", "caller_id", *CALL_ORDER, "appid", down)
     working = (~F.col("is_down")).cast("int")
     runs = (
         scan_in_order(calls, ["endpoint", "caller_id"], CALL_ORDER, run=running_sum(working))
         .where("is_down")
+        .distinct()
         .groupBy("endpoint", "caller_id", "run")
         .agg(
             F.min_by("call_id", F.struct(*CALL_ORDER)).alias("first_call_id"),

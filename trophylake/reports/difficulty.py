@@ -73,7 +73,7 @@ def achievement_rarity_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank every unlocked achievement by rarity within its game and among all games; ties share a rank."""
     achievements = materialize(unlocked(current_lists(read_input(spark, data_dir, BRONZE_ACHIEVEMENTS))))
     overall = with_rank(achievements, "global_rank", [], "percentage")
-    ranked = with_rank(overall, "game_rank", ["appid"], "percentage", hot=hot_keys(achievements, "appid"))
+    ranked = with_rank(overall, "game_rank", ["appid"], "percentage", hot=hot_keys(achievements, ["appid"]))
     rarer_share = (F.col("global_rank") - 1) / achievements.agg(F.count("*")).scalar()
     return ranked.select(*achievements.columns, "game_rank", "global_rank", rarer_share.alias("rarer_share"))
 
@@ -88,7 +88,8 @@ def developer_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def owners_price_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give completion by range of owners and by price band, with all subtotals; a null means all values."""
-    games = summarize_current_lists(read_input(spark, data_dir, BRONZE_ACHIEVEMENTS), F.sum("percentage").alias("total"))
+    achievements = read_input(spark, data_dir, BRONZE_ACHIEVEMENTS)
+    games = summarize_current_lists(achievements, F.sum("percentage").alias("total"))
     catalog = current_catalog(read_input(spark, data_dir, BRONZE_CATALOG))
     sums = [F.sum(name).alias(name) for name in ("games", "achievements", "total")]
     cells = (

@@ -30,7 +30,7 @@ def completion_histogram(spark: SparkSession, data_dir: str, rule: SilverRule =
         .withColumn("played", F.sum("count").over(Window.partitionBy("appid")))
         .where((F.col("played") >= rule.min_achievements) & F.col("bucket_low").isNotNull())
     )
-    every_bucket = spark.range(0, 100, _BUCKET_WIDTH, 1).select(F.col("id").alias("bucket_low"), F.lit(0).alias("count"))
+    every_bucket = spark.range(0, 100, _BUCKET_WIDTH, 1).toDF("bucket_low").withColumn("count", F.lit(0))
     buckets = (
         per_game.unionByName(every_bucket, allowMissingColumns=True)
         .groupBy(F.col("bucket_low").cast("int").alias("bucket_low"))
@@ -49,7 +49,8 @@ def game_completion_quartiles(spark: SparkSession, data_dir: str, rule: SilverRu
     aggregate would hold all of a game's values in one task.
     """
     played = played_rows(read_input(spark, data_dir, BRONZE_ACHIEVEMENTS), rule)
-    games = per_key_in_order(played.withColumn("percentage", valid_percentage(F.col("percentage"))), "appid", _quartiles)
+    percentages = played.select("appid", valid_percentage(F.col("percentage")).alias("percentage"))
+    games = per_key_in_order(percentages, ["appid"], _quartiles)
     return games.where(F.col("played") >= rule.min_achievements).drop("played")
 
 

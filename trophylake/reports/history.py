@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trophylake.functions.utc import MICROS_PER_WEEK, micros_between
 from trophylake.operators.ordered import Scanner, following, group_size, per_key_in_order, position, previous
-from trophylake.operators.skew import hot_keys, join_spread
+from trophylake.operators.skew import join_aggregate
 from trophylake.plans.current import clean_lists
 from trophylake.plans.lookups import named_games
 from trophylake.sources.inputs import read_input
@@ -18,7 +18,7 @@ def game_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     Any change starts a version, also one of case or back to an earlier title. If rows of the same
     instant disagree, the greatest name counts.
     """
-    return per_key_in_order(named_games(read_input(spark, data_dir, BRONZE_CATALOG)), "appid", _name_versions)
+    return per_key_in_order(named_games(read_input(spark, data_dir, BRONZE_CATALOG)), ["appid"], _name_versions)
 
 
 def achievement_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,11 +28,10 @@ def achievement_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     out of it. A name that is on only one side of a step has changed.
     """
     achievements = read_input(spark, data_dir, BRONZE_ACHIEVEMENTS).where(F.col("appid").isNotNull())
-    hot = hot_keys(achievements, "appid")
-    pulls = per_key_in_order(achievements.select("appid", "pulled_at").distinct(), "appid", _neighbouring_pulls, hot)
+    pulls = per_key_in_order(achievements.select("appid", "pulled_at").distinct(), ["appid"], _neighbouring_pulls)
     names = achievements.select("appid", "pulled_at", "achievement_name").where(F.col("achievement_name").isNotNull())
     both_sides = F.stack(F.lit(2), "before", "pulled_at", F.lit(True), "pulled_at", "after", F.lit(False))
-    sides = join_spread(names, pulls, ["appid", "pulled_at"], hot=hot).select(
+    sides = join_aggregate(names, pulls, ["appid", "pulled_at"]).select(
         "appid", "achievement_name", both_sides.alias("previous_pulled_at", "pulled_at", "is_later")
     )
     change_type = F.when(F.bool_and("is_later"), "added").when(~F.bool_or("is_later"), "removed")
@@ -46,7 +45,7 @@ def achievement_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def completion_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the completion of each achievement that was seen at least twice moved over the pulls."""
-    return per_key_in_order(read_input(spark, data_dir, BRONZE_ACHIEVEMENTS), "appid", _drift)
+    return per_key_in_order(read_input(spark, data_dir, BRONZE_ACHIEVEMENTS), ["appid", "achievement_name"], _drift)
 
 
 def _name_versions(catalog: DataFrame, scan: Scanner) -> DataFrame:

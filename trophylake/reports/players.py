@@ -51,8 +51,8 @@ def player_count_as_of_call(spark: SparkSession, data_dir: str) -> DataFrame:
         .unionByName(asked.distinct(), allowMissingColumns=True)
         .withColumn("is_question", F.col("reading").isNull())
     )
-    hot = hot_keys(player_calls.select("appid").union(asked.select("appid")), "appid")
-    matched = per_key_in_order(events, "appid", _questions_with_last_reading, hot)
+    hot = hot_keys(player_calls.select("appid").union(asked.select("appid")), ["appid"])
+    matched = per_key_in_order(events, ["appid"], _questions_with_last_reading, hot)
     age = F.floor(micros_between("known.counted_at", "fetched_at") / MICROS_PER_SECOND)
     return matched.select("call_id", "appid", "fetched_at", "known.*", age.alias("age_seconds"))
 
@@ -73,7 +73,7 @@ def daily_player_trend(spark: SparkSession, data_dir: str) -> DataFrame:
             F.avg("player_count").alias("avg_players"),
         )
     )
-    crowded_days = hot_keys(days, "reading_date")
+    crowded_days = hot_keys(days, ["reading_date"])
     ranked = with_rank(days, "day_rank", ["reading_date"], "peak_players", descending=True, hot=crowded_days)
     # A game has one row per date, so this window is bounded by the calendar.
     calendar = Window.partitionBy("appid").orderBy(F.unix_date("reading_date"))

@@ -58,7 +58,7 @@ def similar_achievement_lists(spark: SparkSession, data_dir: str, min_similarity
     groups = materialize(name_groups(read_input(spark, data_dir, BRONZE_ACHIEVEMENTS)))
     members = groups.select(F.explode("games").alias("appid"), "names")
     sizes = members.groupBy("appid").agg(F.sum("names"))
-    hot = hot_keys(members, "appid", fan_out=MAX_GAMES_PER_NAME)
+    hot = hot_keys(members, ["appid"], fan_out=MAX_GAMES_PER_NAME)
     pairs = linked_games(groups)
     for side in "ab":
         pairs = join_spread(pairs, sizes.toDF(f"appid_{side}", f"names_{side}"), [f"appid_{side}"], hot=hot)
