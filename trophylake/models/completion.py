@@ -24,9 +24,9 @@ def completion_features(lists: DataFrame) -> DataFrame:
     pattern = F.regexp_replace("achievement_name", r"\p{L}+", "a")
     rows = materialize(lists.withColumn("pattern", pattern))
     rows = rows.withColumn("known", F.when(~F.col("held_out"), F.col("percentage")))
-    levelled = _with_mean_of_others(rows, "game_level", "appid", "known", 0, hot_keys(rows, "appid"))
+    levelled = _with_mean_of_others(rows, "game_level", "appid", "known", 0, hot_keys(rows, ["appid"]))
     gaps = levelled.withColumn("gap", F.col("known") - F.col("game_level"))
-    featured = _with_mean_of_others(gaps, "pattern_effect", "pattern", "gap", _PATTERN_SHRINKAGE, hot_keys(rows, "pattern"))
+    featured = _with_mean_of_others(gaps, "pattern_effect", "pattern", "gap", _PATTERN_SHRINKAGE, hot_keys(rows, ["pattern"]))
     return featured.select(*lists.columns, "game_level", "pattern_effect")
 
 

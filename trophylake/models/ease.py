@@ -21,7 +21,7 @@ def fit_game_ease(lists: DataFrame, iterations: int = 10, shrinkage: float = 10.
     by their number plus ``shrinkage``. ``raw_ease`` is the first ease and ``adjusted_ease`` the last.
     """
     links = materialize(_links(materialize(lists)))
-    hot_games, hot_bundles = hot_keys(links, "appid"), hot_keys(links, "bundle")
+    hot_games, hot_bundles = hot_keys(links, ["appid"]), hot_keys(links, ["bundle"])
 
     def mean_over_list(value: str) -> Column:
         return F.sum(F.col("names") * F.col(value)) / F.sum("names")

@@ -38,7 +38,7 @@ def admit_to_silver(warehouse: Warehouse, gate: str, load_no: int, rows: DataFra
     tallies = Table("ops", f"{gate}_tallies", "appid bigint, played bigint", _LOAD)
     waiting = Table("ops", f"{gate}_waiting", SILVER_BY_LOAD.columns, _LOAD)
     arrived = played_rows(rows, rule).withColumn("arrived_in", F.lit(load_no)).select(*waiting.names)
-    hot = hot_keys(arrived, "appid")
+    hot = hot_keys(arrived, ["appid"])
 
     warehouse.replace_partition(tallies, load_no, arrived.groupBy("appid").agg(F.count("*").alias("played")))
     is_earlier = F.col("load_no") < load_no

@@ -9,14 +9,7 @@ from trophylake.functions.json_text import unpack
 from trophylake.functions.payloads import FAILED_OUTCOMES, GOOD_PAGE, achievement_answer, page_state
 from trophylake.operators.skew import hot_keys, join_spread
 from trophylake.plans.calls import flatten_lists
-from trophylake.plans.catalog import (
-    ENTRIES_PER_PAGE,
-    LOADED_CATALOG,
-    MISSING_PAGE,
-    catalog_rows,
-    distinct_pages,
-    first_gaps,
-)
+from trophylake.plans.catalog import LOADED_CATALOG, MISSING_PAGE, catalog_rows, distinct_pages, first_gaps
 from trophylake.sources.storage import cached
 from trophylake.sources.warehouse import Warehouse
 from trophylake.streaming.feed import CATCH_UP, Cadence, Feed
@@ -25,6 +18,8 @@ from trophylake.tables import ACHIEVEMENT_RESPONSES, CALL_COLUMNS, CATALOG_PAGES
 _BATCH = "batch_id bigint"
 # A batch reads the state that the one before it left and writes the other turn, so repeating it is harmless.
 _TURN = "turn int"
+# The service lists up to this many games on a page, so a page weighs as much as that many rows.
+_ENTRIES_PER_PAGE = 1_000
 
 STREAMED_CATALOG = Table("bronze", "streamed_catalog", LOADED_CATALOG.columns, _BATCH)
 CRAWL_PROGRESS = Table("ops", "crawl_progress", "crawl_id bigint, stop_page int, stop_reason string", _TURN)
@@ -52,7 +47,7 @@ def release_pages(warehouse: Warehouse, pages: DataFrame, batch_id: int) -> None
     starts = warehouse.read(CRAWL_PROGRESS).where(was_last).select("crawl_id", F.col("stop_page").alias("first_page"))
     held = warehouse.read(HELD_PAGES).where(was_last).drop("turn")
     arrived = pages.withColumn("state", page_state(F.col("body"))).select(*HELD_PAGES.names).unionByName(held)
-    hot = hot_keys(arrived, "crawl_id", ENTRIES_PER_PAGE)
+    hot = hot_keys(arrived, ["crawl_id"], _ENTRIES_PER_PAGE)
     with_start = join_spread(arrived, starts, ["crawl_id"], "left", hot).fillna({"first_page": 0})
 
     with cached(with_start.where(F.col("page") >= F.col("first_page"))) as unreleased:

@@ -44,7 +44,7 @@ class LiveTable:
 
     def hot_keys(self) -> list:
         """The values of the first key column with more rows than one task should get."""
-        return hot_keys(self.warehouse.read(self._changes), self.key[0])
+        return hot_keys(self.warehouse.read(self._changes), [self.key[0]])
 
     @property
     def _changes(self) -> Table:
