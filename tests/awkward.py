@@ -101,10 +101,11 @@ def _calls(random: Random, bodies: list[str]) -> list[tuple]:
 
 
 def _list_body(random: Random) -> str:
-    elements = [
-        _mostly(random, {"name": _mostly(random, f"A0_{n}", TITLES), "percent": random.choice(PERCENTS)}, ODD_ELEMENTS, 0.05)
-        for n in range(random.choice([0, 3, 9, 10, 14]))
+    usual = [
+        {"name": _mostly(random, f"A0_{number}", TITLES), "percent": random.choice(PERCENTS)}
+        for number in range(random.choice([0, 3, 9, 10, 14]))
     ]
+    elements = [_mostly(random, element, ODD_ELEMENTS, 0.05) for element in usual]
     return _mostly(random, json.dumps({"achievementpercentages": {"achievements": elements}}), NO_LISTS)
 
 

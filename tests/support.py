@@ -3,8 +3,9 @@
 import json
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta, timezone
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -12,8 +13,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from trophylake.operators.skew import ROWS_PER_TASK_SETTING
+from trophylake.operators.skew import BROADCAST_ROWS_SETTING, ROWS_PER_TASK_SETTING
+from trophylake.plans.run_metrics import RUN_METRICS
 from trophylake.sources.inputs import input_name
+from trophylake.sources.warehouse import Warehouse
 from trophylake.tables import (
     ACHIEVEMENT_RESPONSES,
     BRONZE_ACHIEVEMENTS,
@@ -36,6 +39,7 @@ INPUT_TABLES = (
 # Makes small tables take the paths that large, skewed ones take: salted shuffle joins and groups cut into blocks.
 AS_IF_LARGE = {
     ROWS_PER_TASK_SETTING: "12",
+    BROADCAST_ROWS_SETTING: "10",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
@@ -54,7 +58,9 @@ def at(days: float = 0, **more: float) -> datetime:
     return datetime(2025, 1, 6, tzinfo=timezone.utc) + timedelta(days=days, **more)
 
 
-def call(call_id: int, appid: int, when: datetime, body: str | None, status: int | None = 200, caller: int = 1) -> tuple:
+def call(
+    call_id: int, appid: int, when: datetime, body: str | None, status: int | None = 200, caller: int = 1
+) -> tuple:
     return call_id, appid, caller, when, when + timedelta(seconds=5), status, body
 
 
@@ -68,6 +74,11 @@ def catalog_row(appid: int | None, name: str | None, when: datetime, **fields: o
     return tuple(values.get(column) for column in BRONZE_CATALOG.names)
 
 
+def pull(appid: int | None, percentages: Mapping, when: datetime | None = None, players: int = 5) -> list[tuple]:
+    """The bronze rows of one game's list, from percentages by name."""
+    return [(appid, f"Game {appid}", name, value, players, when or at()) for name, value in percentages.items()]
+
+
 def count_body(count: object) -> str:
     return json.dumps({"response": {"player_count": count, "result": 1}})
 
@@ -126,6 +137,17 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
 
 
+def metrics_of(warehouse: Warehouse, subject: str) -> dict[str, float | None]:
+    """The figures that have been reported about a subject."""
+    return {metric: value for _, about, metric, value in rows_of(warehouse.read(RUN_METRICS)) if about == subject}
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same column names, types and rows in any order; floats may differ as sums in another order do."""
     actual, expected = (each.toArrow() if isinstance(each, DataFrame) else each for each in (actual, expected))

@@ -32,7 +32,9 @@ _USUAL_PLAYER_ANSWER = r'\A\{"response":\{"player_count":(0|[1-9][0-9]{0,17}),"r
 FAILED_OUTCOMES = ("no_reply", "http_error", "bad_body")
 LISTED_OUTCOMES = ("empty_list", "ok")
 
+# States of a page that lists games, and of the one with which a complete crawl ends.
 GOOD_PAGE = "good"
+LAST_PAGE = "empty_object"
 
 
 def is_error(status: Column) -> Column:
@@ -111,7 +113,7 @@ def page_state(body: Column) -> Column:
     return (
         F.when(body.isNull() | body.rlike(rf"\A{WHITE_SPACE}\z"), "no_body")
         .when(~opens_object(body), "not_object")
-        .when(body.rlike(rf"\A{WHITE_SPACE}\{{{WHITE_SPACE}\}}{WHITE_SPACE}\z"), "empty_object")
+        .when(body.rlike(rf"\A{WHITE_SPACE}\{{{WHITE_SPACE}\}}{WHITE_SPACE}\z"), LAST_PAGE)
         .when(is_json_object(body), GOOD_PAGE)
         .otherwise("cut_off")
     )

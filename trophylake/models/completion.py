@@ -8,6 +8,7 @@ from trophylake.operators.skew import hot_keys, join_spread
 from trophylake.plans.current import current_lists
 from trophylake.sources.inputs import read_input
 from trophylake.sources.storage import materialize
+from trophylake.sources.warehouse import Warehouse
 from trophylake.tables import BRONZE_ACHIEVEMENTS
 
 # A name pattern counts for half once it has been seen this often.
@@ -24,9 +25,10 @@ def completion_features(lists: DataFrame) -> DataFrame:
     pattern = F.regexp_replace("achievement_name", r"\p{L}+", "a")
     rows = materialize(lists.withColumn("pattern", pattern))
     rows = rows.withColumn("known", F.when(~F.col("held_out"), F.col("percentage")))
-    levelled = _with_mean_of_others(rows, "game_level", "appid", "known", 0, hot_keys(rows, ["appid"]))
+    hot_games, hot_patterns = hot_keys(rows, ["appid"]), hot_keys(rows, ["pattern"])
+    levelled = _with_mean_of_others(rows, "game_level", "appid", "known", 0, hot_games)
     gaps = levelled.withColumn("gap", F.col("known") - F.col("game_level"))
-    featured = _with_mean_of_others(gaps, "pattern_effect", "pattern", "gap", _PATTERN_SHRINKAGE, hot_keys(rows, ["pattern"]))
+    featured = _with_mean_of_others(gaps, "pattern_effect", "pattern", "gap", _PATTERN_SHRINKAGE, hot_patterns)
     return featured.select(*lists.columns, "game_level", "pattern_effect")
 
 
@@ -43,15 +45,16 @@ def fit_completion(lists: DataFrame) -> Evaluated:
     predictions = rows.where("held_out").select(*lists.columns, predicted)
     actual = F.col("percentage")
     error, baseline = predictions.agg(rmse(actual, F.col("predicted_percent")), rmse(actual, mean)).first()
-    return Evaluated(predictions, "root mean squared error", error, baseline)
+    return Evaluated(predictions, "rmse", error, baseline)
 
 
-def predict_achievement_completion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the percentages of held-out achievements, and log the error beside that of guessing the mean."""
-    return fit_completion(current_lists(read_input(spark, data_dir, BRONZE_ACHIEVEMENTS))).logged()
+def predict_achievement_completion(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Predict the percentages of held-out achievements, and report the error beside that of guessing the mean."""
+    model = fit_completion(current_lists(read_input(spark, data_dir, BRONZE_ACHIEVEMENTS)))
+    return model.reported(warehouse or Warehouse.scratch(spark), "completion_model")
 
 
-def _with_mean_of_others(rows: DataFrame, name: str, key: str, value: str, shrinkage: int, hot: list) -> DataFrame:
+def _with_mean_of_others(rows: DataFrame, name: str, key: str, value: str, shrinkage: int, hot: list[int]) -> DataFrame:
     own, own_count = F.coalesce(value, F.lit(0.0)), F.col(value).isNotNull().cast("int")
     totals = rows.groupBy(key).agg(F.sum(own).alias("_total"), F.sum(own_count).alias("_count"))
     mean = F.try_divide(F.col("_total") - own, F.col("_count") - own_count + shrinkage)

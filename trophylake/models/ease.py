@@ -11,6 +11,8 @@ from trophylake.tables import BRONZE_ACHIEVEMENTS
 
 # Longer chains of joins cost more to plan and to recompute than a written table does.
 _ITERATIONS_PER_WRITE = 3
+# A set of games is known by its lowest id and a 64-bit checksum of its members.
+_BUNDLE = ["first_game", "checksum"]
 
 
 def fit_game_ease(lists: DataFrame, iterations: int = 10, shrinkage: float = 10.0) -> DataFrame:
@@ -21,7 +23,7 @@ def fit_game_ease(lists: DataFrame, iterations: int = 10, shrinkage: float = 10.
     by their number plus ``shrinkage``. ``raw_ease`` is the first ease and ``adjusted_ease`` the last.
     """
     links = materialize(_links(materialize(lists)))
-    hot_games, hot_bundles = hot_keys(links, ["appid"]), hot_keys(links, ["bundle"])
+    hot_games, hot_bundles = hot_keys(links, ["appid"]), hot_keys(links, _BUNDLE)
 
     def mean_over_list(value: str) -> Column:
         return F.sum(F.col("names") * F.col(value)) / F.sum("names")
@@ -37,10 +39,10 @@ def fit_game_ease(lists: DataFrame, iterations: int = 10, shrinkage: float = 10.
     for iteration in range(1, iterations):
         effects = (
             join_spread(links, games.select("appid", "adjusted_ease"), ["appid"], hot=hot_games)
-            .groupBy("bundle")
+            .groupBy(*_BUNDLE)
             .agg((F.sum(F.col("percentage") - F.col("adjusted_ease")) / (F.count("*") + shrinkage)).alias("effect"))
         )
-        games = ease_given(join_spread(links, effects, ["bundle"], hot=hot_bundles))
+        games = ease_given(join_spread(links, effects, _BUNDLE, hot=hot_bundles))
         if iteration % _ITERATIONS_PER_WRITE == 0:
             games = materialize(games)
     return games
@@ -52,16 +54,16 @@ def adjusted_game_ease(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _links(lists: DataFrame) -> DataFrame:
-    """The lists with all names that exactly the same games use folded into one ``bundle`` of that many ``names``.
+    """The lists with all names that exactly the same games use folded into one bundle of that many ``names``.
 
     An effect is linear in the percentages, so the mean of such names behaves exactly as they do
     together. Most games have one bundle of their own and one per edition, which makes iterations cheap.
     """
-    # A set of games is known by its lowest id, its size and a 64-bit checksum of its members.
-    fingerprint = F.concat_ws("/", F.min("appid"), F.count("*"), F.bit_xor(F.xxhash64("appid")))
-    bundles = lists.groupBy("achievement_name").agg(fingerprint.alias("bundle"))
+    bundles = lists.groupBy("achievement_name").agg(
+        F.min("appid").alias("first_game"), F.bit_xor(F.xxhash64("appid")).alias("checksum")
+    )
     return (
         join_spread(lists, bundles, ["achievement_name"])
-        .groupBy("appid", "bundle")
+        .groupBy("appid", *_BUNDLE)
         .agg(F.count("*").alias("names"), F.avg("percentage").alias("percentage"))
     )

@@ -1,6 +1,5 @@
 """Linear models that are fitted with MLlib and applied as plain column expressions."""
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,7 +9,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
+from trophylake.plans.run_metrics import report
+from trophylake.sources.warehouse import Warehouse
 
 HOLD_OUT_ONE_IN = 7
 
@@ -27,9 +27,9 @@ class Evaluated:
     score: float | None
     baseline: float | None
 
-    def logged(self) -> DataFrame:
-        """Log both scores and return the predictions."""
-        log.info("held-out %s: %s (baseline %s)", self.metric, self.score, self.baseline)
+    def reported(self, warehouse: Warehouse, model: str) -> DataFrame:
+        """Report both scores under the model's name and return the predictions."""
+        report(warehouse, model, {f"held_out_{self.metric}": self.score, f"baseline_{self.metric}": self.baseline})
         return self.predictions
 
 
@@ -62,7 +62,7 @@ def fit_chance(training: DataFrame, features: Sequence[Column], label: Column) -
 
 
 def _examples(training: DataFrame, features: Sequence[Column], label: Column) -> tuple[DataFrame, float, bool]:
-    examples = training.select(array_to_vector(F.array(*features)).alias("features"), label.cast("double").alias("label"))
+    examples = training.select(array_to_vector(F.array(*features)), label.cast("double")).toDF("features", "label")
     mean, varies = examples.agg(F.avg("label"), F.min("label") < F.max("label")).first()
     return examples, mean or 0.0, bool(varies)
 

@@ -10,6 +10,7 @@ from trophylake.plans.silver import silver_games
 from trophylake.settings import DEFAULT_RULE, SilverRule
 from trophylake.sources.inputs import read_input
 from trophylake.sources.storage import materialize
+from trophylake.sources.warehouse import Warehouse
 from trophylake.tables import BRONZE_ACHIEVEMENTS, BRONZE_CATALOG, BRONZE_PLAYER_COUNTS
 
 _MEASURES = ("positive", "negative", "playtime", "ccu", "owners", "price")
@@ -37,7 +38,7 @@ def fit_silver_chance(catalog: DataFrame, achievements: DataFrame, rule: SilverR
     tested = predictions.where("held_out").select("score", F.col("in_silver").cast("double").alias("label"))
     has_both_labels = tested.agg(F.min("label") < F.max("label")).first()[0]
     area = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(tested) if has_both_labels else None
-    return Evaluated(predictions, "area under the ROC curve", area, 0.5)
+    return Evaluated(predictions, "roc_auc", area, 0.5)
 
 
 def fit_player_counts(catalog: DataFrame, counts: DataFrame) -> Evaluated:
@@ -51,19 +52,23 @@ def fit_player_counts(catalog: DataFrame, counts: DataFrame) -> Evaluated:
     count = F.least(F.greatest(F.expm1(estimate), F.lit(0.0)), F.lit(2.0**63))
     predictions = games.select("appid", "known_count", "held_out", count.alias("estimated_count"))
     errors = predictions.where("held_out").agg(rmse(actual, F.log1p("estimated_count")), rmse(actual, mean))
-    return Evaluated(predictions, "root mean squared error of ln(1 + count)", *errors.first())
+    return Evaluated(predictions, "log_rmse", *errors.first())
 
 
-def predict_worthwhile_lookups(spark: SparkSession, data_dir: str, rule: SilverRule = DEFAULT_RULE) -> DataFrame:
+def predict_worthwhile_lookups(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, rule: SilverRule = DEFAULT_RULE
+) -> DataFrame:
     """Predict from the catalogue which games will reach silver, so that the call budget goes to them first."""
     catalog = read_input(spark, data_dir, BRONZE_CATALOG)
-    return fit_silver_chance(catalog, read_input(spark, data_dir, BRONZE_ACHIEVEMENTS), rule).logged()
+    model = fit_silver_chance(catalog, read_input(spark, data_dir, BRONZE_ACHIEVEMENTS), rule)
+    return model.reported(warehouse or Warehouse.scratch(spark), "silver_chance_model")
 
 
-def impute_player_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_player_counts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Estimate a player count from the catalogue, for games whose calls failed or were never made."""
     catalog = read_input(spark, data_dir, BRONZE_CATALOG)
-    return fit_player_counts(catalog, read_input(spark, data_dir, BRONZE_PLAYER_COUNTS)).logged()
+    model = fit_player_counts(catalog, read_input(spark, data_dir, BRONZE_PLAYER_COUNTS))
+    return model.reported(warehouse or Warehouse.scratch(spark), "player_count_model")
 
 
 def _features() -> list[Column]:

@@ -1,23 +1,22 @@
 """Kinds of games by the rarity mix of their achievements, found with k-means."""
 
-import logging
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.util import inheritable_thread_target
 
 from trophylake.functions.tiers import RARITIES, rarity
 from trophylake.plans.current import summarize_current_lists
+from trophylake.plans.run_metrics import report
+from trophylake.session import side_by_side
 from trophylake.settings import DEFAULT_RULE, SilverRule
 from trophylake.sources.inputs import read_input
 from trophylake.sources.storage import materialize
+from trophylake.sources.warehouse import Warehouse
 from trophylake.tables import BRONZE_ACHIEVEMENTS
 
-log = logging.getLogger(__name__)
-
 SHARES = [f"{tier}_share" for tier in RARITIES]
 
 # Profiles are pooled on a grid of this many steps per share, far finer than any cluster.
@@ -49,13 +48,11 @@ def fit_centres(profiles: DataFrame, clusters: int = 5, restarts: int = 4) -> li
         return sorted((point.profile for point in few), reverse=True)
     vectors = points.withColumn("features", array_to_vector("profile"))
 
-    @inheritable_thread_target(profiles.sparkSession)
     def run(seed: int) -> tuple[float, list[list[float]]]:
         model = KMeans(k=clusters, seed=seed, weightCol="games", tol=0.002).fit(vectors)
         return model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]
 
-    with ThreadPoolExecutor(restarts) as pool:
-        _, centres = min(pool.map(run, range(restarts)))
+    _, centres = min(side_by_side(profiles.sparkSession, *[partial(run, seed) for seed in range(restarts)]))
     return sorted(centres, reverse=True)
 
 
@@ -66,10 +63,16 @@ def nearest_centre(centres: list[list[float]]) -> Column:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def cluster_difficulty_profiles(spark: SparkSession, data_dir: str, rule: SilverRule = DEFAULT_RULE) -> DataFrame:
-    """Sort games into five kinds by the rarity mix of their achievements, and log the five centres."""
+def cluster_difficulty_profiles(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, rule: SilverRule = DEFAULT_RULE
+) -> DataFrame:
+    """Sort games into five kinds by the rarity mix of their achievements, and report the five centres."""
     profiles = materialize(rarity_profiles(read_input(spark, data_dir, BRONZE_ACHIEVEMENTS), rule))
     centres = fit_centres(profiles)
-    for cluster_id, centre in enumerate(centres):
-        log.info("cluster %d: %s", cluster_id, ", ".join(f"{share} {at:.3f}" for share, at in zip(SHARES, centre)))
+    figures = {
+        f"cluster_{cluster_id}_{share}": at
+        for cluster_id, centre in enumerate(centres)
+        for share, at in zip(SHARES, centre)
+    }
+    report(warehouse or Warehouse.scratch(spark), "difficulty_centres", figures)
     return profiles.withColumn("cluster_id", nearest_centre(centres))

@@ -1,4 +1,4 @@
-"""Thinning out copies before a shuffle that cannot do so by itself."""
+"""Dropping copies from a stream when one row may have been stored very many times."""
 
 from collections.abc import Iterable, Iterator
 
@@ -7,17 +7,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def thin_out(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Keep one row per key out of each Arrow batch, without a shuffle and without state.
+def drop_copies(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """The first row of each key, over all batches.
 
-    In a stream ``dropDuplicates`` has no partial step, so it sends all copies of a row to one task.
-    After this, that task gets one copy per ten thousand rows of input at most.
+    In a stream ``dropDuplicates`` has no partial step, so by itself it sends all copies of a row to
+    one task. They are first thinned out where they are read, to one per Arrow batch.
     """
 
-    def firsts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             numbered = pa.table(batch.select(keys)).append_column("_row", pa.array(np.arange(batch.num_rows)))
             groups = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
             yield batch.take(groups["_row_min"].combine_chunks())
 
-    return rows.mapInArrow(firsts, rows.schema)
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)

@@ -33,13 +33,18 @@ LOADED_CATALOG = Table(BRONZE_CATALOG.layer, BRONZE_CATALOG.name, f"crawl_id big
 MISSING_PAGE = "missing"
 
 
+def with_page_state(pages: DataFrame) -> DataFrame:
+    """Add ``state``: whether a page is good, or else why it ends its crawl."""
+    return pages.withColumn("state", page_state(F.col("body")))
+
+
 def first_gaps(states: DataFrame) -> DataFrame:
     """Per crawl, the lowest number from ``first_page`` up that has no good page.
 
     ``states`` has ``crawl_id``, ``first_page``, and the ``page``, ``fetched_at`` and ``state`` of a
     page or nulls. The gap is either the first page or the successor of a good one, so two
     aggregations find it and no task has to walk a whole crawl. If a page was fetched again, a good
-    answer outweighs a bad one.
+    answer outweighs a bad one, and otherwise the latest counts.
     """
     page, is_good = F.col("page").cast("bigint"), F.col("state") == GOOD_PAGE
     in_range = page >= F.col("first_page")
@@ -50,7 +55,7 @@ def first_gaps(states: DataFrame) -> DataFrame:
         .groupBy("crawl_id", "number")
         .agg(
             (F.count_if(at_number & is_good) > 0).alias("is_good"),
-            F.max(F.when(at_number, F.col("state"))).alias("state"),
+            F.max_by("state", F.when(at_number, F.col("fetched_at"))).alias("state"),
             F.max(F.when(in_range & is_good & (page + 1 == F.col("number")), F.col("fetched_at"))).alias("before_at"),
         )
     )
@@ -71,7 +76,7 @@ def first_gaps(states: DataFrame) -> DataFrame:
 
 def crawl_stops(pages: DataFrame) -> DataFrame:
     """Per crawl, its first page that is missing, bad or empty."""
-    return first_gaps(pages.withColumns({"first_page": F.lit(0), "state": page_state(F.col("body"))}))
+    return first_gaps(with_page_state(pages).withColumn("first_page", F.lit(0)))
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:

@@ -1,6 +1,5 @@
 """Cleaned copies of the bronze achievements: without repeats, and without rows that break a rule."""
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,12 +9,12 @@ from trophylake.functions.text import is_blank
 from trophylake.functions.tiers import is_percentage
 from trophylake.operators.latest import greatest_row
 from trophylake.operators.skew import join_aggregate
+from trophylake.plans.run_metrics import report
+from trophylake.session import side_by_side
 from trophylake.sources.inputs import read_input
 from trophylake.sources.warehouse import Warehouse
 from trophylake.tables import BRONZE_ACHIEVEMENTS, BRONZE_PLAYER_COUNTS, Table
 
-log = logging.getLogger(__name__)
-
 DEDUPED_ACHIEVEMENTS = Table(
     "silver", "deduped_achievements", f"{BRONZE_ACHIEVEMENTS.columns}, first_pulled_at timestamp, source_rows bigint"
 )
@@ -54,11 +53,14 @@ def with_reasons(achievements: DataFrame, counts: DataFrame) -> DataFrame:
 def validate(warehouse: Warehouse, achievements: DataFrame, counts: DataFrame) -> Validation:
     """Split achievement rows between the table of valid rows and the quarantine."""
     checked = with_reasons(achievements, counts)
-    valid = warehouse.overwrite(VALID_ACHIEVEMENTS, checked.where(F.col("reasons") == ""))
-    quarantined = warehouse.overwrite(QUARANTINED_ACHIEVEMENTS, checked.where(F.col("reasons") != ""))
+    valid, quarantined = side_by_side(
+        warehouse.spark,
+        lambda: warehouse.overwrite(VALID_ACHIEVEMENTS, checked.where(F.col("reasons") == "")),
+        lambda: warehouse.overwrite(QUARANTINED_ACHIEVEMENTS, checked.where(F.col("reasons") != "")),
+    )
     tallies = [F.count_if(F.find_in_set(F.lit(rule), "reasons") > 0).alias(rule) for rule in _rules()]
     rows_per_rule = quarantined.agg(*tallies).first().asDict()
-    log.info("rows per broken rule: %s", rows_per_rule)
+    report(warehouse, "rows_per_broken_rule", rows_per_rule)
     return Validation(valid, quarantined, rows_per_rule)
 
 

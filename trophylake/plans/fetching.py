@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from trophylake.operators.ordered import position, scan_in_order
 from trophylake.operators.skew import join_spread
-from trophylake.plans.calls import with_endpoint, with_player_answer
+from trophylake.plans.calls import with_player_answer
 from trophylake.plans.lookups import named_games, pending_lookups
 from trophylake.settings import DAILY_CALL_LIMIT
+from trophylake.sources.inputs import with_endpoint
 from trophylake.sources.services import Reply, call_service
 from trophylake.sources.storage import materialize
 from trophylake.sources.warehouse import Warehouse

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from trophylake.operators.skew import sort_evenly
 from trophylake.plans.silver import build_silver_achievements, silver_rows
+from trophylake.session import side_by_side
 from trophylake.settings import DEFAULT_RULE, SilverRule
 from trophylake.sources.inputs import read_input
 from trophylake.sources.warehouse import Warehouse
@@ -58,10 +59,13 @@ def leaderboard(rows: DataFrame, order: list[str], size: int) -> DataFrame:
 def build_gold(warehouse: Warehouse) -> DataFrame:
     """Overwrite the three gold tables from the stored silver table, and return the stored summary."""
     silver = warehouse.read(SILVER_ACHIEVEMENTS)
-    summary = warehouse.overwrite(GOLD_SUMMARY, game_summary(silver))
-    warehouse.overwrite(GOLD_COMPLETION_FRIENDLY, completion_friendly(summary))
-    warehouse.overwrite(GOLD_HARDEST, hardest_achievements(silver))
-    return summary
+
+    def write_games() -> None:
+        summary = warehouse.overwrite(GOLD_SUMMARY, game_summary(silver))
+        warehouse.overwrite(GOLD_COMPLETION_FRIENDLY, completion_friendly(summary))
+
+    side_by_side(warehouse.spark, write_games, lambda: warehouse.overwrite(GOLD_HARDEST, hardest_achievements(silver)))
+    return warehouse.read(GOLD_SUMMARY)
 
 
 def build_gold_game_summary(

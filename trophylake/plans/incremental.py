@@ -5,16 +5,18 @@ table here but the summary has one partition per load, which depends on that loa
 ones alone. Replaying a load therefore writes the same rows again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trophylake.operators.skew import hot_keys, join_spread
+from trophylake.operators.skew import join_table
 from trophylake.plans.gold import game_summary
 from trophylake.plans.silver import played_rows
+from trophylake.session import side_by_side
 from trophylake.settings import DEFAULT_RULE, SilverRule
 from trophylake.sources.inputs import read_input
 from trophylake.sources.warehouse import Warehouse
@@ -29,31 +31,46 @@ REFRESHED_SUMMARY = Table("incremental", GOLD_SUMMARY.name, f"{GOLD_SUMMARY.colu
 LOAD_STARTS = (datetime(2025, 2, 3, tzinfo=timezone.utc), datetime(2025, 2, 24, tzinfo=timezone.utc))
 
 
-def admit_to_silver(warehouse: Warehouse, gate: str, load_no: int, rows: DataFrame, rule: SilverRule) -> DataFrame:
-    """The rows that enter silver with a load, each with the load that it ``arrived_in``.
+def admit_to_silver(
+    warehouse: Warehouse,
+    gate: str,
+    load_no: int,
+    rows: DataFrame,
+    rule: SilverRule,
+    store: Callable[[DataFrame], object],
+) -> DataFrame:
+    """Hand ``store`` the rows that enter silver with a load, and return the ids of their games.
 
-    Two small tables named after ``gate`` stand in for the bronze history: each game's number of
-    played rows per load, and the few rows that games had while they were below the minimum.
+    Each row has the load that it ``arrived_in``. Two small tables named after ``gate`` stand in for
+    the bronze history: each game's running number of played rows, and the few rows that games had
+    while they were below the minimum.
     """
-    tallies = Table("ops", f"{gate}_tallies", "appid bigint, played bigint", _LOAD)
+    tallies = Table("ops", f"{gate}_tallies", "appid bigint, before bigint, now bigint", _LOAD)
     waiting = Table("ops", f"{gate}_waiting", SILVER_BY_LOAD.columns, _LOAD)
-    arrived = played_rows(rows, rule).withColumn("arrived_in", F.lit(load_no)).select(*waiting.names)
-    hot = hot_keys(arrived, ["appid"])
 
-    warehouse.replace_partition(tallies, load_no, arrived.groupBy("appid").agg(F.count("*").alias("played")))
-    is_earlier = F.col("load_no") < load_no
-    games = (
-        warehouse.read(tallies)
-        .where(F.col("load_no") <= load_no)
+    def of_earlier_loads(table: Table) -> DataFrame:
+        warehouse.create(table)
+        return warehouse.read(table).where(F.col("load_no") < load_no).drop("load_no")
+
+    arrived = played_rows(rows, rule).withColumn("arrived_in", F.lit(load_no)).select(*waiting.names)
+    before = F.coalesce(F.max("now"), F.lit(0))
+    grown = (
+        arrived.select("appid", "arrived_in")
+        .unionByName(of_earlier_loads(tallies), allowMissingColumns=True)
         .groupBy("appid")
-        .agg(F.sum("played").alias("now"), F.sum(F.when(is_earlier, F.col("played")).otherwise(0)).alias("before"))
+        .agg(before.alias("before"), (before + F.count("arrived_in")).alias("now"))
+        .where(F.col("now") > F.col("before"))
     )
-    qualified = games.where((F.col("now") > F.col("before")) & (F.col("now") >= rule.min_achievements))
-
-    warehouse.replace_partition(waiting, load_no, join_spread(arrived, qualified, ["appid"], "left_anti", hot))
+    qualified = warehouse.replace_partition(tallies, load_no, grown).where(F.col("now") >= rule.min_achievements)
     newcomers = qualified.where(F.col("before") < rule.min_achievements)
-    released = warehouse.read(waiting).where(is_earlier).drop("load_no").join(newcomers, "appid", "left_semi")
-    return join_spread(arrived, qualified, ["appid"], "left_semi", hot).unionByName(released)
+    released = of_earlier_loads(waiting).join(newcomers, "appid", "left_semi")
+    games = qualified.select("appid")
+    side_by_side(
+        warehouse.spark,
+        lambda: store(join_table(arrived, games, ["appid"], "left_semi").unionByName(released)),
+        lambda: warehouse.replace_partition(waiting, load_no, join_table(arrived, games, ["appid"], "left_anti")),
+    )
+    return games
 
 
 def apply_load(warehouse: Warehouse, load_no: int, rows: DataFrame, rule: SilverRule = DEFAULT_RULE) -> DataFrame:
@@ -62,13 +79,13 @@ def apply_load(warehouse: Warehouse, load_no: int, rows: DataFrame, rule: Silver
     Loads are numbered in the order in which they first arrive. Returns the stored summary.
     """
     appended = warehouse.replace_partition(BRONZE_ACHIEVEMENTS, f"increment-{load_no}", rows)
-    admitted = admit_to_silver(warehouse, "refresh", load_no, appended, rule)
-    touched = warehouse.replace_partition(SILVER_BY_LOAD, load_no, admitted).select("appid").distinct()
+    extend_silver = partial(warehouse.replace_partition, SILVER_BY_LOAD, load_no)
+    touched = admit_to_silver(warehouse, "refresh", load_no, appended, rule, extend_silver)
 
-    their_silver = join_spread(warehouse.read(SILVER_BY_LOAD), touched, ["appid"], "left_semi")
+    their_silver = join_table(warehouse.read(SILVER_BY_LOAD), touched, ["appid"], "left_semi")
     reworked = game_summary(their_silver, F.max("arrived_in").alias("last_load"))
     warehouse.create(REFRESHED_SUMMARY)
-    untouched = join_spread(warehouse.read(REFRESHED_SUMMARY), touched, ["appid"], "left_anti")
+    untouched = join_table(warehouse.read(REFRESHED_SUMMARY), touched, ["appid"], "left_anti")
     return warehouse.overwrite(REFRESHED_SUMMARY, untouched.unionByName(reworked))
 
 

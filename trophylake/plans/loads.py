@@ -1,17 +1,15 @@
 """Appending one load to a bronze table, and what the load has to report."""
 
-import logging
 import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation
 
+from trophylake.plans.run_metrics import report
 from trophylake.sources.warehouse import Warehouse
 from trophylake.tables import Table
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Load:
@@ -27,5 +25,5 @@ def append_load(warehouse: Warehouse, table: Table, rows: DataFrame, problems: O
     segment = f"load-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     stored = warehouse.append_partition(table, segment, rows)
     load = Load(segment, stored, problems.get)
-    log.info("appended %s to %s.%s: %s", segment, table.layer, table.name, load.problems)
+    report(warehouse, f"{table.layer}.{table.name}", load.problems)
     return load

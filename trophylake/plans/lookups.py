@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from trophylake.functions.payloads import is_answered
 from trophylake.operators.ordered import group_size, position, running_sum, scan_in_order
 from trophylake.operators.skew import join_spread
-from trophylake.plans.calls import CALL_ORDER, latest_per_game, read_all_calls
+from trophylake.plans.calls import CALL_ORDER, latest_per_game
 from trophylake.settings import DAILY_CALL_LIMIT
-from trophylake.sources.inputs import read_input
+from trophylake.sources.inputs import read_all_calls, read_input
 from trophylake.sources.warehouse import Warehouse
 from trophylake.tables import ACHIEVEMENT_RESPONSES, BRONZE_CATALOG, BRONZE_PLAYER_COUNTS, RESPONSES_BY_ENDPOINT, Table
 

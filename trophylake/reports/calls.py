@@ -7,9 +7,9 @@ from trophylake.functions.payloads import is_down, is_throttled
 from trophylake.functions.utc import MICROS_PER_DAY, utc_date
 from trophylake.operators.ordered import running_sum, scan_in_order
 from trophylake.plans.achievements import unreadable_percents
-from trophylake.plans.calls import CALL_ORDER, read_all_calls, with_achievement_answer, with_player_answer
+from trophylake.plans.calls import CALL_ORDER, with_achievement_answer, with_player_answer
 from trophylake.settings import DAILY_CALL_LIMIT
-from trophylake.sources.inputs import read_input
+from trophylake.sources.inputs import read_all_calls, read_input
 from trophylake.tables import ACHIEVEMENT_RESPONSES, PLAYER_RESPONSES
 
 
@@ -41,7 +41,7 @@ def achievement_call_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return calls.select("call_id", "appid", "outcome", *counts).distinct()
 
 
-def call_quota_usage(spark: SparkSession, data_dir: str, limit: int = DAILY_CALL_LIMIT) -> DataFrame:
+def call_quota_usage(spark: SparkSession, data_dir: str, daily_limit: int = DAILY_CALL_LIMIT) -> DataFrame:
     """Check each credential, per UTC date, against the limit on calls in any 24 hours over both services.
 
     A call raises its caller's load when it is made and lowers it exactly 24 hours later, so the
@@ -66,7 +66,7 @@ def call_quota_usage(spark: SparkSession, data_dir: str, limit: int = DAILY_CALL
         .agg(
             F.sum("calls").alias("calls"),
             F.max("load").alias("peak_24h"),
-            F.sum(F.when(F.col("load") > limit, F.col("calls")).otherwise(0)).alias("calls_over_limit"),
+            F.sum(F.when(F.col("load") > daily_limit, F.col("calls")).otherwise(0)).alias("calls_over_limit"),
             F.sum("throttled").alias("throttled"),
         )
     )

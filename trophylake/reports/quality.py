@@ -42,9 +42,10 @@ def catalog_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_columns(rows: DataFrame, table: Table) -> DataFrame:
     """Exact counts of nulls, distinct values and the most frequent value of every column, from one scan."""
     # A cell keeps its type in the slot for that type, so no value is turned into text to be compared.
-    slots = sorted({table.types[name] for name in table.names})
+    types = table.types
+    slots = sorted({types[name] for name in table.names})
     cells = [
-        F.struct(*[(F.col(name) if table.types[name] == slot else F.lit(None)).cast(slot).alias(slot) for slot in slots])
+        F.struct(*[(F.col(name) if types[name] == slot else F.lit(None)).cast(slot).alias(slot) for slot in slots])
         for name in table.names
     ]
     values = rows.select(F.posexplode(F.array(*cells)).alias("column_no", "cell")).select("column_no", "cell.*")
@@ -67,7 +68,8 @@ def profile_columns(rows: DataFrame, table: Table) -> DataFrame:
 def profile_bronze_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of the three bronze tables for nulls, distinct values and overlong text."""
     tables = (BRONZE_CATALOG, BRONZE_PLAYER_COUNTS, BRONZE_ACHIEVEMENTS)
-    return reduce(DataFrame.unionByName, [profile_columns(read_input(spark, data_dir, table), table) for table in tables])
+    profiles = [profile_columns(read_input(spark, data_dir, table), table) for table in tables]
+    return reduce(DataFrame.unionByName, profiles)
 
 
 def game_dropout_funnel(spark: SparkSession, data_dir: str, rule: SilverRule = DEFAULT_RULE) -> DataFrame:
@@ -98,29 +100,30 @@ def game_dropout_funnel(spark: SparkSession, data_dir: str, rule: SilverRule = D
 def silver_threshold_sweep(
     spark: SparkSession,
     data_dir: str,
-    min_players: Sequence[int] = (0, 1, 10, 100, 1_000),
-    min_achievements: Sequence[int] = (1, 5, 10, 25, 50),
+    player_minimums: Sequence[int] = (0, 1, 10, 100, 1_000),
+    achievement_minimums: Sequence[int] = (1, 5, 10, 25, 50),
 ) -> DataFrame:
     """Show how much silver would keep under every pair of other thresholds, from one scan.
 
     Rows are first reduced to one per game and player count, and only those are tried against the
     thresholds.
     """
+    thresholds = {"min_players": list(player_minimums), "min_achievements": list(achievement_minimums)}
 
-    def for_each(rows: DataFrame, name: str, values: Sequence[int]) -> DataFrame:
-        return rows.withColumn(name, F.explode(F.lit(list(values))))
+    def for_each(rows: DataFrame, name: str) -> DataFrame:
+        return rows.withColumn(name, F.explode(F.lit(thresholds[name])))
 
     percentage = valid_percentage(F.col("percentage"))
     sums = [F.sum(name).alias(name) for name in ("row_count", "total", "known")]
     by_count = (
         read_input(spark, data_dir, BRONZE_ACHIEVEMENTS)
-        .where(F.col("appid").isNotNull() & (F.col("player_count") > min(min_players)))
+        .where(F.col("appid").isNotNull() & (F.col("player_count") > min(player_minimums)))
         .groupBy("appid", "player_count")
         .agg(F.count("*").alias("row_count"), F.sum(percentage).alias("total"), F.count(percentage).alias("known"))
     )
-    played = for_each(by_count, "min_players", min_players).where(F.col("player_count") > F.col("min_players"))
-    games = for_each(played.groupBy("appid", "min_players").agg(*sums), "min_achievements", min_achievements)
-    every_pair = for_each(for_each(spark.range(0, 1, 1, 1), "min_players", min_players), "min_achievements", min_achievements)
+    played = for_each(by_count, "min_players").where(F.col("player_count") > F.col("min_players"))
+    games = for_each(played.groupBy("appid", "min_players").agg(*sums), "min_achievements")
+    every_pair = for_each(for_each(spark.range(0, 1, 1, 1), "min_players"), "min_achievements")
     return (
         games.where(F.col("row_count") >= F.col("min_achievements"))
         .unionByName(every_pair, allowMissingColumns=True)

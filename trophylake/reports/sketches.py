@@ -31,7 +31,10 @@ def weekly_sketches(achievements: DataFrame) -> DataFrame:
     return (
         achievements.where(F.col("appid").isNotNull())
         .groupBy(utc_week("pulled_at").alias("week_start"))
-        .agg(F.hll_sketch_agg("appid", _HLL_BITS).alias("games"), F.hll_sketch_agg(pair, _HLL_BITS).alias("achievements"))
+        .agg(
+            F.hll_sketch_agg("appid", _HLL_BITS).alias("games"),
+            F.hll_sketch_agg(pair, _HLL_BITS).alias("achievements"),
+        )
     )
 
 

@@ -1,11 +1,16 @@
-"""The Spark session that the command line uses. The jobs themselves run on any session."""
+"""Opening a Spark session and sharing it. The jobs themselves run on any session."""
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
+from pyspark.util import inheritable_thread_target
+
+T = TypeVar("T")
 
 # Applied only where the cluster or spark-submit has not chosen otherwise.
 DEFAULTS = {
-    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # The default, INT96, has no statistics, so filters on time could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -21,7 +26,15 @@ def open_session(app_name: str) -> SparkSession:
     """The active session, or a new one with ``DEFAULTS``."""
     if active := SparkSession.getActiveSession():
         return active
-    conf = SparkConf()
+    spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
     for key, value in DEFAULTS.items():
-        conf.setIfMissing(key, value)
-    return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Run independent actions at the same time, so that cores which one leaves idle work on another."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

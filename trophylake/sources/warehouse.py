@@ -134,7 +134,11 @@ class Warehouse:
         self.create(table)
         folder = f"{self.location(table)}/{table.partition_name}={value}"
         self._writer(table, rows, table.names).mode(mode).save(folder)
-        self._publish(table)
+        name = self.catalog_name(table)
+        if self.spark.catalog.tableExists(name):
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({table.partition_name} = '{value}')")
+        else:
+            self._publish(table)
         return self.spark.read.format(self.file_format).schema(table.columns).load(folder)
 
     def _publish(self, table: Table, moved: bool = False) -> None:
@@ -153,7 +157,8 @@ class Warehouse:
         if not known:
             self.create_schemas(table.layer)
             layout = f"PARTITIONED BY ({table.partition_name})" if table.partition else ""
-            self.spark.sql(f"CREATE TABLE {name} ({table.schema}) USING {self.file_format} {layout} LOCATION {location}")
+            storage = f"USING {self.file_format} {layout} LOCATION {location}"
+            self.spark.sql(f"CREATE TABLE {name} ({table.schema}) {storage}")
         if table.partition:
             self.spark.catalog.recoverPartitions(name)
         elif known:

@@ -6,10 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trophylake.functions.json_text import unpack
-from trophylake.functions.payloads import FAILED_OUTCOMES, GOOD_PAGE, achievement_answer, page_state
-from trophylake.operators.skew import hot_keys, join_spread
+from trophylake.functions.payloads import FAILED_OUTCOMES, GOOD_PAGE, achievement_answer
+from trophylake.operators.copies import drop_copies
+from trophylake.operators.skew import join_table
 from trophylake.plans.calls import flatten_lists
-from trophylake.plans.catalog import LOADED_CATALOG, MISSING_PAGE, catalog_rows, distinct_pages, first_gaps
+from trophylake.plans.catalog import (
+    LOADED_CATALOG,
+    MISSING_PAGE,
+    catalog_rows,
+    distinct_pages,
+    first_gaps,
+    with_page_state,
+)
+from trophylake.session import side_by_side
 from trophylake.sources.storage import cached
 from trophylake.sources.warehouse import Warehouse
 from trophylake.streaming.feed import CATCH_UP, Cadence, Feed
@@ -18,8 +27,6 @@ from trophylake.tables import ACHIEVEMENT_RESPONSES, CALL_COLUMNS, CATALOG_PAGES
 _BATCH = "batch_id bigint"
 # A batch reads the state that the one before it left and writes the other turn, so repeating it is harmless.
 _TURN = "turn int"
-# The service lists up to this many games on a page, so a page weighs as much as that many rows.
-_ENTRIES_PER_PAGE = 1_000
 
 STREAMED_CATALOG = Table("bronze", "streamed_catalog", LOADED_CATALOG.columns, _BATCH)
 CRAWL_PROGRESS = Table("ops", "crawl_progress", "crawl_id bigint, stop_page int, stop_reason string", _TURN)
@@ -46,18 +53,22 @@ def release_pages(warehouse: Warehouse, pages: DataFrame, batch_id: int) -> None
     was_last = F.col("turn") != turn
     starts = warehouse.read(CRAWL_PROGRESS).where(was_last).select("crawl_id", F.col("stop_page").alias("first_page"))
     held = warehouse.read(HELD_PAGES).where(was_last).drop("turn")
-    arrived = pages.withColumn("state", page_state(F.col("body"))).select(*HELD_PAGES.names).unionByName(held)
-    hot = hot_keys(arrived, ["crawl_id"], _ENTRIES_PER_PAGE)
-    with_start = join_spread(arrived, starts, ["crawl_id"], "left", hot).fillna({"first_page": 0})
+    arrived = with_page_state(pages).select(*HELD_PAGES.names).unionByName(held)
+    with_start = join_table(arrived, starts, ["crawl_id"], "left").fillna({"first_page": 0})
+    page, stop_page = F.col("page"), F.col("stop_page")
 
-    with cached(with_start.where(F.col("page") >= F.col("first_page"))) as unreleased:
+    with cached(with_start.where(page >= F.col("first_page"))) as unreleased:
         moved = first_gaps(unreleased.unionByName(starts, allowMissingColumns=True))
-        placed = join_spread(unreleased, warehouse.replace_partition(CRAWL_PROGRESS, turn, moved), ["crawl_id"], hot=hot)
-        page, stop_page = F.col("page"), F.col("stop_page")
+        is_open = (F.col("stop_reason") == MISSING_PAGE).alias("is_open")
+        stops = warehouse.replace_partition(CRAWL_PROGRESS, turn, moved).select("crawl_id", "stop_page", is_open)
+        placed = join_table(unreleased, stops, ["crawl_id"])
         released = placed.where((page < stop_page) & (F.col("state") == GOOD_PAGE))
-        warehouse.replace_partition(STREAMED_CATALOG, batch_id, catalog_rows(distinct_pages(released)))
-        must_wait = (page == stop_page) | ((page > stop_page) & (F.col("stop_reason") == MISSING_PAGE))
-        warehouse.replace_partition(HELD_PAGES, turn, placed.where(must_wait))
+        waiting = placed.where((page == stop_page) | ((page > stop_page) & F.col("is_open")))
+        side_by_side(
+            warehouse.spark,
+            lambda: warehouse.replace_partition(STREAMED_CATALOG, batch_id, catalog_rows(distinct_pages(released))),
+            lambda: warehouse.replace_partition(HELD_PAGES, turn, waiting),
+        )
 
 
 def store_achievement_calls(warehouse: Warehouse, calls: DataFrame, batch_id: int) -> None:
@@ -66,8 +77,11 @@ def store_achievement_calls(warehouse: Warehouse, calls: DataFrame, batch_id: in
     parsed = calls.select("*", unpack(achievement_answer(F.col("http_status"), F.col("body"))))
     with cached(parsed.withColumn("body", F.when(has_failed, F.col("body")))) as answers:
         lists = answers.select("call_id", "appid", F.col("fetched_at").alias("pulled_at"), "elements")
-        warehouse.replace_partition(STREAMED_ACHIEVEMENTS, batch_id, flatten_lists(lists))
-        warehouse.replace_partition(FAILED_CALLS, batch_id, answers.where(has_failed))
+        side_by_side(
+            warehouse.spark,
+            lambda: warehouse.replace_partition(STREAMED_ACHIEVEMENTS, batch_id, flatten_lists(lists)),
+            lambda: warehouse.replace_partition(FAILED_CALLS, batch_id, answers.where(has_failed)),
+        )
 
 
 def stream_catalog_ingest(
@@ -89,5 +103,5 @@ def stream_achievement_ingest(
     warehouse = warehouse or Warehouse.scratch(spark)
     warehouse.create(STREAMED_ACHIEVEMENTS)
     feed = Feed("achievement_ingest", warehouse, data_dir, cadence)
-    feed.run(feed.read(ACHIEVEMENT_RESPONSES).dropDuplicates(["call_id"]), partial(store_achievement_calls, warehouse))
+    feed.run(drop_copies(feed.read(ACHIEVEMENT_RESPONSES), ["call_id"]), partial(store_achievement_calls, warehouse))
     return warehouse.read(STREAMED_ACHIEVEMENTS).drop("batch_id")

@@ -54,8 +54,9 @@ class Feed:
         folder = location if is_folder(spark, location) else self._split(table, location)
         files = len(spark.read.schema(table.columns).parquet(folder).inputFiles())
         files_per_batch = min(math.ceil(files / self.cadence.batches) or math.inf, self.cadence.max_files_per_batch)
-        reader = spark.readStream.schema(table.columns)
-        return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True, maxFileAge="36500d").parquet(folder)
+        # By default Spark skips a file that is a week older than the newest, as one copied in late may be.
+        options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True, "maxFileAge": "36500d"}
+        return spark.readStream.schema(table.columns).options(**options).parquet(folder)
 
     def run(self, stream: DataFrame, sink: Callable[[DataFrame, int], None], output_mode: str = "append") -> None:
         """Pass each batch and its number to ``sink``, and wait until the stream ends."""

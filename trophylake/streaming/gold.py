@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trophylake.operators.copies import drop_copies
 from trophylake.operators.skew import join_spread
 from trophylake.plans.current import clean_lists
 from trophylake.plans.gold import leaderboard, unlocked
@@ -27,7 +28,8 @@ def running_title_totals(played: DataFrame) -> DataFrame:
 
     Streams have no exact distinct count, so each name's first appearance is counted instead.
     """
-    debuts = played.select(*_TITLE, "achievement_name").dropDuplicates()
+    names = played.select(*_TITLE, "achievement_name")
+    debuts = drop_copies(names, names.columns)
     return (
         played.select(*_TITLE, "percentage", "player_count")
         .unionByName(debuts, allowMissingColumns=True)
@@ -59,7 +61,8 @@ def stream_gold_summary(
         touched = totals.upsert(changed_titles, batch_id).select("appid").distinct()
         hot = totals.hot_keys()
         titles = join_spread(totals.read(), touched, ["appid"], "left_semi", hot)
-        in_silver = titles.groupBy("appid").agg(F.sum("played").alias("rows")).where(F.col("rows") >= rule.min_achievements)
+        games = titles.groupBy("appid").agg(F.sum("played").alias("rows"))
+        in_silver = games.where(F.col("rows") >= rule.min_achievements)
         summary.upsert(join_spread(titles, in_silver, ["appid"], "left_semi", hot), batch_id)
 
     feed.run(running_title_totals(played_rows(feed.read(BRONZE_ACHIEVEMENTS), rule)), update, "update")
@@ -82,11 +85,16 @@ def stream_hardest_top100(
     warehouse = warehouse or Warehouse.scratch(spark)
     warehouse.create(LIVE_BOARD)
 
-    def update(rows: DataFrame, batch_id: int) -> None:
-        entering = unlocked(admit_to_silver(warehouse, "board", batch_id, rows, rule))
-        contenders = clean_lists(warehouse.read(LIVE_BOARD).unionByName(entering, allowMissingColumns=True))
+    def replace_board(entering: DataFrame) -> None:
+        board = warehouse.read(LIVE_BOARD)
+        last_place = board.where(F.col("rank_no") == size).select("percentage").scalar()
+        hopeful = unlocked(entering).where(F.col("percentage") <= F.coalesce(last_place, F.lit(100.0)))
+        contenders = clean_lists(board.unionByName(hopeful, allowMissingColumns=True))
         warehouse.overwrite(LIVE_BOARD, leaderboard(contenders, ["percentage", "appid", "achievement_name"], size))
 
+    def update(rows: DataFrame, batch_id: int) -> None:
+        admit_to_silver(warehouse, "board", batch_id, rows, rule, replace_board)
+
     feed = Feed("hardest_board", warehouse, data_dir, cadence)
     feed.run(played_rows(feed.read(BRONZE_ACHIEVEMENTS), rule), update)
     return warehouse.read(LIVE_BOARD)

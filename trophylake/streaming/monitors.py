@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from trophylake.functions.payloads import is_error, is_throttled
 from trophylake.functions.utc import MICROS_PER_HOUR, micros_between, utc_hour
-from trophylake.plans.calls import CALL_ORDER, answered_lists, flatten_lists, readings, with_endpoint
+from trophylake.operators.copies import drop_copies
+from trophylake.plans.calls import CALL_ORDER, answered_lists, flatten_lists, readings
 from trophylake.plans.silver import is_played
 from trophylake.settings import DEFAULT_RULE, SilverRule
+from trophylake.sources.inputs import with_endpoint
 from trophylake.sources.warehouse import Warehouse
 from trophylake.streaming.feed import CATCH_UP, Cadence, Feed
 from trophylake.streaming.live_table import LiveTable
@@ -42,8 +44,7 @@ def stream_latest_player_counts(
     feed = Feed("latest_player_counts", warehouse or Warehouse.scratch(spark), data_dir, cadence)
     highest_then_earliest = F.struct("player_count", -F.unix_micros("fetched_at"))
     games = (
-        readings(feed.read(PLAYER_RESPONSES))
-        .dropDuplicates(["call_id"])
+        drop_copies(readings(feed.read(PLAYER_RESPONSES)), ["call_id"])
         .groupBy("appid")
         .agg(
             F.max_by("player_count", F.struct(*CALL_ORDER)).alias("player_count"),
@@ -67,9 +68,9 @@ def stream_hourly_call_health(
     """
     feed = Feed("hourly_call_health", warehouse or Warehouse.scratch(spark), data_dir, cadence)
     status = F.col("http_status")
+    calls = with_endpoint({endpoint: feed.read(table) for endpoint, table in RESPONSES_BY_ENDPOINT.items()})
     hours = (
-        with_endpoint({endpoint: feed.read(table).drop("body") for endpoint, table in RESPONSES_BY_ENDPOINT.items()})
-        .dropDuplicates(["endpoint", "call_id"])
+        drop_copies(calls.drop("appid", "body"), ["endpoint", "call_id"])
         .groupBy("endpoint", "caller_id", utc_hour("fetched_at").alias("hour_start"))
         .agg(
             F.count("*").alias("calls"),
@@ -106,11 +107,8 @@ def stream_silver_from_responses(
     ]
     qualifies = F.coalesce(is_played(rule) & (F.array_size("elements") >= max(1, rule.min_achievements)), F.lit(False))
     # A game that does not qualify gets one blank element, which becomes the row that removes it.
-    lists = (
-        answers.groupBy("appid")
-        .agg(*latest)
-        .withColumns({"is_removed": ~qualifies, "elements": F.when(qualifies, F.col("elements")).otherwise(F.array(F.lit(None)))})
-    )
+    elements = F.when(qualifies, F.col("elements")).otherwise(F.array(F.lit(None)))
+    lists = answers.groupBy("appid").agg(*latest).withColumns({"is_removed": ~qualifies, "elements": elements})
     live = LiveTable(feed.warehouse, LIVE_SILVER, ("appid",))
     feed.run(flatten_lists(lists), live.upsert, "update")
     return live.read()
