@@ -16,6 +16,12 @@ def greatest_row(rows: DataFrame, by: list[str], order: list[str], *aggregates:
 
 
 def newer_wins(target: DataFrame, source: DataFrame, key: str, version: str) -> DataFrame:
-    """Merge two tables with one row per key; a source row replaces a target row only if it is strictly newer."""
-    both = target.withColumn("_stored", F.lit(True)).unionByName(source.withColumn("_stored", F.lit(False)))
-    return greatest_row(both, [key], [version, "_stored"]).drop("_stored")
+    """Merge rows into a table with one row per key; the greatest source row wins only if it is strictly newer.
+
+    ``merge_action`` tells whether a row was ``inserted``, ``updated`` or ``kept``.
+    """
+    offered = source.select(*target.columns, F.lit(False).alias("_stored"))
+    both = target.withColumn("_stored", F.lit(True)).unionByName(offered)
+    winners = greatest_row(both, [key], [version, "_stored"], F.bool_or("_stored").alias("_known"))
+    action = F.when(F.col("_stored"), "kept").when(F.col("_known"), "updated").otherwise("inserted")
+    return winners.select(*target.columns, action.alias("merge_action"))

@@ -1,7 +1,8 @@
 """Tables with one current version of each game, kept up to date by merging landed answers into them.
 
 Only strictly newer data replaces stored data. A late, old answer therefore does no harm, and a
-merge can be repeated. Each table is seeded from bronze the first time.
+merge can be repeated. Each table is seeded from bronze the first time, and what the latest merge
+did to every row is kept in ``ops.<table>_merge``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from trophylake.operators.latest import newer_wins
 from trophylake.operators.skew import join_table
 from trophylake.plans.calls import answered_lists, flatten_lists, latest_per_game, readings
 from trophylake.plans.catalog import catalog_rows, crawl_stops, usable_pages
-from trophylake.plans.current import clean_lists, current_catalog, current_counts, current_lists, latest_pulls
+from trophylake.plans.current import current_catalog, current_counts, current_lists, is_listable, latest_pulls
 from trophylake.sources.inputs import read_input
 from trophylake.sources.storage import materialize
 from trophylake.sources.warehouse import Warehouse
@@ -30,40 +31,48 @@ CURRENT_COUNTS = Table("silver", "current_player_counts", "appid bigint, player_
 CURRENT_LISTS = Table("silver", "current_lists", "appid bigint, achievement_name string, percentage double")
 # Kept apart from the lists because a game whose list is empty has a time but no rows.
 LIST_TIMES = Table("silver", "current_list_times", "appid bigint, pulled_at timestamp")
+LIST_MERGE = Table(
+    "ops",
+    "current_lists_merge",
+    "appid bigint, achievement_name string, old_percentage double, new_percentage double, merge_action string",
+)
 
 
 def upsert_games(warehouse: Warehouse, table: Table, source: DataFrame, version: str) -> DataFrame:
-    """Merge one row per game into a stored table; returns its rows with ``merge_action``."""
-    before = warehouse.read(table)
-    after = warehouse.overwrite(table, newer_wins(before, source, "appid", version))
-    old_version = F.col("_old_version")
-    action = F.when(old_version.isNull(), "inserted").when(F.col(version) > old_version, "updated").otherwise("kept")
-    old_versions = before.select("appid", F.col(version).alias("_old_version"))
-    return after.join(old_versions, "appid", "left").select(*table.names, action.alias("merge_action"))
+    """Merge each game's newest source row into a stored table; returns its rows with ``merge_action``."""
+    record = Table("ops", f"{table.name}_merge", f"{table.columns}, merge_action string")
+    merged = warehouse.overwrite(record, newer_wins(warehouse.read(table), source, "appid", version))
+    warehouse.overwrite(table, merged)
+    return merged
 
 
 def replace_lists(warehouse: Warehouse, achievement_calls: DataFrame) -> DataFrame:
-    """Replace each stored list for which a newer one has landed; returns ``list_differences``."""
-    before, times = warehouse.read(CURRENT_LISTS), warehouse.read(LIST_TIMES)
+    """Replace each stored list for which a newer one has landed.
+
+    Returns every achievement that is there before or after, with both percentages and its ``merge_action``.
+    """
+    before = warehouse.read(CURRENT_LISTS).withColumnRenamed("percentage", "old_percentage")
+    times = warehouse.read(LIST_TIMES)
     landed = latest_per_game(answered_lists(achievement_calls), "elements").join(times, "appid", "left")
     is_newer = F.col("pulled_at").isNull() | (F.col("fetched_at") > F.col("pulled_at"))
     newer = materialize(landed.where(is_newer).select("appid", F.col("fetched_at").alias("pulled_at"), "elements"))
 
-    untouched = join_table(before, newer.select("appid"), ["appid"], "left_anti")
-    after = warehouse.overwrite(CURRENT_LISTS, untouched.unionByName(clean_lists(flatten_lists(newer))))
-    # The times go second: a run that dies in between just applies the same lists again.
-    warehouse.overwrite(LIST_TIMES, latest_pulls(times.unionByName(newer.drop("elements"))))
-    return list_differences(before, after)
-
-
-def list_differences(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Every achievement in either of two sets of lists, with both percentages and its ``merge_action``."""
     old, new = F.col("old_percentage"), F.col("new_percentage")
-    both = before.withColumnRenamed("percentage", "old_percentage").join(
-        after.withColumnRenamed("percentage", "new_percentage"), ["appid", "achievement_name"], "full"
+    untouched = join_table(before, newer.select("appid"), ["appid"], "left_anti").withColumn("new_percentage", old)
+    replaced = (
+        join_table(before, newer.select("appid"), ["appid"], "left_semi")
+        .unionByName(flatten_lists(newer).where(is_listable()), allowMissingColumns=True)
+        .groupBy("appid", "achievement_name")
+        .agg(F.min(old).alias("old_percentage"), F.min("percentage").alias("new_percentage"))
     )
-    action = F.when(old.isNull(), "inserted").when(new.isNull(), "deleted").when(old != new, "updated")
-    return both.withColumn("merge_action", action.otherwise("kept"))
+    change = F.when(old.isNull(), "inserted").when(new.isNull(), "deleted").when(old != new, "updated")
+    merged = warehouse.overwrite(
+        LIST_MERGE, untouched.unionByName(replaced).withColumn("merge_action", change.otherwise("kept"))
+    )
+    warehouse.overwrite(CURRENT_LISTS, merged.where(new.isNotNull()).withColumn("percentage", new))
+    # The times go last: a run that dies in between just applies the same lists again.
+    warehouse.overwrite(LIST_TIMES, latest_pulls(times.unionByName(newer.drop("elements"))))
+    return merged
 
 
 def upsert_catalog(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -72,7 +81,7 @@ def upsert_catalog(spark: SparkSession, data_dir: str, warehouse: Warehouse | No
     if not warehouse.exists(CURRENT_CATALOG):
         warehouse.overwrite(CURRENT_CATALOG, current_catalog(read_input(spark, data_dir, BRONZE_CATALOG)))
     pages = read_input(spark, data_dir, CATALOG_PAGES)
-    landed = current_catalog(catalog_rows(usable_pages(pages, crawl_stops(pages))))
+    landed = catalog_rows(usable_pages(pages, materialize(crawl_stops(pages))))
     return upsert_games(warehouse, CURRENT_CATALOG, landed, "pulled_at")
 
 
@@ -89,8 +98,8 @@ def upsert_player_counts(spark: SparkSession, data_dir: str, warehouse: Warehous
 def merge_achievement_lists(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Replace stored achievement lists by newer landed ones and report each change; a failed call deletes nothing."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    if not warehouse.exists(LIST_TIMES):
+    if not warehouse.exists(CURRENT_LISTS):
         bronze = read_input(spark, data_dir, BRONZE_ACHIEVEMENTS)
-        warehouse.overwrite(CURRENT_LISTS, current_lists(bronze))
         warehouse.overwrite(LIST_TIMES, latest_pulls(bronze))
+        warehouse.overwrite(CURRENT_LISTS, current_lists(bronze))
     return replace_lists(warehouse, read_input(spark, data_dir, ACHIEVEMENT_RESPONSES))

@@ -6,12 +6,18 @@ from pyspark.sql import functions as F
 from trophylake.functions.payloads import is_down, is_throttled
 from trophylake.functions.utc import MICROS_PER_DAY, utc_date
 from trophylake.operators.ordered import running_sum, scan_in_order
+from trophylake.operators.skew import join_spread
 from trophylake.plans.achievements import unreadable_percents
 from trophylake.plans.calls import CALL_ORDER, with_achievement_answer, with_player_answer
 from trophylake.settings import DAILY_CALL_LIMIT
 from trophylake.sources.inputs import read_all_calls, read_input
+from trophylake.sources.storage import materialize
 from trophylake.tables import ACHIEVEMENT_RESPONSES, PLAYER_RESPONSES
 
+MIN_OUTAGE_CALLS = 3
+
+_RUN = ["endpoint", "caller_id", "run"]
+
 
 def player_call_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify every player count call, telling true zeros from the failures that are stored as 0.
@@ -72,20 +78,11 @@ def call_quota_usage(spark: SparkSession, data_dir: str, daily_limit: int = DAIL
     )
 
 
-def call_outages(spark: SparkSession, data_dir: str, min_calls: int = 3) -> DataFrame:
-    """Find runs of at least three consecutive calls in which a service was down for a caller.
-
-    The calls of one run have the same number of working calls before them, which names the run.
-    Copies change that number but not which calls share it, so they are dropped from the runs only.
-    """
-    down = is_down(F.col("http_status")).alias("is_down")
-    calls = read_all_calls(spark, data_dir).select("endpoint", "caller_id", *CALL_ORDER, "appid", down)
-    working = (~F.col("is_down")).cast("int")
+def call_outages(spark: SparkSession, data_dir: str, min_calls: int = MIN_OUTAGE_CALLS) -> DataFrame:
+    """Find runs of at least three consecutive calls in which a service was down for a caller."""
     runs = (
-        scan_in_order(calls, ["endpoint", "caller_id"], CALL_ORDER, run=running_sum(working))
-        .where("is_down")
-        .distinct()
-        .groupBy("endpoint", "caller_id", "run")
+        down_runs(read_all_calls(spark, data_dir))
+        .groupBy(*_RUN)
         .agg(
             F.min_by("call_id", F.struct(*CALL_ORDER)).alias("first_call_id"),
             F.min("fetched_at").alias("started_at"),
@@ -96,3 +93,36 @@ def call_outages(spark: SparkSession, data_dir: str, min_calls: int = 3) -> Data
     )
     outages = runs.where(F.col("calls") >= min_calls)
     return outages.select("endpoint", "first_call_id", "caller_id", "started_at", "ended_at", "calls", "games")
+
+
+def outage_retry_list(spark: SparkSession, data_dir: str, min_calls: int = MIN_OUTAGE_CALLS) -> DataFrame:
+    """List the lookups that an outage swallowed and that no later call has made good.
+
+    ``lost_calls`` counts a game's calls that fell in outages. ``last_served_at`` is when the service
+    last worked for the game, and so how old its stored answer is; null if it never did.
+    """
+    calls = read_all_calls(spark, data_dir)
+    down = materialize(down_runs(calls))
+    outages = down.groupBy(*_RUN).count().where(F.col("count") >= min_calls)
+    lost = (
+        join_spread(down, outages, _RUN, "left_semi")
+        .groupBy("endpoint", "appid")
+        .agg(F.count("*").alias("lost_calls"), F.max("fetched_at").alias("last_lost_at"))
+    )
+    working = calls.where(~is_down(F.col("http_status")))
+    served = working.groupBy("endpoint", "appid").agg(F.max("fetched_at").alias("last_served_at"))
+    made_good = F.coalesce(F.col("last_served_at") >= F.col("last_lost_at"), F.lit(False))
+    return lost.join(served, ["endpoint", "appid"], "left").where(~made_good)
+
+
+def down_runs(calls: DataFrame) -> DataFrame:
+    """The distinct calls that found a service down, with the ``run`` of such calls of their caller that they are in.
+
+    The calls of one run have the same number of working calls before them, which names the run.
+    Copies change that number but not which calls share it, so they are dropped from the runs only.
+    """
+    down = is_down(F.col("http_status")).alias("is_down")
+    judged = calls.select("endpoint", "caller_id", *CALL_ORDER, "appid", down)
+    working = (~F.col("is_down")).cast("int")
+    runs = scan_in_order(judged, ["endpoint", "caller_id"], CALL_ORDER, run=running_sum(working))
+    return runs.where("is_down").drop("is_down").distinct()

@@ -67,15 +67,32 @@ def similar_achievement_lists(spark: SparkSession, data_dir: str, min_similarity
     return scored.where(F.col("similarity") >= min_similarity)
 
 
+def find_families(achievements: DataFrame) -> DataFrame:
+    """Each game with its ``family_id``: the lowest id that chains of ``linked_games`` lead to.
+
+    A group that has five names by itself links all its games, which one link per game says as well
+    as every pair would. Pairs are counted in the other groups only.
+    """
+    groups = materialize(name_groups(achievements).where(F.size("games") > 1))
+    is_enough = F.col("names") >= MIN_SHARED_NAMES
+    stars = groups.where(is_enough).select(F.array_min("games"), F.explode("games"))
+    links = linked_games(groups.where(~is_enough)).select("appid_a", "appid_b").union(stars)
+    return materialize(with_component(achievements.select("appid").dropna().distinct(), "appid", links, "family_id"))
+
+
 def game_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group editions, sequels and demos into families through chains of at least five shared achievement names."""
-    achievements = read_input(spark, data_dir, BRONZE_ACHIEVEMENTS)
-    links = linked_games(name_groups(achievements)).select("appid_a", "appid_b")
-    games = materialize(with_component(achievements.select("appid").dropna().distinct(), "appid", links, "family_id"))
+    games = find_families(read_input(spark, data_dir, BRONZE_ACHIEVEMENTS))
     sizes = games.groupBy("family_id").agg(F.count("*").alias("family_size"))
     return join_spread(games, sizes, ["family_id"]).select("appid", "family_id", "family_size")
 
 
+def family_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare game families by how hard they are, so that a game and its re-releases are reported once."""
+    achievements = read_input(spark, data_dir, BRONZE_ACHIEVEMENTS)
+    return difficulty_by(find_families(achievements).join(game_difficulty(achievements), "appid"), "family_id")
+
+
 def find_networks(catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each ``studio`` with its ``network_id``, and the distinct pairs of ``network_id`` and ``appid``."""
     roles = [studio_name(F.col(role)).alias(role) for role in ("developer", "publisher")]

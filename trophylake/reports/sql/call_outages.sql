@@ -1,13 +1,5 @@
-WITH judged AS (
-    SELECT *, http_status IS NULL OR http_status = 429 OR http_status >= 500 AS is_down FROM ($all_calls)
-), runs AS (
-    SELECT *, row_number() OVER (PARTITION BY endpoint, caller_id ORDER BY fetched_at, call_id)
-            - row_number() OVER (PARTITION BY endpoint, caller_id, is_down ORDER BY fetched_at, call_id) AS run
-    FROM judged
-)
 SELECT endpoint, first(call_id ORDER BY fetched_at, call_id) AS first_call_id, caller_id,
        min(fetched_at) AS started_at, max(fetched_at) AS ended_at, count(*) AS calls, count(DISTINCT appid) AS games
-FROM runs
-WHERE is_down
+FROM ($down_runs)
 GROUP BY endpoint, caller_id, run
 HAVING count(*) >= 3

@@ -41,6 +41,7 @@ class HttpService:
 
     ``urls`` has a template per endpoint. It may name the other arguments of the call, such as
     ``{appid}`` or ``{page}``, and ``{key}`` for the entry of ``keys`` that belongs to ``caller_id``.
+    A ``file:`` URL replays a saved answer with status 200.
     """
 
     urls: Mapping[str, str]
@@ -55,7 +56,7 @@ class HttpService:
         except urllib.error.HTTPError as refusal:
             response = refusal
         with response:
-            return Reply(response.status, response.read().decode("utf-8", errors="replace"))
+            return Reply(response.status or 200, response.read().decode("utf-8", errors="replace"))
 
 
 def call_service(
