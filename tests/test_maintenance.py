@@ -50,7 +50,7 @@ def test_a_restart_redoes_only_the_unrecorded_batches(spark, awkward_dir, wareho
 
     with pytest.raises(LoadStopped):
         load_achievements_in_batches(warehouse, *inputs, "march", 3, stop_at_second)
-    with pytest.raises(ValueError, match="number of batches"):
+    with pytest.raises(ValueError, match="begun with batches=3"):
         load_achievements_in_batches(warehouse, *inputs, "march", 4)
     assert load_achievements_in_batches(warehouse, *inputs, "march", 3) == [2, 3]
     assert load_achievements_in_batches(warehouse, *inputs, "march", 3) == []

@@ -18,18 +18,20 @@ from tests.support import (
     list_body,
     page,
     page_body,
+    pull,
     rows_of,
     run_sql,
     session_settings,
 )
 from trophylake import SilverRule, Warehouse
 from trophylake.cli import jobs
+from trophylake.plans.compaction import compact_by_week
 from trophylake.sources.inputs import input_name
 from trophylake.statements import statement
 from trophylake.streaming.bronze import FAILED_CALLS, stream_achievement_ingest, stream_catalog_ingest
 from trophylake.streaming.live_table import LiveTable
 from trophylake.streaming.monitors import stream_silver_from_responses
-from trophylake.tables import ACHIEVEMENT_RESPONSES, CATALOG_PAGES, PLAYER_RESPONSES, Table
+from trophylake.tables import ACHIEVEMENT_RESPONSES, BRONZE_ACHIEVEMENTS, CATALOG_PAGES, PLAYER_RESPONSES, Table
 
 STREAMS = {name: job for name, job in jobs().items() if name.startswith("stream_")}
 
@@ -107,6 +109,16 @@ def test_games_enter_and_leave_live_silver(spark, warehouse, tmp_path):
     assert silver_after(PLAYER_RESPONSES, call(2, 10, at(2), count_body(1))) == []
 
 
+def test_a_stream_refuses_to_go_on_with_another_rule_or_a_compacted_source(spark, warehouse):
+    warehouse.append_partition(BRONZE_ACHIEVEMENTS, "first", frame(spark, BRONZE_ACHIEVEMENTS, pull(10, {"A": 5})))
+    assert rows_of(stream_hardest_top100(spark, warehouse.root, warehouse, SilverRule(1, 1))) == [(1, 10, "A", 5.0)]
+    with pytest.raises(ValueError, match="min_achievements=1"):
+        stream_hardest_top100(spark, warehouse.root, warehouse, SilverRule(1, 2))
+    compact_by_week(warehouse)
+    with pytest.raises(ValueError, match="generation=0"):
+        stream_hardest_top100(spark, warehouse.root, warehouse, SilverRule(1, 1))
+
+
 def test_a_live_table_keeps_its_rows_through_a_fold_and_a_repeated_batch(spark, warehouse):
     table = Table("live", "scores", "appid bigint, score bigint")
     live = LiveTable(warehouse, table, ("appid",), fold_every=2)

@@ -101,6 +101,13 @@ def test_csv_files_read_back_without_loss(spark, tmp_path):
     assert rows_of(read_csv(spark, folder, table.columns)) == rows_of(rows)
 
 
+def test_an_export_does_not_replace_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").touch()
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_csv(spark.range(1).withColumn("kind", F.lit("a")), str(tmp_path), "kind")
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_damaged_lines_are_quarantined_whole_with_their_file(warehouse, tmp_path):
     instant = at(microseconds=123_456)
     answer = {"call_id": 1, "appid": 10, "caller_id": 2, "fetched_at": instant.isoformat(), "body": 'é "a"\n'}

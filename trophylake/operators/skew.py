@@ -61,13 +61,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return all(isinstance(field.dataType, _FIXED_WIDTH) for field in rows.schema) and rows.count() <= limit
 
 
-def scatter(rows: DataFrame, slices: Column) -> Column:
+def scatter(columns: list[str], slices: Column) -> Column:
     """A number from 0 to below ``slices`` that spreads rows evenly, exact copies too.
 
-    It depends on a row's values and input partition but not on the order of rows, so a task that
-    is run again after a lost executor sends every row where it went the first time.
+    It depends on the given columns and the input partition but not on the order of rows, so a task
+    that is run again after a lost executor sends every row where it went the first time.
     """
-    return F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), slices).cast("int")
+    return F.pmod(F.xxhash64(*columns, F.spark_partition_id()), slices).cast("int")
 
 
 def join_spread(
@@ -88,7 +88,7 @@ def join_spread(
         return rows.join(per_key, on, how)
     slices = shuffle_partitions(rows.sparkSession)
     in_hot_key = is_hot(on, hot)
-    salted = rows.withColumn("_salt", F.when(in_hot_key, scatter(rows, F.lit(slices))).otherwise(0))
+    salted = rows.withColumn("_salt", F.when(in_hot_key, scatter(rows.columns, F.lit(slices))).otherwise(0))
     copied = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(in_hot_key, slices - 1).otherwise(0))))
     if fan_out > 1:
         # Few bytes go in and many come out, so Spark must neither broadcast nor coalesce the slices.

@@ -43,9 +43,10 @@ def compact_by_week(
     files = {week: math.ceil(count / rows_per_file) for week, count in _rows_per_segment(rows).items()}
     if files:
         first_files = dict(zip(files, accumulate(files.values(), initial=0)))
-        numbered = rows.withColumn("file_no", _of_segment(first_files) + scatter(rows, _of_segment(files)))
-        arranged = numbered.repartitionById(sum(files.values()), "file_no")
-        replace(warehouse, rows_per_file=0).overwrite(table, arranged.sortWithinPartitions("segment", "appid"), check)
+        # The rows of a pull stay together, which keeps files small without a sort.
+        file_no = _of_segment(first_files) + scatter(["appid", "pulled_at"], _of_segment(files))
+        arranged = rows.withColumn("file_no", file_no).repartitionById(sum(files.values()), "file_no")
+        replace(warehouse, rows_per_file=0).overwrite(table, arranged, check)
     return weekly_layout(warehouse, table)
 
 

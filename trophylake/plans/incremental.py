@@ -6,6 +6,7 @@ ones alone. Replaying a load therefore writes the same rows again.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from datetime import datetime, timezone
 from functools import partial
 from itertools import pairwise
@@ -78,6 +79,7 @@ def apply_load(warehouse: Warehouse, load_no: int, rows: DataFrame, rule: Silver
 
     Loads are numbered in the order in which they first arrive. Returns the stored summary.
     """
+    warehouse.pin("refresh", **asdict(rule))
     appended = warehouse.replace_partition(BRONZE_ACHIEVEMENTS, f"increment-{load_no}", rows)
     extend_silver = partial(warehouse.replace_partition, SILVER_BY_LOAD, load_no)
     touched = admit_to_silver(warehouse, "refresh", load_no, appended, rule, extend_silver)

@@ -35,14 +35,9 @@ def load_achievements_in_batches(
     that was written but not recorded is simply written again. ``after_write`` is told each batch's
     number between the two steps.
     """
+    warehouse.pin(f"load-{load_name}", batches=batches)
     progress = warehouse.folder("_progress", load_name)
     recorded = set(matching_names(warehouse.spark, f"{progress}/*"))
-    split = f"split-into-{batches}"
-    if not recorded:
-        write_marker(warehouse.spark, f"{progress}/{split}")
-    elif split not in recorded:
-        raise ValueError(f"load {load_name} was begun with a number of batches other than {batches}")
-
     owed = [batch for batch in range(1, batches + 1) if f"done-{batch}" not in recorded]
     for batch in owed:
         in_batch = F.pmod(F.xxhash64("appid"), F.lit(batches)) == batch - 1

@@ -48,7 +48,7 @@ def player_count_as_of_call(spark: SparkSession, data_dir: str) -> DataFrame:
     events = (
         readings(player_calls)
         .select("appid", *CALL_ORDER, reading)
-        .unionByName(asked.distinct(), allowMissingColumns=True)
+        .unionByName(asked, allowMissingColumns=True)
         .withColumn("is_question", F.col("reading").isNull())
     )
     hot = hot_keys(player_calls.select("appid").union(asked.select("appid")), ["appid"])
@@ -87,4 +87,4 @@ def daily_player_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _questions_with_last_reading(events: DataFrame, scan: Scanner) -> DataFrame:
     order = ["fetched_at", "is_question", "call_id"]
-    return scan(events, ["appid"], order, known=last_known(F.col("reading"))).where("is_question")
+    return scan(events.distinct(), ["appid"], order, known=last_known(F.col("reading"))).where("is_question")

@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trophylake.sources.storage import matching_names
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -21,7 +23,13 @@ _ROWS_PER_FILE = 1_000_000
 
 
 def write_csv(rows: DataFrame, folder: str, partition_by: str) -> None:
-    """Replace the CSV files in a folder, with one subfolder per value of a column."""
+    """Replace the CSV files in a folder, with one subfolder per value of a column.
+
+    A folder that holds anything but such an export is left alone.
+    """
+    names = matching_names(rows.sparkSession, f"{folder}/*")
+    if strangers := [name for name in names if not name.startswith((f"{partition_by}=", "_"))]:
+        raise FileExistsError(f"{folder} is not an earlier export: it holds {strangers[0]}")
     writer = rows.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE, partitionOverwriteMode="static")
     writer.partitionBy(partition_by).mode("overwrite").csv(folder)
 

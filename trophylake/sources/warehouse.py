@@ -56,12 +56,17 @@ class Warehouse:
         names = [row.tableName for row in self.spark.sql(f"SHOW TABLES IN {schema}").collect() if not row.isTemporary]
         return {name: self.spark.table(f"{schema}.`{name}`") for name in names}
 
+    def generation(self, table: Table) -> int | None:
+        """How often the table has been replaced as a whole; ``None`` if it does not exist."""
+        markers = matching_names(self.spark, self.folder(table.layer, table.name, "*", f"{_MARKER}*"))
+        return max((int(marker.removeprefix(_MARKER)) for marker in markers), default=None)
+
     def exists(self, table: Table) -> bool:
-        return self._generation(table) is not None
+        return self.generation(table) is not None
 
     def location(self, table: Table) -> str:
         """The folder that holds the table's current rows."""
-        generation = self._generation(table)
+        generation = self.generation(table)
         if generation is None:
             raise FileNotFoundError(f"{table.layer}.{table.name} has not been written under {self.root}")
         return self._slot(table, generation)
@@ -93,7 +98,7 @@ class Warehouse:
 
         ``check`` sees the new rows before they become current, and keeps the old ones by raising.
         """
-        current = self._generation(table)
+        current = self.generation(table)
         generation = 0 if current is None else current + 1
         folder = self._slot(table, generation)
         self._table_writer(table, rows).mode("overwrite").option("partitionOverwriteMode", "static").save(folder)
@@ -104,16 +109,22 @@ class Warehouse:
         self._publish(table, moved=True)
         return stored
 
+    def pin(self, work: str, **settings: object) -> None:
+        """Record the settings with which a piece of resumable work begins, and refuse to go on with others."""
+        folder = self.folder("_settings", work)
+        wanted = ",".join(f"{name}={value}" for name, value in settings.items())
+        recorded = matching_names(self.spark, f"{folder}/*")
+        if not recorded:
+            write_marker(self.spark, f"{folder}/{wanted}")
+        elif recorded != [wanted]:
+            raise ValueError(f"{work} was begun with {recorded[0]} and cannot go on with {wanted}")
+
     def _schema(self, layer: str) -> str:
         return f"`{self.schema_prefix}{layer}`"
 
     def _slot(self, table: Table, generation: int) -> str:
         return self.folder(table.layer, table.name, "odd" if generation % 2 else "even")
 
-    def _generation(self, table: Table) -> int | None:
-        markers = matching_names(self.spark, self.folder(table.layer, table.name, "*", f"{_MARKER}*"))
-        return max((int(marker.removeprefix(_MARKER)) for marker in markers), default=None)
-
     def _switch(self, table: Table, generation: int) -> None:
         write_marker(self.spark, f"{self._slot(table, generation)}/{_MARKER}{generation}")
 

@@ -47,9 +47,12 @@ class Feed:
         """An input table as a stream with its declared schema.
 
         A table that is a folder is watched in place. One that is a single file cannot grow or be
-        taken in parts, so it is first split into several files.
+        taken in parts, so it is first split into several files. A table that was compacted since
+        the stream began is refused, because its rows would all arrive a second time.
         """
         spark = self.warehouse.spark
+        generation = Warehouse(spark, self.data_dir).generation(table)
+        self.warehouse.pin(f"{self.name}-from-{input_name(table)}", generation=generation)
         location = input_location(spark, self.data_dir, table)
         folder = location if is_folder(spark, location) else self._split(table, location)
         files = len(spark.read.schema(table.columns).parquet(folder).inputFiles())

@@ -1,5 +1,7 @@
 """Gold results kept current while bronze achievement rows are still being appended."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,6 +56,7 @@ def stream_gold_summary(
 ) -> DataFrame:
     """Keep the gold summary current as bronze rows arrive; a game enters with all its rows once it has enough."""
     feed = Feed("gold_summary", warehouse or Warehouse.scratch(spark), data_dir, cadence)
+    feed.warehouse.pin(feed.name, **asdict(rule))
     totals = LiveTable(feed.warehouse, TITLE_TOTALS, _TITLE)
     summary = LiveTable(feed.warehouse, LIVE_SUMMARY, _TITLE)
 
@@ -96,5 +99,6 @@ def stream_hardest_top100(
         admit_to_silver(warehouse, "board", batch_id, rows, rule, replace_board)
 
     feed = Feed("hardest_board", warehouse, data_dir, cadence)
+    warehouse.pin(feed.name, **asdict(rule), size=size)
     feed.run(played_rows(feed.read(BRONZE_ACHIEVEMENTS), rule), update)
     return warehouse.read(LIVE_BOARD)

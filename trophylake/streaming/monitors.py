@@ -4,6 +4,8 @@ Answers can land weeks late and must still count, so no watermark is set. The st
 small entry per call seen and one per key; each batch emits only the keys that it touched.
 """
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,6 +100,7 @@ def stream_silver_from_responses(
     streams would have to keep every answer.
     """
     feed = Feed("silver_from_responses", warehouse or Warehouse.scratch(spark), data_dir, cadence)
+    feed.warehouse.pin(feed.name, **asdict(rule))
     answers = readings(feed.read(PLAYER_RESPONSES)).unionByName(
         answered_lists(feed.read(ACHIEVEMENT_RESPONSES)), allowMissingColumns=True
     )
