@@ -7,7 +7,7 @@ from unittest.mock import patch
 
 import pytest
 
-from tests.support import at, call, catalog_row, frame, page, page_body, rows_of
+from tests.support import at, call, catalog_row, count_body, frame, page, page_body, rows_of
 from trophylake.plans.catalog import ingest_catalog
 from trophylake.plans.crawling import crawl_catalog
 from trophylake.plans.fetching import Pace, enrich_with_counts, fetch_responses, landed_calls
@@ -52,14 +52,15 @@ def test_a_second_run_asks_only_for_what_is_still_owed(warehouse, catalog, servi
 
 def test_no_credential_passes_its_limit_in_24_hours(spark, warehouse, catalog, service):
     now = datetime.now(timezone.utc)
-    earlier = [call(1, 10, now - timedelta(hours=25), "{}"), call(2, 30, now - timedelta(hours=23), "{}")]
+    earlier = [call(1, 10, now - timedelta(hours=25), "{}"), call(2, 30, now - timedelta(hours=23), count_body(9))]
     warehouse.append(PLAYER_RESPONSES, frame(spark, PLAYER_RESPONSES, earlier))
     pace = Pace(workers=2, daily_limit=4, reserve=1)
 
     calls = fetch_responses(warehouse, catalog, service, [1, 2], pace, answered_since=now)
 
     assert rows_of(calls.groupBy("caller_id").count()) == [(1, 2), (2, 3)]
-    assert rows_of(calls.groupBy("endpoint").count()) == [("achievements", 1), ("players", 4)]
+    all_counts = [("players", appid) for appid in (10, 20, 30, 40)]
+    assert rows_of(calls.select("endpoint", "appid")) == [("achievements", 30), *all_counts]
     assert fetch_responses(warehouse, catalog, service, [1, 2], pace).isEmpty()
 
 

@@ -29,6 +29,7 @@ from trophylake.plans.compaction import compact_by_week
 from trophylake.sources.inputs import input_name
 from trophylake.statements import statement
 from trophylake.streaming.bronze import FAILED_CALLS, stream_achievement_ingest, stream_catalog_ingest
+from trophylake.streaming.gold import stream_hardest_top100
 from trophylake.streaming.live_table import LiveTable
 from trophylake.streaming.monitors import stream_silver_from_responses
 from trophylake.tables import ACHIEVEMENT_RESPONSES, BRONZE_ACHIEVEMENTS, CATALOG_PAGES, PLAYER_RESPONSES, Table

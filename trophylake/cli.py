@@ -11,10 +11,9 @@ import logging
 import os
 import pkgutil
 from collections.abc import Callable, Sequence
-from dataclasses import fields
 from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from trophylake.plans.catalog import LOADED_CATALOG
 from trophylake.plans.compaction import compact_by_week
@@ -53,7 +52,6 @@ _OPTIONS = {
     "crawl_ids": {"type": int, "nargs": "+", "help": "crawls to start or to go on with"},
     "daily_limit": {"type": int, "help": "calls that a credential may make in 24 hours"},
     "every": {"help": "keep running and look for new files at this interval, such as '1 minute'"},
-    "file_format": {"help": "format of the warehouse's tables"},
     "folder": {"help": "folder with one subfolder of JSON lines per day"},
     "load_starts": {"type": _instant, "nargs": "*", "help": "UTC times at which the second and later loads begin"},
     "max_files_per_batch": {"type": int, "help": "most files that a batch takes"},
@@ -138,19 +136,20 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("trophylake").setLevel(logging.INFO)
 
     job = options["job"]
-    options["spark"] = open_session(f"trophylake {job.__name__}")
-    parameters = inspect.signature(job).parameters
-    groups = {**_GROUPS, "warehouse": Warehouse} if options.get("root") else _GROUPS
-    for name in groups.keys() & parameters.keys():
-        options[name] = groups[name](**{field.name: options[field.name] for field in fields(groups[name])})
-
-    result = job(**{name: options[name] for name in parameters if name in options})
+    result = _call(job, {**options, "spark": open_session(f"trophylake {job.__name__}")})
     if options["output"]:
         result.write.parquet(options["output"])
     else:
         result.show(truncate=40)
 
 
+def _call(target: Callable, options: dict[str, object]):
+    """Call a job, or make one of its compound parameters, from the options that it names."""
+    groups = {**_GROUPS, "warehouse": Warehouse} if options.get("root") else _GROUPS
+    names = [name for name in inspect.signature(target).parameters if name in groups or name in options]
+    return target(**{name: _call(groups[name], options) if name in groups else options[name] for name in names})
+
+
 def _add_parameters(command: argparse.ArgumentParser, target: Callable) -> None:
     for name, parameter in inspect.signature(target).parameters.items():
         required = parameter.default is parameter.empty

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trophylake.models.fitting import Evaluated, fit_value, is_held_out, rmse
-from trophylake.operators.skew import hot_keys, join_spread
+from trophylake.operators.skew import join_aggregate
 from trophylake.plans.current import current_lists
 from trophylake.sources.inputs import read_input
 from trophylake.sources.storage import materialize
@@ -22,13 +22,12 @@ def completion_features(lists: DataFrame) -> DataFrame:
     ``pattern_effect`` is how far names with the same punctuation and numbers (``KILL_RATS_1000`` is
     like ``FIND_KEYS_1000``) lie from their own game's level.
     """
-    pattern = F.regexp_replace("achievement_name", r"\p{L}+", "a")
-    rows = materialize(lists.withColumn("pattern", pattern))
-    rows = rows.withColumn("known", F.when(~F.col("held_out"), F.col("percentage")))
-    hot_games, hot_patterns = hot_keys(rows, ["appid"]), hot_keys(rows, ["pattern"])
-    levelled = _with_mean_of_others(rows, "game_level", "appid", "known", 0, hot_games)
+    pattern = F.xxhash64(F.regexp_replace("achievement_name", r"\p{L}+", "a"))
+    known = F.when(~F.col("held_out"), F.col("percentage"))
+    rows = materialize(lists.withColumn("pattern", pattern)).withColumn("known", known)
+    levelled = _with_mean_of_others(rows, "game_level", "appid", "known")
     gaps = levelled.withColumn("gap", F.col("known") - F.col("game_level"))
-    featured = _with_mean_of_others(gaps, "pattern_effect", "pattern", "gap", _PATTERN_SHRINKAGE, hot_patterns)
+    featured = _with_mean_of_others(gaps, "pattern_effect", "pattern", "gap", _PATTERN_SHRINKAGE)
     return featured.select(*lists.columns, "game_level", "pattern_effect")
 
 
@@ -54,8 +53,8 @@ def predict_achievement_completion(spark: SparkSession, data_dir: str, warehouse
     return model.reported(warehouse or Warehouse.scratch(spark), "completion_model")
 
 
-def _with_mean_of_others(rows: DataFrame, name: str, key: str, value: str, shrinkage: int, hot: list[int]) -> DataFrame:
+def _with_mean_of_others(rows: DataFrame, name: str, key: str, value: str, shrinkage: int = 0) -> DataFrame:
     own, own_count = F.coalesce(value, F.lit(0.0)), F.col(value).isNotNull().cast("int")
     totals = rows.groupBy(key).agg(F.sum(own).alias("_total"), F.sum(own_count).alias("_count"))
     mean = F.try_divide(F.col("_total") - own, F.col("_count") - own_count + shrinkage)
-    return join_spread(rows, totals, [key], hot=hot).select(*rows.columns, mean.alias(name))
+    return join_aggregate(rows, totals, [key]).select(*rows.columns, mean.alias(name))

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from trophylake.operators.skew import hot_keys, is_hot, join_aggregate
+from trophylake.operators.skew import hot_keys, into_ranges, is_hot, join_aggregate
 from trophylake.sources.storage import materialize
 
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -95,13 +95,8 @@ def scan_in_order(rows: DataFrame, by: list[str], order: list[Column | str], **s
 
     Any group may be huge, and ``by`` may be empty. If most groups are small, use ``per_key_in_order``.
     """
-    # The blocks are stored because range boundaries come from a sample, and both readers below must see the
-    # same ones. The input partition is the last range key so that a large group of tied rows is cut as well.
-    blocks = materialize(
-        rows.withColumn("_block", F.spark_partition_id())
-        .repartitionByRange(*by, *order, "_block")
-        .withColumn("_block", F.spark_partition_id())
-    )
+    # The blocks are stored because range boundaries come from a sample, and both readers below must see the same ones.
+    blocks = materialize(into_ranges(rows, *by, *order).withColumn("_block", F.spark_partition_id()))
     block_key = F.struct(*by, "_block").alias("_block_key")
     across = Window.partitionBy(*by).orderBy("_block")
     # Only a block's first and last group can go on in another block, so this has at most two rows per block.

@@ -112,9 +112,14 @@ def join_aggregate(rows: DataFrame, per_key: DataFrame, on: list[str], how: str
     return join_table(rows, materialize(per_key), on, how)
 
 
+def into_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Partition rows into consecutive ranges. Their input partition breaks ties, so that tied rows are cut too."""
+    return rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin").drop("_origin")
+
+
 def sort_evenly(rows: DataFrame, *order: Column | str) -> DataFrame:
     """A global sort in which a large group of tied rows is still shared between tasks."""
-    return rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
+    return into_ranges(rows, *order).sortWithinPartitions(*order)
 
 
 def _rows_per_task(spark: SparkSession, fan_out: int) -> int:

@@ -6,19 +6,20 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trophylake.operators.ordered import position, scan_in_order
 from trophylake.operators.skew import join_spread
-from trophylake.plans.calls import with_player_answer
+from trophylake.plans.calls import readings, with_player_answer
 from trophylake.plans.lookups import named_games, pending_lookups
 from trophylake.settings import DAILY_CALL_LIMIT
 from trophylake.sources.inputs import with_endpoint
 from trophylake.sources.services import Reply, call_service
 from trophylake.sources.storage import materialize
 from trophylake.sources.warehouse import Warehouse
-from trophylake.tables import RESPONSES_BY_ENDPOINT
+from trophylake.tables import PLAYER_RESPONSES, RESPONSES_BY_ENDPOINT
 
 log = logging.getLogger(__name__)
 
@@ -74,19 +75,17 @@ def calls_left(calls: DataFrame, caller_ids: Sequence[int], pace: Pace) -> dict[
     return {caller: max(0, pace.daily_limit - pace.reserve - used.get(caller, 0)) for caller in caller_ids}
 
 
-def assign_calls(pending: DataFrame, allowance: dict[int, int]) -> DataFrame:
+def assign_calls(pending: DataFrame, player_calls: DataFrame, allowance: dict[int, int]) -> DataFrame:
     """Give a ``call_no`` and a ``caller_id`` to as many pending lookups as the credentials can pay for.
 
     Lookups that were tried least go first, so that games which always fail cannot use up the day.
-    Among those, player counts come before achievements.
+    Among those, player counts come before achievements, and games known to be played most go first.
     """
-    order = ["attempts", F.desc("endpoint"), "appid"]
-    queue = scan_in_order(pending.select("attempts", "endpoint", "appid"), [], order, call_no=position())
-    last_calls = F.lit(list(accumulate(allowance.values())))
-    exhausted = F.size(F.filter(last_calls, lambda last_call: last_call < F.col("call_no")))
-    return queue.where(F.col("call_no") <= sum(allowance.values())).select(
-        "call_no", "endpoint", "appid", F.get(F.lit(list(allowance)), exhausted).cast("bigint").alias("caller_id")
-    )
+    popularity = readings(player_calls).groupBy("appid").agg(F.max("player_count").alias("players"))
+    lookups = pending.select("attempts", "endpoint", "appid").join(popularity, "appid", "left")
+    order = ["attempts", F.desc("endpoint"), F.desc_nulls_last("players"), "appid"]
+    queue = scan_in_order(lookups, [], order, call_no=position())
+    return _with_caller(queue, allowance).select("call_no", "endpoint", "appid", "caller_id")
 
 
 def fetch_responses(
@@ -109,7 +108,8 @@ def fetch_responses(
     landed = landed_calls(warehouse)
     last_call_id = landed.agg(F.max("call_id")).first()[0] or 0
     fresh = landed.where(F.col("fetched_at") >= answered_since) if answered_since else landed
-    planned = materialize(assign_calls(pending_lookups(catalog, fresh), calls_left(landed, caller_ids, pace)))
+    allowance = calls_left(landed, caller_ids, pace)
+    planned = materialize(assign_calls(pending_lookups(catalog, fresh), warehouse.read(PLAYER_RESPONSES), allowance))
 
     total = planned.count()
     for done in range(0, total, pace.calls_per_wave):
@@ -122,3 +122,20 @@ def fetch_responses(
             warehouse.append(table, calls.where(F.col("endpoint") == endpoint))
         log.info("landed %d of %d calls", min(done + pace.calls_per_wave, total), total)
     return landed_calls(warehouse).where(F.col("call_id") > last_call_id)
+
+
+def _with_caller(queue: DataFrame, allowance: dict[int, int]) -> DataFrame:
+    """Deal consecutive stretches of ``call_no`` to the credentials; calls beyond the last stretch get no row.
+
+    Calls meet their stretch in an equi-join on blocks as long as the longest, so many credentials cost no more.
+    """
+    ends = list(accumulate(allowance.values(), initial=0))
+    stretches = pa.table({"caller_id": list(allowance), "after": ends[:-1], "through": ends[1:]})
+    call_no, after, through = F.col("call_no"), F.col("after"), F.col("through")
+    length = max(1, *allowance.values())
+    blocks = F.explode(F.sequence(F.floor(after / length), F.floor(through / length)))
+    return (
+        queue.withColumn("block", F.floor(call_no / length))
+        .join(queue.sparkSession.createDataFrame(stretches).withColumn("block", blocks), "block")
+        .where((call_no > after) & (call_no <= through))
+    )

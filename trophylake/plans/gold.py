@@ -41,7 +41,7 @@ def unlocked(achievements: DataFrame) -> DataFrame:
 
 def hardest_achievements(silver: DataFrame) -> DataFrame:
     """All unlocked achievements, rarest first."""
-    return sort_evenly(unlocked(silver), "percentage", "appid", "achievement_name")
+    return sort_evenly(unlocked(silver), "percentage")
 
 
 def completion_friendly(summary: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ def build_gold_hardest_achievements(
     warehouse = warehouse or Warehouse.scratch(spark)
     silver = build_silver_achievements(spark, data_dir, warehouse, rule)
     # The files are in order, but a scan does not read them in order.
-    return sort_evenly(warehouse.overwrite(GOLD_HARDEST, hardest_achievements(silver)), "percentage")
+    return hardest_achievements(warehouse.overwrite(GOLD_HARDEST, hardest_achievements(silver)))
 
 
 def build_gold_completion_friendly(

@@ -1,11 +1,12 @@
 """Which games to ask the services about, and in which order, under the daily call limit."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trophylake.functions.payloads import is_answered
+from trophylake.functions.utc import utc_hour
 from trophylake.operators.ordered import group_size, position, running_sum, scan_in_order
-from trophylake.operators.skew import join_spread
+from trophylake.operators.skew import join_aggregate
 from trophylake.plans.calls import CALL_ORDER, latest_per_game
 from trophylake.settings import DAILY_CALL_LIMIT
 from trophylake.sources.inputs import read_all_calls, read_input
@@ -32,8 +33,9 @@ def counted_games(counts: DataFrame) -> DataFrame:
 def within_player_budget(catalog: DataFrame, budget: int) -> DataFrame:
     """The named catalogue rows that ``budget`` calls reach, numbered by ``call_no`` in the order they were pulled."""
     order = ["pulled_at", "catalog_page", "appid", "name"]
-    numbered = scan_in_order(named_games(catalog).select(*order), [], order, call_no=position())
-    return numbered.where(F.col("call_no") <= budget)
+    hour = F.unix_seconds(utc_hour("pulled_at"))
+    earliest = _head_of_queue(named_games(catalog).select(*order), hour, F.lit(1), budget)
+    return scan_in_order(earliest, [], order, call_no=position()).where(F.col("call_no") <= budget)
 
 
 def within_achievement_budget(counts: DataFrame, achievement_calls: DataFrame, budget: int) -> DataFrame:
@@ -41,10 +43,13 @@ def within_achievement_budget(counts: DataFrame, achievement_calls: DataFrame, b
     outcomes = latest_per_game(achievement_calls, "http_status", "body").select(
         "appid", is_answered(F.col("http_status"), F.col("body")).alias("succeeded")
     )
-    candidates = join_spread(counted_games(counts), outcomes, ["appid"], "left").fillna({"succeeded": False})
+    candidates = join_aggregate(counted_games(counts), outcomes, ["appid"], "left").fillna({"succeeded": False})
     cost = F.col("succeeded").cast("int")
+    # The logarithm is null for counts below 1, which all form the last stage.
+    stage = F.coalesce(-F.floor(F.log2("player_count")), F.lit(1))
+    most_played = _head_of_queue(candidates, stage, cost, budget)
     order = [F.desc_nulls_last("player_count"), "appid", F.asc_nulls_last("name")]
-    walked = scan_in_order(candidates, [], order, call_no=position(), budget_used=running_sum(cost))
+    walked = scan_in_order(most_played, [], order, call_no=position(), budget_used=running_sum(cost))
     return walked.where(F.col("budget_used") - cost < budget)
 
 
@@ -107,3 +112,14 @@ def resume_pending_lookups(spark: SparkSession, data_dir: str, warehouse: Wareho
     """Store the lookups that are still owed, so that a restart spends no call on an answered game."""
     pending = pending_lookups(read_input(spark, data_dir, BRONZE_CATALOG), read_all_calls(spark, data_dir))
     return (warehouse or Warehouse.scratch(spark)).overwrite(PENDING_LOOKUPS, pending)
+
+
+def _head_of_queue(queue: DataFrame, stage: Column, cost: Column, budget: int) -> DataFrame:
+    """The rows up to the end of the stage in which the budget runs out; the others need not be sorted.
+
+    ``stage`` is a coarse form of the queue's order, with few distinct values.
+    """
+    stages = queue.groupBy(stage.alias("stage")).agg(F.sum(cost).alias("cost"))
+    spent = stages.withColumn("spent", F.sum("cost").over(Window.orderBy("stage")))
+    last_stage = spent.where(F.col("spent") >= budget).agg(F.min("stage")).first()[0]
+    return queue if last_stage is None else queue.where(stage <= last_stage)

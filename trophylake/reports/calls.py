@@ -54,18 +54,12 @@ def call_quota_usage(spark: SparkSession, data_dir: str, daily_limit: int = DAIL
     sliding count is a running sum, and even the busiest caller is shared between tasks.
     """
     calls = read_all_calls(spark, data_dir).select("endpoint", "caller_id", *CALL_ORDER, "http_status").distinct()
-    is_made = F.col("step") == 1
-    instant = F.unix_micros("fetched_at") + F.when(is_made, 0).otherwise(MICROS_PER_DAY)
-    instants = (
-        calls.withColumn("step", F.explode(F.lit([1, -1])))
-        .groupBy("caller_id", instant.alias("instant"))
-        .agg(
-            F.sum("step").alias("step"),
-            F.count_if(is_made).alias("calls"),
-            F.count_if(is_made & is_throttled(F.col("http_status"))).alias("throttled"),
-        )
+    instants = calls.groupBy("caller_id", F.unix_micros("fetched_at").alias("instant")).agg(
+        F.count("*").alias("calls"), F.count_if(is_throttled(F.col("http_status"))).alias("throttled")
     )
-    loads = scan_in_order(instants, ["caller_id"], ["instant"], load=running_sum(F.col("step")))
+    made_and_expired = F.stack(F.lit(2), "instant", "calls", F.col("instant") + MICROS_PER_DAY, -F.col("calls"))
+    steps = instants.select("caller_id", "throttled", made_and_expired.alias("instant", "calls"))
+    loads = scan_in_order(steps, ["caller_id"], ["instant", "calls"], load=running_sum(F.col("calls")))
     return (
         loads.where(F.col("calls") > 0)
         .groupBy("caller_id", utc_date(F.timestamp_micros("instant")).alias("call_date"))

@@ -117,6 +117,7 @@ def studio_networks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def network_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare studio networks by how hard their games are, each game weighing the same, and name their hardest."""
-    _, games = find_networks(read_input(spark, data_dir, BRONZE_CATALOG))
+    catalog = read_input(spark, data_dir, BRONZE_CATALOG)
+    _, games = find_networks(catalog)
     difficulty = game_difficulty(read_input(spark, data_dir, BRONZE_ACHIEVEMENTS))
-    return difficulty_by(games.join(difficulty, "appid"), "network_id")
+    return difficulty_by(join_spread(games, difficulty, ["appid"], hot=hot_keys(catalog, ["appid"])), "network_id")

@@ -26,6 +26,7 @@ class Warehouse:
 
     ``schema_prefix`` goes before each layer's name in the catalog, so that several warehouses can
     share one. ``rows_per_file`` bounds the size of written files (0: no bound) and changes no row.
+    ``file_format`` may be any of Spark's file formats, but only a Parquet warehouse serves as a data folder.
     """
 
     spark: SparkSession

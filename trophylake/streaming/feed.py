@@ -12,10 +12,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from trophylake.sources.inputs import input_location, input_name
-from trophylake.sources.storage import is_folder
+from trophylake.sources.storage import file_size, is_folder
 from trophylake.sources.warehouse import Warehouse
 from trophylake.tables import Table
 
+_LEAST_BYTES_PER_TASK = 256 * 1024
+
 
 @dataclass(frozen=True)
 class Cadence:
@@ -75,7 +77,9 @@ class Feed:
     def _split(self, table: Table, file: str) -> str:
         parts = Table("replay", input_name(table), table.columns)
         if not self.warehouse.exists(parts):
-            rows = self.warehouse.spark.read.schema(table.columns).parquet(file)
-            rows_per_file = math.ceil(rows.count() / self.cadence.batches)
+            spark, batches = self.warehouse.spark, self.cadence.batches
+            rows = spark.read.schema(table.columns).parquet(file)
+            tasks = math.ceil(file_size(spark, file) / batches / _LEAST_BYTES_PER_TASK)
+            rows_per_file = math.ceil(rows.count() / batches / min(tasks, spark.sparkContext.defaultParallelism))
             replace(self.warehouse, file_format="parquet", rows_per_file=rows_per_file).overwrite(parts, rows)
         return self.warehouse.location(parts)
