@@ -2,6 +2,7 @@
 
 import json
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta, timezone
@@ -12,6 +13,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trophylake.operators.skew import BROADCAST_ROWS_SETTING, ROWS_PER_TASK_SETTING
 from trophylake.plans.run_metrics import RUN_METRICS
@@ -142,6 +144,12 @@ def metrics_of(warehouse: Warehouse, subject: str) -> dict[str, float | None]:
     return {metric: value for _, about, metric, value in rows_of(warehouse.read(RUN_METRICS)) if about == subject}
 
 
+def largest_share(rows: DataFrame) -> float:
+    """The share of the rows that the fullest partition holds when all columns are computed."""
+    sizes = Counter(rows.withColumn("_task", F.spark_partition_id()).toArrow()["_task"].to_pylist())
+    return max(sizes.values()) / sizes.total()
+
+
 def plan_of(rows: DataFrame) -> str:
     with redirect_stdout(StringIO()) as printed:
         rows.explain("formatted")

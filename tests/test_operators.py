@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, plan_of, rows_of, session_settings
+from tests.support import assert_same_rows, largest_share, plan_of, rows_of, session_settings
 from trophylake.operators.components import with_component
 from trophylake.operators.copies import drop_copies
 from trophylake.operators.latest import greatest_row, newer_wins
@@ -50,12 +50,6 @@ def skewed(spark):
     )
 
 
-def largest_share(rows) -> float:
-    """The share of the rows that the fullest partition holds."""
-    sizes = [count for _, count in rows_of(rows.groupBy(F.spark_partition_id()).count())]
-    return max(sizes) / sum(sizes)
-
-
 def every_scan(rows, scan, by):
     value = F.col("value")
     scans = {
@@ -114,6 +108,13 @@ def test_only_crowded_keys_are_hot(skewed):
     assert rows_of(skewed.where(is_hot(["key"], hot)).select("key").distinct()) == [(HOT_KEY,)]
 
 
+def test_a_larger_key_is_cut_into_more_slices(spark):
+    rows = spark.range(0, 100, 1, 4).select((F.col("id") < 20).alias("key"))
+    fewer, more = sorted(hot_keys(rows, ["key"]).values())
+    assert 1 < fewer < more
+    assert join_spread(rows, rows.distinct(), ["key"]).count() == 100
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
     per_key = spark.range(HOT_KEY, 50).select(F.col("id").alias("key"), (F.col("id") * 2).alias("extra"))

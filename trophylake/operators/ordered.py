@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from trophylake.operators.skew import hot_keys, into_ranges, is_hot, join_aggregate
+from trophylake.operators.skew import HotKeys, hot_keys, into_ranges, is_hot, join_aggregate
 from trophylake.sources.storage import materialize
 
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -97,6 +97,10 @@ def scan_in_order(rows: DataFrame, by: list[str], order: list[Column | str], **s
     """
     # The blocks are stored because range boundaries come from a sample, and both readers below must see the same ones.
     blocks = materialize(into_ranges(rows, *by, *order).withColumn("_block", F.spark_partition_id()))
+    block_count = len(blocks.inputFiles())
+    if block_count <= 1:
+        return _scan_by_window(blocks, [*by, "_block"], order, **scans).drop("_block")
+
     block_key = F.struct(*by, "_block").alias("_block_key")
     across = Window.partitionBy(*by).orderBy("_block")
     # Only a block's first and last group can go on in another block, so this has at most two rows per block.
@@ -110,14 +114,14 @@ def scan_in_order(rows: DataFrame, by: list[str], order: list[Column | str], **s
         )
         .where(F.col("_blocks") > 1)
     )
-    one_per_task = blocks.repartitionById(max(1, len(blocks.inputFiles())), "_block")
+    one_per_task = blocks.repartitionById(block_count, "_block")
     scanned = _scan_by_window(one_per_task, [*by, "_block"], order, **scans).select("*", block_key)
     combined = [scan.combine(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, scan in scans.items()]
     return scanned.join(F.broadcast(carried), "_block_key", "left").select(*rows.columns, *combined)
 
 
 def per_key_in_order(
-    rows: DataFrame, keys: list[str], compute: Callable[[DataFrame, Scanner], DataFrame], hot: list[int] | None = None
+    rows: DataFrame, keys: list[str], compute: Callable[[DataFrame, Scanner], DataFrame], hot: HotKeys | None = None
 ) -> DataFrame:
     """Run ``compute(rows, scan)``, all of whose groups include ``keys``, in the way that suits each key's size.
 
@@ -135,7 +139,7 @@ def per_key_in_order(
 
 
 def with_rank(
-    rows: DataFrame, name: str, by: list[str], value: str, descending: bool = False, hot: list[int] | None = None
+    rows: DataFrame, name: str, by: list[str], value: str, descending: bool = False, hot: HotKeys | None = None
 ) -> DataFrame:
     """Add 1 plus the number of rows of the group that come strictly before the row; ties share a rank.
 
@@ -159,7 +163,7 @@ def with_rank(
 def _route(
     rows: DataFrame,
     keys: list[str],
-    hot: list[int],
+    hot: HotKeys,
     small: Callable[[DataFrame], DataFrame],
     large: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:

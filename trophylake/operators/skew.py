@@ -11,6 +11,9 @@ All three joins are inner, left, semi or anti joins to a side with one row per k
 * ``join_aggregate`` does the same for a side that has yet to be computed.
 """
 
+import math
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
@@ -22,9 +25,14 @@ DEFAULT_ROWS_PER_TASK = 250_000
 BROADCAST_ROWS_SETTING = "spark.trophylake.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
+# The hash of each hot key, and the number of slices into which its rows should be cut.
+HotKeys = dict[int, int]
+
 _FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
 # A key that is not among this many largest has under a quarter of the rows of an average partition.
 _HOT_KEYS_PER_PARTITION = 4
+# Slices find their task by a hash, so it takes several per task to fill tasks evenly.
+_SLICES_PER_TASK = 8
 _SAMPLED_ROWS_AT_LIMIT = 100
 _BYTES_PER_HASH = 8
 
@@ -34,25 +42,29 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(rows: DataFrame, keys: list[str], fan_out: int = 1) -> list[int]:
-    """Hashes of the keys with more rows than one task should get, judged from a sample of the key columns.
+def hot_keys(rows: DataFrame, keys: list[str], fan_out: int = 1) -> HotKeys:
+    """The keys with more rows than one task should get, judged from a sample of the key columns.
 
     ``fan_out`` is the number of rows that each row may turn into later. No job is run for input
     so small that all of it fits one task.
     """
     if _fits_one_task(rows, fan_out):
-        return []
+        return {}
     limit = _rows_per_task(rows.sparkSession, fan_out)
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
     sampled = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("hash")).count()
     crowded = sampled.where(F.col("count") > limit * fraction).orderBy(F.desc("count"))
-    most = _HOT_KEYS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    return [row.hash for row in crowded.limit(most).collect()]
+    partitions = shuffle_partitions(rows.sparkSession)
+    # Powers of two, so that there are only a few different numbers of slices.
+    return {
+        key: _SLICES_PER_TASK * 2 ** math.ceil(math.log2(min(count / fraction / limit, partitions)))
+        for key, count in crowded.limit(_HOT_KEYS_PER_PARTITION * partitions).collect()
+    }
 
 
-def is_hot(keys: list[str], hot: list[int]) -> Column:
+def is_hot(keys: list[str], hot: Iterable[int]) -> Column:
     """Whether a row's key is among the result of ``hot_keys``; never null."""
-    return F.xxhash64(*keys).isin(hot)
+    return F.xxhash64(*keys).isin(*hot)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -75,10 +87,10 @@ def join_spread(
     per_key: DataFrame,
     on: list[str],
     how: str = "inner",
-    hot: list[int] | None = None,
+    hot: HotKeys | None = None,
     fan_out: int = 1,
 ) -> DataFrame:
-    """Scatter the rows of hot keys over all shuffle partitions, and copy only their partners to each.
+    """Cut the rows of each hot key into slices, and copy only that key's partner to each of them.
 
     Pass ``hot`` when ``rows`` is costly to compute and its hot keys are known from its source.
     """
@@ -86,13 +98,13 @@ def join_spread(
         hot = hot_keys(rows, on, fan_out)
     if not hot:
         return rows.join(per_key, on, how)
-    slices = shuffle_partitions(rows.sparkSession)
-    in_hot_key = is_hot(on, hot)
-    salted = rows.withColumn("_salt", F.when(in_hot_key, scatter(rows.columns, F.lit(slices))).otherwise(0))
-    copied = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(in_hot_key, slices - 1).otherwise(0))))
+    sizes = {size: [key for key in hot if hot[key] == size] for size in set(hot.values())}
+    slices = F.coalesce(*[F.when(is_hot(on, keys), size) for size, keys in sizes.items()], F.lit(1))
+    salted = rows.withColumn("_salt", F.when(slices > 1, scatter(rows.columns, slices)).otherwise(0))
+    copied = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
     if fan_out > 1:
         # Few bytes go in and many come out, so Spark must neither broadcast nor coalesce the slices.
-        salted = salted.repartition(slices, *on, "_salt").hint("merge")
+        salted = salted.repartition(shuffle_partitions(rows.sparkSession), *on, "_salt").hint("merge")
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 

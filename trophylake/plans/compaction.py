@@ -72,4 +72,5 @@ def _of_segment(numbers: dict[str, int]) -> Column:
 
 
 def _rows_per_segment(rows: DataFrame) -> dict[str, int]:
+    """One number per week, which is all that leaves the executors."""
     return dict(rows.groupBy("segment").count().collect())
