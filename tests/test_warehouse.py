@@ -1,6 +1,7 @@
 """Stored tables, shared scratch space and file formats."""
 
 import json
+import os
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -36,6 +37,14 @@ def test_an_append_keeps_earlier_rows_and_an_overwrite_leaves_none(spark, wareho
         assert_holds(warehouse, NUMBERS, [(start,)])
 
 
+def test_the_catalog_finds_tables_under_a_relative_or_odd_path(spark, warehouse):
+    nearby = replace(warehouse, root=f"{os.path.relpath(warehouse.root)}/the team's lake")
+    nearby.overwrite(NUMBERS, spark.range(1))
+    nearby.replace_partition(DAILY_NUMBERS, 1, spark.range(1))
+    assert_holds(nearby, NUMBERS, [(0,)])
+    assert_holds(nearby, DAILY_NUMBERS, [(0, 1)])
+
+
 def test_a_table_can_be_rebuilt_from_itself(spark, warehouse):
     warehouse.overwrite(NUMBERS, spark.range(2))
     for _ in range(2):

@@ -27,12 +27,18 @@ def open_session(app_name: str) -> SparkSession:
     if active := SparkSession.getActiveSession():
         return active
     spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
-    for key, value in DEFAULTS.items():
+    one_per_core = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism} if is_local(spark) else {}
+    for key, value in (DEFAULTS | one_per_core).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent actions at the same time, so that cores which one leaves idle work on another."""
     with ThreadPoolExecutor(len(actions)) as pool:

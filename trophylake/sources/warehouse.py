@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from trophylake.sources.storage import matching_names, scratch_folder, write_marker
+from trophylake.sources.storage import matching_names, qualified, scratch_folder, write_marker
 from trophylake.tables import Table
 
 _MARKER = "_generation-"
@@ -48,7 +48,7 @@ class Warehouse:
 
     def create_schemas(self, *layers: str) -> None:
         for layer in layers:
-            location = _quoted(self.folder(layer))
+            location = self._sql_location(self.folder(layer))
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._schema(layer)} LOCATION {location}")
 
     def list_tables(self, layer: str) -> dict[str, DataFrame]:
@@ -123,6 +123,10 @@ class Warehouse:
     def _schema(self, layer: str) -> str:
         return f"`{self.schema_prefix}{layer}`"
 
+    def _sql_location(self, folder: str) -> str:
+        """A folder as an SQL string. The catalog would take a relative path to lie in its own folder."""
+        return "'" + qualified(self.spark, folder).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
     def _slot(self, table: Table, generation: int) -> str:
         return self.folder(table.layer, table.name, "odd" if generation % 2 else "even")
 
@@ -155,7 +159,7 @@ class Warehouse:
 
     def _publish(self, table: Table, moved: bool = False) -> None:
         """Bring the catalog's external table in line with the current folder."""
-        name, location = self.catalog_name(table), _quoted(self.location(table))
+        name, location = self.catalog_name(table), self._sql_location(self.location(table))
         known = self.spark.catalog.tableExists(name)
         if known and moved:
             if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
@@ -175,7 +179,3 @@ class Warehouse:
             self.spark.catalog.recoverPartitions(name)
         elif known:
             self.spark.catalog.refreshTable(name)
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
