@@ -45,6 +45,16 @@ def test_the_catalog_finds_tables_under_a_relative_or_odd_path(spark, warehouse)
     assert_holds(nearby, DAILY_NUMBERS, [(0, 1)])
 
 
+def test_a_catalog_name_that_is_taken_is_refused_before_anything_is_written(spark, warehouse, tmp_path):
+    warehouse.overwrite(NUMBERS, spark.range(1))
+    other = replace(warehouse, root=str(tmp_path / "other"))
+    for write in (other.overwrite, other.append):
+        with pytest.raises(ValueError, match="schema prefix"):
+            write(NUMBERS, spark.range(5))
+    assert not other.exists(NUMBERS)
+    assert_holds(warehouse, NUMBERS, [(0,)])
+
+
 def test_a_table_can_be_rebuilt_from_itself(spark, warehouse):
     warehouse.overwrite(NUMBERS, spark.range(2))
     for _ in range(2):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from trophylake.operators.ordered import position, scan_in_order
 from trophylake.operators.skew import join_spread
 from trophylake.plans.calls import readings, with_player_answer
-from trophylake.plans.lookups import named_games, pending_lookups
+from trophylake.plans.lookups import named_games, pending_lookups, popularity
 from trophylake.settings import DAILY_CALL_LIMIT
 from trophylake.sources.inputs import with_endpoint
 from trophylake.sources.services import Reply, call_service
@@ -81,8 +81,7 @@ def assign_calls(pending: DataFrame, player_calls: DataFrame, allowance: dict[in
     Lookups that were tried least go first, so that games which always fail cannot use up the day.
     Among those, player counts come before achievements, and games known to be played most go first.
     """
-    popularity = readings(player_calls).groupBy("appid").agg(F.max("player_count").alias("players"))
-    lookups = pending.select("attempts", "endpoint", "appid").join(popularity, "appid", "left")
+    lookups = pending.select("attempts", "endpoint", "appid").join(popularity(readings(player_calls)), "appid", "left")
     order = ["attempts", F.desc("endpoint"), F.desc_nulls_last("players"), "appid"]
     queue = scan_in_order(lookups, [], order, call_no=position())
     return _with_caller(queue, allowance).select("call_no", "endpoint", "appid", "caller_id")

@@ -4,12 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trophylake.functions.payloads import is_answered
-from trophylake.functions.utc import utc_hour
+from trophylake.functions.tiers import popularity_band
+from trophylake.functions.utc import MICROS_PER_HOUR, micros_between, utc_hour
 from trophylake.operators.ordered import group_size, position, running_sum, scan_in_order
 from trophylake.operators.skew import join_aggregate
 from trophylake.plans.calls import CALL_ORDER, latest_per_game
 from trophylake.settings import DAILY_CALL_LIMIT
 from trophylake.sources.inputs import read_all_calls, read_input
+from trophylake.sources.storage import materialize
 from trophylake.sources.warehouse import Warehouse
 from trophylake.tables import ACHIEVEMENT_RESPONSES, BRONZE_CATALOG, BRONZE_PLAYER_COUNTS, RESPONSES_BY_ENDPOINT, Table
 
@@ -30,6 +32,11 @@ def counted_games(counts: DataFrame) -> DataFrame:
     return counts.where(F.col("appid").isNotNull()).select("appid", "name", "player_count")
 
 
+def popularity(counts: DataFrame) -> DataFrame:
+    """Each game's highest player count, as ``players``."""
+    return counts.groupBy("appid").agg(F.max("player_count").alias("players"))
+
+
 def within_player_budget(catalog: DataFrame, budget: int) -> DataFrame:
     """The named catalogue rows that ``budget`` calls reach, numbered by ``call_no`` in the order they were pulled."""
     order = ["pulled_at", "catalog_page", "appid", "name"]
@@ -45,9 +52,7 @@ def within_achievement_budget(counts: DataFrame, achievement_calls: DataFrame, b
     )
     candidates = join_aggregate(counted_games(counts), outcomes, ["appid"], "left").fillna({"succeeded": False})
     cost = F.col("succeeded").cast("int")
-    # The logarithm is null for counts below 1, which all form the last stage.
-    stage = F.coalesce(-F.floor(F.log2("player_count")), F.lit(1))
-    most_played = _head_of_queue(candidates, stage, cost, budget)
+    most_played = _head_of_queue(candidates, _largest_first("player_count"), cost, budget)
     order = [F.desc_nulls_last("player_count"), "appid", F.asc_nulls_last("name")]
     walked = scan_in_order(most_played, [], order, call_no=position(), budget_used=running_sum(cost))
     return walked.where(F.col("budget_used") - cost < budget)
@@ -55,8 +60,7 @@ def within_achievement_budget(counts: DataFrame, achievement_calls: DataFrame, b
 
 def day_schedule(catalog: DataFrame, counts: DataFrame, calls_per_day: int) -> DataFrame:
     """A day and a slot for both lookups of every named game; see ``lookup_day_schedule``."""
-    popularity = counts.groupBy("appid").agg(F.max("player_count").alias("players"))
-    games = named_games(catalog).select("appid").distinct().join(popularity, "appid", "left")
+    games = named_games(catalog).select("appid").distinct().join(popularity(counts), "appid", "left")
     queue = scan_in_order(games, [], [F.desc_nulls_last("players"), "appid"], place=position(), games=group_size())
     days_per_endpoint = F.ceil(F.col("games") / calls_per_day)
     return queue.select("*", F.posexplode(F.lit(list(RESPONSES_BY_ENDPOINT))).alias("turn", "endpoint")).select(
@@ -114,6 +118,34 @@ def resume_pending_lookups(spark: SparkSession, data_dir: str, warehouse: Wareho
     return (warehouse or Warehouse.scratch(spark)).overwrite(PENDING_LOOKUPS, pending)
 
 
+def stale_lookup_queue(spark: SparkSession, data_dir: str, budget: int = DAILY_CALL_LIMIT) -> DataFrame:
+    """Choose the answered lookups that a day's calls should repeat, when they cannot repeat all.
+
+    ``age_hours`` runs from a lookup's last answer to the latest call of all. ``urgency`` is that age
+    times the floor of the game's popularity band, so busy games are refreshed most often and quiet
+    ones still get their turn.
+    """
+    calls = read_all_calls(spark, data_dir)
+    answered = calls.where(is_answered(F.col("http_status"), F.col("body")))
+    age = micros_between("answered_at", calls.agg(F.max("fetched_at")).scalar())
+    lookups = materialize(
+        answered.groupBy("endpoint", "appid")
+        .agg(F.max("fetched_at").alias("answered_at"))
+        .join(popularity(read_input(spark, data_dir, BRONZE_PLAYER_COUNTS)), "appid", "left")
+        .withColumn("age_hours", F.floor(age / MICROS_PER_HOUR))
+        .withColumn("urgency", F.col("age_hours") * F.coalesce(popularity_band(F.col("players")), F.lit(1)))
+    )
+    most_urgent = _head_of_queue(lookups, _largest_first("urgency"), F.lit(1), budget)
+    queue = scan_in_order(most_urgent, [], [F.desc("urgency"), "appid", "endpoint"], call_no=position())
+    reached = queue.where(F.col("call_no") <= budget)
+    return reached.select("call_no", "endpoint", "appid", "answered_at", "age_hours", "urgency")
+
+
+def _largest_first(number: str) -> Column:
+    """Stages of a queue in descending order: one per power of two, and a last one for all below 1 or null."""
+    return F.coalesce(-F.floor(F.log2(number)), F.lit(1))
+
+
 def _head_of_queue(queue: DataFrame, stage: Column, cost: Column, budget: int) -> DataFrame:
     """The rows up to the end of the stage in which the budget runs out; the others need not be sorted.
 

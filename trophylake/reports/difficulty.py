@@ -105,6 +105,26 @@ def owners_price_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.withColumn("avg_completion_percent", F.try_divide("total", "achievements")).drop("total")
 
 
+def completion_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what goes with easy completion: list length, playtime, reviews or players, from the catalogue.
+
+    ``correlation`` is Pearson's, over games, of the mean percentage and the logarithm of 1 plus the
+    ``factor``. Games with a null or negative value of a factor are left out of its row.
+    """
+    factors = ["achievements", "playtime", "positive", "negative", "ccu"]
+    catalog = current_catalog(read_input(spark, data_dir, BRONZE_CATALOG))
+    games = game_difficulty(read_input(spark, data_dir, BRONZE_ACHIEVEMENTS)).join(catalog, "appid")
+    size = F.log1p("value")
+    # The built-in corr fails the job if one side is constant.
+    correlation = F.try_divide(F.covar_pop(size, "ease"), F.stddev_pop(size) * F.stddev_pop("ease"))
+    return (
+        games.unpivot("ease", factors, "factor", "value")
+        .where(F.col("value") >= 0)
+        .groupBy("factor")
+        .agg(F.count("*").alias("games"), correlation.alias("correlation"))
+    )
+
+
 def game_difficulty(achievements: DataFrame) -> DataFrame:
     """Per game: the length of its current list, its mean percentage (``ease``) and its ``hardest_percent``."""
     return summarize_current_lists(achievements, F.avg("percentage").alias("ease"), _hardest_percent())

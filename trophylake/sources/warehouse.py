@@ -8,12 +8,14 @@ session finds every table even if its catalog starts empty. Each table has one w
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from trophylake.sources.storage import matching_names, qualified, scratch_folder, write_marker
+from trophylake.sources.catalog_entry import CatalogEntry, create_schema
+from trophylake.sources.storage import matching_names, scratch_folder, write_marker
 from trophylake.tables import Table
 
 _MARKER = "_generation-"
@@ -48,8 +50,7 @@ class Warehouse:
 
     def create_schemas(self, *layers: str) -> None:
         for layer in layers:
-            location = self._sql_location(self.folder(layer))
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._schema(layer)} LOCATION {location}")
+            create_schema(self.spark, self._schema(layer), self.folder(layer))
 
     def list_tables(self, layer: str) -> dict[str, DataFrame]:
         """What the catalog holds in a layer's schema, by table name."""
@@ -82,9 +83,9 @@ class Warehouse:
             self._switch(table, 0)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self.create(table)
-        self._table_writer(table, rows).mode("append").save(self.location(table))
-        self._publish(table)
+        with self._publishing(table, CatalogEntry.refresh):
+            self.create(table)
+            self._table_writer(table, rows).mode("append").save(self.location(table))
 
     def append_partition(self, table: Table, value: object, rows: DataFrame) -> DataFrame:
         """Add rows to one partition and return that partition's stored rows."""
@@ -102,12 +103,12 @@ class Warehouse:
         current = self.generation(table)
         generation = 0 if current is None else current + 1
         folder = self._slot(table, generation)
-        self._table_writer(table, rows).mode("overwrite").option("partitionOverwriteMode", "static").save(folder)
-        stored = self._read_folder(table, folder)
-        if check:
-            check(stored)
-        self._switch(table, generation)
-        self._publish(table, moved=True)
+        with self._publishing(table, lambda entry: entry.move(folder)):
+            self._table_writer(table, rows).mode("overwrite").option("partitionOverwriteMode", "static").save(folder)
+            stored = self._read_folder(table, folder)
+            if check:
+                check(stored)
+            self._switch(table, generation)
         return stored
 
     def pin(self, work: str, **settings: object) -> None:
@@ -123,10 +124,6 @@ class Warehouse:
     def _schema(self, layer: str) -> str:
         return f"`{self.schema_prefix}{layer}`"
 
-    def _sql_location(self, folder: str) -> str:
-        """A folder as an SQL string. The catalog would take a relative path to lie in its own folder."""
-        return "'" + qualified(self.spark, folder).replace("\\", "\\\\").replace("'", "\\'") + "'"
-
     def _slot(self, table: Table, generation: int) -> str:
         return self.folder(table.layer, table.name, "odd" if generation % 2 else "even")
 
@@ -147,35 +144,20 @@ class Warehouse:
     def _write_partition(self, table: Table, value: object, rows: DataFrame, mode: str) -> DataFrame:
         if not _PLAIN_VALUE.fullmatch(str(value)):
             raise ValueError(f"a partition is named by letters, digits, '-' and '_', not {value!r}")
-        self.create(table)
-        folder = f"{self.location(table)}/{table.partition_name}={value}"
-        self._writer(table, rows, table.names).mode(mode).save(folder)
-        name = self.catalog_name(table)
-        if self.spark.catalog.tableExists(name):
-            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({table.partition_name} = '{value}')")
-        else:
-            self._publish(table)
+        with self._publishing(table, lambda entry: entry.add_partition(value)):
+            self.create(table)
+            folder = f"{self.location(table)}/{table.partition_name}={value}"
+            self._writer(table, rows, table.names).mode(mode).save(folder)
         return self.spark.read.format(self.file_format).schema(table.columns).load(folder)
 
-    def _publish(self, table: Table, moved: bool = False) -> None:
-        """Bring the catalog's external table in line with the current folder."""
-        name, location = self.catalog_name(table), self._sql_location(self.location(table))
-        known = self.spark.catalog.tableExists(name)
-        if known and moved:
-            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"the catalog has another table named {name}; choose a schema prefix")
-            if table.partition:
-                # Partitions keep their own locations, so the entry is made anew. No file is touched.
-                self.spark.sql(f"DROP TABLE {name}")
-                known = False
-            else:
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
-        if not known:
+    @contextmanager
+    def _publishing(self, table: Table, update: Callable[[CatalogEntry], None]) -> Iterator[None]:
+        """After the write in the block, create the table's catalog entry or else ``update`` it."""
+        entry = CatalogEntry(self.spark, self.catalog_name(table), table, self.file_format, self.root)
+        is_published = entry.exists()
+        yield
+        if is_published:
+            update(entry)
+        else:
             self.create_schemas(table.layer)
-            layout = f"PARTITIONED BY ({table.partition_name})" if table.partition else ""
-            storage = f"USING {self.file_format} {layout} LOCATION {location}"
-            self.spark.sql(f"CREATE TABLE {name} ({table.schema}) {storage}")
-        if table.partition:
-            self.spark.catalog.recoverPartitions(name)
-        elif known:
-            self.spark.catalog.refreshTable(name)
+            entry.create(self.location(table))
