@@ -50,6 +50,11 @@ def test_a_second_run_asks_only_for_what_is_still_owed(warehouse, catalog, servi
     assert rows_of(landed_calls(warehouse).select("call_id")) == [(number,) for number in range(1, 10)]
 
 
+def test_a_run_ends_when_a_whole_wave_finds_the_service_down(warehouse, catalog):
+    calls = fetch_responses(warehouse, catalog, lambda **_: (429, "slow down"), [1], Pace(workers=2, calls_per_wave=3))
+    assert rows_of(calls.select("http_status", "body")) == [(429, "slow down")] * 3
+
+
 def test_no_credential_passes_its_limit_in_24_hours(spark, warehouse, catalog, service):
     now = datetime.now(timezone.utc)
     earlier = [call(1, 10, now - timedelta(hours=25), "{}"), call(2, 30, now - timedelta(hours=23), count_body(9))]

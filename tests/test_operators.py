@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, largest_share, plan_of, rows_of, session_settings
 from trophylake.operators.components import with_component
-from trophylake.operators.copies import drop_copies
+from trophylake.operators.copies import thin_out
 from trophylake.operators.latest import greatest_row, newer_wins
 from trophylake.operators.ordered import (
     following,
@@ -148,9 +148,10 @@ def test_only_a_strictly_newer_row_replaces_a_stored_one(spark):
     assert rows_of(newer_wins(target, source, "key", "at")) == expected
 
 
-def test_copies_are_dropped_also_where_the_key_is_null(skewed):
+def test_thinning_leaves_one_copy_per_task_also_where_the_key_is_null(skewed):
     pairs = skewed.select("key", "value")
-    assert_same_rows(drop_copies(pairs, pairs.columns), pairs.distinct())
+    once_per_task = pairs.withColumn("task", F.spark_partition_id()).distinct().drop("task")
+    assert_same_rows(thin_out(pairs, pairs.columns), once_per_task)
 
 
 def test_components_follow_long_chains_and_large_stars(spark):

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trophylake.functions.payloads import is_down
 from trophylake.operators.ordered import position, scan_in_order
 from trophylake.operators.skew import join_spread
 from trophylake.plans.calls import readings, with_player_answer
@@ -99,7 +100,8 @@ def fetch_responses(
 
     The service is called as ``service(endpoint=..., appid=..., caller_id=...)``. A lookup is owed
     until a landed call has answered it, at or after ``answered_since`` if that is given. What the
-    credentials cannot pay for today is left to the next run.
+    credentials cannot pay for today is left to the next run, and so is the rest of a run in which a
+    whole wave finds the service down.
     """
     if not caller_ids:
         raise ValueError("at least one credential is needed")
@@ -120,6 +122,9 @@ def fetch_responses(
         for endpoint, table in RESPONSES_BY_ENDPOINT.items():
             warehouse.append(table, calls.where(F.col("endpoint") == endpoint))
         log.info("landed %d of %d calls", min(done + pace.calls_per_wave, total), total)
+        if calls.where(~is_down(F.col("http_status"))).isEmpty():
+            log.warning("the service is down; no more of the call limit is spent on it in this run")
+            break
     return landed_calls(warehouse).where(F.col("call_id") > last_call_id)
 
 

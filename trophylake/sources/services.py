@@ -4,11 +4,13 @@ A service is any picklable callable. It runs inside tasks, and Spark repeats a t
 is lost, so asking it twice must be harmless. A call that raises counts as one with no reply.
 """
 
+import logging
 import sys
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
@@ -21,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+log = logging.getLogger(__name__)
+
 # Tasks get this module's code by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -70,19 +74,24 @@ def call_service(
     schema = StructType([*requests.schema, *StructType.fromDDL("fetched_at timestamp, http_status int, body string")])
     arrow_schema = to_arrow_schema(schema)
 
-    def ask(request: dict) -> dict:
+    def ask(request: dict, errors: Counter) -> dict:
         fetched_at = datetime.now(timezone.utc)
         try:
             http_status, body = service(**request)
-        except Exception:
+        except Exception as error:
+            # Only the kind is kept, because a message may quote a URL with its key.
+            errors[type(error).__name__] += 1
             http_status = body = None
         if pause_seconds:
             time.sleep(pause_seconds)
         return {**request, "fetched_at": fetched_at, "http_status": http_status, "body": body}
 
     def ask_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        replies = (ask(request) for batch in batches for request in batch.to_pylist())
+        errors = Counter()
+        replies = (ask(request, errors) for batch in batches for request in batch.to_pylist())
         while chunk := list(islice(replies, _REPLIES_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
+        if errors:
+            log.warning("calls without a reply: %s", dict(errors))
 
     return requests.repartition(workers, *requests.columns).mapInArrow(ask_all, schema)

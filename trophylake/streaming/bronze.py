@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from trophylake.functions.json_text import unpack
 from trophylake.functions.payloads import FAILED_OUTCOMES, GOOD_PAGE, achievement_answer
-from trophylake.operators.copies import drop_copies
 from trophylake.operators.skew import join_table
 from trophylake.plans.calls import flatten_lists
 from trophylake.plans.catalog import (
@@ -100,5 +99,6 @@ def stream_achievement_ingest(
     warehouse = warehouse or Warehouse.scratch(spark)
     warehouse.create(STREAMED_ACHIEVEMENTS)
     feed = Feed("achievement_ingest", warehouse, data_dir, cadence)
-    feed.run(drop_copies(feed.read(ACHIEVEMENT_RESPONSES), ["call_id"]), partial(store_achievement_calls, warehouse))
+    calls = feed.drop_copies(feed.read(ACHIEVEMENT_RESPONSES), ["call_id"], ACHIEVEMENT_RESPONSES)
+    feed.run(calls, partial(store_achievement_calls, warehouse))
     return warehouse.read(STREAMED_ACHIEVEMENTS).drop("batch_id")

@@ -11,7 +11,9 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from trophylake.sources.inputs import input_location, input_name
+from trophylake.operators.copies import thin_out
+from trophylake.operators.skew import hot_keys
+from trophylake.sources.inputs import input_location, input_name, read_input
 from trophylake.sources.storage import file_size, is_folder
 from trophylake.sources.warehouse import Warehouse
 from trophylake.tables import Table
@@ -63,6 +65,19 @@ class Feed:
         options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True, "maxFileAge": "36500d"}
         return spark.readStream.schema(table.columns).options(**options).parquet(folder)
 
+    def drop_copies(self, stream: DataFrame, keys: list[str], *sources: Table) -> DataFrame:
+        """The first row of each key over all batches of a stream from the given tables.
+
+        Copies are thinned out before the shuffle if those tables have a hot key, or may yet get one.
+        """
+
+        def has_hot_key(table: Table) -> bool:
+            rows = read_input(self.warehouse.spark, self.data_dir, table)
+            return bool(hot_keys(rows, [key for key in keys if key in table.names]))
+
+        may_crowd = self.cadence.every or any(map(has_hot_key, sources))
+        return (thin_out(stream, keys) if may_crowd else stream).dropDuplicates(keys)
+
     def run(self, stream: DataFrame, sink: Callable[[DataFrame, int], None], output_mode: str = "append") -> None:
         """Pass each batch and its number to ``sink``, and wait until the stream ends."""
         trigger = {"processingTime": self.cadence.every} if self.cadence.every else {"availableNow": True}

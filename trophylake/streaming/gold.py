@@ -5,7 +5,6 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trophylake.operators.copies import drop_copies
 from trophylake.operators.skew import join_spread
 from trophylake.plans.current import clean_lists
 from trophylake.plans.gold import leaderboard, unlocked
@@ -25,13 +24,14 @@ LIVE_BOARD = Table("live", "hardest_board", "rank_no int, appid bigint, achievem
 _TITLE = ("appid", "game_name")
 
 
-def running_title_totals(played: DataFrame) -> DataFrame:
-    """The summary columns per game and title over a stream, with the number of ``played`` rows.
+def running_title_totals(feed: Feed, rule: SilverRule) -> DataFrame:
+    """The summary columns per game and title over the bronze stream, with the number of ``played`` rows.
 
     Streams have no exact distinct count, so each name's first appearance is counted instead.
     """
+    played = played_rows(feed.read(BRONZE_ACHIEVEMENTS), rule)
     names = played.select(*_TITLE, "achievement_name")
-    debuts = drop_copies(names, names.columns)
+    debuts = feed.drop_copies(names, names.columns, BRONZE_ACHIEVEMENTS)
     return (
         played.select(*_TITLE, "percentage", "player_count")
         .unionByName(debuts, allowMissingColumns=True)
@@ -68,7 +68,7 @@ def stream_gold_summary(
         in_silver = games.where(F.col("rows") >= rule.min_achievements)
         summary.upsert(join_spread(titles, in_silver, ["appid"], "left_semi", hot), batch_id)
 
-    feed.run(running_title_totals(played_rows(feed.read(BRONZE_ACHIEVEMENTS), rule)), update, "update")
+    feed.run(running_title_totals(feed, rule), update, "update")
     return summary.read()
 
 

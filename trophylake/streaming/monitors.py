@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from trophylake.functions.payloads import is_error, is_throttled
 from trophylake.functions.utc import MICROS_PER_HOUR, micros_between, utc_hour
-from trophylake.operators.copies import drop_copies
 from trophylake.plans.calls import CALL_ORDER, answered_lists, flatten_lists, readings
 from trophylake.plans.silver import is_played
 from trophylake.settings import DEFAULT_RULE, SilverRule
@@ -46,7 +45,7 @@ def stream_latest_player_counts(
     feed = Feed("latest_player_counts", warehouse or Warehouse.scratch(spark), data_dir, cadence)
     highest_then_earliest = F.struct("player_count", -F.unix_micros("fetched_at"))
     games = (
-        drop_copies(readings(feed.read(PLAYER_RESPONSES)), ["call_id"])
+        feed.drop_copies(readings(feed.read(PLAYER_RESPONSES)), ["call_id"], PLAYER_RESPONSES)
         .groupBy("appid")
         .agg(
             F.max_by("player_count", F.struct(*CALL_ORDER)).alias("player_count"),
@@ -72,7 +71,7 @@ def stream_hourly_call_health(
     status = F.col("http_status")
     calls = with_endpoint({endpoint: feed.read(table) for endpoint, table in RESPONSES_BY_ENDPOINT.items()})
     hours = (
-        drop_copies(calls.drop("appid", "body"), ["endpoint", "call_id"])
+        feed.drop_copies(calls.drop("appid", "body"), ["endpoint", "call_id"], *RESPONSES_BY_ENDPOINT.values())
         .groupBy("endpoint", "caller_id", utc_hour("fetched_at").alias("hour_start"))
         .agg(
             F.count("*").alias("calls"),
