@@ -67,7 +67,7 @@ def player_answer(status: Column, body: Column) -> Column:
     def verdict(outcome: Column, count: Column) -> Column:
         return F.struct(outcome.alias("outcome"), count.alias("parsed_count"))
 
-    def judge(answer: Column) -> Column:
+    def classify(answer: Column) -> Column:
         value = answer["response"]["player_count"]
         is_numeric = F.to_json(value).rlike(r'\A(?:-?[0-9]|"-?[0-9]+"\z)')
         missing = _failure(status, answer).when(value.isNull() | F.is_variant_null(value), "no_count")
@@ -77,7 +77,7 @@ def player_answer(status: Column, body: Column) -> Column:
         )
 
     without_count = F.from_json(F.lit("{}"), _PLAYER_ANSWER)
-    parsed = let(F.when(~is_error(status), read_object(body, _PLAYER_ANSWER, without_count)), judge)
+    parsed = let(F.when(~is_error(status), read_object(body, _PLAYER_ANSWER, without_count)), classify)
     return let(
         F.when(~is_error(status), F.regexp_extract(body, _USUAL_PLAYER_ANSWER, 1)),
         lambda digits: F.when(digits != "", verdict(F.lit("ok"), digits.try_cast("bigint"))).otherwise(parsed),
@@ -90,7 +90,7 @@ def achievement_answer(status: Column, body: Column) -> Column:
     ``percent`` is still text. An element that is not an object keeps its place, as a null.
     """
 
-    def judge(answer: Column) -> Column:
+    def classify(answer: Column) -> Column:
         elements = _elements(answer)
         outcome = (
             _failure(status, answer)
@@ -105,7 +105,7 @@ def achievement_answer(status: Column, body: Column) -> Column:
     one_by_one = F.struct(_read_each(texts, marked, _ELEMENT).alias("achievements"))
     misfit = F.struct(one_by_one.alias("achievementpercentages"))
     schema = _ACHIEVEMENT_ANSWER.format(element=_ELEMENT)
-    return let(F.when(~is_error(status), read_object(body, schema, misfit)), judge)
+    return let(F.when(~is_error(status), read_object(body, schema, misfit)), classify)
 
 
 def page_state(body: Column) -> Column:

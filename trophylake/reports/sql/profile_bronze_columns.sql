@@ -1,4 +1,6 @@
-WITH cells AS (
+-- Cells are compared as text, so -0.0 is first made 0.0, which it equals.
+WITH achievements AS (SELECT * REPLACE (percentage + 0.0 AS percentage) FROM bronze_achievements),
+cells AS (
     SELECT 'bronze_catalog' AS table_name, *
     FROM (SELECT COLUMNS(*)::VARCHAR FROM bronze_catalog) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
     UNION ALL
@@ -7,7 +9,7 @@ WITH cells AS (
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'bronze_achievements', *
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM bronze_achievements)
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM achievements)
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 ), tally AS (
     SELECT table_name, column_name, cell, count(*) AS n FROM cells GROUP BY ALL
