@@ -16,7 +16,7 @@ from trophylake.sources.csv_files import read_csv, write_csv
 from trophylake.sources.inputs import read_input
 from trophylake.sources.response_files import DAMAGED_LINES, load_response_files
 from trophylake.sources.storage import CHECKPOINT_SETTING, materialize, scratch_folder
-from trophylake.tables import BRONZE_PLAYER_COUNTS, Table
+from trophylake.tables import BRONZE_PLAYER_COUNTS, PLAYER_RESPONSES, Table
 
 NUMBERS = Table("silver", "numbers", "id bigint")
 DAILY_NUMBERS = Table("silver", "daily_numbers", "id bigint", "day int")
@@ -142,3 +142,12 @@ def test_damaged_lines_are_quarantined_whole_with_their_file(warehouse, tmp_path
     assert rows_of(loaded) == [(1, 10, 2, instant, None, None, answer["body"], date(2025, 1, 7))]
     quarantined = rows_of(warehouse.read(DAMAGED_LINES))
     assert [(Path(file).name, line) for file, line, _ in quarantined] == [("calls.jsonl", x) for x in sorted(damaged)]
+
+
+def test_loading_a_folder_again_adds_only_new_calls_to_the_responses(warehouse, tmp_path):
+    day = tmp_path / "landed" / "2025-01-07"
+    day.mkdir(parents=True)
+    for call_id in (1, 2):
+        (day / f"{call_id}.jsonl").write_text(json.dumps({"call_id": call_id, "appid": 10}))
+        load_response_files(warehouse, str(day.parent), "players")
+    assert rows_of(warehouse.read(PLAYER_RESPONSES).select("call_id")) == [(1,), (2,)]

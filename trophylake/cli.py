@@ -26,7 +26,7 @@ from trophylake.sources.response_files import load_response_files
 from trophylake.sources.services import HttpService
 from trophylake.sources.warehouse import Warehouse
 from trophylake.streaming.feed import Cadence
-from trophylake.tables import BRONZE_ACHIEVEMENTS, BRONZE_CATALOG, BRONZE_PLAYER_COUNTS
+from trophylake.tables import BRONZE_ACHIEVEMENTS, BRONZE_CATALOG, BRONZE_PLAYER_COUNTS, RESPONSES_BY_ENDPOINT
 
 KEYS_VARIABLE = "TROPHYLAKE_API_KEYS"
 
@@ -45,12 +45,14 @@ def _instant(text: str) -> datetime:
 _GROUPS = {"rule": SilverRule, "cadence": Cadence, "pace": Pace}
 
 _OPTIONS = {
+    "achievements_url": {"help": "URL template of the achievement service, which may name {appid} and {key}"},
     "answered_since": {"type": _instant, "help": "ask again for games last answered before this UTC time"},
     "batches": {"type": int, "help": "number of batches in which the input is taken"},
     "budget": {"type": int, "help": "calls that a day allows"},
     "calls_per_wave": {"type": int, "help": "calls after which answers are landed"},
     "crawl_ids": {"type": int, "nargs": "+", "help": "crawls to start or to go on with"},
     "daily_limit": {"type": int, "help": "calls that a credential may make in 24 hours"},
+    "endpoint": {"choices": list(RESPONSES_BY_ENDPOINT), "help": "also add new calls to this service's responses"},
     "every": {"help": "keep running and look for new files at this interval, such as '1 minute'"},
     "folder": {"help": "folder with one subfolder of JSON lines per day"},
     "load_starts": {"type": _instant, "nargs": "*", "help": "UTC times at which the second and later loads begin"},
@@ -61,6 +63,7 @@ _OPTIONS = {
     "min_similarity": {"type": float, "help": "lowest share of common names to report"},
     "once_per_game": {"action": "store_true", "help": "look up each game once, however many rows it has"},
     "pause_seconds": {"type": float, "help": "wait of each worker after each call"},
+    "players_url": {"help": "URL template of the player count service, which may name {appid} and {key}"},
     "reserve": {"type": int, "help": "calls of each credential's limit to leave unspent"},
     "rows_per_file": {"type": int, "help": "most rows in a written file, 0 for no bound"},
     "schema_prefix": {"help": "text before each layer's name in the Spark catalog"},
@@ -68,8 +71,6 @@ _OPTIONS = {
     "size": {"type": int, "help": "number of rows to list"},
     "table": {"choices": list(_BRONZE_TABLES), "help": "bronze table"},
     "url": {"help": "URL template, which may name {crawl_id} and {page}"},
-    "players_url": {"help": "URL template of the player count service, which may name {appid} and {key}"},
-    "achievements_url": {"help": "URL template of the achievement service, which may name {appid} and {key}"},
     "week": {"type": date.fromisoformat, "help": "redo only the week that starts on this Monday"},
     "workers": {"type": int, "help": "calls under way at once"},
 }

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from trophylake.functions.json_text import read_object
 from trophylake.sources.storage import materialize
 from trophylake.sources.warehouse import Warehouse
-from trophylake.tables import CALL_COLUMNS, Table
+from trophylake.tables import CALL_COLUMNS, RESPONSES_BY_ENDPOINT, Table
 
 LOADED_CALLS = Table("landing", "calls_from_files", f"{CALL_COLUMNS}, landed_date date")
 DAMAGED_LINES = Table("quarantine", "damaged_lines", "file_name string, line string, landed_date date")
@@ -29,9 +29,18 @@ def read_response_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def load_response_files(warehouse: Warehouse, folder: str) -> DataFrame:
-    """Store one copy of each call in a folder and quarantine the damaged lines; returns the stored calls."""
+def load_response_files(warehouse: Warehouse, folder: str, endpoint: str | None = None) -> DataFrame:
+    """Store one copy of each call in a folder and quarantine the damaged lines; returns the stored calls.
+
+    With an ``endpoint``, the calls that its response table lacks are also added there, for the bronze loads.
+    """
     lines = materialize(read_response_lines(warehouse.spark, folder))
     warehouse.overwrite(DAMAGED_LINES, lines.where(F.col("line").isNotNull()))
     calls = lines.where(F.col("line").isNull()).select("call.*", "landed_date")
-    return warehouse.overwrite(LOADED_CALLS, calls.dropDuplicates(["call_id"]))
+    loaded = warehouse.overwrite(LOADED_CALLS, calls.dropDuplicates(["call_id"]))
+    if endpoint:
+        responses = RESPONSES_BY_ENDPOINT[endpoint]
+        warehouse.create(responses)
+        known = warehouse.read(responses).select("call_id").distinct()
+        warehouse.append(responses, loaded.join(known, "call_id", "left_anti"))
+    return loaded
