@@ -1,5 +1,7 @@
 """Streams must give the batch result however they are stopped and whenever files arrive."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -29,9 +31,10 @@ from trophylake.plans.compaction import compact_by_week
 from trophylake.sources.inputs import input_name
 from trophylake.statements import statement
 from trophylake.streaming.bronze import FAILED_CALLS, stream_achievement_ingest, stream_catalog_ingest
+from trophylake.streaming.feed import Cadence
 from trophylake.streaming.gold import stream_hardest_top100
 from trophylake.streaming.live_table import LiveTable
-from trophylake.streaming.monitors import stream_silver_from_responses
+from trophylake.streaming.monitors import stream_latest_player_counts, stream_silver_from_responses
 from trophylake.tables import ACHIEVEMENT_RESPONSES, BRONZE_ACHIEVEMENTS, CATALOG_PAGES, PLAYER_RESPONSES, Table
 
 STREAMS = {name: job for name, job in jobs().items() if name.startswith("stream_")}
@@ -110,6 +113,25 @@ def test_games_enter_and_leave_live_silver(spark, warehouse, tmp_path):
     assert silver_after(PLAYER_RESPONSES, call(2, 10, at(2), count_body(1))) == []
 
 
+def test_a_running_stream_takes_up_files_until_it_is_stopped(spark, warehouse):
+    first, older = call(1, 10, at(2), count_body(5)), call(2, 10, at(1), count_body(9))
+    warehouse.append(PLAYER_RESPONSES, frame(spark, PLAYER_RESPONSES, [first]))
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(stream_latest_player_counts, spark, warehouse.root, warehouse, Cadence(every="1 second"))
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            warehouse.append(PLAYER_RESPONSES, frame(spark, PLAYER_RESPONSES, [first, older]))
+            # The first wait may end on a listing of the folder that began before the append.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows_of(job.result()) == [(10, 5, at(2), 9, at(1), 2)]
+
+
 def test_a_stream_refuses_to_go_on_with_another_rule_or_a_compacted_source(spark, warehouse):
     warehouse.append_partition(BRONZE_ACHIEVEMENTS, "first", frame(spark, BRONZE_ACHIEVEMENTS, pull(10, {"A": 5})))
     assert rows_of(stream_hardest_top100(spark, warehouse.root, warehouse, SilverRule(1, 1))) == [(1, 10, "A", 5.0)]
