@@ -34,7 +34,6 @@ _HOT_KEYS_PER_PARTITION = 4
 # Slices find their task by a hash, so it takes several per task to fill tasks evenly.
 _SLICES_PER_TASK = 8
 _SAMPLED_ROWS_AT_LIMIT = 100
-_BYTES_PER_HASH = 8
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -45,11 +44,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def hot_keys(rows: DataFrame, keys: list[str], fan_out: int = 1) -> HotKeys:
     """The keys with more rows than one task should get, judged from a sample of the key columns.
 
-    ``fan_out`` is the number of rows that each row may turn into later. No job is run for input
-    so small that all of it fits one task.
+    ``fan_out`` is the number of rows that each row may turn into later.
     """
-    if _fits_one_task(rows, fan_out):
-        return {}
     limit = _rows_per_task(rows.sparkSession, fan_out)
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
     sampled = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("hash")).count()
@@ -100,7 +96,8 @@ def join_spread(
         return rows.join(per_key, on, how)
     sizes = {size: [key for key in hot if hot[key] == size] for size in set(hot.values())}
     slices = F.coalesce(*[F.when(is_hot(on, keys), size) for size, keys in sizes.items()], F.lit(1))
-    salted = rows.withColumn("_salt", F.when(slices > 1, scatter(rows.columns, slices)).otherwise(0))
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    salted = rows.withColumn("_salt", F.when(slices > 1, scatter(hashable, slices)).otherwise(0))
     copied = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
     if fan_out > 1:
         # Few bytes go in and many come out, so Spark must neither broadcast nor coalesce the slices.
@@ -110,8 +107,6 @@ def join_spread(
 
 def join_table(rows: DataFrame, per_key: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
     """Broadcast a stored side if it ``fits_broadcast``, and otherwise ``join_spread``."""
-    if _fits_one_task(rows):
-        return rows.join(per_key, on, how)
     if fits_broadcast(per_key):
         return rows.join(F.broadcast(per_key), on, how)
     return join_spread(rows, per_key, on, how)
@@ -119,8 +114,6 @@ def join_table(rows: DataFrame, per_key: DataFrame, on: list[str], how: str = "i
 
 def join_aggregate(rows: DataFrame, per_key: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
     """Store a computed side and ``join_table``; by itself Spark learns its size only after shuffling both sides."""
-    if _fits_one_task(rows):
-        return rows.join(per_key, on, how)
     return join_table(rows, materialize(per_key), on, how)
 
 
@@ -136,9 +129,3 @@ def sort_evenly(rows: DataFrame, *order: Column | str) -> DataFrame:
 
 def _rows_per_task(spark: SparkSession, fan_out: int) -> int:
     return max(1, int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK))) // fan_out)
-
-
-def _fits_one_task(rows: DataFrame, fan_out: int = 1) -> bool:
-    """Judged without a job, from the size that ``explain("cost")`` shows for one narrow column."""
-    estimate = rows.select(F.xxhash64(rows.columns[0]))._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) < _rows_per_task(rows.sparkSession, fan_out) * _BYTES_PER_HASH

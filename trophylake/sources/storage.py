@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,8 @@ from trophylake.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_MATERIALIZED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder under the session's shared checkpoint folder; it goes when the application ends."""
@@ -24,9 +27,20 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into shared storage and read them from there, which also cuts their lineage."""
     spark = rows.sparkSession
-    folder = f"{scratch_folder(spark, 'rows')}/data"
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = scratch_folder(spark, "rows")
+    rows.write.parquet(f"{folder}/data")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder}/data")
+    _MATERIALIZED[stored] = folder
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Delete the files behind results of ``materialize`` that nothing will read again. Other frames are left alone."""
+    for frame in frames:
+        if folder := _MATERIALIZED.pop(frame, None):
+            file_system, path = _resolve(frame.sparkSession, folder)
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
 
 
 @contextmanager
