@@ -44,6 +44,12 @@ def test_a_count_is_a_number_cut_toward_zero_or_a_quoted_integer(spark):
         count_body("-4"): ("ok", -4),
         count_body(2**63 - 1): ("ok", 2**63 - 1),
         count_body(2**63): ("bad_count", None),
+        '{"response":{"player_count":9.223372036854775808e18}}': ("bad_count", None),
+        '{"response":{"player_count":-9.223372036854775808e18}}': ("ok", -(2**63)),
+        '{"response":{"player_count":1e3}}': ("ok", 1000),
+        '{"response":{"player_count":{"a":1,"a":2}}}': ("bad_count", None),
+        '{"response":{"player_count":5}}],"x":[1': ("bad_body", None),
+        '{"response":{"player_count":5}},{"response":{}}': ("bad_body", None),
         count_body("12.7"): ("bad_count", None),
         count_body(True): ("bad_count", None),
         count_body([3]): ("bad_count", None),
@@ -90,6 +96,9 @@ def test_each_way_in_which_a_page_ends_its_crawl(spark):
         None: "no_body",
         '{"10":{"name"': "cut_off",
         '{"10":{}} trailing': "cut_off",
+        '{"1":{"name":"a"}}],"x":[1': "cut_off",
+        '{"1":{"name":"a"}}]}': "cut_off",
+        '{"1":{"name":"a"}},{}': "cut_off",
         "<html>": "not_object",
         "[]": "not_object",
     }
@@ -106,6 +115,13 @@ def test_page_entries_keep_their_order_and_repeats(spark):
     ]
 
 
+def test_numbers_in_text_fields_keep_their_spelling(spark):
+    body = r'{"1":{"price":4.50,"name" : 1e3,"owners":12345678.90,"publisher":7,"developer":"\"price\":1.50"}}'
+    ((entry,),) = evaluate(spark, page_entries, [body]).values()
+    spelled = [entry["value"][field] for field in ("price", "name", "owners", "publisher", "developer")]
+    assert spelled == ["4.50", "1e3", "12345678.90", "7", '"price":1.50']
+
+
 def test_json_types_tell_quoted_values_from_bare_ones(spark):
     def types(text):
         return F.transform(last_members(mark_strings(text)), lambda member: json_type(member["value"]))

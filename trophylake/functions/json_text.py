@@ -5,6 +5,7 @@ and it reports broken text and a value of an unexpected type in the same way. Th
 the cases apart, and still parse a well-formed text only once.
 """
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 WHITE_SPACE = r"[ \t\r\n]*+"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
+_FRAME_KEY = f"k{uuid.uuid4().hex[-15:]}"
 
 _STRING_MARK = "_"
 _REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
@@ -41,7 +43,7 @@ def opens_object(text: Column) -> Column:
 
 def is_json_object(text: Column) -> Column:
     """Whether the whole text is one valid JSON object; never null."""
-    return let(_parse(text, "struct<>"), _is_whole)
+    return _parse(text, "struct<>").isNotNull()
 
 
 def read_object(text: Column, schema: str, misfit: Column | None = None) -> Column:
@@ -50,12 +52,8 @@ def read_object(text: Column, schema: str, misfit: Column | None = None) -> Colu
     ``misfit`` is the value for a valid object that does not fit the schema. It is evaluated for
     those rows only, so it may be slow.
     """
-
-    def choose(parsed: Column) -> Column:
-        fitting = F.when(_is_whole(parsed), parsed["values"][0])
-        return fitting if misfit is None else fitting.when(is_json_object(text), misfit)
-
-    return let(_parse(text, schema), choose)
+    fitting = _parse(text, schema)
+    return fitting if misfit is None else F.coalesce(fitting, F.when(is_json_object(text), misfit))
 
 
 def last_members(text: Column) -> Column:
@@ -90,11 +88,20 @@ def json_type(marked_value: Column) -> Column:
 
 
 def _parse(text: Column, schema: str) -> Column:
-    # The parser reaches "closed" only if nothing but white space follows the value.
-    framed = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    frame_schema = f"values array<{schema}>, closed boolean, damage string"
-    return F.when(opens_object(text), F.from_json(framed, frame_schema, _STRICT))
+    """The text's one object, or null. It is parsed as the first element of an array whose second is a known object.
 
-
-def _is_whole(parsed: Column) -> Column:
-    return F.coalesce(parsed["damage"].isNull() & parsed["closed"] & (F.size(parsed["values"]) == 1), F.lit(False))
+    That one ends up in second place only if nothing but white space follows the first, and a text
+    cannot forge it or the frame, as it does not know their key.
+    """
+    is_map = schema.startswith("map<")
+    fields = [f"{_FRAME_KEY}: struct<>", schema.removeprefix("struct<").removesuffix(">")]
+    element = schema if is_map else f"struct<{', '.join(filter(None, fields))}>"
+    framed = F.concat(F.lit(f'{{"{_FRAME_KEY}":['), text, F.lit(f',{{"{_FRAME_KEY}":{{}}}}]}}'))
+
+    def only_value(parsed: Column) -> Column:
+        first, second = (F.get(parsed[_FRAME_KEY], place) for place in (0, 1))
+        is_whole = parsed["damage"].isNull() & second[_FRAME_KEY].isNotNull()
+        return F.when(is_whole, first.dropFields(_FRAME_KEY) if fields[1] and not is_map else first)
+
+    frame_schema = f"{_FRAME_KEY} array<{element}>, damage string"
+    return let(F.when(opens_object(text), F.from_json(framed, frame_schema, _STRICT)), only_value)

@@ -19,6 +19,11 @@ from trophylake.functions.json_text import (
 CATALOG_TEXT_FIELDS = ("name", "developer", "publisher", "owners", "price")
 CATALOG_INTEGER_FIELDS = ("positive", "negative", "playtime", "ccu")
 _ENTRY = "struct<" + ", ".join(f"{field}: string" for field in CATALOG_TEXT_FIELDS + CATALOG_INTEGER_FIELDS) + ">"
+# The parser would respell a fraction or exponent in a text field, 4.50 as 4.5, unless it is put in quotes first.
+_BARE_FRACTION = (
+    rf'("(?:{"|".join(CATALOG_TEXT_FIELDS)})"{WHITE_SPACE}:{WHITE_SPACE})'
+    r"(-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?)"
+)
 
 _ELEMENT = "struct<name: string, percent: string>"
 _ACHIEVEMENT_ANSWER = "struct<achievementpercentages: struct<achievements: array<{element}>>>"
@@ -32,9 +37,10 @@ _USUAL_PLAYER_ANSWER = r'\A\{"response":\{"player_count":(0|[1-9][0-9]{0,17}),"r
 FAILED_OUTCOMES = ("no_reply", "http_error", "bad_body")
 LISTED_OUTCOMES = ("empty_list", "ok")
 
-# States of a page that lists games, and of the one with which a complete crawl ends.
+# States of a page that lists games, of the one with which a complete crawl ends, and of a null or blank one.
 GOOD_PAGE = "good"
 LAST_PAGE = "empty_object"
+NO_BODY = "no_body"
 
 
 def is_error(status: Column) -> Column:
@@ -70,14 +76,18 @@ def player_answer(status: Column, body: Column) -> Column:
     def classify(answer: Column) -> Column:
         value = answer["response"]["player_count"]
         is_numeric = F.to_json(value).rlike(r'\A(?:-?[0-9]|"-?[0-9]+"\z)')
+        # The cast would take the double 2 ** 63 for the largest integer.
+        is_rounded = (F.schema_of_variant(value) == "DOUBLE") & (F.try_variant_get(value, "$", "double") >= 2.0**63)
         missing = _failure(status, answer).when(value.isNull() | F.is_variant_null(value), "no_count")
         return let(
-            F.when(is_numeric, F.try_variant_get(value, "$", "bigint")),
+            F.when(is_numeric & ~is_rounded, F.try_variant_get(value, "$", "bigint")),
             lambda count: verdict(missing.when(count.isNull(), "bad_count").otherwise("ok"), count),
         )
 
-    without_count = F.from_json(F.lit("{}"), _PLAYER_ANSWER)
-    parsed = let(F.when(~is_error(status), read_object(body, _PLAYER_ANSWER, without_count)), classify)
+    # No variant holds an object with a repeated key, so another count that is no number stands in for such a one.
+    has_count = F.from_json(body, _PLAYER_ANSWER.replace("variant", "string"))["response"]["player_count"].isNotNull()
+    misfit = F.from_json(F.when(has_count, '{"response":{"player_count":{}}}').otherwise("{}"), _PLAYER_ANSWER)
+    parsed = let(F.when(~is_error(status), read_object(body, _PLAYER_ANSWER, misfit)), classify)
     return let(
         F.when(~is_error(status), F.regexp_extract(body, _USUAL_PLAYER_ANSWER, 1)),
         lambda digits: F.when(digits != "", verdict(F.lit("ok"), digits.try_cast("bigint"))).otherwise(parsed),
@@ -111,7 +121,7 @@ def achievement_answer(status: Column, body: Column) -> Column:
 def page_state(body: Column) -> Column:
     """``good`` for a JSON object with at least one key, else the reason why the page ends its crawl."""
     return (
-        F.when(body.isNull() | body.rlike(rf"\A{WHITE_SPACE}\z"), "no_body")
+        F.when(body.isNull() | body.rlike(rf"\A{WHITE_SPACE}\z"), NO_BODY)
         .when(~opens_object(body), "not_object")
         .when(body.rlike(rf"\A{WHITE_SPACE}\{{{WHITE_SPACE}\}}{WHITE_SPACE}\z"), LAST_PAGE)
         .when(is_json_object(body), GOOD_PAGE)
@@ -124,13 +134,17 @@ def page_entries(body: Column) -> Column:
 
     ``value`` holds the declared fields as text, and is null where the entry is not an object.
     """
-    texts, marked = (F.from_json(text, "map<string, string>") for text in (body, mark_strings(body)))
-    one_by_one = F.arrays_zip(
-        F.map_keys(texts).alias("key"),
-        _read_each(F.map_values(texts), F.map_values(marked), _ENTRY).alias("value"),
-    )
-    at_once = F.map_entries(read_object(body, f"map<string, {_ENTRY}>"))
-    return F.coalesce(at_once, F.when(is_json_object(body), one_by_one))
+
+    def entries(page: Column) -> Column:
+        texts, marked = (F.from_json(text, "map<string, string>") for text in (page, mark_strings(page)))
+        one_by_one = F.arrays_zip(
+            F.map_keys(texts).alias("key"),
+            _read_each(F.map_values(texts), F.map_values(marked), _ENTRY).alias("value"),
+        )
+        at_once = F.map_entries(read_object(page, f"map<string, {_ENTRY}>"))
+        return F.coalesce(at_once, F.when(is_json_object(page), one_by_one))
+
+    return let(F.regexp_replace(body, _BARE_FRACTION, '$1"$2"'), entries)
 
 
 def _failure(status: Column, answer: Column) -> Column:
