@@ -15,7 +15,7 @@ from tests.support import at, frame, rows_of
 from trophylake.sources.csv_files import read_csv, write_csv
 from trophylake.sources.inputs import read_input
 from trophylake.sources.response_files import DAMAGED_LINES, load_response_files
-from trophylake.sources.storage import CHECKPOINT_SETTING, materialize, scratch_folder
+from trophylake.sources.storage import CHECKPOINT_SETTING, materialize, path_exists, release, scratch_folder
 from trophylake.tables import BRONZE_PLAYER_COUNTS, PLAYER_RESPONSES, Table
 
 NUMBERS = Table("silver", "numbers", "id bigint")
@@ -78,6 +78,18 @@ def test_replacing_a_partition_touches_no_other(spark, warehouse):
     assert_holds(warehouse, DAILY_NUMBERS, [(0, 2), (7, 1)])
 
 
+def test_a_failed_replacement_leaves_the_partition_and_an_empty_one_clears_it(spark, warehouse):
+    warehouse.replace_partition(DAILY_NUMBERS, 1, spark.range(2))
+    failing = spark.range(9).withColumn("id", F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("lost")))
+    with pytest.raises(PySparkException, match="lost"):
+        warehouse.replace_partition(DAILY_NUMBERS, 1, failing)
+    assert_holds(warehouse, DAILY_NUMBERS, [(0, 1), (1, 1)])
+    warehouse.replace_partition(DAILY_NUMBERS, 1, warehouse.read(DAILY_NUMBERS).where("id = 1"))
+    assert_holds(warehouse, DAILY_NUMBERS, [(1, 1)])
+    warehouse.replace_partition(DAILY_NUMBERS, 1, spark.range(0))
+    assert_holds(warehouse, DAILY_NUMBERS, [])
+
+
 def test_a_partition_name_cannot_leave_the_table(spark, warehouse):
     with pytest.raises(ValueError, match="partition"):
         warehouse.replace_partition(DAILY_NUMBERS, "1/../..", spark.range(1))
@@ -102,6 +114,20 @@ def test_intermediate_rows_go_to_the_shared_checkpoint_folder(spark):
     assert files and all(spark.conf.get(CHECKPOINT_SETTING) in file for file in files)
 
 
+def test_only_materialized_rows_can_be_released(spark, warehouse):
+    stored, table = materialize(spark.range(3)), warehouse.overwrite(NUMBERS, spark.range(3))
+    files = [rows.inputFiles()[0] for rows in (stored, table)]
+    release(stored, table)
+    assert [path_exists(spark, file) for file in files] == [False, True]
+
+
+def test_registered_tables_of_any_format_serve_as_input(spark, warehouse):
+    rows = [(10, "Reef", 3, at())]
+    in_orc = replace(warehouse, file_format="orc")
+    in_orc.append_partition(BRONZE_PLAYER_COUNTS, "first", frame(spark, BRONZE_PLAYER_COUNTS, rows))
+    assert rows_of(read_input(spark, f"catalog:{warehouse.schema_prefix}", BRONZE_PLAYER_COUNTS)) == rows
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

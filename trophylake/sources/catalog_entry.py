@@ -40,8 +40,8 @@ class CatalogEntry:
             self.refresh()
 
     def move(self, folder: str) -> None:
-        if self.table.partition:
-            # Partitions keep their own locations, so the entry is made anew.
+        if self.table.partition or self._columns() != self.table.names:
+            # Partitions keep their own locations and columns cannot be taken away, so the entry is made anew.
             self.spark.sql(f"DROP TABLE {self.name}")
             self.create(folder)
         else:
@@ -57,6 +57,9 @@ class CatalogEntry:
         else:
             self.spark.catalog.refreshTable(self.name)
 
+    def _columns(self) -> list[str]:
+        return [name for (name,) in self.spark.sql(f"SHOW COLUMNS IN {self.name}").collect()]
+
 
 def _sql_path(spark: SparkSession, folder: str) -> str:
     """A folder as an SQL string, in full because the catalog would look for a relative one in its own folder."""

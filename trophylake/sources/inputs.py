@@ -10,6 +10,10 @@ from trophylake.sources.storage import path_exists
 from trophylake.sources.warehouse import Warehouse
 from trophylake.tables import RESPONSES_BY_ENDPOINT, Table
 
+# In place of a data folder, this stands for registered tables of any format, such as ``bronze.achievements``.
+# What follows it goes before their names: a schema prefix, or another catalog and a dot.
+CATALOG_SOURCE = "catalog:"
+
 
 def input_name(table: Table) -> str:
     """What a data folder calls the table, such as ``catalog_pages`` or ``bronze_catalog``."""
@@ -23,7 +27,9 @@ def input_location(spark: SparkSession, data_dir: str, table: Table) -> str:
 
 
 def read_input(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """The declared columns of a table in a folder of Parquet tables or in a Parquet warehouse."""
+    """The declared columns of a table in a folder of Parquet tables, in a Parquet warehouse or in the catalog."""
+    if data_dir.startswith(CATALOG_SOURCE):
+        return spark.table(f"{data_dir.removeprefix(CATALOG_SOURCE)}{table.layer}.{table.name}").select(*table.names)
     return spark.read.schema(table.columns).parquet(input_location(spark, data_dir, table)).selectExpr(*table.names)
 
 

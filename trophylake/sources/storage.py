@@ -24,11 +24,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute rows once into shared storage and read them from there, which also cuts their lineage."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
-    rows.write.parquet(f"{folder}/data")
+    rows.write.parquet(f"{folder}/data", partitionBy=list(partition_by))
     stored = spark.read.schema(rows.schema).parquet(f"{folder}/data")
     _MATERIALIZED[stored] = folder
     return stored

@@ -13,9 +13,10 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from trophylake.sources.catalog_entry import CatalogEntry, create_schema
-from trophylake.sources.storage import matching_names, scratch_folder, write_marker
+from trophylake.sources.storage import matching_names, path_exists, scratch_folder, write_marker
 from trophylake.tables import Table
 
 _MARKER = "_generation-"
@@ -77,6 +78,10 @@ class Warehouse:
         """The rows that the table holds now. They stay readable through one later overwrite."""
         return self._read_folder(table, self.location(table))
 
+    def holds(self, table: Table, rows: DataFrame) -> bool:
+        """Whether the rows are read from this warehouse's own files of the table."""
+        return self.exists(table) and set(rows.inputFiles()) == set(self.read(table).inputFiles())
+
     def create(self, table: Table) -> None:
         """Make an empty table unless there is one."""
         if not self.exists(table):
@@ -89,11 +94,33 @@ class Warehouse:
 
     def append_partition(self, table: Table, value: object, rows: DataFrame) -> DataFrame:
         """Add rows to one partition and return that partition's stored rows."""
-        return self._write_partition(table, value, rows, "append")
+        with self._partition(table, value) as folder:
+            self._writer(table, rows, table.names).mode("append").save(folder)
+        return self._read_partition(table, folder)
 
     def replace_partition(self, table: Table, value: object, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the content of one partition and return them as stored; safe to repeat."""
-        return self._write_partition(table, value, rows, "overwrite")
+        """Make ``rows`` the content of one partition and return them as stored. A failed write leaves the old rows."""
+        with self._partition(table, value) as folder:
+            if path_exists(self.spark, folder):
+                old_files = matching_names(self.spark, f"{folder}/part-*")
+                self._swap_in(table, rows.withColumn(table.partition_name, F.lit(value)))
+                # No rows make no partition to swap in, so the old one is then emptied.
+                rows = rows.limit(0) if matching_names(self.spark, f"{folder}/part-*") == old_files else None
+            if rows is not None:
+                self._writer(table, rows, table.names).mode("overwrite").save(folder)
+        return self._read_partition(table, folder)
+
+    def replace_partitions(self, table: Table, rows: DataFrame) -> None:
+        """Replace or add the partitions that ``rows`` has rows for. A failed write leaves all as they were."""
+        with self._publishing(table, CatalogEntry.refresh):
+            self.create(table)
+            self._swap_in(table, rows)
+
+    def clear(self, table: Table) -> None:
+        """Make the table empty, with the declared columns whichever it had."""
+        if self.exists(table):
+            self.overwrite(table, self.spark.range(0).select(*[F.lit(None).alias(name) for name in table.types]))
+        self.create(table)
 
     def overwrite(self, table: Table, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> DataFrame:
         """Replace all rows and return them as stored.
@@ -131,7 +158,7 @@ class Warehouse:
         write_marker(self.spark, f"{self._slot(table, generation)}/{_MARKER}{generation}")
 
     def _read_folder(self, table: Table, folder: str) -> DataFrame:
-        return self.spark.read.format(self.file_format).schema(table.schema).load(folder)
+        return self.spark.read.format(self.file_format).schema(table.schema).load(folder).select(*table.types)
 
     def _writer(self, table: Table, rows: DataFrame, names: list[str]) -> DataFrameWriter:
         declared = rows.selectExpr(*[f"CAST(`{name}` AS {table.types[name]}) AS `{name}`" for name in names])
@@ -141,14 +168,22 @@ class Warehouse:
         writer = self._writer(table, rows, list(table.types))
         return writer.partitionBy(table.partition_name) if table.partition else writer
 
-    def _write_partition(self, table: Table, value: object, rows: DataFrame, mode: str) -> DataFrame:
+    def _read_partition(self, table: Table, folder: str) -> DataFrame:
+        return self.spark.read.format(self.file_format).schema(table.columns).load(folder)
+
+    def _swap_in(self, table: Table, rows: DataFrame) -> None:
+        """Spark writes the partitions to a staging folder, and moves them in only when all tasks have succeeded."""
+        writer = self._table_writer(table, rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.save(self.location(table))
+
+    @contextmanager
+    def _partition(self, table: Table, value: object) -> Iterator[str]:
+        """The folder of a partition, which is published after the write in the block."""
         if not _PLAIN_VALUE.fullmatch(str(value)):
             raise ValueError(f"a partition is named by letters, digits, '-' and '_', not {value!r}")
         with self._publishing(table, lambda entry: entry.add_partition(value)):
             self.create(table)
-            folder = f"{self.location(table)}/{table.partition_name}={value}"
-            self._writer(table, rows, table.names).mode(mode).save(folder)
-        return self.spark.read.format(self.file_format).schema(table.columns).load(folder)
+            yield f"{self.location(table)}/{table.partition_name}={value}"
 
     @contextmanager
     def _publishing(self, table: Table, update: Callable[[CatalogEntry], None]) -> Iterator[None]:
