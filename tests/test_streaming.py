@@ -28,10 +28,11 @@ from tests.support import (
 from trophylake import SilverRule, Warehouse
 from trophylake.cli import jobs
 from trophylake.plans.compaction import compact_by_week
+from trophylake.plans.incremental import SilverGate
 from trophylake.sources.inputs import input_name
 from trophylake.statements import statement
-from trophylake.streaming.bronze import FAILED_CALLS, stream_achievement_ingest, stream_catalog_ingest
-from trophylake.streaming.feed import Cadence
+from trophylake.streaming.bronze import FAILED_CALLS, HELD_PAGES, stream_achievement_ingest, stream_catalog_ingest
+from trophylake.streaming.feed import Cadence, Feed
 from trophylake.streaming.gold import stream_hardest_top100
 from trophylake.streaming.live_table import LiveTable
 from trophylake.streaming.monitors import stream_latest_player_counts, stream_silver_from_responses
@@ -91,6 +92,31 @@ def test_pages_wait_for_those_before_them(spark, warehouse, tmp_path):
     assert games_after(first, page(1, 2, "{}")) == [0, 1]
 
 
+def test_a_repaired_page_releases_those_behind_it_which_were_held_only_once(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr("trophylake.sources.journal.FOLD_EVERY", 3)
+
+    def games_after(*pages: tuple) -> list[int]:
+        land(tmp_path, CATALOG_PAGES, list(pages))
+        return [appid for (appid,) in rows_of(stream_catalog_ingest(spark, str(tmp_path), warehouse).select("appid"))]
+
+    good = [page(1, number, page_body({number: "A"}), at(70)) for number in range(6)]
+    assert games_after(good[0], page(1, 1, "<html>"), good[2], page(1, 3, "[]"), good[4]) == [0]
+    assert games_after(good[5]) == [0]
+    assert games_after(good[1]) == [0, 1, 2]
+    assert rows_of(warehouse.read(HELD_PAGES).select("page", "batch_id")) == [(2, 0), (4, 0), (5, 1)]
+    assert games_after(good[2], good[3]) == [0, 1, 2, 3, 4, 5]
+    assert rows_of(warehouse.read(HELD_PAGES).select("page")) == [(4,), (5,)]
+
+
+def test_the_board_forgets_released_rows_but_not_waiting_ones(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr("trophylake.sources.journal.FOLD_EVERY", 2)
+    for rows in (pull(10, {"A": 1}) + pull(20, {"A": 2}), pull(10, {"B": 3}), pull(20, {"B": 4})):
+        land(tmp_path, BRONZE_ACHIEVEMENTS, rows)
+        board = stream_hardest_top100(spark, str(tmp_path), warehouse, SilverRule(1, 2))
+    assert rows_of(board) == [(1, 10, "A", 1.0), (2, 20, "A", 2.0), (3, 10, "B", 3.0), (4, 20, "B", 4.0)]
+    assert rows_of(SilverGate(warehouse, "board", SilverRule(1, 2)).waiting.before(3).select("appid")) == [(20,)]
+
+
 def test_a_late_copy_adds_nothing_and_failed_calls_are_quarantined(spark, warehouse, tmp_path):
     # The last body is cut off on purpose.
     calls = [call(1, 10, at(), list_body({"A": 5})), call(2, 10, at(), "{}", 500), call(3, 10, at(), '{"a":')]
@@ -132,6 +158,20 @@ def test_a_running_stream_takes_up_files_until_it_is_stopped(spark, warehouse):
     assert rows_of(job.result()) == [(10, 5, at(2), 9, at(1), 2)]
 
 
+def test_a_running_stream_takes_a_backlog_in_one_batch(warehouse, tmp_path):
+    land(tmp_path, PLAYER_RESPONSES, [call(0, 10, at(), "{}")])
+    feed = Feed("backlog", warehouse, str(tmp_path), Cadence(every="1 second"))
+    stream = feed.read(PLAYER_RESPONSES)
+    for call_id in range(1, 9):
+        land(tmp_path, PLAYER_RESPONSES, [call(call_id, 10, at(), "{}")])
+
+    def stop(batch, _) -> None:
+        raise OSError(f"the first batch has {batch.count()} rows")
+
+    with pytest.raises(StreamingQueryException, match="the first batch has 9 rows"):
+        feed.run(stream, stop)
+
+
 def test_a_stream_refuses_to_go_on_with_another_rule_or_a_compacted_source(spark, warehouse):
     warehouse.append_partition(BRONZE_ACHIEVEMENTS, "first", frame(spark, BRONZE_ACHIEVEMENTS, pull(10, {"A": 5})))
     assert rows_of(stream_hardest_top100(spark, warehouse.root, warehouse, SilverRule(1, 1))) == [(1, 10, "A", 5.0)]

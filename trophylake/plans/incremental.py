@@ -5,8 +5,10 @@ table here but the summary has one partition per load, which depends on that loa
 ones alone. Replaying a load therefore writes the same rows again.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import asdict
+import zlib
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 from functools import partial
 from itertools import pairwise
@@ -14,81 +16,104 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trophylake.operators.latest import greatest_row
 from trophylake.operators.skew import join_table
-from trophylake.plans.gold import game_summary
+from trophylake.plans.gold import completion_friendly, game_summary, hardest_achievements
 from trophylake.plans.silver import played_rows
 from trophylake.session import side_by_side
 from trophylake.settings import DEFAULT_RULE, SilverRule
 from trophylake.sources.inputs import read_input
+from trophylake.sources.journal import Journal
+from trophylake.sources.storage import cached, path_exists, write_marker
 from trophylake.sources.warehouse import Warehouse
-from trophylake.tables import ACHIEVEMENT_COLUMNS, BRONZE_ACHIEVEMENTS, GOLD_SUMMARY, Table
+from trophylake.tables import (
+    ACHIEVEMENT_COLUMNS,
+    BRONZE_ACHIEVEMENTS,
+    GOLD_COMPLETION_FRIENDLY,
+    GOLD_HARDEST,
+    GOLD_SUMMARY,
+    SILVER_ACHIEVEMENTS,
+    Table,
+)
 
 _LOAD = "load_no int"
+_INCREMENT = "increment-"
 
-SILVER_BY_LOAD = Table("incremental", "silver_achievements", f"{ACHIEVEMENT_COLUMNS}, arrived_in int", _LOAD)
-REFRESHED_SUMMARY = Table("incremental", GOLD_SUMMARY.name, f"{GOLD_SUMMARY.columns}, last_load int")
+# The silver table as loads write it: each row also names the load that brought it and the one that admitted it.
+SILVER_BY_LOAD = replace(SILVER_ACHIEVEMENTS, columns=f"{ACHIEVEMENT_COLUMNS}, arrived_in int", partition=_LOAD)
+REFRESHED_SUMMARY = Table("ops", "refreshed_summary", f"{GOLD_SUMMARY.columns}, last_load int")
 
 # The instants at which the second and third load begin when stored history is applied load by load.
 LOAD_STARTS = (datetime(2025, 2, 3, tzinfo=timezone.utc), datetime(2025, 2, 24, tzinfo=timezone.utc))
 
 
-def admit_to_silver(
-    warehouse: Warehouse,
-    gate: str,
-    load_no: int,
-    rows: DataFrame,
-    rule: SilverRule,
-    store: Callable[[DataFrame], object],
-) -> DataFrame:
-    """Hand ``store`` the rows that enter silver with a load, and return the ids of their games.
+@dataclass(frozen=True)
+class SilverGate:
+    """Decides which rows enter silver with each load, without reading the bronze history.
 
-    Each row has the load that it ``arrived_in``. Two small tables named after ``gate`` stand in for
-    the bronze history: each game's running number of played rows, and the few rows that games had
-    while they were below the minimum.
+    Two small tables with the gate's ``name`` stand in for that history: each game's running number
+    of played rows, and the few rows that games had while they were below the minimum.
     """
-    tallies = Table("ops", f"{gate}_tallies", "appid bigint, before bigint, now bigint", _LOAD)
-    waiting = Table("ops", f"{gate}_waiting", SILVER_BY_LOAD.columns, _LOAD)
-
-    def of_earlier_loads(table: Table) -> DataFrame:
-        warehouse.create(table)
-        return warehouse.read(table).where(F.col("load_no") < load_no).drop("load_no")
-
-    arrived = played_rows(rows, rule).withColumn("arrived_in", F.lit(load_no)).select(*waiting.names)
-    before = F.coalesce(F.max("now"), F.lit(0))
-    grown = (
-        arrived.select("appid", "arrived_in")
-        .unionByName(of_earlier_loads(tallies), allowMissingColumns=True)
-        .groupBy("appid")
-        .agg(before.alias("before"), (before + F.count("arrived_in")).alias("now"))
-        .where(F.col("now") > F.col("before"))
-    )
-    qualified = warehouse.replace_partition(tallies, load_no, grown).where(F.col("now") >= rule.min_achievements)
-    newcomers = qualified.where(F.col("before") < rule.min_achievements)
-    released = of_earlier_loads(waiting).join(newcomers, "appid", "left_semi")
-    games = qualified.select("appid")
-    side_by_side(
-        warehouse.spark,
-        lambda: store(join_table(arrived, games, ["appid"], "left_semi").unionByName(released)),
-        lambda: warehouse.replace_partition(waiting, load_no, join_table(arrived, games, ["appid"], "left_anti")),
-    )
-    return games
+
+    warehouse: Warehouse
+    name: str
+    rule: SilverRule
+
+    @property
+    def tallies(self) -> Journal:
+        columns = "appid bigint, before bigint, now bigint"
+        return Journal(self.warehouse, Table("ops", f"{self.name}_tallies", columns, _LOAD))
+
+    @property
+    def waiting(self) -> Journal:
+        return Journal(self.warehouse, Table("ops", f"{self.name}_waiting", SILVER_BY_LOAD.columns, _LOAD))
+
+    def admit(self, load_no: int, rows: DataFrame, store: Callable[[DataFrame], object]) -> DataFrame:
+        """Hand ``store`` the rows that enter silver, each with the load it ``arrived_in``; returns their games' ids."""
+        minimum = self.rule.min_achievements
+        arrived = played_rows(rows, self.rule).withColumn("arrived_in", F.lit(load_no)).select(*SILVER_BY_LOAD.names)
+        with cached(arrived.groupBy("appid").count()) as gains:
+            earlier = join_table(self.tallies.before(load_no), gains, ["appid"], "left_semi")
+            before = F.coalesce(F.max("now"), F.lit(0))
+            totals = gains.unionByName(earlier, allowMissingColumns=True).groupBy("appid")
+            grown = totals.agg(before.alias("before"), (before + F.sum("count")).alias("now"))
+            qualified = self.tallies.write(load_no, grown).where(F.col("now") >= minimum)
+        newcomers = qualified.where(F.col("before") < minimum)
+        released = join_table(self.waiting.before(load_no), newcomers, ["appid"], "left_semi")
+        games = qualified.select("appid")
+        side_by_side(
+            self.warehouse.spark,
+            lambda: store(join_table(arrived, games, ["appid"], "left_semi").unionByName(released)),
+            lambda: self.waiting.write(load_no, join_table(arrived, games, ["appid"], "left_anti")),
+        )
+        return games
+
+    def fold(self, load_no: int) -> None:
+        """Now and then keep only one tally per game, and only the rows that are still waiting."""
+
+        def still_waiting(rows: DataFrame) -> DataFrame:
+            short = self.tallies.before(load_no).where(F.col("now") < self.rule.min_achievements)
+            return rows.join(short, "appid", "left_semi")
+
+        self.tallies.fold(load_no, lambda tallies: greatest_row(tallies, ["appid"], ["now"]))
+        self.waiting.fold(load_no, still_waiting)
 
 
 def apply_load(warehouse: Warehouse, load_no: int, rows: DataFrame, rule: SilverRule = DEFAULT_RULE) -> DataFrame:
     """Append a load to bronze, extend silver, and summarise again only the games that gained silver rows.
 
-    Loads are numbered in the order in which they first arrive. Returns the stored summary.
+    Loads are numbered from 1, in the order in which they first arrive. If silver was not built by
+    earlier loads, it is first built from what bronze holds, where rows of other jobs are load 0.
+    Returns the stored summary.
     """
-    warehouse.pin("refresh", **asdict(rule))
-    appended = warehouse.replace_partition(BRONZE_ACHIEVEMENTS, f"increment-{load_no}", rows)
-    extend_silver = partial(warehouse.replace_partition, SILVER_BY_LOAD, load_no)
-    touched = admit_to_silver(warehouse, "refresh", load_no, appended, rule, extend_silver)
-
-    their_silver = join_table(warehouse.read(SILVER_BY_LOAD), touched, ["appid"], "left_semi")
-    reworked = game_summary(their_silver, F.max("arrived_in").alias("last_load"))
-    warehouse.create(REFRESHED_SUMMARY)
-    untouched = join_table(warehouse.read(REFRESHED_SUMMARY), touched, ["appid"], "left_anti")
-    return warehouse.overwrite(REFRESHED_SUMMARY, untouched.unionByName(reworked))
+    gate = SilverGate(warehouse, "refresh", rule)
+    with _taking_over(gate, "appended") as starts_anew:
+        if starts_anew and warehouse.exists(BRONZE_ACHIEVEMENTS):
+            bronze = warehouse.read(BRONZE_ACHIEVEMENTS)
+            number = F.nvl(F.regexp_extract("segment", rf"^{_INCREMENT}(\d+)$", 1).try_cast("int"), F.lit(0))
+            for (stored,) in sorted(bronze.select(number).distinct().collect()):
+                _refresh(gate, stored, bronze.where(number == stored))
+    return _refresh(gate, load_no, warehouse.replace_partition(BRONZE_ACHIEVEMENTS, f"{_INCREMENT}{load_no}", rows))
 
 
 def refresh_gold_incrementally(
@@ -98,10 +123,55 @@ def refresh_gold_incrementally(
     rule: SilverRule = DEFAULT_RULE,
     load_starts: Sequence[datetime] = LOAD_STARTS,
 ) -> DataFrame:
-    """Bring achievement history into a warehouse load by load, refreshing silver and the summary after each."""
+    """Bring achievement history into a warehouse load by load, refreshing silver and the summary after each.
+
+    History that is the warehouse's own bronze table is not appended again. The two gold tables that
+    are kept in order are rebuilt once, at the end.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
-    history = read_input(spark, data_dir, BRONZE_ACHIEVEMENTS)
+    history, gate = read_input(spark, data_dir, BRONZE_ACHIEVEMENTS), SilverGate(warehouse, "refresh", rule)
+    is_in_bronze = warehouse.holds(BRONZE_ACHIEVEMENTS, history)
     for load_no, (start, end) in enumerate(pairwise([None, *load_starts, None]), start=1):
         rows = history.where(F.col("pulled_at") >= start) if start else history
-        apply_load(warehouse, load_no, rows.where(F.col("pulled_at") < end) if end else rows, rule)
-    return warehouse.read(REFRESHED_SUMMARY).drop("player_count")
+        rows = rows.where(F.col("pulled_at") < end) if end else rows
+        if is_in_bronze:
+            with _taking_over(gate, f"{warehouse.generation(BRONZE_ACHIEVEMENTS)} {list(load_starts)}"):
+                _refresh(gate, load_no, rows)
+        else:
+            apply_load(warehouse, load_no, rows, rule)
+    summary = warehouse.read(REFRESHED_SUMMARY)
+    side_by_side(
+        spark,
+        lambda: warehouse.overwrite(GOLD_HARDEST, hardest_achievements(warehouse.read(SILVER_ACHIEVEMENTS))),
+        lambda: warehouse.overwrite(GOLD_COMPLETION_FRIENDLY, completion_friendly(summary)),
+    )
+    return summary.drop("player_count")
+
+
+def _refresh(gate: SilverGate, load_no: int, rows: DataFrame) -> DataFrame:
+    warehouse = gate.warehouse
+    touched = gate.admit(load_no, rows, partial(warehouse.replace_partition, SILVER_BY_LOAD, load_no))
+    their_silver = join_table(warehouse.read(SILVER_BY_LOAD), touched, ["appid"], "left_semi")
+    reworked = game_summary(their_silver, F.max("arrived_in").alias("last_load"))
+    untouched = join_table(warehouse.read(REFRESHED_SUMMARY), touched, ["appid"], "left_anti")
+    summary = warehouse.overwrite(REFRESHED_SUMMARY, untouched.unionByName(reworked))
+    warehouse.overwrite(GOLD_SUMMARY, summary)
+    return summary
+
+
+@contextmanager
+def _taking_over(gate: SilverGate, source: str) -> Iterator[bool]:
+    """Empty silver and all that follows from it, unless loads from this source built it under this rule.
+
+    The block is told whether they were emptied. A marker in silver's folder, which any full
+    rebuild leaves behind, then records who built it.
+    """
+    warehouse = gate.warehouse
+    marker = f"_loads-{zlib.crc32(f'{source} {gate.rule}'.encode()):08x}"
+    warehouse.create(SILVER_BY_LOAD)
+    starts_anew = not path_exists(warehouse.spark, f"{warehouse.location(SILVER_BY_LOAD)}/{marker}")
+    if starts_anew:
+        for table in (SILVER_BY_LOAD, REFRESHED_SUMMARY, gate.tallies.table, gate.waiting.table):
+            warehouse.clear(table)
+    yield starts_anew
+    write_marker(warehouse.spark, f"{warehouse.location(SILVER_BY_LOAD)}/{marker}")

@@ -9,29 +9,19 @@ from trophylake.functions.json_text import unpack
 from trophylake.functions.payloads import FAILED_OUTCOMES, GOOD_PAGE, achievement_answer
 from trophylake.operators.skew import join_table
 from trophylake.plans.calls import flatten_lists
-from trophylake.plans.catalog import (
-    LOADED_CATALOG,
-    MISSING_PAGE,
-    catalog_rows,
-    distinct_pages,
-    first_gaps,
-    with_page_state,
-)
+from trophylake.plans.catalog import LOADED_CATALOG, catalog_rows, distinct_pages, first_gaps, with_page_state
 from trophylake.session import side_by_side
+from trophylake.sources.journal import Journal
 from trophylake.sources.storage import cached
 from trophylake.sources.warehouse import Warehouse
 from trophylake.streaming.feed import CATCH_UP, Cadence, Feed
 from trophylake.tables import ACHIEVEMENT_RESPONSES, CALL_COLUMNS, CATALOG_PAGES, Table
 
 _BATCH = "batch_id bigint"
-# A batch reads the state that the one before it left and writes the other turn, so repeating it is harmless.
-_TURN = "turn int"
 
 STREAMED_CATALOG = Table("bronze", "streamed_catalog", LOADED_CATALOG.columns, _BATCH)
-CRAWL_PROGRESS = Table("ops", "crawl_progress", "crawl_id bigint, stop_page int, stop_reason string", _TURN)
-HELD_PAGES = Table(
-    "ops", "held_pages", "crawl_id bigint, page int, fetched_at timestamp, body string, state string", _TURN
-)
+CRAWL_PROGRESS = Table("ops", "released_pages", "crawl_id bigint, stop_page int", _BATCH)
+HELD_PAGES = Table("ops", "waiting_pages", "crawl_id bigint, page int, fetched_at timestamp, body string", _BATCH)
 
 STREAMED_ACHIEVEMENTS = Table(
     "bronze",
@@ -43,41 +33,51 @@ FAILED_CALLS = Table("quarantine", "achievement_calls", f"{CALL_COLUMNS}, outcom
 
 
 def release_pages(warehouse: Warehouse, pages: DataFrame, batch_id: int) -> None:
-    """Load the pages that now have only good pages before them, and hold back those behind a missing one.
+    """Load the good pages that now have only good pages before them, and hold back the others.
 
-    Held pages wait in a table and not in keyed state, which would put a whole crawl in one task.
-    Of a crawl that has met a bad page only that page is kept, to turn away whatever follows it.
+    A bad page counts as missing, since it may yet be fetched again. Held pages wait in a table and
+    not in keyed state, which would put a whole crawl in one task. Each is written once, and only
+    the crawls that got a page are looked at.
     """
-    turn = batch_id % 2
-    was_last = F.col("turn") != turn
-    starts = warehouse.read(CRAWL_PROGRESS).where(was_last).select("crawl_id", F.col("stop_page").alias("first_page"))
-    held = warehouse.read(HELD_PAGES).where(was_last).drop("turn")
-    arrived = with_page_state(pages).select(*HELD_PAGES.names).unionByName(held)
-    with_start = join_table(arrived, starts, ["crawl_id"], "left").fillna({"first_page": 0})
+    progress, held = Journal(warehouse, CRAWL_PROGRESS), Journal(warehouse, HELD_PAGES)
     page, stop_page = F.col("page"), F.col("stop_page")
 
-    with cached(with_start.where(page >= F.col("first_page"))) as unreleased:
-        moved = first_gaps(unreleased.unionByName(starts, allowMissingColumns=True))
-        is_open = (F.col("stop_reason") == MISSING_PAGE).alias("is_open")
-        stops = warehouse.replace_partition(CRAWL_PROGRESS, turn, moved).select("crawl_id", "stop_page", is_open)
-        placed = join_table(unreleased, stops, ["crawl_id"])
-        released = placed.where((page < stop_page) & (F.col("state") == GOOD_PAGE))
-        waiting = placed.where((page == stop_page) | ((page > stop_page) & F.col("is_open")))
-        side_by_side(
-            warehouse.spark,
-            lambda: warehouse.replace_partition(STREAMED_CATALOG, batch_id, catalog_rows(distinct_pages(released))),
-            lambda: warehouse.replace_partition(HELD_PAGES, turn, waiting),
-        )
+    def furthest(stops: DataFrame) -> DataFrame:
+        return stops.groupBy("crawl_id").agg(F.max(stop_page).alias("stop_page"))
 
+    def unreleased(rows: DataFrame, stops: DataFrame) -> DataFrame:
+        return join_table(rows, stops, ["crawl_id"]).where(page >= stop_page)
 
-def store_achievement_calls(warehouse: Warehouse, calls: DataFrame, batch_id: int) -> None:
-    """Flatten a batch of distinct calls into bronze, and quarantine those that failed or have an invalid body."""
-    has_failed = F.col("outcome").isin(*FAILED_OUTCOMES)
+    progress.fold(batch_id, furthest)
+    held.fold(batch_id, lambda rows: unreleased(rows, progress.before(batch_id)))
+
+    with cached(with_page_state(pages).where(F.col("state") == GOOD_PAGE).select(*HELD_PAGES.names)) as arrived:
+        crawls = arrived.select("crawl_id").distinct()
+        known = join_table(progress.before(batch_id), crawls, ["crawl_id"], "left_semi")
+        with cached(furthest(known.union(crawls.withColumn("stop_page", F.lit(0))))) as starts:
+            waiting = unreleased(arrived.union(held.before(batch_id)), starts)
+            gaps = first_gaps(waiting.withColumns({"first_page": stop_page, "state": F.lit(GOOD_PAGE)}))
+            stops = progress.write(batch_id, gaps)
+            released = join_table(waiting.drop("stop_page"), stops, ["crawl_id"]).where(page < stop_page)
+            side_by_side(
+                warehouse.spark,
+                lambda: warehouse.replace_partition(STREAMED_CATALOG, batch_id, catalog_rows(distinct_pages(released))),
+                lambda: held.write(batch_id, unreleased(arrived, stops)),
+            )
+
+
+def parsed_calls(calls: DataFrame) -> DataFrame:
+    """Achievement calls with their ``outcome`` and ``elements``. Only a failed one keeps its body."""
     parsed = calls.select("*", unpack(achievement_answer(F.col("http_status"), F.col("body"))))
-    with cached(parsed.withColumn("body", F.when(has_failed, F.col("body")))) as answers:
+    return parsed.withColumn("body", F.when(F.col("outcome").isin(*FAILED_OUTCOMES), F.col("body")))
+
+
+def store_achievement_calls(warehouse: Warehouse, calls: DataFrame, batch_id: int) -> None:
+    """Flatten a batch of distinct ``parsed_calls`` into bronze, and quarantine those that failed."""
+    with cached(calls) as answers:
         lists = answers.select("call_id", "appid", F.col("fetched_at").alias("pulled_at"), "elements")
         warehouse.replace_partition(STREAMED_ACHIEVEMENTS, batch_id, flatten_lists(lists))
-        warehouse.replace_partition(FAILED_CALLS, batch_id, answers.where(has_failed))
+        warehouse.replace_partition(FAILED_CALLS, batch_id, answers.where(F.col("outcome").isin(*FAILED_OUTCOMES)))
 
 
 def stream_catalog_ingest(
@@ -85,8 +85,7 @@ def stream_catalog_ingest(
 ) -> DataFrame:
     """Load catalogue pages as they land, in any order, each once all pages before it in its crawl are good."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    for table in (STREAMED_CATALOG, CRAWL_PROGRESS, HELD_PAGES):
-        warehouse.create(table)
+    warehouse.create(STREAMED_CATALOG)
     feed = Feed("catalog_ingest", warehouse, data_dir, cadence)
     feed.run(feed.read(CATALOG_PAGES), partial(release_pages, warehouse))
     return warehouse.read(STREAMED_CATALOG).select("crawl_id", "catalog_page", "appid", "name", "pulled_at")
@@ -99,6 +98,6 @@ def stream_achievement_ingest(
     warehouse = warehouse or Warehouse.scratch(spark)
     warehouse.create(STREAMED_ACHIEVEMENTS)
     feed = Feed("achievement_ingest", warehouse, data_dir, cadence)
-    calls = feed.drop_copies(feed.read(ACHIEVEMENT_RESPONSES), ["call_id"], ACHIEVEMENT_RESPONSES)
+    calls = feed.drop_copies(parsed_calls(feed.read(ACHIEVEMENT_RESPONSES)), ["call_id"], ACHIEVEMENT_RESPONSES)
     feed.run(calls, partial(store_achievement_calls, warehouse))
     return warehouse.read(STREAMED_ACHIEVEMENTS).drop("batch_id")

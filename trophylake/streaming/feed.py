@@ -25,9 +25,9 @@ _LEAST_BYTES_PER_TASK = 256 * 1024
 class Cadence:
     """How a stream is cut into batches.
 
-    The files present at the start are taken in about ``batches`` batches of at most
-    ``max_files_per_batch`` files. The job then ends, unless ``every`` names an interval such as
-    ``"1 minute"`` at which it keeps looking for new files.
+    A batch has at most ``max_files_per_batch`` files. If ``every`` names an interval such as
+    ``"1 minute"``, the job keeps running and each batch takes all that has arrived. Otherwise the
+    job takes the files that are present, in about ``batches`` batches, and ends.
     """
 
     batches: int = 3
@@ -59,8 +59,10 @@ class Feed:
         self.warehouse.pin(f"{self.name}-from-{input_name(table)}", generation=generation)
         location = input_location(spark, self.data_dir, table)
         folder = location if is_folder(spark, location) else self._split(table, location)
-        files = len(spark.read.schema(table.columns).parquet(folder).inputFiles())
-        files_per_batch = min(math.ceil(files / self.cadence.batches) or math.inf, self.cadence.max_files_per_batch)
+        files_per_batch = self.cadence.max_files_per_batch
+        if not self.cadence.every:
+            files = len(spark.read.schema(table.columns).parquet(folder).inputFiles())
+            files_per_batch = min(math.ceil(files / self.cadence.batches) or math.inf, files_per_batch)
         # By default Spark skips a file that is a week older than the newest, as one copied in late may be.
         options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True, "maxFileAge": "36500d"}
         return spark.readStream.schema(table.columns).options(**options).parquet(folder)

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from trophylake.operators.skew import join_spread
 from trophylake.plans.current import clean_lists
 from trophylake.plans.gold import leaderboard, unlocked
-from trophylake.plans.incremental import admit_to_silver
+from trophylake.plans.incremental import SilverGate
 from trophylake.plans.silver import played_rows
 from trophylake.settings import DEFAULT_RULE, SilverRule
+from trophylake.sources.storage import cached
 from trophylake.sources.warehouse import Warehouse
 from trophylake.streaming.feed import CATCH_UP, Cadence, Feed
 from trophylake.streaming.live_table import LiveTable
@@ -62,11 +63,10 @@ def stream_gold_summary(
 
     def update(changed_titles: DataFrame, batch_id: int) -> None:
         touched = totals.upsert(changed_titles, batch_id).select("appid").distinct()
-        hot = totals.hot_keys()
-        titles = join_spread(totals.read(), touched, ["appid"], "left_semi", hot)
-        games = titles.groupBy("appid").agg(F.sum("played").alias("rows"))
-        in_silver = games.where(F.col("rows") >= rule.min_achievements)
-        summary.upsert(join_spread(titles, in_silver, ["appid"], "left_semi", hot), batch_id)
+        with cached(totals.read(touched)) as titles:
+            games = titles.groupBy("appid").agg(F.sum("played").alias("rows"))
+            in_silver = games.where(F.col("rows") >= rule.min_achievements)
+            summary.upsert(join_spread(titles, in_silver, ["appid"], "left_semi"), batch_id)
 
     feed.run(running_title_totals(feed, rule), update, "update")
     return summary.read()
@@ -87,6 +87,7 @@ def stream_hardest_top100(
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     warehouse.create(LIVE_BOARD)
+    gate = SilverGate(warehouse, "board", rule)
 
     def replace_board(entering: DataFrame) -> None:
         board = warehouse.read(LIVE_BOARD)
@@ -96,7 +97,8 @@ def stream_hardest_top100(
         warehouse.overwrite(LIVE_BOARD, leaderboard(contenders, ["percentage", "appid", "achievement_name"], size))
 
     def update(rows: DataFrame, batch_id: int) -> None:
-        admit_to_silver(warehouse, "board", batch_id, rows, rule, replace_board)
+        gate.fold(batch_id)
+        gate.admit(batch_id, rows, replace_board)
 
     feed = Feed("hardest_board", warehouse, data_dir, cadence)
     warehouse.pin(feed.name, **asdict(rule), size=size)

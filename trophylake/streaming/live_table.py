@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trophylake.operators.skew import hot_keys
+from trophylake.operators.skew import join_table
 from trophylake.sources.warehouse import Warehouse
 from trophylake.tables import Table
 
@@ -37,14 +37,11 @@ class LiveTable:
         self.warehouse.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.warehouse.catalog_name(self.table)} AS {query}")
         return changes
 
-    def read(self) -> DataFrame:
-        """The current rows; none before the first batch."""
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows, or ``only`` those with the given values of key columns; none before the first batch."""
         self.warehouse.create(self._changes)
-        return self._current(self.warehouse.read(self._changes))
-
-    def hot_keys(self) -> list:
-        """The values of the first key column with more rows than one task should get."""
-        return hot_keys(self.warehouse.read(self._changes), [self.key[0]])
+        changes = self.warehouse.read(self._changes)
+        return self._current(changes if only is None else join_table(changes, only, only.columns, "left_semi"))
 
     @property
     def _changes(self) -> Table:
