@@ -3,6 +3,7 @@
 from collections import Counter
 from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -13,12 +14,21 @@ from trophylake import SilverRule, Warehouse
 from trophylake.plans.backfill import backfill_weekly_summary
 from trophylake.plans.cleaning import validate
 from trophylake.plans.compaction import RowCountMismatch, compact_by_week
-from trophylake.plans.incremental import SILVER_BY_LOAD, apply_load
+from trophylake.plans.incremental import SILVER_BY_LOAD, apply_load, refresh_gold_incrementally
 from trophylake.plans.merges import merge_achievement_lists, upsert_catalog, upsert_player_counts
 from trophylake.plans.restartable import LoadStopped, load_achievements_in_batches
+from trophylake.plans.silver import build_silver_achievements
 from trophylake.sources.inputs import read_input
 from trophylake.statements import statement
-from trophylake.tables import ACHIEVEMENT_RESPONSES, BRONZE_ACHIEVEMENTS, BRONZE_PLAYER_COUNTS, SILVER_ACHIEVEMENTS
+from trophylake.tables import (
+    ACHIEVEMENT_RESPONSES,
+    BRONZE_ACHIEVEMENTS,
+    BRONZE_PLAYER_COUNTS,
+    GOLD_COMPLETION_FRIENDLY,
+    GOLD_HARDEST,
+    GOLD_SUMMARY,
+    SILVER_ACHIEVEMENTS,
+)
 
 
 @pytest.fixture
@@ -33,8 +43,11 @@ def test_a_repeated_merge_changes_nothing(spark, tmp_path, warehouse, merge):
     tables[ACHIEVEMENT_RESPONSES] += [call(999, 999, at(1), list_body({"kept": 1, "updated": 5, "inserted": 4}))]
     data_dir = write_tables(tmp_path, tables)
 
-    first, second = (merge(spark, data_dir, warehouse) for _ in range(2))
+    first = merge(spark, data_dir, warehouse)
+    files = set(Path(warehouse.folder("silver")).rglob("*"))
+    second = merge(spark, data_dir, warehouse)
 
+    assert set(Path(warehouse.folder("silver")).rglob("*")) == files
     assert ("updated",) in rows_of(first.select("merge_action"))
     assert set(rows_of(second.select("merge_action"))) == {("kept",)}
     changes = ("merge_action", "old_percentage")
@@ -75,6 +88,44 @@ def test_a_game_brings_its_earlier_rows_into_silver_and_replays_change_nothing(s
     assert warehouse.read(SILVER_BY_LOAD).count() == 6
 
 
+def test_a_refresh_of_a_warehouses_own_bronze_equals_a_rebuild_and_appends_nothing(
+    spark, awkward_dir, warehouse, achievements
+):
+    warehouse.append_partition(BRONZE_ACHIEVEMENTS, "first", achievements.where("percentage > 20"))
+    build_silver_achievements(spark, warehouse.root, warehouse)
+    refresh_gold_incrementally(spark, warehouse.root, warehouse, load_starts=[at(20)])
+    warehouse.append_partition(BRONZE_ACHIEVEMENTS, "late", achievements.where("(percentage > 20) IS NOT TRUE"))
+    refresh_gold_incrementally(spark, warehouse.root, warehouse, load_starts=[at(20)])
+
+    assert_same_rows(warehouse.read(BRONZE_ACHIEVEMENTS).drop("segment"), achievements)
+    rebuilds = {
+        SILVER_ACHIEVEMENTS: "build_silver_achievements",
+        GOLD_SUMMARY: "build_gold_game_summary",
+        GOLD_HARDEST: "build_gold_hardest_achievements",
+        GOLD_COMPLETION_FRIENDLY: "build_gold_completion_friendly",
+    }
+    for table, job in rebuilds.items():
+        for stored in (warehouse.read(table), spark.table(warehouse.catalog_name(table)).select(*table.names)):
+            assert_same_rows(stored, run_sql(statement(job), awkward_dir))
+
+
+def test_a_load_after_a_full_rebuild_takes_in_all_of_bronze(spark, warehouse):
+    rule = SilverRule(1, 3)
+    first, other, second = (frame(spark, BRONZE_ACHIEVEMENTS, pull(10, {name: 10})) for name in "ABC")
+    apply_load(warehouse, 1, first, rule)
+    warehouse.append_partition(BRONZE_ACHIEVEMENTS, "another-job", other)
+    build_silver_achievements(spark, warehouse.root, warehouse, rule)
+    assert spark.table(warehouse.catalog_name(SILVER_ACHIEVEMENTS)).columns == SILVER_ACHIEVEMENTS.names
+    assert rows_of(apply_load(warehouse, 2, second, rule).select("total_achievements", "last_load")) == [(3, 2)]
+
+
+def test_a_week_without_pulls_gets_no_history(spark, warehouse, tmp_path):
+    data_dir = write_tables(tmp_path, {BRONZE_ACHIEVEMENTS: pull(10, {"A": 1}, at(0)) + pull(10, {"B": 3}, at(14))})
+    for week in (at(0).date(), at(7).date()):
+        history = backfill_weekly_summary(spark, data_dir, warehouse, SilverRule(1, 1), week)
+    assert rows_of(history) == [(at(0).date(), 10, "Game 10", 1, 1.0, 1.0, 1.0)]
+
+
 def test_rerunning_a_week_replaces_only_its_files(spark, awkward_dir, warehouse):
     week = at(7).date()
     history = backfill_weekly_summary(spark, awkward_dir, warehouse)

@@ -15,13 +15,12 @@ def greatest_row(rows: DataFrame, by: list[str], order: list[str], *aggregates:
     return grouped.select(*chosen, *grouped.columns[len(by) + 1 :])
 
 
-def newer_wins(target: DataFrame, source: DataFrame, key: str, version: str) -> DataFrame:
-    """Merge rows into a table with one row per key; the greatest source row wins only if it is strictly newer.
+def newer_rows(target: DataFrame, source: DataFrame, key: str, version: str) -> DataFrame:
+    """Per key, the greatest source row if it is strictly newer than the target's one row, or the target has none.
 
-    ``merge_action`` tells whether a row was ``inserted``, ``updated`` or ``kept``.
+    ``merge_action`` tells whether the row is to be ``updated`` or ``inserted``.
     """
-    offered = source.select(*target.columns, F.lit(False).alias("_stored"))
-    both = target.withColumn("_stored", F.lit(True)).unionByName(offered)
-    winners = greatest_row(both, [key], [version, "_stored"], F.bool_or("_stored").alias("_known"))
-    action = F.when(F.col("_stored"), "kept").when(F.col("_known"), "updated").otherwise("inserted")
-    return winners.select(*target.columns, action.alias("merge_action"))
+    offered = greatest_row(source.select(*target.columns), [key], [version])
+    compared = offered.join(target.select(key, F.col(version).alias("_stored")), key, "left")
+    action = F.when(F.col("_stored").isNull(), "inserted").when(F.col(version) > F.col("_stored"), "updated")
+    return compared.select(*target.columns, action.alias("merge_action")).where(F.col("merge_action").isNotNull())

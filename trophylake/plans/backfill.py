@@ -1,6 +1,6 @@
 """The gold summary as it stood at the end of each past week, which every rebuild overwrote."""
 
-from datetime import date
+from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -54,10 +54,13 @@ def weekly_summaries(achievements: DataFrame, rule: SilverRule = DEFAULT_RULE) -
 
 
 def rebuild_week(warehouse: Warehouse, achievements: DataFrame, week: date, rule: SilverRule = DEFAULT_RULE) -> None:
-    """Replace the history of the week that starts on the given Monday, and no other."""
+    """Replace the history of the week that starts on the given Monday, and no other; without pulls it has none."""
     if week.weekday() != 0:
         raise ValueError(f"weeks start on a Monday, and {week} is not one")
-    by_then = achievements.where(utc_week("pulled_at") <= week)
+    start = datetime.combine(week, time(), timezone.utc)
+    by_then = achievements.where(F.col("pulled_at") < start + timedelta(weeks=1))
+    if by_then.where(F.col("pulled_at") >= start).isEmpty():
+        by_then = by_then.limit(0)
     warehouse.replace_partition(WEEKLY_SUMMARY, week, game_summary(silver_rows(by_then, rule)))
 
 

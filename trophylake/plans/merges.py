@@ -1,20 +1,20 @@
 """Tables with one current version of each game, kept up to date by merging landed answers into them.
 
 Only strictly newer data replaces stored data. A late, old answer therefore does no harm, and a
-merge can be repeated. Each table is seeded from bronze the first time, and what the latest merge
-did to every row is kept in ``ops.<table>_merge``.
+merge can be repeated. Each table is seeded from bronze the first time, and the rows that the
+latest merge changed are kept in ``ops.<table>_merge``. A merge that changes none leaves its table alone.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trophylake.operators.latest import newer_wins
+from trophylake.operators.latest import newer_rows
 from trophylake.operators.skew import join_table
 from trophylake.plans.calls import answered_lists, flatten_lists, latest_per_game, readings
 from trophylake.plans.catalog import catalog_rows, crawl_stops, usable_pages
 from trophylake.plans.current import current_catalog, current_counts, current_lists, is_listable, latest_pulls
 from trophylake.sources.inputs import read_input
-from trophylake.sources.storage import materialize
+from trophylake.sources.storage import materialize, release
 from trophylake.sources.warehouse import Warehouse
 from trophylake.tables import (
     ACHIEVEMENT_RESPONSES,
@@ -41,9 +41,9 @@ LIST_MERGE = Table(
 def upsert_games(warehouse: Warehouse, table: Table, source: DataFrame, version: str) -> DataFrame:
     """Merge each game's newest source row into a stored table; returns its rows with ``merge_action``."""
     record = Table("ops", f"{table.name}_merge", f"{table.columns}, merge_action string")
-    merged = warehouse.overwrite(record, newer_wins(warehouse.read(table), source, "appid", version))
-    warehouse.overwrite(table, merged)
-    return merged
+    changes = warehouse.overwrite(record, newer_rows(warehouse.read(table), source, "appid", version))
+    kept = _apply(warehouse, table, changes.select("appid"), changes)
+    return kept.withColumn("merge_action", F.lit("kept")).unionByName(changes)
 
 
 def replace_lists(warehouse: Warehouse, achievement_calls: DataFrame) -> DataFrame:
@@ -58,7 +58,6 @@ def replace_lists(warehouse: Warehouse, achievement_calls: DataFrame) -> DataFra
     newer = materialize(landed.where(is_newer).select("appid", F.col("fetched_at").alias("pulled_at"), "elements"))
 
     old, new = F.col("old_percentage"), F.col("new_percentage")
-    untouched = join_table(before, newer.select("appid"), ["appid"], "left_anti").withColumn("new_percentage", old)
     replaced = (
         join_table(before, newer.select("appid"), ["appid"], "left_semi")
         .unionByName(flatten_lists(newer).where(is_listable()), allowMissingColumns=True)
@@ -66,13 +65,13 @@ def replace_lists(warehouse: Warehouse, achievement_calls: DataFrame) -> DataFra
         .agg(F.min(old).alias("old_percentage"), F.min("percentage").alias("new_percentage"))
     )
     change = F.when(old.isNull(), "inserted").when(new.isNull(), "deleted").when(old != new, "updated")
-    merged = warehouse.overwrite(
-        LIST_MERGE, untouched.unionByName(replaced).withColumn("merge_action", change.otherwise("kept"))
-    )
-    warehouse.overwrite(CURRENT_LISTS, merged.where(new.isNotNull()).withColumn("percentage", new))
+    changes = warehouse.overwrite(LIST_MERGE, replaced.withColumn("merge_action", change).where(change.isNotNull()))
+    arriving = changes.where(new.isNotNull()).withColumn("percentage", new)
+    kept = _apply(warehouse, CURRENT_LISTS, changes.select("appid", "achievement_name"), arriving)
     # The times go last: a run that dies in between just applies the same lists again.
-    warehouse.overwrite(LIST_TIMES, latest_pulls(times.unionByName(newer.drop("elements"))))
-    return merged
+    _apply(warehouse, LIST_TIMES, newer.select("appid"), newer)
+    release(newer)
+    return changes.union(kept.select("appid", "achievement_name", "percentage", "percentage", F.lit("kept")))
 
 
 def upsert_catalog(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -103,3 +102,14 @@ def merge_achievement_lists(spark: SparkSession, data_dir: str, warehouse: Wareh
         warehouse.overwrite(LIST_TIMES, latest_pulls(bronze))
         warehouse.overwrite(CURRENT_LISTS, current_lists(bronze))
     return replace_lists(warehouse, read_input(spark, data_dir, ACHIEVEMENT_RESPONSES))
+
+
+def _apply(warehouse: Warehouse, table: Table, changed_keys: DataFrame, arriving: DataFrame) -> DataFrame:
+    """Write the table once, with ``arriving`` in place of the rows of the changed keys; returns its other rows."""
+
+    def others() -> DataFrame:
+        return join_table(warehouse.read(table), changed_keys, changed_keys.columns, "left_anti")
+
+    if not changed_keys.isEmpty():
+        warehouse.overwrite(table, others().unionByName(arriving.select(*table.names)))
+    return others()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from trophylake.plans.achievements import achievement_rows
 from trophylake.sources.inputs import read_input
-from trophylake.sources.storage import matching_names, write_marker
+from trophylake.sources.storage import matching_names, materialize, release, write_marker
 from trophylake.sources.warehouse import Warehouse
 from trophylake.tables import ACHIEVEMENT_RESPONSES, BRONZE_ACHIEVEMENTS, BRONZE_PLAYER_COUNTS, SILVER_ACHIEVEMENTS
 
@@ -39,14 +39,22 @@ def load_achievements_in_batches(
     progress = warehouse.folder("_progress", load_name)
     recorded = set(matching_names(warehouse.spark, f"{progress}/*"))
     owed = [batch for batch in range(1, batches + 1) if f"done-{batch}" not in recorded]
-    for batch in owed:
-        in_batch = F.pmod(F.xxhash64("appid"), F.lit(batches)) == batch - 1
-        rows = achievement_rows(counts.where(in_batch), calls.where(in_batch))
-        warehouse.replace_partition(BRONZE_ACHIEVEMENTS, f"{load_name}-{batch}", rows)
-        if after_write:
-            after_write(batch)
-        write_marker(warehouse.spark, f"{progress}/done-{batch}")
-        log.info("load %s: batch %d of %d is done", load_name, batch, batches)
+    if not owed:
+        return owed
+    # The inputs are stored by batch once, so that each batch reads only its own folder.
+    batch_of_game = (F.pmod(F.xxhash64("appid"), F.lit(batches)) + 1).cast("int")
+    numbered = [rows.withColumn("batch", batch_of_game).where(F.col("batch").isin(owed)) for rows in (counts, calls)]
+    inputs = [materialize(rows, "batch") for rows in numbered]
+    try:
+        for batch in owed:
+            rows = achievement_rows(*[each.where(F.col("batch") == batch).drop("batch") for each in inputs])
+            warehouse.replace_partition(BRONZE_ACHIEVEMENTS, f"{load_name}-{batch}", rows)
+            if after_write:
+                after_write(batch)
+            write_marker(warehouse.spark, f"{progress}/done-{batch}")
+            log.info("load %s: batch %d of %d is done", load_name, batch, batches)
+    finally:
+        release(*inputs)
     return owed
 
 
