@@ -7,7 +7,7 @@ from unittest.mock import patch
 
 import pytest
 
-from tests.support import at, call, catalog_row, count_body, frame, page, page_body, rows_of
+from tests.support import at, call, catalog_row, count_body, frame, metrics_of, page, page_body, rows_of
 from trophylake.plans.catalog import ingest_catalog
 from trophylake.plans.crawling import crawl_catalog
 from trophylake.plans.fetching import Pace, enrich_with_counts, fetch_responses, landed_calls
@@ -50,9 +50,28 @@ def test_a_second_run_asks_only_for_what_is_still_owed(warehouse, catalog, servi
     assert rows_of(landed_calls(warehouse).select("call_id")) == [(number,) for number in range(1, 10)]
 
 
-def test_a_run_ends_when_a_whole_wave_finds_the_service_down(warehouse, catalog):
+def test_a_service_that_is_down_gets_one_wave_and_the_rest_is_reported_as_owed(warehouse, catalog):
     calls = fetch_responses(warehouse, catalog, lambda **_: (429, "slow down"), [1], Pace(workers=2, calls_per_wave=3))
-    assert rows_of(calls.select("http_status", "body")) == [(429, "slow down")] * 3
+    assert rows_of(calls.groupBy("endpoint", "http_status").count()) == [("achievements", 429, 3), ("players", 429, 3)]
+    assert metrics_of(warehouse, "fetch") == {"calls": 6, "lookups_owed": 8, "credentials_retired": 1}
+
+
+def test_the_other_credentials_finish_for_a_throttled_one(warehouse, catalog):
+    def service(endpoint: str, appid: int, caller_id: int) -> tuple[int, str]:
+        return (429, "") if caller_id == 1 else (200, "{}")
+
+    calls = fetch_responses(warehouse, catalog, service, [1, 2, 3], Pace(workers=2, calls_per_wave=1))
+
+    assert calls.where("http_status = 200").select("endpoint", "appid").distinct().count() == 8
+    assert metrics_of(warehouse, "fetch") == {"calls": 10, "lookups_owed": 0, "credentials_retired": 1}
+
+
+def test_achievements_follow_the_counts_of_the_same_run(warehouse, catalog):
+    bodies = {appid: count_body(players) for appid, players in [(10, 1), (20, 5), (30, 90), (40, 20)]}
+    pace = Pace(workers=2, daily_limit=6, reserve=0)
+    calls = fetch_responses(warehouse, catalog, lambda appid, **_: (200, bodies[appid]), [1], pace)
+    assert rows_of(calls.where("endpoint = 'achievements'").select("call_id", "appid")) == [(5, 30), (6, 40)]
+    assert metrics_of(warehouse, "fetch")["lookups_owed"] == 2
 
 
 def test_no_credential_passes_its_limit_in_24_hours(spark, warehouse, catalog, service):
@@ -71,7 +90,7 @@ def test_no_credential_passes_its_limit_in_24_hours(spark, warehouse, catalog, s
 
 def test_crawls_go_on_from_their_stop_and_skip_good_pages(spark, warehouse):
     bodies = [page_body({10: "A"}), "<html>", page_body({12: "C"})]
-    landed = [page(1, number, body) for number, body in enumerate(bodies)] + [page(2, 0, "{}")]
+    landed = [page(1, number, body) for number, body in enumerate(bodies)] + [page(2, 0, "{}"), page(4, 0, "")]
     warehouse.append(CATALOG_PAGES, frame(spark, CATALOG_PAGES, landed))
     replies = {
         (1, 1): (200, page_body({11: "B"})),
@@ -83,9 +102,10 @@ def test_crawls_go_on_from_their_stop_and_skip_good_pages(spark, warehouse):
     def service(endpoint: str, crawl_id: int, page: int) -> tuple[int, str]:
         return replies[crawl_id, page]
 
-    stops = crawl_catalog(warehouse, spark.range(1, 4).toDF("crawl_id"), service, workers=2, pause_seconds=0)
+    stops = crawl_catalog(warehouse, spark.range(1, 5).toDF("crawl_id"), service, workers=2, pause_seconds=0)
 
-    assert [row[:3] for row in rows_of(stops)] == [(1, 3, "empty_object"), (2, 0, "empty_object"), (3, 1, "no_body")]
+    expected = [(1, 3, "empty_object"), (2, 0, "empty_object"), (3, 1, "no_body"), (4, 0, "no_body")]
+    assert [row[:3] for row in rows_of(stops)] == expected
     assert warehouse.read(CATALOG_PAGES).count() == len(landed) + len(replies)
     assert rows_of(ingest_catalog(spark, warehouse.root, warehouse).select("appid")) == [(10,), (11,), (12,), (30,)]
 

@@ -5,11 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trophylake.functions.payloads import LAST_PAGE, is_error
+from trophylake.functions.payloads import LAST_PAGE, NO_BODY, is_error
 from trophylake.operators.skew import join_table
 from trophylake.plans.catalog import CRAWL_STOPS, crawl_stops, first_gaps, with_page_state
 from trophylake.sources.services import Reply, call_service
-from trophylake.sources.storage import materialize
+from trophylake.sources.storage import materialize, release
 from trophylake.sources.warehouse import Warehouse
 from trophylake.tables import CATALOG_PAGES
 
@@ -28,30 +28,37 @@ def crawl_catalog(
 
     The service is called as ``service(endpoint="catalog", crawl_id=..., page=...)``. Whether a crawl
     has another page is known only from the one before, so all crawls advance together by one page,
-    and that page is landed before the next is asked for. A crawl is complete at an empty object.
-    At any other bad page it rests until the next run. A good page is never fetched twice.
+    and that page is landed before the next is asked for. A crawl is complete at an empty object
+    or an empty body. At any other bad page it rests until the next run. A good page is never fetched twice.
     """
     warehouse.create(CATALOG_PAGES)
-    landed = materialize(_states(warehouse.read(CATALOG_PAGES)))
+    states = materialize(_states(warehouse.read(CATALOG_PAGES)))
 
-    def stops_from(starts: DataFrame, states: DataFrame) -> DataFrame:
-        return first_gaps(join_table(states, starts, ["crawl_id"]).unionByName(starts, allowMissingColumns=True))
+    def stops_from(starts: DataFrame, known: DataFrame) -> DataFrame:
+        return first_gaps(join_table(known, starts, ["crawl_id"]).unionByName(starts, allowMissingColumns=True))
 
     def next_pages(stops: DataFrame) -> DataFrame:
         unfinished = stops.where(F.col("stop_reason") != LAST_PAGE)
-        return materialize(unfinished.select("crawl_id", F.col("stop_page").alias("page")))
+        return materialize(unfinished.select("crawl_id", F.col("stop_page").alias("first_page")))
 
-    due = next_pages(stops_from(crawls.select("crawl_id", F.lit(0).alias("first_page")).distinct(), landed))
+    due = next_pages(stops_from(crawls.select("crawl_id", F.lit(0).alias("first_page")).distinct(), states))
+    # Of all that has landed, only the pages behind the stops of open crawls matter from here on.
+    later = materialize(join_table(states, due, ["crawl_id"]).where("page > first_page").drop("first_page"))
     while not due.isEmpty():
-        replies = call_service(due.withColumn("endpoint", F.lit("catalog")), service, workers, pause_seconds)
+        requests = due.select("crawl_id", F.col("first_page").alias("page"), F.lit("catalog").alias("endpoint"))
         # A page has no status of its own, so the body of a refusal must not pass for a page.
         body = F.when(~is_error(F.col("http_status")), F.col("body"))
-        pages = materialize(replies.withColumn("body", body))
+        pages = materialize(call_service(requests, service, workers, pause_seconds).withColumn("body", body))
         warehouse.append(CATALOG_PAGES, pages.withColumn("landed_at", F.current_timestamp()))
-        stops = stops_from(due.withColumnRenamed("page", "first_page"), landed.unionByName(_states(pages)))
-        due = next_pages(stops.where(F.col("last_good_at").isNotNull()))
+        stops = stops_from(due, later.unionByName(_states(pages)))
+        asked, due = due, next_pages(stops.where(F.col("last_good_at").isNotNull()))
+        release(asked, pages)
+    release(states, later, due)
     return warehouse.overwrite(CRAWL_STOPS, crawl_stops(warehouse.read(CATALOG_PAGES)))
 
 
 def _states(pages: DataFrame) -> DataFrame:
-    return with_page_state(pages).select("crawl_id", "page", "fetched_at", "state")
+    """An answer that is blank ends its crawl like an empty object; one that never came is null."""
+    is_blank = (F.col("state") == NO_BODY) & F.col("body").isNotNull()
+    state = F.when(is_blank, LAST_PAGE).otherwise(F.col("state"))
+    return with_page_state(pages).select("crawl_id", "page", "fetched_at", state.alias("state"))

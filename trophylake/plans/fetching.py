@@ -1,37 +1,44 @@
 """Asking the player count and achievement services about games, within each credential's call limit."""
 
 import logging
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
+from functools import partial
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from trophylake.functions.payloads import is_down
+from trophylake.functions.payloads import is_answered, is_down, is_throttled
 from trophylake.operators.ordered import position, scan_in_order
 from trophylake.operators.skew import join_spread
 from trophylake.plans.calls import readings, with_player_answer
 from trophylake.plans.lookups import named_games, pending_lookups, popularity
+from trophylake.plans.run_metrics import report
+from trophylake.session import side_by_side
 from trophylake.settings import DAILY_CALL_LIMIT
 from trophylake.sources.inputs import with_endpoint
 from trophylake.sources.services import Reply, call_service
-from trophylake.sources.storage import materialize
+from trophylake.sources.storage import materialize, release
 from trophylake.sources.warehouse import Warehouse
 from trophylake.tables import PLAYER_RESPONSES, RESPONSES_BY_ENDPOINT
 
 log = logging.getLogger(__name__)
 
+# How often one run deals a lookup before leaving it to the next run.
+_MAX_DEALS = 3
+
 
 @dataclass(frozen=True)
 class Pace:
     """How hard the services are pressed.
 
-    Answers are landed after every ``calls_per_wave`` calls, which bounds what a stop can lose.
-    Calls that a lost task or a stopped wave made are not on record, so ``reserve`` calls of each
-    credential's limit are left unspent to cover them.
+    Answers are landed whenever each credential has made ``calls_per_wave`` calls, which bounds
+    what a stop can lose. Calls that a lost task or a stopped wave made are not on record, so
+    ``reserve`` calls of each credential's limit are left unspent to cover them.
     """
 
     workers: int = 8
@@ -68,6 +75,16 @@ def landed_calls(warehouse: Warehouse) -> DataFrame:
     return with_endpoint({endpoint: warehouse.read(table) for endpoint, table in RESPONSES_BY_ENDPOINT.items()})
 
 
+def land_calls(warehouse: Warehouse, calls: DataFrame) -> None:
+    """Append stored calls to the response table of their ``endpoint``."""
+    landed = calls.withColumn("landed_at", F.current_timestamp())
+    appends = [
+        partial(warehouse.append, table, landed.where(F.col("endpoint") == endpoint))
+        for endpoint, table in RESPONSES_BY_ENDPOINT.items()
+    ]
+    side_by_side(warehouse.spark, *appends)
+
+
 def calls_left(calls: DataFrame, caller_ids: Sequence[int], pace: Pace) -> dict[int, int]:
     """How many calls each credential may still make, given its calls of the last 24 hours."""
     since = datetime.now(timezone.utc) - timedelta(hours=24)
@@ -76,16 +93,24 @@ def calls_left(calls: DataFrame, caller_ids: Sequence[int], pace: Pace) -> dict[
     return {caller: max(0, pace.daily_limit - pace.reserve - used.get(caller, 0)) for caller in caller_ids}
 
 
-def assign_calls(pending: DataFrame, player_calls: DataFrame, allowance: dict[int, int]) -> DataFrame:
-    """Give a ``call_no`` and a ``caller_id`` to as many pending lookups as the credentials can pay for.
+def call_queue(pending: DataFrame, player_calls: DataFrame) -> DataFrame:
+    """Give each pending lookup its ``place``, from 1.
 
     Lookups that were tried least go first, so that games which always fail cannot use up the day.
     Among those, player counts come before achievements, and games known to be played most go first.
     """
     lookups = pending.select("attempts", "endpoint", "appid").join(popularity(readings(player_calls)), "appid", "left")
     order = ["attempts", F.desc("endpoint"), F.desc_nulls_last("players"), "appid"]
-    queue = scan_in_order(lookups, [], order, call_no=position())
-    return _with_caller(queue, allowance).select("call_no", "endpoint", "appid", "caller_id")
+    return scan_in_order(lookups, [], order, place=position()).select("place", "endpoint", "appid")
+
+
+def even_shares(total: int, limits: dict[int, int]) -> dict[int, int]:
+    """Divide up to ``total`` calls among credentials as evenly as their limits allow."""
+    shares = {}
+    for caller in sorted(limits, key=limits.get):
+        shares[caller] = min(limits[caller], math.ceil(total / (len(limits) - len(shares))))
+        total -= shares[caller]
+    return {caller: share for caller, share in shares.items() if share}
 
 
 def fetch_responses(
@@ -99,9 +124,9 @@ def fetch_responses(
     """Make the lookups that are still owed and land the raw answers; returns the calls of this run.
 
     The service is called as ``service(endpoint=..., appid=..., caller_id=...)``. A lookup is owed
-    until a landed call has answered it, at or after ``answered_since`` if that is given. What the
-    credentials cannot pay for today is left to the next run, and so is the rest of a run in which a
-    whole wave finds the service down.
+    until a landed call has answered it, at or after ``answered_since`` if that is given. Games are
+    first counted, so that achievements are asked for by the counts just landed. What is still owed
+    at the end is left to the next run; ``ops.run_metrics`` has its number as ``lookups_owed``.
     """
     if not caller_ids:
         raise ValueError("at least one credential is needed")
@@ -109,34 +134,92 @@ def fetch_responses(
     landed = landed_calls(warehouse)
     last_call_id = landed.agg(F.max("call_id")).first()[0] or 0
     fresh = landed.where(F.col("fetched_at") >= answered_since) if answered_since else landed
-    allowance = calls_left(landed, caller_ids, pace)
-    planned = materialize(assign_calls(pending_lookups(catalog, fresh), warehouse.read(PLAYER_RESPONSES), allowance))
-
-    total = planned.count()
-    for done in range(0, total, pace.calls_per_wave):
-        wave = planned.where(F.col("call_no").between(done + 1, done + pace.calls_per_wave))
-        replies = call_service(wave, lambda call_no, **request: service(**request), pace.workers, pace.pause_seconds)
-        calls = materialize(replies).withColumns(
-            {"call_id": F.col("call_no") + last_call_id, "landed_at": F.current_timestamp()}
-        )
-        for endpoint, table in RESPONSES_BY_ENDPOINT.items():
-            warehouse.append(table, calls.where(F.col("endpoint") == endpoint))
-        log.info("landed %d of %d calls", min(done + pace.calls_per_wave, total), total)
-        if calls.where(~is_down(F.col("http_status"))).isEmpty():
-            log.warning("the service is down; no more of the call limit is spent on it in this run")
-            break
+    pending = materialize(pending_lookups(catalog, fresh))
+
+    run = _Run(warehouse, service, pace, calls_left(landed, caller_ids, pace), last_call_id)
+    is_first_count = (F.col("endpoint") == "players") & (F.col("attempts") == 0)
+    retired = run.work_off(pending.where(is_first_count)) | run.work_off(pending.where(~is_first_count))
+    figures = {"calls": run.last_call_id - last_call_id, "lookups_owed": pending.count() - run.answered}
+    report(warehouse, "fetch", {**figures, "credentials_retired": len(retired)})
+    release(pending)
     return landed_calls(warehouse).where(F.col("call_id") > last_call_id)
 
 
-def _with_caller(queue: DataFrame, allowance: dict[int, int]) -> DataFrame:
+@dataclass
+class _Run:
+    """One fetch: what its credentials may still spend, and how far it has come."""
+
+    warehouse: Warehouse
+    service: Callable[..., Reply]
+    pace: Pace
+    allowance: dict[int, int]
+    last_call_id: int
+    answered: int = 0
+
+    def work_off(self, lookups: DataFrame) -> set[int]:
+        """Make lookups in waves that all credentials share; returns the credentials that had to be retired.
+
+        One is retired when every call of its share finds the service down. Its failed lookups, and
+        any that were throttled, are then dealt again to the others.
+        """
+        retired: set[int] = set()
+        for _ in range(_MAX_DEALS):
+            queue = materialize(call_queue(lookups, self.warehouse.read(PLAYER_RESPONSES)))
+            earlier, total, refused = self.last_call_id, queue.count(), False
+            while shares := even_shares(earlier + total - self.last_call_id, self._limits(retired)):
+                served, throttled = self._wave(queue, self.last_call_id - earlier, shares)
+                retired |= shares.keys() - served
+                refused |= throttled or shares.keys() != served
+            release(queue)
+            if not refused or not any(self._limits(retired).values()):
+                break
+            status, calls = F.col("http_status"), landed_calls(self.warehouse).where(F.col("call_id") > earlier)
+            again = calls.where(is_throttled(status) | (is_down(status) & F.col("caller_id").isin(list(retired))))
+            lookups = lookups.join(again, ["endpoint", "appid"], "left_semi")
+        if retired:
+            log.warning("the service was down for the credentials %s", sorted(retired))
+        return retired
+
+    def _limits(self, retired: set[int]) -> dict[int, int]:
+        usable = {caller: left for caller, left in self.allowance.items() if caller not in retired}
+        return {caller: min(left, self.pace.calls_per_wave) for caller, left in usable.items()}
+
+    def _wave(self, queue: DataFrame, done: int, shares: dict[int, int]) -> tuple[set[int], bool]:
+        """Make and land the calls after the first ``done``; returns who was served, and if any was throttled."""
+        service, size, status = self.service, sum(shares.values()), F.col("http_status")
+        wave = queue.where(F.col("place").between(done + 1, done + size)).withColumn("call_no", F.col("place") - done)
+        call_id = (F.col("call_no") + self.last_call_id).alias("call_id")
+        requests = _with_caller(wave, shares).select(call_id, "endpoint", "appid", "caller_id")
+        replies = call_service(
+            requests, lambda call_id, **request: service(**request), self.pace.workers, self.pace.pause_seconds
+        )
+        seen = Observation()
+        calls = materialize(
+            replies.observe(
+                seen,
+                F.collect_set(F.when(~is_down(status), F.col("caller_id"))).alias("served"),
+                F.count_if(is_throttled(status)).alias("throttled"),
+                F.count_if(is_answered(status, F.col("body"))).alias("answered"),
+            )
+        )
+        land_calls(self.warehouse, calls)
+        release(calls)
+        self.allowance = {caller: left - shares.get(caller, 0) for caller, left in self.allowance.items()}
+        self.last_call_id += size
+        self.answered += seen.get["answered"]
+        log.info("landed %d calls", size)
+        return set(seen.get["served"]), seen.get["throttled"] > 0
+
+
+def _with_caller(queue: DataFrame, shares: dict[int, int]) -> DataFrame:
     """Deal consecutive stretches of ``call_no`` to the credentials; calls beyond the last stretch get no row.
 
     Calls meet their stretch in an equi-join on blocks as long as the longest, so many credentials cost no more.
     """
-    ends = list(accumulate(allowance.values(), initial=0))
-    stretches = pa.table({"caller_id": list(allowance), "after": ends[:-1], "through": ends[1:]})
+    ends = list(accumulate(shares.values(), initial=0))
+    stretches = pa.table({"caller_id": list(shares), "after": ends[:-1], "through": ends[1:]})
     call_no, after, through = F.col("call_no"), F.col("after"), F.col("through")
-    length = max(1, *allowance.values())
+    length = max(shares.values())
     blocks = F.explode(F.sequence(F.floor(after / length), F.floor(through / length)))
     return (
         queue.withColumn("block", F.floor(call_no / length))
