@@ -86,7 +86,7 @@ def test_games_that_reach_silver_score_higher(spark, data_dir, warehouse):
     leads = np.subtract.outer(tested.score[tested.in_silver].to_numpy(), tested.score[~tested.in_silver].to_numpy())
     area = (np.sign(leads).mean() + 1) / 2
     assert area >= 0.7
-    assert metrics_of(warehouse, "silver_chance_model")["held_out_roc_auc"] == pytest.approx(area, abs=0.01)
+    assert metrics_of(warehouse, "silver_chance_model")["held_out_roc_auc"] == pytest.approx(area)
 
 
 def test_player_counts_are_estimated_better_than_by_the_mean(spark, data_dir, warehouse):
@@ -112,6 +112,22 @@ def test_clusters_are_nearly_as_tight_as_the_best_of_ten_plain_runs(spark, data_
     assert len(metrics_of(warehouse, "difficulty_centres")) == 5 * len(SHARES)
 
 
+@pytest.mark.parametrize("kinds", [5, 6])
+def test_close_profiles_still_fill_five_clusters(spark, tmp_path, kinds):
+    lists = {appid: {str(place): 60 if place > appid % kinds else 3 for place in range(200)} for appid in range(60)}
+    achievements = [row for appid, percentages in lists.items() for row in pull(appid, percentages)]
+    games = cluster_difficulty_profiles(spark, write_tables(tmp_path, {BRONZE_ACHIEVEMENTS: achievements}))
+    assert games.select("cluster_id").distinct().count() == 5
+
+
+def test_very_large_figures_are_learned_from_and_estimated(spark, tmp_path):
+    sizes = {appid: 2**appid for appid in range(1, 61)}
+    catalog = [catalog_row(appid, "A", at(), positive=size) for appid, size in sizes.items()]
+    counts = [(appid, "A", size, at()) for appid, size in sizes.items()]
+    games = impute_player_counts(spark, write_tables(tmp_path, {BRONZE_CATALOG: catalog, BRONZE_PLAYER_COUNTS: counts}))
+    assert games.where("appid = 56").first().estimated_count == pytest.approx(2**56, rel=0.2)
+
+
 def test_held_out_percentages_move_no_prediction(spark, made_up_dir):
     lists = current_lists(read_input(spark, made_up_dir, BRONZE_ACHIEVEMENTS))
     held_out = (F.crc32(F.col("achievement_name").cast("binary")) + F.col("appid") % 7) % 7 == 0

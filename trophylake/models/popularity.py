@@ -14,18 +14,18 @@ from trophylake.sources.warehouse import Warehouse
 from trophylake.tables import BRONZE_ACHIEVEMENTS, BRONZE_CATALOG, BRONZE_PLAYER_COUNTS
 
 _MEASURES = ("positive", "negative", "playtime", "ccu", "owners", "price")
-# More than there are people. A single figure beyond this would outweigh all sound ones in a fit.
-_MOST_PLAUSIBLE = 10**10
+# The exponential of a larger logarithm would overflow.
+_LARGEST_LOG = 709.0
 
 
 def catalog_measures(catalog: DataFrame) -> DataFrame:
     """Per game: whether it is ``held_out``, and the mean logarithm of each figure over its catalogue rows.
 
-    ``owners`` is read as the upper end of its range. Malformed and impossible values count as unknown.
+    ``owners`` is read as the upper end of its range. Malformed and negative values count as unknown.
     """
     most_owners = F.translate(F.regexp_extract("owners", r"\.\. *([0-9,]+)", 1), ",", "")
     numeric = catalog.withColumns({"owners": to_integer(most_owners), "price": to_integer(F.col("price"))})
-    means = [F.avg(F.when(F.col(name).between(0, _MOST_PLAUSIBLE), F.log1p(name))).alias(name) for name in _MEASURES]
+    means = [F.avg(F.when(F.col(name) >= 0, F.log1p(name))).alias(name) for name in _MEASURES]
     games = numeric.where(F.col("appid").isNotNull()).groupBy("appid").agg(*means)
     return games.withColumn("held_out", is_held_out(F.col("appid")))
 
@@ -39,7 +39,8 @@ def fit_silver_chance(catalog: DataFrame, achievements: DataFrame, rule: SilverR
 
     tested = predictions.where("held_out").select("score", F.col("in_silver").cast("double").alias("label"))
     has_both_labels = tested.agg(F.min("label") < F.max("label")).first()[0]
-    area = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(tested) if has_both_labels else None
+    exact_area = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0)
+    area = exact_area.evaluate(tested) if has_both_labels else None
     return Evaluated(predictions, "roc_auc", area, 0.5)
 
 
@@ -50,7 +51,7 @@ def fit_player_counts(catalog: DataFrame, counts: DataFrame) -> Evaluated:
     actual = F.log1p("known_count")
     estimate, mean = fit_value(games.where(~F.col("held_out") & actual.isNotNull()), _features(), actual)
 
-    count = F.least(F.greatest(F.expm1(estimate), F.lit(0.0)), F.lit(float(_MOST_PLAUSIBLE)))
+    count = F.greatest(F.expm1(F.least(estimate, F.lit(_LARGEST_LOG))), F.lit(0.0))
     predictions = games.select("appid", "known_count", "held_out", count.alias("estimated_count"))
     errors = predictions.where("held_out").agg(rmse(actual, F.log1p("estimated_count")), rmse(actual, mean))
     return Evaluated(predictions, "log_rmse", *errors.first())

@@ -19,9 +19,6 @@ from trophylake.tables import BRONZE_ACHIEVEMENTS
 
 SHARES = [f"{tier}_share" for tier in RARITIES]
 
-# Profiles are pooled on a grid of this many steps per share, far finer than any cluster.
-_GRID_STEPS = 25
-
 
 def rarity_profiles(achievements: DataFrame, rule: SilverRule = DEFAULT_RULE) -> DataFrame:
     """For each game with a long enough current list, the share of that list in each rarity tier."""
@@ -34,22 +31,18 @@ def rarity_profiles(achievements: DataFrame, rule: SilverRule = DEFAULT_RULE) ->
 def fit_centres(profiles: DataFrame, clusters: int = 5, restarts: int = 4) -> list[list[float]]:
     """The centres of the best of several k-means runs, hardest mix first.
 
-    The runs see one weighted point per occupied grid cell. There are only so many cells, so an
-    iteration costs the same for any number of games.
+    The runs see each distinct profile once, weighted by its games. If there are no more of those
+    than clusters, each is a centre, which no run could improve on.
     """
-    cells = (
-        profiles.groupBy(*[F.floor(F.col(share) * _GRID_STEPS) for share in SHARES])
-        .agg(F.array(*[F.avg(share) for share in SHARES]).alias("profile"), F.count("*").alias("games"))
-        .select("profile", "games")
-    )
-    points = materialize(cells.sortWithinPartitions("profile"))
+    distinct = profiles.groupBy(F.array(*SHARES).alias("profile")).agg(F.count("*").alias("games"))
+    points = materialize(distinct.sortWithinPartitions("profile"))
     few = points.take(clusters + 1)
     if len(few) <= clusters:
         return sorted((point.profile for point in few), reverse=True)
     vectors = points.withColumn("features", array_to_vector("profile"))
 
     def run(seed: int) -> tuple[float, list[list[float]]]:
-        model = KMeans(k=clusters, seed=seed, weightCol="games", tol=0.002).fit(vectors)
+        model = KMeans(k=clusters, seed=seed, weightCol="games").fit(vectors)
         return model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]
 
     _, centres = min(side_by_side(profiles.sparkSession, *[partial(run, seed) for seed in range(restarts)]))
