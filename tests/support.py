@@ -113,8 +113,9 @@ def write_tables(folder: Path, rows_by_table: Mapping[Table, Iterable[tuple]]) -
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in map(input_name, INPUT_TABLES):
-            connection.read_parquet(f"{data_dir}/{name}.parquet").to_table(name)
+        for file in Path(data_dir).glob("*.parquet"):
+            if file.stem in sql:
+                connection.read_parquet(str(file)).to_table(file.stem)
         return connection.sql(sql).to_arrow_table()
 
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trophylake.functions.payloads import is_down, is_throttled
-from trophylake.functions.utc import MICROS_PER_DAY, utc_date
+from trophylake.functions.payloads import is_answered, is_down, is_throttled
+from trophylake.functions.utc import MICROS_PER_DAY, MICROS_PER_HOUR, micros_between, utc_date
 from trophylake.operators.ordered import running_sum, scan_in_order
 from trophylake.operators.skew import join_spread
 from trophylake.plans.achievements import unreadable_percents
@@ -92,8 +92,9 @@ def call_outages(spark: SparkSession, data_dir: str, min_calls: int = MIN_OUTAGE
 def outage_retry_list(spark: SparkSession, data_dir: str, min_calls: int = MIN_OUTAGE_CALLS) -> DataFrame:
     """List the lookups that an outage swallowed and that no later call has made good.
 
-    ``lost_calls`` counts a game's calls that fell in outages. ``last_served_at`` is when the service
-    last worked for the game, and so how old its stored answer is; null if it never did.
+    ``lost_calls`` counts a game's calls that fell in outages. Only a call without an error and
+    with a JSON object makes them good. ``last_served_at`` is the time of the last such answer, and
+    ``age_hours`` runs from then to the latest call of all; both are null if there never was one.
     """
     calls = read_all_calls(spark, data_dir)
     down = materialize(down_runs(calls))
@@ -103,10 +104,11 @@ def outage_retry_list(spark: SparkSession, data_dir: str, min_calls: int = MIN_O
         .groupBy("endpoint", "appid")
         .agg(F.count("*").alias("lost_calls"), F.max("fetched_at").alias("last_lost_at"))
     )
-    working = calls.where(~is_down(F.col("http_status")))
-    served = working.groupBy("endpoint", "appid").agg(F.max("fetched_at").alias("last_served_at"))
+    answered = calls.where(is_answered(F.col("http_status"), F.col("body")))
+    served = answered.groupBy("endpoint", "appid").agg(F.max("fetched_at").alias("last_served_at"))
     made_good = F.coalesce(F.col("last_served_at") >= F.col("last_lost_at"), F.lit(False))
-    return lost.join(served, ["endpoint", "appid"], "left").where(~made_good)
+    age = F.floor(micros_between("last_served_at", calls.agg(F.max("fetched_at")).scalar()) / MICROS_PER_HOUR)
+    return lost.join(served, ["endpoint", "appid"], "left").where(~made_good).withColumn("age_hours", age)
 
 
 def down_runs(calls: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from trophylake.plans.silver import is_played
 from trophylake.settings import DEFAULT_RULE, SilverRule
 from trophylake.sources.inputs import read_input
 from trophylake.sources.storage import materialize
-from trophylake.tables import BRONZE_ACHIEVEMENTS, BRONZE_CATALOG
+from trophylake.tables import BRONZE_ACHIEVEMENTS, BRONZE_CATALOG, BRONZE_PLAYER_COUNTS
 
 
 def hardest_per_game(spark: SparkSession, data_dir: str, size: int = 3) -> DataFrame:
@@ -106,14 +106,19 @@ def owners_price_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def completion_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what goes with easy completion: list length, playtime, reviews or players, from the catalogue.
+    """Show what goes with easy completion: list length, playtime, reviews or the official player count.
 
     ``correlation`` is Pearson's, over games, of the mean percentage and the logarithm of 1 plus the
     ``factor``. Games with a null or negative value of a factor are left out of its row.
     """
-    factors = ["achievements", "playtime", "positive", "negative", "ccu"]
+    factors = ["achievements", "playtime", "positive", "negative", "players"]
     catalog = current_catalog(read_input(spark, data_dir, BRONZE_CATALOG))
-    games = game_difficulty(read_input(spark, data_dir, BRONZE_ACHIEVEMENTS)).join(catalog, "appid")
+    counts = current_counts(read_input(spark, data_dir, BRONZE_PLAYER_COUNTS))
+    games = (
+        game_difficulty(read_input(spark, data_dir, BRONZE_ACHIEVEMENTS))
+        .join(catalog, "appid", "left")
+        .join(counts.select("appid", F.col("player_count").alias("players")), "appid", "left")
+    )
     size = F.log1p("value")
     # The built-in corr fails the job if one side is constant.
     correlation = F.try_divide(F.covar_pop(size, "ease"), F.stddev_pop(size) * F.stddev_pop("ease"))
