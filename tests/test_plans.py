@@ -8,9 +8,10 @@ from tests.support import largest_share, plan_of
 from trophylake.cli import jobs
 from trophylake.plans.achievements import achievement_rows
 from trophylake.plans.gold import game_summary, hardest_top100
-from trophylake.plans.silver import silver_rows
+from trophylake.plans.silver import silver_games, silver_rows
 from trophylake.reports.difficulty import hardest_per_game
 from trophylake.reports.related import name_groups
+from trophylake.settings import DEFAULT_RULE
 from trophylake.sources.inputs import read_input
 from trophylake.tables import ACHIEVEMENT_RESPONSES, BRONZE_ACHIEVEMENTS, BRONZE_PLAYER_COUNTS
 
@@ -21,9 +22,15 @@ def achievements(spark, awkward_dir):
 
 
 def test_the_silver_rule_reaches_the_scan_and_counts_from_two_columns(achievements):
-    plan = plan_of(silver_rows(achievements))
-    assert all("GreaterThan(player_count,1)" in filters for filters in re.findall("PushedFilters: .*", plan))
-    assert "ReadSchema: struct<appid:bigint,player_count:bigint>" in plan
+    rows, games = plan_of(silver_rows(achievements)), plan_of(silver_games(achievements, DEFAULT_RULE))
+    assert all(re.search(r"PushedFilters: .*GreaterThan\(player_count,1\)", plan) for plan in (rows, games))
+    assert "ReadSchema: struct<appid:bigint,player_count:bigint>" in games
+
+
+@pytest.mark.parametrize("name", ["game_completion_quartiles", "completion_drift", "game_name_history"])
+def test_rows_are_aggregated_before_they_are_shuffled_for_a_window(spark, awkward_dir, name):
+    tree = plan_of(jobs()[name](spark, awkward_dir)).partition("\n\n")[0]
+    assert "Aggregate" in tree.rpartition("Exchange")[2]
 
 
 def test_the_summary_is_aggregated_before_it_is_shuffled(achievements):

@@ -125,15 +125,15 @@ def per_key_in_order(
 ) -> DataFrame:
     """Run ``compute(rows, scan)``, all of whose groups include ``keys``, in the way that suits each key's size.
 
-    Ordinary keys are shuffled once, and every aggregation and window of ``compute`` reuses that
-    partitioning. Hot keys get partial aggregation and ``scan_in_order``. Pass ``hot`` when ``rows``
-    is costly to compute and its hot keys are known from its source.
+    Ordinary keys get plain windows and hot keys get ``scan_in_order``. ``compute`` should aggregate
+    before it scans, so that repeated rows are never shuffled. Pass ``hot`` when ``rows`` is costly
+    to compute and its hot keys are known from its source.
     """
     return _route(
         rows,
         keys,
         hot_keys(rows, keys) if hot is None else hot,
-        small=lambda part: compute(part.repartition(*keys), _scan_by_window),
+        small=lambda part: compute(part, _scan_by_window),
         large=lambda part: compute(part, scan_in_order),
     )
 
