@@ -49,11 +49,13 @@ _OPTIONS = {
     "answered_since": {"type": _instant, "help": "ask again for games last answered before this UTC time"},
     "batches": {"type": int, "help": "number of batches in which the input is taken"},
     "budget": {"type": int, "help": "calls that a day allows"},
-    "calls_per_wave": {"type": int, "help": "calls after which answers are landed"},
+    "calls_per_wave": {"type": int, "help": "calls of each credential after which answers are landed"},
     "crawl_ids": {"type": int, "nargs": "+", "help": "crawls to start or to go on with"},
+    "cutoffs": {"type": _instant, "nargs": "*", "help": "first load what had landed before each of these UTC times"},
     "daily_limit": {"type": int, "help": "calls that a credential may make in 24 hours"},
     "endpoint": {"choices": list(RESPONSES_BY_ENDPOINT), "help": "also add new calls to this service's responses"},
     "every": {"help": "keep running and look for new files at this interval, such as '1 minute'"},
+    "file_format": {"help": "file format of the warehouse's tables"},
     "folder": {"help": "folder with one subfolder of JSON lines per day"},
     "load_starts": {"type": _instant, "nargs": "*", "help": "UTC times at which the second and later loads begin"},
     "max_files_per_batch": {"type": int, "help": "most files that a batch takes"},
@@ -65,11 +67,14 @@ _OPTIONS = {
     "pause_seconds": {"type": float, "help": "wait of each worker after each call"},
     "players_url": {"help": "URL template of the player count service, which may name {appid} and {key}"},
     "reserve": {"type": int, "help": "calls of each credential's limit to leave unspent"},
+    "retention_days": {"type": int, "help": "days for which superseded pulls stay"},
     "rows_per_file": {"type": int, "help": "most rows in a written file, 0 for no bound"},
     "schema_prefix": {"help": "text before each layer's name in the Spark catalog"},
     "seed": {"type": int, "help": "the same seed draws the same games"},
+    "silver_table": {"help": "name of a registered table to read in place of the warehouse's silver"},
     "size": {"type": int, "help": "number of rows to list"},
     "table": {"choices": list(_BRONZE_TABLES), "help": "bronze table"},
+    "to_format": {"help": "file format of the new warehouse"},
     "url": {"help": "URL template, which may name {crawl_id} and {page}"},
     "week": {"type": date.fromisoformat, "help": "redo only the week that starts on this Monday"},
     "workers": {"type": int, "help": "calls under way at once"},
@@ -155,7 +160,7 @@ def _add_parameters(command: argparse.ArgumentParser, target: Callable) -> None:
     for name, parameter in inspect.signature(target).parameters.items():
         required = parameter.default is parameter.empty
         if name == "data_dir":
-            command.add_argument(name, help="folder of input tables, or a warehouse that holds them")
+            command.add_argument(name, help="folder of input tables, a warehouse, or 'catalog:' for registered ones")
         elif name == "warehouse":
             about = "folder of the stored tables" + ("" if required else "; without it none is kept")
             command.add_argument("--warehouse", dest="root", metavar="FOLDER", required=required, help=about)

@@ -56,9 +56,9 @@ def leaderboard(rows: DataFrame, order: list[str], size: int) -> DataFrame:
     return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank_no"), "*")
 
 
-def build_gold(warehouse: Warehouse) -> DataFrame:
-    """Overwrite the three gold tables from the stored silver table, and return the stored summary."""
-    silver = warehouse.read(SILVER_ACHIEVEMENTS)
+def build_gold(warehouse: Warehouse, silver_table: str | None = None) -> DataFrame:
+    """Overwrite the three gold tables from the stored silver table, or a named one, and return the stored summary."""
+    silver = warehouse.spark.table(silver_table) if silver_table else warehouse.read(SILVER_ACHIEVEMENTS)
 
     def write_games() -> None:
         summary = warehouse.overwrite(GOLD_SUMMARY, game_summary(silver))
