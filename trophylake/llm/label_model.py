@@ -9,7 +9,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_ITERATIONS = 30
+_MAX_ITERATIONS = 1000
+_TOLERANCE = 1e-4
 _PSEUDO_COUNT = 0.1
 
 
@@ -58,15 +59,17 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, known: np.ndarray, po
     """Fit to distinct rows of states and their ``counts``. ``known`` has a row's label if it has one, else NaN."""
     states = np.stack([1 - votes, votes], axis=-1).reshape(len(votes), 2 * len(polarity)).astype(float)
     belief = sigmoid(3.0 * (votes @ polarity) - 1)
-    for _ in range(_ITERATIONS):
-        belief = np.where(np.isnan(known), belief, known)
-        mass = np.array([1 - belief, belief]) * counts
+    for _ in range(_MAX_ITERATIONS):
+        label = np.where(np.isnan(known), belief, known)
+        mass = np.array([1 - label, label]) * counts
         together = np.array([(states.T * weights) @ states for weights in mass])
         joint = together.reshape(2, len(polarity), 2, len(polarity), 2).swapaxes(2, 3) + _PSEUDO_COUNT
         joint /= joint.sum(axis=(-2, -1), keepdims=True)
         prior = (mass.sum(axis=1) + _PSEUDO_COUNT) / (mass.sum() + 2 * _PSEUDO_COUNT)
         model = LabelModel(polarity, prior, joint, _dependency_tree(prior, joint))
-        belief = model.posterior(votes)
+        before, belief = belief, model.posterior(votes)
+        if np.abs(belief - before).max(initial=0) < _TOLERANCE:
+            break
     return model
 
 

@@ -1,6 +1,6 @@
 """Learning lexicons of abuse from labelled examples, in whatever languages those are."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -9,95 +9,103 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trophylake.llm.tasks import text_chunks
-from trophylake.llm.voters import terms_of
+from trophylake.llm.voters import DENSE_SHARE, Voters, terms_of
 from trophylake.llm.words import Runs, bounds_of, owners, plain_words
 
 MINED_LEXICONS = 6
 MAX_CANDIDATES = 10_000
-MAX_TERMS = 2_000
 
 _MIN_TOXIC_TEXTS = 3
 _MIN_STEM_ADVANTAGE = 1.25
-_MIN_GAIN = 0.5
+_LEFT_UNEXPLAINED = 1 / 3
+_MIN_GAIN = 0.4
 
 
 def mine_lexicons(
-    examples: DataFrame,
-    lexicons: int = MINED_LEXICONS,
-    max_candidates: int = MAX_CANDIDATES,
-    max_terms: int = MAX_TERMS,
+    examples: DataFrame, given: Sequence[str] = (), lexicons: int = MINED_LEXICONS, max_candidates: int = MAX_CANDIDATES
 ) -> dict[str, list[str]]:
-    """Words and stems that mark the toxic ones among ``examples`` (``text``, ``toxic``), dealt into several lexicons.
+    """Words and stems, beyond the ``given`` ones, that mark the toxic ones among ``examples`` (``text``, ``toxic``).
 
     Candidates are terms that several toxic texts use and hardly any clean one. They are taken
-    greedily, and a toxic text counts half as much for every chosen term that it holds. So the
-    innocent words of a much-copied toxic text stay out. ``examples`` must be of bounded size.
+    greedily, and a toxic text counts for less with every term that already explains it. So the
+    innocent words of a much-copied toxic text stay out. What is unexplained after that is searched
+    for terms that clean texts use too, but not repeatedly. ``examples`` must be of bounded size.
     """
-    toxic, clean = F.col("toxic"), F.col("clean")
-    tallies = examples.mapInArrow(_tally, "term string, toxic long, clean long").groupBy("term")
-    telling = tallies.agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean")).where(
-        (toxic >= _MIN_TOXIC_TEXTS) & (clean <= F.sqrt(toxic) + toxic / 20)
-    )
-    candidates = telling.orderBy(F.desc(toxic - clean), "term").limit(max_candidates).toArrow()
-    if not len(candidates):
-        return {}
-    candidates = _without_overlaps(candidates)
-    terms = candidates["term"].combine_chunks()
+    mined: list[str] = []
+    for repeatedly in (False, True):
+        candidates = _candidates(examples, repeatedly, max_candidates)
+        if len(candidates):
+            mined += _cover(examples, _without_overlaps(candidates), [*given, *mined], repeatedly)
+    mined = [term for term in dict.fromkeys(mined) if term not in given]
+    return {f"mined_{number + 1}": mined[number::lexicons] for number in range(min(lexicons, len(mined)))}
 
-    def held(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            vocabulary, used = _terms_by_text(chunk["text"])
-            candidate = pc.index_in(vocabulary, terms).fill_null(-1).to_numpy()[used.keys]
-            lists = pa.ListArray.from_arrays(bounds_of(candidate >= 0)[used.bounds], candidate[candidate >= 0])
-            yield pa.record_batch({"terms": lists})
-
-    uses = examples.where(toxic == 1).mapInArrow(held, "terms array<int>").toArrow()["terms"].combine_chunks()
-    precision = 1 / (1 + candidates["clean"].to_numpy() / candidates["toxic"].to_numpy())
-    chosen = terms.take(pa.array(_cover(uses, precision, max_terms), pa.int64())).to_pylist()
-    return {f"mined_{number + 1}": chosen[number::lexicons] for number in range(min(lexicons, len(chosen)))}
 
-
-def _terms_by_text(texts: pa.Array) -> tuple[pa.Array, Runs]:
-    """The distinct terms of all texts, and the places among them of each text's own."""
+def _used_terms(texts: pa.Array, repeatedly: bool) -> tuple[pa.Array, Runs]:
+    """The distinct terms of all texts, and the places among them of those that each text uses."""
     words = plain_words(texts)
     coded = words.values.dictionary_encode()
-    kinds = [terms.fill_null(coded.dictionary) for terms in terms_of(coded.dictionary)]
+    kinds = terms_of(coded.dictionary)
     terms = pa.concat_arrays(kinds).dictionary_encode()
-    by_word = terms.indices.to_numpy().reshape(len(kinds), -1).T
-    used = Runs(by_word[coded.indices.to_numpy()].ravel(), words.bounds * len(kinds)).as_sets()
-    return terms.dictionary.cast(pa.string()), used
+    of_word = terms.indices.fill_null(-1).to_numpy().reshape(len(kinds), -1)[:, coded.indices.to_numpy()]
+    uses, counts = np.unique((owners(words.counts) << 32 | of_word)[of_word >= 0], return_counts=True)
+    if repeatedly:
+        uses = uses[counts >= np.maximum(2, DENSE_SHARE * words.counts[uses >> 32])]
+    bounds = np.searchsorted(uses, np.arange(len(texts) + 1) << 32)
+    return terms.dictionary.cast(pa.string()), Runs(uses & 0xFFFFFFFF, bounds)
 
 
-def _tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches, 1 << 22):
-        vocabulary, used = _terms_by_text(chunk["text"])
-        in_toxic = np.repeat(chunk["toxic"].to_numpy() == 1, used.sizes)
-        toxic, clean = (np.bincount(used.keys[side], minlength=len(vocabulary)) for side in (in_toxic, ~in_toxic))
-        yield pa.record_batch({"term": vocabulary, "toxic": toxic, "clean": clean})
+def _candidates(examples: DataFrame, repeatedly: bool, limit: int) -> pa.Table:
+    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            vocabulary, used = _used_terms(chunk["text"], repeatedly)
+            in_toxic = np.repeat(chunk["toxic"].to_numpy() == 1, used.sizes)
+            texts = [np.bincount(used.keys[side], minlength=len(vocabulary)) for side in (in_toxic, ~in_toxic)]
+            yield pa.record_batch([vocabulary, *texts], ["term", "toxic", "clean"]).filter(sum(texts) > 0)
+
+    toxic, clean = F.col("toxic"), F.col("clean")
+    tallies = examples.mapInArrow(tally, "term string, toxic long, clean long").groupBy("term")
+    telling = tallies.agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean")).where(
+        (toxic >= _MIN_TOXIC_TEXTS) & (clean <= F.sqrt(toxic) + toxic / 20)
+    )
+    return telling.orderBy(F.desc(toxic - clean), "term").limit(limit).toArrow()
 
 
 def _without_overlaps(candidates: pa.Table) -> pa.Table:
-    """Keep a stem only if it finds clearly more than any one of its words, and then drop the terms under it."""
+    """Keep a stem only if it finds clearly more than any one term under it, and then drop those terms."""
     terms, toxic = candidates["term"].combine_chunks(), candidates["toxic"].to_numpy()
-    is_word = ~pc.ends_with(terms, "*").to_numpy(zero_copy_only=False)
     stems = np.array([pc.index_in(each, terms).fill_null(-1).to_numpy() for each in terms_of(terms)[1:]])
     has_stem = (stems >= 0) & (stems != np.arange(len(terms)))
     useful = np.ones(len(terms), bool)
-    useful[stems[has_stem & is_word & (toxic[stems] < _MIN_STEM_ADVANTAGE * toxic)]] = False
+    useful[stems[has_stem & (toxic[stems] < _MIN_STEM_ADVANTAGE * toxic)]] = False
     return candidates.filter(useful & ~(has_stem & useful[stems]).any(axis=0))
 
 
-def _cover(uses: pa.Array, precision: np.ndarray, max_terms: int) -> list[int]:
-    text, term = owners(uses.value_lengths().to_numpy()), uses.flatten().to_numpy()
-    unexplained, chosen = np.ones(len(uses)), []
-    while len(chosen) < max_terms:
-        gains = np.bincount(term, unexplained[text], len(precision)) * precision
+def _cover(examples: DataFrame, candidates: pa.Table, known: list[str], repeatedly: bool) -> list[str]:
+    """The candidates that explain most of what the ``known`` terms leave unexplained, best first."""
+    terms, voters = candidates["term"].combine_chunks(), Voters({"known": known}, {})
+
+    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            vocabulary, used = _used_terms(chunk["text"], repeatedly)
+            candidate = pc.index_in(vocabulary, terms).fill_null(-1).to_numpy()[used.keys]
+            held = pa.ListArray.from_arrays(bounds_of(candidate >= 0)[used.bounds], candidate[candidate >= 0])
+            yield pa.record_batch({"held": held, "abuse": voters.examine(chunk["text"]).abuse})
+
+    toxic = examples.where(F.col("toxic") == 1).mapInArrow(describe, "held array<int>, abuse long").toArrow()
+    held, explained = toxic["held"].combine_chunks(), toxic["abuse"].to_numpy().copy()
+    text, term = owners(held.value_lengths().to_numpy()), held.flatten().to_numpy()
+    clean = candidates["clean"].to_numpy()
+    # A single hit condemns no clean text, but repeated ones do.
+    precision, harm = 1 / (1 + clean / candidates["toxic"].to_numpy()), clean * repeatedly
+    chosen = []
+    while True:
+        # Rounded, so that the order of the rows cannot decide a tie.
+        gains = (np.bincount(term, (_LEFT_UNEXPLAINED**explained)[text], len(terms)) * precision - harm).round(9)
         best = int(gains.argmax())
         if gains[best] < _MIN_GAIN:
-            break
-        chosen.append(best)
-        unexplained[text[term == best]] /= 2
+            return chosen
+        chosen.append(terms[best].as_py())
+        explained[text[term == best]] += 1
         # Gains only fall, so a term below the bar never comes back.
         contending = (gains[term] >= _MIN_GAIN) & (term != best)
         text, term = text[contending], term[contending]
-    return chosen

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +23,7 @@ from trophylake.llm.tasks import map_texts, text_chunks
 from trophylake.llm.voters import LEXICONS, Evidence, Voters
 from trophylake.llm.words import Runs, bounds_of, hash_words, sums
 from trophylake.operators.skew import join_table
-from trophylake.sources.storage import materialize
+from trophylake.sources.storage import materialize, release
 
 THRESHOLD = 0.5
 MAX_EXAMPLES = 30_000
@@ -72,11 +73,13 @@ def fit_toxicity(
     texts = id_and_text(documents)
     known = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
     known = materialize(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    voters = Voters({**lexicons, **mine_lexicons(materialize(_sample(texts, known, max_examples)))})
+    labelled = materialize(_sample(texts, known, max_examples))
+    voters = Voters({**lexicons, **mine_lexicons(labelled, [term for terms in lexicons.values() for term in terms])})
+    release(labelled)
     if len(voters.names) > MAX_VOTERS:
         raise ValueError(f"there are {len(voters.names)} voters; merge lexicons to have at most {MAX_VOTERS}")
     label_model = _fit_label_model(texts, known, voters)
-    examples = _sample(texts, texts.select("doc_id"), max_examples)
+    examples = _sample(texts, join_table(texts.select("doc_id"), known, ["doc_id"], "left"), max_examples)
     return ToxicityModel(voters, label_model, *_fit_classifier(examples, voters, label_model))
 
 
@@ -121,12 +124,15 @@ def _fit_label_model(texts: DataFrame, known: DataFrame, voters: Voters) -> Labe
 
 
 def _fit_classifier(texts: DataFrame, voters: Voters, label_model: LabelModel) -> tuple[np.ndarray, float]:
-    """A text with posterior ``p`` is an example of label 1 with weight ``p``, and of label 0 with the rest."""
+    """A text with posterior ``p`` is an example of label 1 with weight ``p``, and of label 0 with the rest.
+
+    The posterior of a text whose label is known is that label.
+    """
 
     def featurise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             evidence = voters.examine(chunk["text"])
-            posterior = label_model.posterior(evidence.votes).round(3)
+            posterior = pc.coalesce(chunk["toxic"].cast("double"), label_model.posterior(evidence.votes).round(3))
             yield pa.record_batch({"posterior": posterior, "features": _sparse_vectors(_features(evidence))})
 
     rows = texts.mapInArrow(featurise, StructType().add("posterior", "double").add("features", VectorUDT()))
@@ -136,6 +142,7 @@ def _fit_classifier(texts: DataFrame, voters: Voters, label_model: LabelModel) -
         return np.zeros(_FEATURES), -np.inf
     learner = LogisticRegression(weightCol="weight", regParam=0.002, elasticNetParam=1.0, maxIter=40, tol=1e-4)
     fitted = learner.fit(examples.coalesce(texts.sparkSession.sparkContext.defaultParallelism))
+    release(examples)
     return fitted.coefficients.toArray(), fitted.intercept
 
 

@@ -27,10 +27,10 @@ PATTERNS = {
     "shouting": r"(?:[A-Z]{3,}[ ,.!]+){4}",
     "exclaiming": r"[!?]{3}",
 }
-STEM_LENGTHS = (4, 5, 7)
+STEM_LENGTHS = (3, 4, 5, 7)
 
 # Shares of abusive words among all words: at least the first is dense, and under the second is incidental.
-_DENSE, _INCIDENTAL = 0.005, 0.002
+DENSE_SHARE, _INCIDENTAL_SHARE = 0.005, 0.002
 _TALLY_VOTERS = {"repeated_abuse": 1, "dense_abuse": 1, "no_abuse": -1, "incidental_abuse": -1, "courteous": -1}
 
 
@@ -76,9 +76,9 @@ class Voters:
             *(found > 0 for found in by_lexicon),
             *(pc.match_substring_regex(texts, each).to_numpy(zero_copy_only=False) for each in self.patterns.values()),
             abuse >= 2,
-            (abuse >= 2) & (share >= _DENSE),
+            (abuse >= 2) & (share >= DENSE_SHARE),
             abuse == 0,
-            (abuse > 0) & (share < _INCIDENTAL),
+            (abuse > 0) & (share < _INCIDENTAL_SHARE),
             courtesy > abuse,
         ]
         return Evidence(coded.dictionary, Runs(word, words.bounds), abuse, share, np.column_stack(votes))
