@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, largest_share, plan_of, rows_of, session_settings
 from trophylake.operators.components import with_component
 from trophylake.operators.copies import thin_out
-from trophylake.operators.latest import greatest_row, newer_wins
+from trophylake.operators.latest import greatest_row, newer_rows
 from trophylake.operators.ordered import (
     following,
     group_size,
@@ -103,6 +103,18 @@ def test_ties_share_a_rank(skewed, routed):
     assert_same_rows(ranked, rows.withColumn("rank", expected))
 
 
+def test_a_hot_key_is_found_at_default_settings_however_well_it_compresses(spark, tmp_path):
+    session = spark.newSession()
+    session.range(0, 2_000_000, 1, 1).select(F.lit(7).alias("key")).write.parquet(str(tmp_path / "same"))
+    assert len(hot_keys(session.read.parquet(str(tmp_path / "same")), ["key"])) == 1
+
+
+def test_exact_copies_of_one_split_are_spread_before_they_fan_out(spark):
+    copies = spark.range(0, ROWS, 1, 1).select((F.col("id") * 0).alias("key"))
+    joined = join_spread(copies, spark.range(1).toDF("key"), ["key"], fan_out=4)
+    assert joined.count() == ROWS and largest_share(joined) < 0.3
+
+
 def test_only_crowded_keys_are_hot(skewed):
     hot = hot_keys(skewed, ["key"])
     assert rows_of(skewed.where(is_hot(["key"], hot)).select("key").distinct()) == [(HOT_KEY,)]
@@ -144,8 +156,8 @@ def test_the_greatest_row_is_taken_whole(spark):
 def test_only_a_strictly_newer_row_replaces_a_stored_one(spark):
     target = spark.createDataFrame(pa.table({"key": [1, 2, 3], "at": [5, 5, 5], "origin": ["a"] * 3}))
     source = spark.createDataFrame(pa.table({"key": [1, 2, 3, 4], "at": [4, 5, 6, 1], "origin": ["b"] * 4}))
-    expected = [(1, 5, "a", "kept"), (2, 5, "a", "kept"), (3, 6, "b", "updated"), (4, 1, "b", "inserted")]
-    assert rows_of(newer_wins(target, source, "key", "at")) == expected
+    expected = [(3, 6, "b", "updated"), (4, 1, "b", "inserted")]
+    assert rows_of(newer_rows(target, source, "key", "at")) == expected
 
 
 def test_thinning_leaves_one_copy_per_task_also_where_the_key_is_null(skewed):

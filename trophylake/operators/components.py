@@ -7,6 +7,7 @@ passes each task also contracts the links that it happens to hold, which saves m
 A link is a row ``(node, parent)`` with ``parent < node``.
 """
 
+import math
 import sys
 from collections.abc import Iterator
 from itertools import islice
@@ -18,8 +19,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trophylake.operators.skew import join_spread
-from trophylake.sources.storage import materialize
+from trophylake.operators.skew import join_spread, rows_per_task
+from trophylake.sources.storage import materialize, release
 
 # Bounds a task's memory: a million links at a time with the default size of an Arrow batch.
 _BATCHES_AT_A_TIME = 100
@@ -31,9 +32,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def with_component(nodes: DataFrame, key: str, edges: DataFrame, name: str) -> DataFrame:
     """Add the smallest node of each node's component. ``edges`` has two columns; nulls link nothing."""
     links = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("parent"))
-    links = _contracted(links.where(F.col("node") != F.col("parent")))
+    spent = materialize(links.where(F.col("node") != F.col("parent")).distinct())
+    # The more links a task holds, the more it can contract, so tasks are filled whatever the session's partitioning.
+    tasks = max(1, math.ceil(spent.count() / rows_per_task(nodes.sparkSession)))
+    links = _contracted(spent, tasks)
+    release(spent)
     while not _are_stars(links):
-        links = _contracted(_small_star(_contracted(_large_star(links))))
+        for step in (_large_star, _small_star):
+            spent, links = links, _contracted(step(links).distinct(), tasks)
+            release(spent)
     return nodes.join(links.toDF(key, name), key, "left").withColumn(name, F.coalesce(name, key))
 
 
@@ -60,8 +67,8 @@ def _are_stars(links: DataFrame) -> bool:
     return degrees.where((F.col("as_child") == 1) & (F.col("links") > 1)).isEmpty()
 
 
-def _contracted(links: DataFrame) -> DataFrame:
-    return materialize(links.distinct().mapInArrow(_contract, links.schema))
+def _contracted(links: DataFrame, tasks: int) -> DataFrame:
+    return materialize(links.coalesce(tasks).mapInArrow(_contract, links.schema))
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -41,12 +41,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def rows_per_task(spark: SparkSession, fan_out: int = 1) -> int:
+    """The number of rows that one task should get, if each may turn into ``fan_out`` rows."""
+    return max(1, int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK))) // fan_out)
+
+
 def hot_keys(rows: DataFrame, keys: list[str], fan_out: int = 1) -> HotKeys:
     """The keys with more rows than one task should get, judged from a sample of the key columns.
 
     ``fan_out`` is the number of rows that each row may turn into later.
     """
-    limit = _rows_per_task(rows.sparkSession, fan_out)
+    limit = rows_per_task(rows.sparkSession, fan_out)
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
     sampled = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("hash")).count()
     crowded = sampled.where(F.col("count") > limit * fraction).orderBy(F.desc("count"))
@@ -97,7 +102,12 @@ def join_spread(
     sizes = {size: [key for key in hot if hot[key] == size] for size in set(hot.values())}
     slices = F.coalesce(*[F.when(is_hot(on, keys), size) for size, keys in sizes.items()], F.lit(1))
     hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
-    salted = rows.withColumn("_salt", F.when(slices > 1, scatter(hashable, slices)).otherwise(0))
+    salt = scatter(hashable, slices)
+    if fan_out > 1:
+        # Even the copies within one input split are too many, so rows are dealt in turn; sorting makes that repeatable.
+        rows = rows.sortWithinPartitions(*hashable)
+        salt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), slices).cast("int")
+    salted = rows.withColumn("_salt", F.when(slices > 1, salt).otherwise(0))
     copied = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
     if fan_out > 1:
         # Few bytes go in and many come out, so Spark must neither broadcast nor coalesce the slices.
@@ -125,7 +135,3 @@ def into_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
 def sort_evenly(rows: DataFrame, *order: Column | str) -> DataFrame:
     """A global sort in which a large group of tied rows is still shared between tasks."""
     return into_ranges(rows, *order).sortWithinPartitions(*order)
-
-
-def _rows_per_task(spark: SparkSession, fan_out: int) -> int:
-    return max(1, int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK))) // fan_out)
