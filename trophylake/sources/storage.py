@@ -86,14 +86,13 @@ def write_marker(spark: SparkSession, location: str) -> None:
 
 
 def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    """Only a session that runs in one process may fall back on that machine's temporary folder."""
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
     if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="trophylake-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
 def _resolve(spark: SparkSession, location: str):
