@@ -33,7 +33,7 @@ CANDIDATES_PER_BLOCK = 8192
 _QUERY_EVERY = 20
 # Sizes at which the working arrays stay in a core's cache.
 _QUERIES_AT_ONCE = 16
-_CANDIDATES_AT_ONCE = 256
+_CANDIDATES_AT_ONCE = 512
 # Covers the rounding of distances, relative to the longest length involved.
 _SLACK = 1e-5
 _SCORE_RANGE = (-(2**63), 2**63 - 1)
@@ -166,18 +166,19 @@ def _score_ceilings(queries: Block, candidates: Block) -> Iterator[tuple[int, np
 
 def _score_in_order(queries: Block, candidates: Block, ceilings: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
     """Per query: candidates by falling ceiling, their scores as far as they were needed, and the k-th best score."""
-    order = np.argsort(-ceilings, axis=1)
+    order, ceilings = _falling(ceilings)
     scores = np.full(order.shape, -math.inf, queries.vectors.dtype)
     best = np.full((len(order), k), -math.inf, scores.dtype)
     active = np.arange(len(order))
     for start in range(0, order.shape[1], _CANDIDATES_AT_ONCE):
         # An equal score could still win by its id, so only a lower ceiling ends a query.
-        active = active[np.maximum(ceilings[active, order[active, start]], _SCORE_RANGE[0]) >= best[active, 0]]
+        active = active[np.maximum(ceilings[active, start], _SCORE_RANGE[0]) >= best[active, 0]]
         if not len(active):
             break
         step = slice(start, start + _CANDIDATES_AT_ONCE)
         places = order[active, step]
-        products = np.matmul(candidates.vectors.take(places, axis=0), queries.vectors[active, :, None])[..., 0]
+        pairs = zip(places, queries.vectors[active])
+        products = np.array([candidates.vectors.take(own, axis=0).dot(query) for own, query in pairs])
         is_own = candidates.ids[places] == queries.ids[active, None]
         products = np.where(is_own, -math.inf, products.clip(*_SCORE_RANGE))
         scores[active, step] = products
@@ -185,6 +186,18 @@ def _score_in_order(queries: Block, candidates: Block, ceilings: np.ndarray, k:
     return order, scores, best[:, 0]
 
 
+def _falling(ceilings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's places by falling ceiling, and those ceilings.
+
+    They are rounded up to fine steps, so that step and place make one integer; such a sort is several times faster.
+    """
+    place_bits, highest = ceilings.shape[1].bit_length(), ceilings.max()
+    step = (highest - ceilings.min() + 1) / (1 << 30 - place_bits)
+    keys = ((highest - ceilings) / step).astype(np.int32) << place_bits | np.arange(ceilings.shape[1], dtype=np.int32)
+    keys.sort(axis=1)
+    return keys & (1 << place_bits) - 1, highest - (keys >> place_bits) * step
+
+
 def _exact_type(left: np.ndarray, right: np.ndarray) -> type:
     """The fastest type that holds every partial sum of an inner product exactly."""
     limit = math.prod(np.linalg.norm(side.astype(float), axis=1).max() + 1 for side in (left, right))
