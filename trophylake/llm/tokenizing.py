@@ -24,6 +24,10 @@ _REMEMBERED_BYTES = 1 << 26
 _TEXTS_PER_CALL = 1000
 _ID_LISTS = pa.list_(pa.uint32())
 
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = ".,!?;:"
+_PLAIN_WORD = f"^[{_LETTERS}]+[{_MARKS}]*$"
+
 
 def vocabulary_file(path: str | None, default_name: str) -> Path:
     """The given file, or that of the default name in the folder ``TOKENIZER_DIR``. Executors need not see it."""
@@ -45,8 +49,9 @@ class Encoder:
         self._tokenizer.no_padding()
         probe = " It's  a\ttest,\n\nof 12 words. "
         self._by_word = self._ask([probe]).flatten() == self._ask(probe.split()).flatten()
-        letters = string.ascii_lowercase
-        self._plain_words_pass = self._ask([letters]) == self._ask_model([letters])
+        self._letters = self._letter_forms() if self._by_word else {}
+        probes = [_LETTERS, *(f"{letter}s{_MARKS}" for letter in _LETTERS)]
+        self._has_shortcut = self._by_word and self._ask(probes) == self._ask_model(probes)
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], _ID_LISTS)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -71,8 +76,7 @@ class Encoder:
         place = np.full(len(words), -1)
         place[wanted_as.drop_null().to_numpy()] = pc.indices_nonzero(wanted_as.is_valid()).to_numpy()
 
-        plain = pc.and_(pc.ascii_is_alpha(words), pc.ascii_is_lower(words)).to_numpy(zero_copy_only=False)
-        plain = plain & self._plain_words_pass
+        plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False) & self._has_shortcut
         simple, others = np.flatnonzero((place < 0) & plain), np.flatnonzero((place < 0) & ~plain)
         new = np.concatenate([simple, others])
         place[new] = len(self._words) + np.arange(len(new))
@@ -87,9 +91,23 @@ class Encoder:
         return pa.array([each.ids for call in calls for each in encode(call, add_special_tokens=False)], _ID_LISTS)
 
     def _ask_model(self, words: list[str]) -> pa.Array:
-        """For words that normalising and splitting leave as they are; those steps take two thirds of the time."""
-        tokenize = self._tokenizer.model.tokenize
-        return pa.array([[token.id for token in tokenize(word)] for word in words], _ID_LISTS)
+        """For plain words, whose normalising and splitting are foreseeable; they take two thirds of the time."""
+        tokenize, lists = self._tokenizer.model.tokenize, []
+        for word in words:
+            letters = word.rstrip(_MARKS)
+            tokens = tokenize(letters.translate(self._letters))
+            if letters != word:
+                tokens += tokenize(word[len(letters) :])
+            lists.append([token.id for token in tokens])
+        return pa.array(lists, _ID_LISTS)
+
+    def _letter_forms(self) -> dict[int, str]:
+        """What each letter has become by the time it reaches the tokenizer's model."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if normalizer is None or splitter is None:
+            return {}
+        pieces = {ord(letter): splitter.pre_tokenize_str(normalizer.normalize_str(letter)) for letter in _LETTERS}
+        return {letter: "".join(piece for piece, _ in each) for letter, each in pieces.items()}
 
 
 def shared_encoder(
