@@ -62,8 +62,10 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, known: np.ndarray, po
     for _ in range(_MAX_ITERATIONS):
         label = np.where(np.isnan(known), belief, known)
         mass = np.array([1 - label, label]) * counts
-        together = np.array([(states.T * weights) @ states for weights in mass])
-        joint = together.reshape(2, len(polarity), 2, len(polarity), 2).swapaxes(2, 3) + _PSEUDO_COUNT
+        # One imagined row of independent voters decides about combinations that a label was never seen with.
+        alone = (mass @ states + _PSEUDO_COUNT) / (mass.sum(axis=1, keepdims=True) + 2 * _PSEUDO_COUNT)
+        together = np.array([(states.T * rows) @ states + np.outer(each, each) for rows, each in zip(mass, alone)])
+        joint = together.reshape(2, len(polarity), 2, len(polarity), 2).swapaxes(2, 3)
         joint /= joint.sum(axis=(-2, -1), keepdims=True)
         prior = (mass.sum(axis=1) + _PSEUDO_COUNT) / (mass.sum() + 2 * _PSEUDO_COUNT)
         model = LabelModel(polarity, prior, joint, _dependency_tree(prior, joint))

@@ -4,6 +4,7 @@ Lexicons and patterns vote on every document. A label model turns each combinati
 probability, and a logistic regression over the text's words is trained on those probabilities.
 """
 
+import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -31,6 +32,8 @@ MAX_VOTERS = 22
 
 _FOLDS, _HELD_OUT_FOLD = 5, 0
 _WORD_BUCKETS = 1 << 16
+_USUAL_WORDS = 200
+_PENALTY = 0.1
 _ABUSE_STEPS = np.array([1, 2, 3, 5, 8])
 _SHARE_STEPS = np.array([0.001, 0.002, 0.005, 0.01, 0.02])
 _FEATURES = _WORD_BUCKETS + len(_ABUSE_STEPS) + len(_SHARE_STEPS)
@@ -49,8 +52,8 @@ class ToxicityModel:
         """The chance that a non-null text is toxic."""
 
         def classify(texts: pa.Array) -> pa.Array:
-            features = _features(self.voters.examine(texts))
-            return pa.array(sigmoid(self.intercept + sums(self.weights[features.keys], features.bounds)))
+            features, values = _features(self.voters.examine(texts))
+            return pa.array(sigmoid(self.intercept + sums(self.weights[features.keys] * values, features.bounds)))
 
         return map_texts(classify, "double", text)
 
@@ -133,31 +136,38 @@ def _fit_classifier(texts: DataFrame, voters: Voters, label_model: LabelModel) -
         for chunk in text_chunks(batches):
             evidence = voters.examine(chunk["text"])
             posterior = pc.coalesce(chunk["toxic"].cast("double"), label_model.posterior(evidence.votes).round(3))
-            yield pa.record_batch({"posterior": posterior, "features": _sparse_vectors(_features(evidence))})
+            yield pa.record_batch({"posterior": posterior, "features": _sparse_vectors(*_features(evidence))})
 
     rows = texts.mapInArrow(featurise, StructType().add("posterior", "double").add("features", VectorUDT()))
     both = F.posexplode(F.array(1 - F.col("posterior"), "posterior")).alias("label", "weight")
     examples = materialize(rows.select("features", both).where(F.col("weight") > 0))
     if examples.isEmpty():
         return np.zeros(_FEATURES), -np.inf
-    learner = LogisticRegression(weightCol="weight", regParam=0.002, elasticNetParam=1.0, maxIter=40, tol=1e-4)
+    # Standardising would make the weights of rare words cheap, and single texts would be learned by heart.
+    lasso = {"regParam": _PENALTY / math.sqrt(examples.count()), "elasticNetParam": 1.0, "standardization": False}
+    learner = LogisticRegression(weightCol="weight", maxIter=40, tol=1e-3, **lasso)
     fitted = learner.fit(examples.coalesce(texts.sparkSession.sparkContext.defaultParallelism))
     release(examples)
     return fitted.coefficients.toArray(), fitted.intercept
 
 
-def _features(evidence: Evidence) -> Runs:
-    """Each text's binary features: its hashed words, and the steps that its count and share of abuse reach."""
+def _features(evidence: Evidence) -> tuple[Runs, np.ndarray]:
+    """Each text's features and their values: its hashed words, and the steps that its count and share of abuse reach.
+
+    A long text holds almost any word by chance, so each of its words counts for less.
+    """
     steps = np.hstack([evidence.abuse[:, None] >= _ABUSE_STEPS, evidence.abuse_share[:, None] >= _SHARE_STEPS])
     text, step = np.nonzero(steps)
     buckets = (hash_words(evidence.vocabulary) % _WORD_BUCKETS).astype(np.int32)[evidence.words.keys]
     keys = np.insert(buckets, evidence.words.bounds[text], _WORD_BUCKETS + step)
-    return Runs(keys, evidence.words.bounds + bounds_of(steps.sum(axis=1))).as_sets()
+    features = Runs(keys, evidence.words.bounds + bounds_of(steps.sum(axis=1))).as_sets()
+    word_values = np.repeat(_USUAL_WORDS / np.maximum(evidence.words.sizes, _USUAL_WORDS), features.sizes)
+    return features, np.where(features.keys < _WORD_BUCKETS, word_values, 1.0)
 
 
-def _sparse_vectors(features: Runs) -> pa.Array:
-    """Binary features in the stored form of Spark's sparse vectors."""
+def _sparse_vectors(features: Runs, values: np.ndarray) -> pa.Array:
+    """Features in the stored form of Spark's sparse vectors."""
     rows = len(features.sizes)
-    lists = [pa.ListArray.from_arrays(features.bounds, each) for each in (features.keys, np.ones(len(features.keys)))]
+    lists = [pa.ListArray.from_arrays(features.bounds, each) for each in (features.keys, values)]
     fields = [np.zeros(rows, np.int8), np.full(rows, _FEATURES, np.int32), *lists]
     return pa.StructArray.from_arrays(fields, ["type", "size", "indices", "values"])
