@@ -9,13 +9,19 @@ from random import Random
 import pytest
 
 from tests.llm.support import table
-from tests.support import plan_of, rows_of
+from tests.support import largest_share, plan_of, rows_of
 from trophylake.llm.preferences import ChatTemplate, format_preferences
 
 TURNS = "conv_id long, turn long, role string, text string"
 BRIEF = ChatTemplate("<", ":", ">", " ", "bot")
 
 
+@pytest.fixture(params=["ordinary", "huge"])
+def either_size(request):
+    if request.param == "huge":
+        request.getfixturevalue("as_if_large")
+
+
 def turns(spark, rows):
     return table(spark, TURNS, rows, "side part chosen prompt")
 
@@ -40,6 +46,7 @@ def test_the_common_turns_are_rendered_once_and_only_answers_are_trained(spark):
     assert not re.search("EvalPython|InArrow|InPandas", plan_of(formatted))
 
 
+@pytest.mark.usefixtures("either_size")
 @pytest.mark.parametrize("turns_per_part", [3, 512])
 def test_the_parts_of_a_pair_add_up_to_a_plain_rendering(spark, turns_per_part):
     random = Random(9)
@@ -67,6 +74,7 @@ def test_the_parts_of_a_pair_add_up_to_a_plain_rendering(spark, turns_per_part):
             assert trained == [f"{text}>" for role, text in side[common:] if role == "bot"]
 
 
+@pytest.mark.usefixtures("either_size")
 def test_odd_conversations_have_defined_results(spark):
     long_text = "x" * 3_000_000
     both = [(1, None, None, None), (2, 0, "user", "b"), (2, 0, "user", "a"), (None, 0, "user", "lost")]
@@ -79,3 +87,10 @@ def test_odd_conversations_have_defined_results(spark):
         (3, "", "<bot:alone> ", "", False),
     ]
     assert format_preferences(chosen.limit(0), rejected.limit(0)).isEmpty()
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_huge_conversation_is_shared_between_tasks_even_if_its_turns_have_one_number(spark):
+    huge = turns(spark, [(1, 0, "bot", str(number)) for number in range(900)])
+    formatted = format_preferences(huge, huge.where("text != '500'"), BRIEF, turns_per_part=10)
+    assert formatted.count() == 90 and largest_share(formatted) < 0.4

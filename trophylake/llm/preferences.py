@@ -6,10 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trophylake.llm.corpus import text_or_empty
+from trophylake.operators.ordered import position, scan_in_order
+from trophylake.operators.skew import hot_keys, is_hot, join_aggregate
+from trophylake.sources.storage import materialize
 
 TURNS_PER_PART = 512
 
 _SIDES = ("chosen", "rejected")
+# A turn, with its text, weighs on a task like this many ordinary rows.
+_ROWS_PER_TURN = 25
 
 
 @dataclass(frozen=True)
@@ -58,24 +63,24 @@ def format_preferences(
     ``chosen_mask`` and ``rejected_mask`` hold the spans to train on, in code points. A row is
     ``trainable`` if both masks have one.
 
-    A pair is one row, with ``part`` 0. So that no conversation has to fit one task, turn numbers
-    from ``turns_per_part`` on go to further parts, whose texts continue those of the part before.
+    A pair is one row, with ``part`` 0. So that no conversation has to fit one row or task, a longer
+    one than ``turns_per_part`` goes on in further parts, whose texts continue those of the part before.
 
-    A null text is empty, a null role is ``unknown``, a null turn number is 0, and turns without
-    ``conv_id`` belong to no pair. Repeated rows count once, and turns with one number are ordered by
-    role and text. Equal sides give empty completions, and a missing side gives an empty prompt.
-    Empty tables give no rows, and other columns are ignored.
+    Turns are ordered by number, null first, then by role and text; the sides need not number them
+    alike. A null text is empty, a null role is ``unknown``, repeated rows count once, and turns
+    without ``conv_id`` belong to no pair. Equal sides give empty completions, and a missing side
+    gives an empty prompt. Empty tables give no rows, and other columns are ignored.
     """
-    turns = _turns(chosen, "chosen", turns_per_part).unionByName(_turns(rejected, "rejected", turns_per_part))
-    sides = [F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("turn")))).alias(side) for side in _SIDES]
-    parts = turns.groupBy("conv_id", "part").agg(*sides)
-
-    same = F.zip_with("chosen", "rejected", lambda left, right: left.eqNullSafe(right))
-    common = F.array_position(F.array_append(same, False), False).cast("int") - 1
-    split = parts.join(_parts_after_fork(parts), ["conv_id", "part"], "left").select(
-        "conv_id", "part", *_SIDES, F.when(F.col("forked"), 0).otherwise(common).alias("prompt_turns")
-    )
-    cut = split.withColumns(
+    turns = _turns(chosen, "chosen").unionByName(_turns(rejected, "rejected"))
+    if huge := hot_keys(turns, ["conv_id"], _ROWS_PER_TURN):
+        is_huge = is_hot(["conv_id"], huge)
+        parts = _parts_from_lists(turns.where(~is_huge), turns_per_part)
+        parts = parts.unionByName(_parts_from_rows(turns.where(is_huge), turns_per_part))
+    else:
+        parts = _parts_from_lists(turns, turns_per_part)
+
+    in_prompt = F.greatest(F.least(F.col("common") - F.col("part") * turns_per_part, F.size("chosen")), F.lit(0))
+    cut = parts.withColumn("prompt_turns", in_prompt.cast("int")).withColumns(
         {
             "prompt": F.slice("chosen", 1, "prompt_turns"),
             **{side: F.slice(side, F.col("prompt_turns") + 1, F.size(side)) for side in _SIDES},
@@ -91,20 +96,43 @@ def format_preferences(
     return rendered.withColumn("trainable", (F.size("chosen_mask") > 0) & (F.size("rejected_mask") > 0))
 
 
-def _turns(rows: DataFrame, side: str, turns_per_part: int) -> DataFrame:
-    number = F.coalesce(F.col("turn").cast("long"), F.lit(0))
+def _turns(rows: DataFrame, side: str) -> DataFrame:
     role = F.coalesce(F.col("role").cast("string"), F.lit("unknown"))
     return rows.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
-        (number / turns_per_part).cast("long").alias("part"),
         F.lit(side).alias("side"),
-        F.struct(number.alias("number"), role.alias("role"), text_or_empty().alias("text")).alias("turn"),
+        F.col("turn").cast("long").alias("number"),
+        F.struct(role.alias("role"), text_or_empty().alias("text")).alias("turn"),
     )
 
 
-def _parts_after_fork(parts: DataFrame) -> DataFrame:
-    """The parts that follow one in which the sides differ; equal turns in them are no longer prompt."""
-    compared = parts.select("conv_id", "part", (F.col("chosen") != F.col("rejected")).alias("differs"))
-    forks = compared.where("differs").groupBy("conv_id").agg(F.min("part").alias("fork"))
-    later = compared.join(forks, "conv_id").where(F.col("part") > F.col("fork"))
-    return later.select("conv_id", "part", F.lit(True).alias("forked"))
+def _on(side: str, value: Column) -> Column:
+    return F.when(F.col("side") == side, value)
+
+
+def _parts_from_lists(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Each part's turns of both sides, and the number of turns that its pair has in ``common``, in one shuffle."""
+    lists = [F.sort_array(F.collect_set(_on(side, F.struct("number", "turn"))))["turn"].alias(side) for side in _SIDES]
+    same = F.zip_with("chosen", "rejected", lambda left, right: left.eqNullSafe(right))
+    last_part = F.floor((F.greatest(*map(F.size, _SIDES)) - 1) / turns_per_part).cast("int")
+
+    def part(number: Column) -> Column:
+        slices = [F.slice(side, number * turns_per_part + 1, turns_per_part).alias(side) for side in _SIDES]
+        return F.struct(number.alias("part"), *slices)
+
+    pairs = turns.groupBy("conv_id").agg(*lists)
+    pairs = pairs.withColumn("common", F.array_position(F.array_append(same, False), False) - 1)
+    return pairs.select("conv_id", "common", F.inline(F.transform(F.sequence(F.lit(0), last_part), part)))
+
+
+def _parts_from_rows(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """The same for conversations of any length, which no task ever holds; ``common`` is null if all turns are."""
+    placed = scan_in_order(materialize(turns.distinct()), ["conv_id", "side"], ["number", "turn"], place=position())
+    sides = [F.max(_on(side, F.col("turn"))).alias(side) for side in _SIDES]
+    aligned = materialize(placed.groupBy("conv_id", (F.col("place") - 1).alias("place")).agg(*sides))
+    differing = aligned.where(~F.col("chosen").eqNullSafe(F.col("rejected")))
+    forks = differing.groupBy("conv_id").agg(F.min("place").alias("common"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", *_SIDES)))
+    parts = aligned.groupBy("conv_id", F.floor(F.col("place") / turns_per_part).cast("int").alias("part"))
+    lists = parts.agg(*[F.array_compact(in_order[side]).alias(side) for side in _SIDES])
+    return join_aggregate(lists, forks, ["conv_id"], "left")
