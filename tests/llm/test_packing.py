@@ -7,8 +7,9 @@ from random import Random
 import numpy as np
 from tokenizers import Tokenizer
 
-from tests.llm.support import ODD_TEXTS, documents, prose
-from trophylake.llm.packing import SumOfSquaresPacker, pack_documents, packing_plan
+from tests.llm.support import ODD_TEXTS, documents, prose, table
+from tests.support import rows_of
+from trophylake.llm.packing import SumOfSquaresPacker, assemble_sequences, pack_documents, packing_plan
 from trophylake.llm.tokenizing import WORD_TOKENIZER, vocabulary_file
 
 
@@ -50,7 +51,7 @@ def test_every_id_lies_in_exactly_one_piece(spark):
         expected.update((doc_id, at, len(ids), ids[at : at + window].tobytes()) for at in range(0, len(ids), window))
 
     corpus = documents(spark, rows, "lane length ids offset")
-    pieces = pack_documents(corpus, window=window, documents_per_lane=100).toArrow().to_pylist()
+    pieces = pack_documents(corpus, window=window, documents_per_lane=20).toArrow().to_pylist()
 
     assert Counter((each["doc_id"], each["start"], each["doc_tokens"], each["ids"]) for each in pieces) == expected
     for piece in pieces:
@@ -59,6 +60,18 @@ def test_every_id_lies_in_exactly_one_piece(spark):
     assert pack_documents(corpus.limit(0)).isEmpty()
 
 
+def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
+    def packed(*ids: int) -> bytes:
+        return np.array(ids, "<u4").tobytes()
+
+    rows = [(0, 2, 1, packed(9)), (0, 0, 2, packed(7, 1)), (1, 0, 4, packed(4, 5, 6, 1))]
+    pieces = table(spark, "sequence_id long, offset long, length long, ids binary", rows)
+    assert rows_of(assemble_sequences(pieces, window=8, pad_id=300)) == [
+        (0, 3, [0, 2], packed(7, 1, 9, *[300] * 5)),
+        (1, 4, [0], packed(4, 5, 6, 1)),
+    ]
+
+
 def test_little_of_the_sample_is_padding(spark, sample_data):
     fills = fill_of_sequences(packing_plan(spark, str(sample_data / "sf0.01")).toArrow().to_pylist())
     assert max(fills.values()) == 2048 and sum(fills.values()) > 0.98 * 2048 * len(fills)

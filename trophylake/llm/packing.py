@@ -8,6 +8,7 @@ likely to find a window that it fills exactly.
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from trophylake.llm.corpus import id_and_text, read_table
 from trophylake.llm.tasks import text_chunks
 from trophylake.llm.tokenizing import ENCODING_CHUNK_BYTES, shared_encoder
 from trophylake.llm.words import bounds_of, owners, ramp
-from trophylake.operators.skew import scatter
+from trophylake.operators.skew import scatter, shuffle_partitions
 
 WINDOW = 2048
 END_ID = 1
@@ -86,14 +87,17 @@ def place_pieces(pieces: DataFrame, lanes: int, window: int = WINDOW) -> DataFra
     """
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = SumOfSquaresPacker(window)
+        # Lanes arrive one after the other, so only the current one's packer is kept.
+        packer_of = lru_cache(maxsize=1)(lambda lane: SumOfSquaresPacker(window))
         for batch in batches:
-            number, offset = np.array([packer.place(length) for length in batch["length"].to_pylist()]).T
+            arrivals = zip(batch["lane"].to_pylist(), batch["length"].to_pylist())
+            number, offset = np.array([packer_of(lane).place(length) for lane, length in arrivals]).T
             sequence = number * lanes + batch["lane"].to_numpy()
             yield batch.append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
 
     dealt = pieces.withColumn("lane", scatter(["doc_id", "start", "ids_crc32"], F.lit(lanes)))
-    queued = dealt.repartitionById(lanes, "lane").sortWithinPartitions(F.desc("length"), "doc_id", "start", "ids_crc32")
+    tasks = dealt.repartitionById(min(lanes, shuffle_partitions(pieces.sparkSession)), "lane")
+    queued = tasks.sortWithinPartitions("lane", F.desc("length"), "doc_id", "start", "ids_crc32")
     schema = f"{dealt.schema.toNullable().toDDL()}, sequence_id long, offset long"
     return queued.mapInArrow(place, schema).drop("lane")
 
@@ -118,7 +122,20 @@ def pack_documents(
     pieces = cut_pieces(documents, tokenizer_path, window, end_id)
     lanes = max(1, math.ceil(documents.count() / documents_per_lane))
     placed = place_pieces(pieces if with_ids else pieces.drop("ids"), lanes, window)
-    return placed.select(*sorted(placed.columns, key="ids".__eq__))
+    return placed.select(*placed.drop("ids").columns, "ids") if with_ids else placed
+
+
+def assemble_sequences(pieces: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
+    """Join placed pieces into ``sequence_id``, ``tokens`` (without padding), ``offsets`` of the pieces, and ``ids``.
+
+    A sequence is padded to the window unless its length is a power of two.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
+    sequences = pieces.groupBy("sequence_id").agg(F.sum("length").alias("tokens"), in_order)
+    ids = F.aggregate("pieces.ids", F.lit(b""), lambda before, more: F.concat(before, more))
+    padded_length = F.when(F.bit_count("tokens") == 1, F.col("tokens")).otherwise(window).cast("int")
+    padded = F.rpad(ids, 4 * padded_length, F.lit(pad_id.to_bytes(4, "little")))
+    return sequences.select("sequence_id", "tokens", F.col("pieces.offset").alias("offsets"), padded.alias("ids"))
 
 
 def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
