@@ -8,12 +8,14 @@ only once the manifest that lists the files has been committed.
 
 import hashlib
 import math
-from collections.abc import Iterable, Iterator
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import count, groupby
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -23,9 +25,13 @@ from trophylake.llm.corpus import read_table, text_or_empty
 from trophylake.llm.tasks import CHUNK_BYTES, committed_file, open_file
 from trophylake.llm.warc_records import RecordFormat, read_records
 from trophylake.operators.ordered import position, running_sum, scan_in_order
-from trophylake.operators.skew import join_aggregate, join_spread
+from trophylake.operators.skew import join_spread
 from trophylake.sources.storage import materialize, path_exists, qualified, scratch_folder
 
+# SHA-1 collisions can be made on purpose, so payloads are equal only if a second hash agrees.
+_PAYLOAD = ["digest", "checksum"]
+_ORDER = ["url", "page_id", *_PAYLOAD]
+_SHUFFLED = "shard int, url string, page_id long, digest string, checksum long, position long, record binary"
 _MANIFEST = "file string, shard int, first_position long, records long, bytes long, sha256 string"
 _RECORDS = (
     "file string, record_id string, record_type string, page_id long, url string, payload_digest string, "
@@ -58,7 +64,7 @@ def write_archive(
     """Write one record per row of ``page_id, url, html`` to a folder that all executors reach; returns the manifest.
 
     Of pages with equal payloads, that with the largest id is the response, and the others are
-    revisits of it. Only responses' payloads are shuffled, already compressed. A folder that holds a
+    revisits of it. Payloads are shuffled once, already compressed. A folder that holds a
     committed archive is refused; one in which a write broke off can be written again.
 
     A null page is empty, a null or empty address is ``about:blank``, and a null id is the smallest.
@@ -69,32 +75,15 @@ def write_archive(
     folder = qualified(spark, folder)
     if _is_committed(spark, folder):
         raise FileExistsError(f"{folder} already holds an archive")
-    rows = pages.select(
-        F.col("page_id").cast("long"),
-        text_or_empty("url").alias("url"),
-        text_or_empty("html").cast("binary").alias("payload"),
-    ).withColumns({"page_key": F.xxhash64("page_id", "url"), "content_key": F.xxhash64("payload")})
-    records, shards = _in_order(materialize(_described(rows).drop("payload")), layout)
-
-    # SHA-1 collisions can be made on purpose, so payloads are equal only if a second hash agrees.
-    same_payload = ["digest", "content_key"]
-    original = F.max(F.struct("page_id", "position", "url", "page_key", "shard")).alias("original")
-    originals = materialize(records.groupBy(*same_payload).agg(original, F.count("*").alias("copies")))
-    places = originals.select("original.page_key", "content_key", "original.position", "original.shard")
-    responses = _described(join_aggregate(rows, places, ["page_key", "content_key"]))
-    copied = originals.where(F.col("copies") > 1).selectExpr(
-        *same_payload, "original.position AS original_position", "original.url AS original_url"
-    )
-    revisits = join_spread(records, copied, same_payload).where(F.col("position") != F.col("original_position"))
-
-    rendered = responses.unionByName(revisits, allowMissingColumns=True).mapInArrow(
-        lambda batches: _render(batches, form), "shard int, position long, record binary"
-    )
-    files = (
-        rendered.repartitionById(shards, "shard")
-        .sortWithinPartitions("position")
-        .mapInArrow(lambda batches: _write_shards(batches, folder, layout, form), _MANIFEST)
+    payload = text_or_empty("html").cast("binary").alias("payload")
+    rows = pages.select(F.col("page_id").cast("long"), text_or_empty("url").alias("url"), payload).withColumns(
+        {"digest": F.sha1("payload"), "checksum": F.xxhash64("payload"), "bytes": F.length("payload").cast("long")}
     )
+    index, shards = _index(materialize(rows.drop("payload")), layout)
+    # Each shard gets its lines of the index, and just before a line that is a response, the record for it.
+    arriving = _index_lines(index, form).union(_possible_responses(rows, index, form))
+    in_order = arriving.repartitionById(shards, "shard").sortWithinPartitions(*_ORDER, "position")
+    files = in_order.mapInArrow(lambda batches: _write_shards(_records(batches), folder, layout, form), _MANIFEST)
     files.write.json(_manifest_folder(spark, folder))
     return read_manifest(spark, folder)
 
@@ -112,7 +101,7 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     Files are streamed and every digest is checked; a damaged or incomplete file fails the job.
     """
     folder = qualified(spark, folder)
-    schema = to_arrow_schema(StructType.fromDDL(_RECORDS))
+    schema = _arrow_schema(_RECORDS)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for listed in _rows(batches):
@@ -129,7 +118,7 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
             yield pa.RecordBatch.from_pylist(held, schema)
 
     files = read_manifest(spark, folder).select("file", "records")
-    return files.repartition(max(1, files.count())).mapInArrow(read, _RECORDS)
+    return files.repartitionByRange(max(1, files.count()), "file").mapInArrow(read, _RECORDS)
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -151,17 +140,12 @@ def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None
     return resolve_revisits(read_archive(spark, folder))
 
 
-def _described(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({"digest": F.sha1("payload"), "bytes": F.length("payload").cast("long")})
-
-
-def _in_order(pages: DataFrame, layout: Layout) -> tuple[DataFrame, int]:
+def _index(pages: DataFrame, layout: Layout) -> tuple[DataFrame, int]:
     """The pages with their ``position`` in the archive and their ``shard``, and the number of shards."""
     weight = F.col("bytes") + _HEADER_BYTES
     total = pages.select(F.sum(weight)).first()[0] or 1
     shards = max(layout.min_shards, math.ceil(total / layout.shard_bytes))
-    order = ["url", "page_id", "digest", "content_key"]
-    ordered = scan_in_order(pages, [], order, position=position(), through=running_sum(weight))
+    ordered = scan_in_order(pages, [], _ORDER, position=position(), through=running_sum(weight))
     shard = F.floor((F.col("through") - weight) / math.ceil(total / shards)).cast("int")
     return materialize(ordered.withColumn("shard", shard).drop("through")), shards
 
@@ -172,22 +156,77 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
             yield from batch.slice(start, _ROWS_AT_ONCE).to_pylist()
 
 
-def _render(batches: Iterable[pa.RecordBatch], form: RecordFormat) -> Iterator[pa.RecordBatch]:
-    """Every repeat of a response's row arrives with that response's position; one per batch is enough."""
-    for batch in batches:
-        rendered = {}
-        for page in _rows([batch]):
-            if page["position"] not in rendered:
-                rendered[page["position"]] = page["shard"], form.page(page)
-        shards, records = zip(*rendered.values())
-        yield pa.record_batch({"shard": pa.array(shards, pa.int32()), "position": list(rendered), "record": records})
-
-
-def _write_shards(
-    batches: Iterable[pa.RecordBatch], folder: str, layout: Layout, form: RecordFormat
-) -> Iterator[pa.RecordBatch]:
-    once_each = (next(repeats) for _, repeats in groupby(_rows(batches), itemgetter("position")))
-    for shard, rows in groupby(once_each, itemgetter("shard")):
+def _sort_key(page: Mapping) -> tuple:
+    """The page's place in ``_ORDER``."""
+    return page["url"], _id_key(page), page["digest"], page["checksum"]
+
+
+def _id_key(page: Mapping) -> float:
+    return -math.inf if page["page_id"] is None else page["page_id"]
+
+
+def _arrow_schema(columns: str) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(columns))
+
+
+def _index_lines(index: DataFrame, form: RecordFormat) -> DataFrame:
+    """One row per record: with its bytes if it is a revisit, which needs no payload, and else without."""
+    original = F.max(F.struct("page_id", "position", "url")).alias("original")
+    copied = index.groupBy(*_PAYLOAD).agg(original, F.count("*").alias("copies")).where(F.col("copies") > 1)
+    original_url = F.when(F.col("position") != F.col("original.position"), F.col("original.url"))
+    lines = join_spread(index, copied, _PAYLOAD, "left").select(*index.columns, original_url.alias("original_url"))
+    schema = _arrow_schema(_SHUFFLED)
+
+    def render(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pages = batch.to_pylist()
+            revisits = [None if page["original_url"] is None else form.revisit(page) for page in pages]
+            yield pa.record_batch([*batch.select(schema.names[:-1]).columns, revisits], schema)
+
+    return lines.mapInArrow(render, _SHUFFLED)
+
+
+def _possible_responses(pages: DataFrame, index: DataFrame, form: RecordFormat) -> DataFrame:
+    """The compressed response of each page that no copy in its Arrow batch outranks, without a position.
+
+    A page finds its shard among the shards' first pages, one row each, so payloads take part in no join.
+    """
+    firsts = index.groupBy("shard").agg(F.min(F.struct(*_ORDER))).collect()
+    starts = pages.sparkSession.sparkContext.broadcast(sorted((_sort_key(first), shard) for shard, first in firsts))
+    schema = _arrow_schema(_SHUFFLED)
+
+    def placed(page: dict) -> dict:
+        _, shard = starts.value[bisect_right(starts.value, _sort_key(page), key=itemgetter(0)) - 1]
+        return {**page, "shard": shard, "record": form.response(page)}
+
+    def render(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ranked = pc.sort_indices(batch, [("page_id", "ascending"), ("url", "ascending")], null_placement="at_start")
+            payloads = zip(*batch.select(_PAYLOAD).take(ranked).to_pydict().values())
+            best = list(dict(zip(payloads, ranked.to_pylist())).values())
+            for start in range(0, len(best), _ROWS_AT_ONCE):
+                some = batch.take(best[start : start + _ROWS_AT_ONCE]).to_pylist()
+                yield pa.RecordBatch.from_pylist(list(map(placed, some)), schema)
+
+    return pages.mapInArrow(render, _SHUFFLED)
+
+
+def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """The lines of the index, each with its bytes. Possible responses that no line asks for fall away."""
+    response = None
+    for row in _rows(batches):
+        if row["position"] is None:
+            response = row
+        elif row["record"]:
+            yield row
+        elif response and _sort_key(response) == _sort_key(row):
+            yield {**row, "record": response["record"]}
+        else:
+            raise RuntimeError(f"the page {row['page_id']} changed while the archive was being written")
+
+
+def _write_shards(ordered: Iterable[dict], folder: str, layout: Layout, form: RecordFormat) -> Iterator[pa.RecordBatch]:
+    for shard, rows in groupby(ordered, itemgetter("shard")):
         row, numbers = next(rows), count()
         while row:
             name = f"{form.name}-{shard:05d}-{next(numbers):05d}.warc.gz"

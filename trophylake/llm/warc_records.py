@@ -19,7 +19,7 @@ _GZIP_WITHOUT_TIME = 31
 
 @dataclass(frozen=True)
 class RecordFormat:
-    """Nothing in a record comes from a clock or a random source: ids follow from ``name``, ``date`` and position."""
+    """Nothing in a record comes from a clock or a random source: ids follow from ``name``, ``date`` and content."""
 
     name: str = "pages"
     date: str = "1970-01-01T00:00:00Z"
@@ -31,26 +31,30 @@ class RecordFormat:
         headers = {"WARC-Filename": file_name, "Content-Type": "application/warc-fields"}
         return self._record("warcinfo", file_name, headers, fields)
 
-    def page(self, page: Mapping) -> bytes:
-        """The response record of a page that has a ``payload``, else its revisit of the ``original_`` page."""
-        digest = _labelled(bytes.fromhex(page["digest"]))
+    def response(self, page: Mapping) -> bytes:
+        """The record that holds a page's ``payload``. An archive has one per payload, so that decides its id."""
+        return self._page("response", _payload_key(page), page, {}, page["payload"])
+
+    def revisit(self, page: Mapping) -> bytes:
+        """The record of a page whose payload is stored under ``original_url``."""
+        original = {
+            "WARC-Profile": _REVISIT_PROFILE,
+            "WARC-Refers-To": self._record_id(_payload_key(page)),
+            "WARC-Refers-To-Target-URI": _uri(page["original_url"]),
+            "WARC-Refers-To-Date": self.date,
+        }
+        return self._page("revisit", f"{page['position']}/{page['digest']}", page, original, b"")
+
+    def _page(self, kind: str, key: str, page: Mapping, more: Mapping, payload: bytes) -> bytes:
         headers = {
             "WARC-Target-URI": _uri(page["url"]),
-            "WARC-Payload-Digest": digest,
+            "WARC-Payload-Digest": _labelled(bytes.fromhex(page["digest"])),
+            **more,
             "Page-ID": page["page_id"],
             "Content-Type": "application/http;msgtype=response",
         }
-        http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": page["bytes"]}
-        block = b"HTTP/1.1 200 OK\r\n" + _lines(http) + _LINE_END
-        if page["payload"] is not None:
-            return self._record("response", f"{page['position']}/{digest}", headers, block + page["payload"])
-        reference = {
-            "WARC-Profile": _REVISIT_PROFILE,
-            "WARC-Refers-To": self._record_id(f"{page['original_position']}/{digest}"),
-            "WARC-Refers-To-Target-URI": _uri(page["original_url"]),
-            "WARC-Refers-To-Date": self.date,
-        }
-        return self._record("revisit", f"{page['position']}/{digest}", headers | reference, block)
+        http = _lines({"Content-Type": "text/html; charset=utf-8", "Content-Length": page["bytes"]})
+        return self._record(kind, key, headers, b"HTTP/1.1 200 OK\r\n" + http + _LINE_END + payload)
 
     def _record(self, kind: str, key: str, headers: Mapping, block: bytes) -> bytes:
         first = {"WARC-Type": kind, "WARC-Record-ID": self._record_id(key), "WARC-Date": self.date}
@@ -90,6 +94,10 @@ def read_records(compressed: BinaryIO) -> Iterator[dict]:
         }
 
 
+def _payload_key(page: Mapping) -> str:
+    return f"{page['digest']}/{page['checksum']}"
+
+
 def _lines(fields: Mapping) -> bytes:
     return "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None).encode()
 
