@@ -6,6 +6,8 @@ given. Null and empty texts pass every filter and are packed as a single end mar
 state what becomes of null and repeated ids.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from trophylake.llm.near_duplicates import drop_near_duplicates
 from trophylake.llm.packing import pack_documents
 from trophylake.llm.secrets import redact_secrets
 from trophylake.llm.toxicity import drop_toxic, fit_toxicity, training_labels
+from trophylake.session import open_session
 from trophylake.sources.storage import materialize, release
 
 
@@ -60,3 +63,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         spent, docs = docs, materialize(stage(spark, docs, sf_dir))
         release(spent)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with the Parquet tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    options = parser.parse_args()
+    run(open_session("corpus pipeline"), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
