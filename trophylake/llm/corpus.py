@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trophylake.llm.tasks import keep_batches_small
 from trophylake.operators.skew import join_aggregate, join_table
 from trophylake.sources.storage import materialize
 
@@ -18,6 +19,7 @@ def text_or_empty(column: str = "text") -> Column:
 
 def id_and_text(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     """The two columns that text operators work on. No other is read, so no other can clash with their own."""
+    keep_batches_small(rows.sparkSession)
     return rows.select(F.col(key).cast("long").alias(key), text_or_empty().alias("text"))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from trophylake.llm.context_trees import MAX_ORDER, ContextTree, paths_of
 from trophylake.llm.corpus import fold_of, id_and_text, read_table, text_or_empty
-from trophylake.llm.tasks import per_worker, text_chunks
+from trophylake.llm.tasks import keep_batches_small, per_worker, text_chunks
 from trophylake.llm.words import sums
 from trophylake.operators.skew import join_spread
 from trophylake.sources.storage import materialize
@@ -51,6 +51,7 @@ def fit_languages(documents: DataFrame, order: int = ORDER, max_paths: int = MAX
     def summed(rows: DataFrame) -> DataFrame:
         return rows.groupBy("lang", "path").agg(F.sum("count").alias("count"))
 
+    keep_batches_small(documents.sparkSession)
     labelled = documents.select(F.col("lang").cast("string"), text_or_empty().alias("text")).dropna()
     longest = summed(labelled.mapInArrow(count, "lang string, path long, count long"))
     leads = [1 << 8 * (length + 1) for length in range(order + 1)]

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trophylake.llm.corpus import read_table, text_or_empty
-from trophylake.llm.tasks import map_texts, per_worker
+from trophylake.llm.tasks import keep_batches_small, map_texts, per_worker
 from trophylake.llm.tokenizing import vocabulary_file
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -143,6 +143,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _shared_scanner(spark: SparkSession, ranks_path: str | None, limit: float) -> Callable[[], SecretScanner]:
+    keep_batches_small(spark)
     return per_worker(spark, SecretScanner, vocabulary_file(ranks_path, RANKS_FILE).read_bytes(), limit)
 
 

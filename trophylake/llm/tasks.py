@@ -19,6 +19,18 @@ T = TypeVar("T")
 # Working arrays take some twenty times the bytes of their text.
 CHUNK_BYTES = 1 << 21
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 1 << 22
+
+
+def keep_batches_small(spark: SparkSession) -> None:
+    """Bound the batches that go to Python, unless the session has chosen a bound itself.
+
+    A task holds several copies of a batch outside the heap, and Spark's default is 64 MB.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
 
 def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows in runs with about ``chunk_bytes`` of ``text``. No text is ever cut."""
@@ -76,7 +88,9 @@ def committed_file(location: str) -> Iterator[pa.NativeFile]:
 
 
 def _runs(texts: pa.Array, chunk_bytes: int) -> list[slice]:
-    chunk = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // chunk_bytes
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
+    total = ends.max(initial=0) + 1
+    chunk = ends * max(1, round(total / chunk_bytes)) // total
     cuts = [0, *(np.flatnonzero(np.diff(chunk)) + 1).tolist(), len(texts)]
     return [slice(start, end) for start, end in pairwise(cuts) if start < end]
 

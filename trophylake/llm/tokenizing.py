@@ -83,6 +83,8 @@ class Encoder:
         answers = [self._ask_model(words.take(simple).to_pylist()), self._ask(words.take(others).to_pylist())]
         self._words = pa.concat_arrays([self._words, words.take(new)])
         self._ids = pa.concat_arrays([self._ids, *answers])
+        # The allocator would otherwise keep the space of every outgrown array.
+        pa.default_memory_pool().release_unused()
         return self._ids.take(place)
 
     def _ask(self, texts: list[str]) -> pa.Array:

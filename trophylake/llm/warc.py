@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from trophylake.llm.corpus import read_table, text_or_empty
-from trophylake.llm.tasks import CHUNK_BYTES, committed_file, open_file
+from trophylake.llm.tasks import CHUNK_BYTES, committed_file, keep_batches_small, open_file
 from trophylake.llm.warc_records import RecordFormat, read_records
 from trophylake.operators.ordered import position, running_sum, scan_in_order
 from trophylake.operators.skew import join_spread
@@ -75,6 +75,7 @@ def write_archive(
     folder = qualified(spark, folder)
     if _is_committed(spark, folder):
         raise FileExistsError(f"{folder} already holds an archive")
+    keep_batches_small(spark)
     payload = text_or_empty("html").cast("binary").alias("payload")
     rows = pages.select(F.col("page_id").cast("long"), text_or_empty("url").alias("url"), payload).withColumns(
         {"digest": F.sha1("payload"), "checksum": F.xxhash64("payload"), "bytes": F.length("payload").cast("long")}
