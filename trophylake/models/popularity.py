@@ -14,6 +14,8 @@ from trophylake.sources.warehouse import Warehouse
 from trophylake.tables import BRONZE_ACHIEVEMENTS, BRONZE_CATALOG, BRONZE_PLAYER_COUNTS
 
 _MEASURES = ("positive", "negative", "playtime", "ccu", "owners", "price")
+# Above this logarithm, about 500 million, a measure has a slope of its own, so that absurd figures tilt no others.
+_HUGE = 20.0
 # The exponential of a larger logarithm would overflow.
 _LARGEST_LOG = 709.0
 
@@ -78,5 +80,10 @@ def _features() -> list[Column]:
     return [
         feature.cast("double")
         for measure in map(F.col, _MEASURES)
-        for feature in (F.coalesce(measure, F.lit(0.0)), measure.isNull(), measure.eqNullSafe(0.0))
+        for feature in (
+            F.when(measure <= _HUGE, measure).otherwise(0.0),
+            F.when(measure > _HUGE, measure).otherwise(0.0),
+            measure.isNull(),
+            measure.eqNullSafe(0.0),
+        )
     ]
