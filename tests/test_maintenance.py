@@ -71,7 +71,9 @@ def test_a_restart_redoes_only_the_unrecorded_batches(spark, awkward_dir, wareho
     assert_same_rows(stored, run_sql(statement("ingest_achievements"), awkward_dir))
 
 
-def test_a_game_brings_its_earlier_rows_into_silver_and_replays_change_nothing(spark, warehouse):
+@pytest.mark.parametrize("fold_every", [3, 20])
+def test_a_game_brings_its_earlier_rows_along_and_replays_change_nothing(spark, warehouse, monkeypatch, fold_every):
+    monkeypatch.setattr("trophylake.sources.journal.FOLD_EVERY", fold_every)
     loads = {
         1: pull(10, {"A": 10, "B": 20, "C": 30}) + pull(20, {"A": 10}),
         2: pull(20, {"B": 20}) + pull(30, {"A": 1, "B": 2, "C": 3}, players=1),

@@ -2,7 +2,8 @@
 
 Bronze only grows, so a game that has reached silver stays there and silver only grows too. Every
 table here but the summary has one partition per load, which depends on that load and earlier
-ones alone. Replaying a load therefore writes the same rows again.
+ones alone. Replaying a load therefore writes the same rows again, or nothing if it is so old that
+its bookkeeping has been folded.
 """
 
 import zlib
@@ -113,6 +114,9 @@ def apply_load(warehouse: Warehouse, load_no: int, rows: DataFrame, rule: Silver
             number = F.nvl(F.regexp_extract("segment", rf"^{_INCREMENT}(\d+)$", 1).try_cast("int"), F.lit(0))
             for (stored,) in sorted(bronze.select(number).distinct().collect()):
                 _refresh(gate, stored, bronze.where(number == stored))
+    if gate.tallies.is_folded(load_no):
+        return warehouse.read(REFRESHED_SUMMARY)
+    gate.fold(load_no)
     return _refresh(gate, load_no, warehouse.replace_partition(BRONZE_ACHIEVEMENTS, f"{_INCREMENT}{load_no}", rows))
 
 

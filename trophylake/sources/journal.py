@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trophylake.sources.storage import matching_names
 from trophylake.sources.warehouse import Warehouse
 from trophylake.tables import Table
 
@@ -37,6 +38,15 @@ class Journal:
 
         The steps before it cannot be repeated afterwards.
         """
-        if step and step % FOLD_EVERY == 0:
+        if step and step % FOLD_EVERY == 0 and step > self._last_step():
             condensed = condense(self.before(step))
             self.warehouse.overwrite(self.table, condensed.withColumn(self.table.partition_name, F.lit(step - 1)))
+
+    def is_folded(self, step: int) -> bool:
+        """Whether a step lies before the latest fold."""
+        return step < self._last_step() // FOLD_EVERY * FOLD_EVERY
+
+    def _last_step(self) -> int:
+        self.warehouse.create(self.table)
+        pattern = f"{self.warehouse.location(self.table)}/{self.table.partition_name}=*"
+        return max((int(name.partition("=")[2]) for name in matching_names(self.warehouse.spark, pattern)), default=0)
