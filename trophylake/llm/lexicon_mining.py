@@ -71,11 +71,15 @@ def _candidates(examples: DataFrame, repeatedly: bool, limit: int) -> pa.Table:
 
 
 def _without_overlaps(candidates: pa.Table) -> pa.Table:
-    """Keep a stem only if it finds clearly more than any one term under it, and then drop those terms."""
+    """Keep either a stem or the terms under it.
+
+    The stem goes if it finds hardly more than one of them, or if its words find its texts twice over.
+    """
     terms, toxic = candidates["term"].combine_chunks(), candidates["toxic"].to_numpy()
     stems = np.array([pc.index_in(each, terms).fill_null(-1).to_numpy() for each in terms_of(terms)[1:]])
     has_stem = (stems >= 0) & (stems != np.arange(len(terms)))
-    useful = np.ones(len(terms), bool)
+    of_words = toxic * (has_stem & ~pc.ends_with(terms, "*").to_numpy(zero_copy_only=False))
+    useful = np.bincount(stems[has_stem], of_words[has_stem], len(terms)) < 2 * toxic
     useful[stems[has_stem & (toxic[stems] < _MIN_STEM_ADVANTAGE * toxic)]] = False
     return candidates.filter(useful & ~(has_stem & useful[stems]).any(axis=0))
 
