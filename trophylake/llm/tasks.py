@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 T = TypeVar("T")
 
 # Working arrays take some twenty times the bytes of their text.
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 20
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 1 << 22
@@ -37,6 +37,8 @@ def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTE
     for batch in batches:
         for rows in _runs(batch["text"], chunk_bytes):
             yield batch[rows]
+    # The worker lives on, and its next task may need the space for something else.
+    pa.default_memory_pool().release_unused()
 
 
 def map_texts(compute: Callable[[pa.Array], pa.Array], result_type: str, text: Column) -> Column:
