@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import re
+import string
 from random import Random
 
 import pytest
@@ -56,11 +57,29 @@ def test_random_strings_give_themselves_away(scanner):
     assert sum(scanner.spans(f"use {key} here") == [("random", 4, 4 + len(key))] for key in keys) >= 970
 
 
+@pytest.mark.parametrize(
+    ("alphabet", "least_found"),
+    [
+        (string.ascii_uppercase + "234567", 970),
+        (string.ascii_lowercase + string.digits, 970),
+        (string.ascii_letters, 970),
+        (string.ascii_lowercase, 850),
+        (string.ascii_uppercase, 850),
+    ],
+)
+def test_keys_that_seldom_change_case_do_not_pass_for_names(scanner, alphabet, least_found):
+    random = Random(6)
+    keys = ["".join(random.choices(alphabet, k=32)) for _ in range(1000)]
+    assert sum(("random", 4, 36) in scanner.spans(f"use {key} here") for key in keys) >= least_found
+
+
 @pytest.mark.parametrize(
     "text",
     [
         "AbstractSingletonProxyFactoryBean getHTTPResponseCode2XX MAX_CONNECTIONS_PER_HOST_V2",
         "Donaudampfschifffahrtsgesellschaft /usr/local/lib/python3/site-packages 12345678901234567890123",
+        "NOT_STR_OR_LIST_OF_RDD HAVE_GCC_ASM_FOR_X87 _ipv4_mapped_ipv6_to_str HAVE_BROKEN_PIPE_BUF",
+        f"{string.ascii_letters} {string.ascii_uppercase}234567 {'j' * 30} {'zxq' * 10}",
         "id 3f2b8c1e-9d4a-4e7b-a1c5-0f6d2e8b7a93 ------------------------------",
         "SHA256: 9F86D081884C7D659A2FEAA0C55AD015A3BF4F1B2B0B822CD15D6C15B0F00A08",
         f'integrity="sha384-{RANDOM_KEY}" src="data:image/png;base64,{RANDOM_KEY}"',

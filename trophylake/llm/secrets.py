@@ -44,8 +44,11 @@ _DIGEST_LABEL = re.compile(
     re.IGNORECASE,
 )
 _LABEL_REACH = 24
-_NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
-_MIN_MEAN_NAME_PART = 3
+_NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Random letters come to about 1.65, and words of a language that the vocabulary does not know to 2 or more.
+_MAX_RANDOM_LETTERS_PER_TOKEN = 1.8
+_MIN_DISTINCT_CHARS = 8
+_ALPHABET_START = "abcdefgh"
 # Merging takes more than linear time in the length of a run, so long runs are encoded in stretches.
 _ENCODED_AT_ONCE = 4096
 
@@ -69,14 +72,23 @@ class SecretScanner:
         return sorted(found, key=lambda span: span[1])
 
     def chars_per_token(self, run: str) -> float:
-        stretches = (run[start : start + _ENCODED_AT_ONCE] for start in range(0, len(run), _ENCODED_AT_ONCE))
-        return len(run) / sum(len(self._encoding.encode_ordinary(stretch)) for stretch in stretches)
+        return len(run) / self._tokens(run)
 
     def _is_random(self, match: re.Match) -> bool:
-        if _is_identifier(match[0]) or _is_known_digest(match):
+        if _is_filler(match[0]) or _is_known_digest(match) or self._is_identifier(match[0]):
             return False
         return self.chars_per_token(match[0]) <= self._max_chars_per_token
 
+    def _is_identifier(self, run: str) -> bool:
+        """A name or path may be costly as it is spelled, but its parts are cheap as words. A number has no parts."""
+        parts = _NAME_PART.findall(run)
+        as_prose = "".join(f" {part}" for part in parts).lower()
+        return not parts or sum(map(len, parts)) > _MAX_RANDOM_LETTERS_PER_TOKEN * self._tokens(as_prose)
+
+    def _tokens(self, text: str) -> int:
+        stretches = (text[start : start + _ENCODED_AT_ONCE] for start in range(0, len(text), _ENCODED_AT_ONCE))
+        return sum(len(self._encoding.encode_ordinary(stretch)) for stretch in stretches)
+
 
 def find_secrets(
     documents: DataFrame, ranks_path: str | None = None, max_chars_per_token: float = MAX_CHARS_PER_TOKEN
@@ -87,7 +99,7 @@ def find_secrets(
     * ``access``: a cloud access key id of 20 characters or more.
     * ``hex``: 24 or more lower-case hexadecimal digits.
     * ``random``: 20 or more characters with at most ``max_chars_per_token`` under the vocabulary in
-      ``ranks_path``, unless they are a name, number or path, a UUID, or a digest that is announced as one.
+      ``ranks_path``, unless they are a name, number, path, filler or UUID, or a digest that is announced as one.
 
     Spans of different kinds may overlap. Nothing is shuffled. Null and empty texts have no spans,
     rows with null or repeated ids are scanned like others, and other columns are ignored.
@@ -152,10 +164,9 @@ def _suspects(texts: pa.Array) -> Iterator[tuple[int, str]]:
     return zip(rows.to_pylist(), texts.take(rows).to_pylist())
 
 
-def _is_identifier(run: str) -> bool:
-    """Names, numbers and paths consist of long parts; random strings change case or kind every other character."""
-    parts = _NAME_PART.findall(run)
-    return sum(map(len, parts)) >= _MIN_MEAN_NAME_PART * len(parts)
+def _is_filler(run: str) -> bool:
+    """Repetitions of a few characters and written-out alphabets encode badly without being random."""
+    return len(set(run)) < _MIN_DISTINCT_CHARS or _ALPHABET_START in run.lower()
 
 
 def _is_known_digest(match: re.Match) -> bool:
