@@ -62,11 +62,29 @@ def test_code_lengths_are_exact(spark, examples, order):
         assert np.exp2(-tree.code_lengths(path & ~255 | np.arange(256))).sum() == pytest.approx(1)
 
 
-def test_odd_rows_and_ties_under_a_pruned_model(spark, examples):
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(("order", "max_paths"), [(0, 5), (3, 10), (3, 200), (6, 300)])
+def test_code_lengths_stay_exact_when_the_trees_are_too_large_to_broadcast(spark, examples, order, max_paths):
+    labelled = [*examples, ("\0\0\0\0a\1 😀😀", "aa")]
+    model = fit_languages(table(spark, LABELLED, labelled), order, max_paths)
+    texts = ["k", "kaloschmi ünseen 😀", *(text for text, _ in labelled if text)]
+    rows = [*enumerate(texts), (1, texts[1]), (None, texts[2])]
+
+    def expected(doc_id: int | None, text: str) -> tuple:
+        bits = {lang: coded_bits([each for each, of in labelled if of == lang], text, order) for lang in SYLLABLES}
+        return doc_id, min(bits, key=bits.get), pytest.approx(min(bits.values()), rel=1e-12)
+
+    scored = identify_languages(documents(spark, rows, "row bits rare"), model).drop("score")
+    assert model.stored is not None
+    assert rows_of(scored) == [expected(*row) for row in sorted(rows, key=lambda row: (row[0] is not None, row[0]))]
+    assert identify_languages(documents(spark, []), model).isEmpty()
+
+
+def test_odd_rows_and_ties_under_a_partly_broadcast_model(spark, examples):
     twin = [(text, "cc") for text, lang in examples if lang == "bb"]
     training = table(spark, LABELLED, [*examples, *twin, ("unlabelled", None), (None, "xx")], "path count")
     model = fit_languages(training, max_paths=200)
-    assert list(model.counts) == ["aa", "bb", "cc"] and sum(len(paths) for paths, _ in model.counts.values()) == 200
+    assert list(model.counts) == ["aa", "bb", "cc"] and sum(len(paths) for paths, _ in model.counts.values()) <= 200
 
     mostly_aa = f"{prose(Random(0), 2000, SYLLABLES['bb'])} {prose(Random(0), 400_000, SYLLABLES['aa'])}"
     rows = [(None, "kalomi"), (1, mostly_aa), *[(2, text) for text in (*ODD_TEXTS[:4], "12 😀")]]

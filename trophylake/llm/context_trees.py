@@ -47,6 +47,10 @@ class ContextTree:
             one_shorter[at] = self._counts[np.searchsorted(self._paths, shortened(self._paths[at], length - 1))]
         self._ruled_out = np.add.reduceat(one_shorter, firsts)
 
+    def has_context(self, paths: np.ndarray) -> np.ndarray:
+        """Whether the tree has counted any byte after each path's context."""
+        return _find(self._contexts, paths >> 8)[1]
+
     def code_lengths(self, paths: np.ndarray) -> np.ndarray:
         """The bits that an ideal arithmetic coder spends on the last byte of each path, escapes included."""
         bits = np.zeros(len(paths))

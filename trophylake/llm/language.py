@@ -11,6 +11,14 @@ from pyspark.sql import functions as F
 
 from trophylake.llm.context_trees import MAX_ORDER, ContextTree, paths_of
 from trophylake.llm.corpus import fold_of, id_and_text, read_table, text_or_empty
+from trophylake.llm.stored_trees import (
+    Counts,
+    as_lists,
+    build_trees,
+    by_language,
+    commonest_contexts,
+    look_up_code_lengths,
+)
 from trophylake.llm.tasks import keep_batches_small, per_worker, text_chunks
 from trophylake.llm.words import sums
 from trophylake.operators.skew import join_spread
@@ -25,18 +33,23 @@ _FOLDS, _HELD_OUT_FOLD = 4, 2
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Per language, the paths of its context tree and their counts."""
+    """The context tree of each language, of which ``counts`` has the part that is broadcast.
+
+    If that is not all, ``stored`` has the whole trees, and no task is given much more than ``max_paths`` of them.
+    """
 
     order: int
-    counts: dict[str, tuple[np.ndarray, np.ndarray]]
+    counts: Counts
+    stored: DataFrame | None = None
+    max_paths: int = MAX_PATHS
 
 
 def fit_languages(documents: DataFrame, order: int = ORDER, max_paths: int = MAX_PATHS) -> LanguageModel:
     """Count, over every byte of every ``text`` that has a ``lang``, what follows each context of up to ``order`` bytes.
 
-    The model is broadcast, so it has at most ``max_paths`` paths, of 16 bytes each. If there are
-    more, the trees are pruned of those that are rarest within their language, whose bytes are then
-    predicted from shorter contexts. A language without any text is not learned.
+    No count is dropped. Up to ``max_paths`` paths, of 16 bytes each, are broadcast, and bytes after
+    rarer contexts are coded through a join, so the bound affects no result. A language without any
+    text is not learned.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 0 to {MAX_ORDER}")
@@ -57,11 +70,9 @@ def fit_languages(documents: DataFrame, order: int = ORDER, max_paths: int = MAX
     leads = [1 << 8 * (length + 1) for length in range(order + 1)]
     every_order = F.explode(F.array(*[F.col("path") % lead + lead for lead in leads]))
     paths = materialize(summed(longest.withColumn("path", every_order)))
-    if paths.count() > max_paths:
-        paths = _commonest(paths, max_paths)
-    trees = paths.toArrow().group_by("lang").aggregate([("path", "list"), ("count", "list")]).sort_by("lang")
-    columns = zip(trees["lang"].to_pylist(), trees["path_list"].to_numpy(), trees["count_list"].to_numpy())
-    return LanguageModel(order, {lang: (paths, counts) for lang, paths, counts in columns})
+    if paths.count() <= max_paths:
+        return LanguageModel(order, by_language(paths.toArrow()))
+    return LanguageModel(order, by_language(commonest_contexts(paths, max_paths).toArrow()), paths, max_paths)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -70,29 +81,22 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     The language is that with the shortest code, of ``code_bits``; on a tie the first by name. The
     score is its probability among the model's languages, all equally likely beforehand. A text
     that is null or has no letter, and any text under a model without languages, is ``und`` with
-    score 0. Nothing is shuffled; ids may be null or repeated, and other columns are ignored.
+    score 0. No text is shuffled; ids may be null or repeated, and other columns are ignored.
     """
-    order, names = model.order, np.array([*model.counts, UNDETERMINED])
-    trees = per_worker(
-        documents.sparkSession, lambda *counts: [ContextTree(*each, order) for each in counts], *model.counts.values()
+    coded = _code_texts(id_and_text(documents), model)
+    if model.stored is not None:
+        coded = _add_rare_bytes(coded, model)
+    shortest = F.col("code_bits")
+    names = F.lit(list(model.counts)).cast("array<string>")
+    language = F.get(names, F.array_position("bits", shortest).cast("int") - 1)
+    odds = F.aggregate("bits", F.lit(0.0), lambda total, bits: total + F.pow(2.0, shortest - bits))
+    return coded.withColumn("code_bits", F.when(F.col("has_letter"), F.array_min("bits"))).select(
+        "doc_id",
+        F.coalesce(language, F.lit(UNDETERMINED)).alias("lang_pred"),
+        F.when(shortest.isNotNull(), 1 / odds).otherwise(0.0).alias("score"),
+        "code_bits",
     )
 
-    def identify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            bits = _code_lengths(trees(), chunk["text"], order) if trees() else np.zeros((1, len(chunk)))
-            judged = pc.match_substring_regex(chunk["text"], r"\pL").to_numpy(zero_copy_only=False) & bool(trees())
-            shortest = bits.min(axis=0)
-            yield pa.record_batch(
-                {
-                    "doc_id": chunk["doc_id"],
-                    "lang_pred": names[np.where(judged, bits.argmin(axis=0), -1)],
-                    "score": judged / np.exp2(shortest - bits).sum(axis=0),
-                    "code_bits": pa.array(shortest, mask=~judged),
-                }
-            )
-
-    return id_and_text(documents).mapInArrow(identify, "doc_id long, lang_pred string, score double, code_bits double")
-
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of all ``documents``, learned from three quarters of them; the others are ``held_out``."""
@@ -102,16 +106,39 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(documents, model).select("doc_id", held_out, "lang_pred", "score", "code_bits")
 
 
-def _commonest(paths: DataFrame, limit: int) -> DataFrame:
-    """A shortened path is at least as common, and smaller, so it is kept whenever the longer one is."""
-    totals = paths.groupBy("lang").agg(F.sum("count").alias("total"))
-    ranked = join_spread(paths, totals, ["lang"]).orderBy(F.desc(F.col("count") / F.col("total")), "path", "lang")
-    return ranked.limit(limit).drop("total")
+def _code_texts(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    """Each text's ``bits`` by language, but for its ``rare`` paths, whose contexts are not broadcast."""
+    order, is_whole = model.order, model.stored is None
+    trees = per_worker(texts.sparkSession, build_trees, model.counts, order)
+
+    def code(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            bits, rare = _code_lengths(trees(), chunk["text"], order, is_whole)
+            has_letter = pc.match_substring_regex(chunk["text"], r"\pL")
+            yield pa.record_batch({"doc_id": chunk["doc_id"], "has_letter": has_letter, "bits": bits, "rare": rare})
+
+    return texts.mapInArrow(code, "doc_id long, has_letter boolean, bits array<double>, rare array<long>")
 
 
-def _code_lengths(trees: list[ContextTree], texts: pa.Array, order: int) -> np.ndarray:
-    """Bits by language and text. The counts are frozen, so each distinct path is looked up only once."""
+def _code_lengths(trees: list[ContextTree], texts: pa.Array, order: int, is_whole: bool) -> tuple[pa.Array, pa.Array]:
+    """The counts are frozen, so each distinct path is looked up only once."""
     paths, bounds = paths_of(texts, order)
     coded = pc.dictionary_encode(paths)
     distinct, places = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
-    return np.array([sums(tree.code_lengths(distinct)[places], bounds) for tree in trees])
+    at_hand = np.full(len(distinct), True) if is_whole else np.any([tree.has_context(distinct) for tree in trees], 0)
+    bits = np.zeros((len(trees), len(texts)))
+    for language, tree in enumerate(trees):
+        bits[language] = sums((tree.code_lengths(distinct) * at_hand)[places], bounds)
+    rare = np.flatnonzero(~at_hand[places])
+    return as_lists(bits), pa.ListArray.from_arrays(np.searchsorted(rare, bounds), paths[rare])
+
+
+def _add_rare_bytes(coded: DataFrame, model: LanguageModel) -> DataFrame:
+    """Complete ``bits`` from the stored trees. Rows are numbered as they are stored, so a number never changes."""
+    coded = materialize(coded.withColumn("row", F.monotonically_increasing_id()))
+    uses = coded.select("row", F.explode("rare").alias("path"))
+    lengths = look_up_code_lengths(uses.select("path").distinct(), model.stored, model.order, model.max_paths)
+    totals = F.array(*[F.sum(F.col("bits")[language]) for language in range(len(model.counts))])
+    added = join_spread(uses, lengths, ["path"]).groupBy("row").agg(totals.alias("more"))
+    both = F.zip_with("bits", "more", lambda bits, more: bits + more)
+    return coded.drop("rare").join(added, "row", "left").withColumn("bits", F.coalesce(both, "bits"))
