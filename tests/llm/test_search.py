@@ -65,6 +65,13 @@ def test_blocks_add_up_to_the_whole_among_copies_and_odd_vectors(spark):
     assert rows_of(found) == brute_force(vectors, [key for key in vectors if key % 2 == 0], 5)
 
 
+def test_blocks_are_shuffled_once_and_dealt_to_tasks_in_turn(spark, capsys):
+    indexed = pivot_table(quantize(table(spark, EMBEDDINGS, [(key, [key / 50]) for key in range(50)])))
+    top_k(indexed, F.col("vec_id") < 5, candidates_per_block=10).explain()
+    exchanges = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line]
+    assert len(exchanges) == 2 and "query_id" in exchanges[0] and "passthrough" in exchanges[1]
+
+
 @pytest.mark.parametrize(("count", "expected"), [(0, []), (1, []), (2, [(0, 1, 1, -4096)])])
 def test_fewer_candidates_give_fewer_rows(spark, count, expected):
     rows = [(0, [1.0]), (1, [-1.0])][:count]

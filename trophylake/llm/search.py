@@ -107,7 +107,9 @@ def top_k(
     candidates = dealt(rows, "candidate_block", candidate_blocks, "query_block", query_blocks)
     both = queries.withColumn("asks", F.lit(True)).unionByName(candidates.withColumn("asks", F.lit(False)))
     tile = F.col("query_block").cast("long") * candidate_blocks + F.col("candidate_block")
-    tiles = both.withColumn("tile", tile).repartition(shuffle_partitions(table.sparkSession), "tile")
+    # Tiles are few and equally costly, so tasks take them in turn; a hash would give some several and others none.
+    tasks = min(query_blocks * candidate_blocks, shuffle_partitions(table.sparkSession))
+    tiles = both.withColumns({"tile": tile, "task": (tile % tasks).cast("int")}).repartitionById(tasks, "task")
 
     def search(tile: pa.Table) -> pa.Table:
         asks = tile["asks"].to_numpy()
@@ -118,7 +120,7 @@ def top_k(
         keys = {"query_id": asking.ids[query], "row_key": tile["row_key"].to_numpy()[asks][query]}
         return pa.table({**keys, "vec_id": offered.ids[candidate], "score": score})
 
-    found = tiles.groupBy("tile").applyInArrow(search, "query_id long, row_key long, vec_id long, score long")
+    found = tiles.groupBy("task", "tile").applyInArrow(search, "query_id long, row_key long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id", "row_key").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
