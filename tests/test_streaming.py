@@ -81,6 +81,21 @@ def test_a_stream_survives_a_stop_within_a_batch_and_takes_up_new_files(spark, a
     assert_same_rows(STREAMS[name](spark, str(tmp_path), warehouse), run_sql(statement(name), awkward_dir))
 
 
+@pytest.mark.parametrize(("chosen", "used"), [(None, "RocksDB"), ("HDFSBacked", "HDFSBacked")])
+def test_state_is_kept_on_disk_unless_the_session_has_chosen_a_store(spark, warehouse, tmp_path, chosen, used):
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    provider = "org.apache.spark.sql.execution.streaming.state.{}StateStoreProvider"
+    settings = {setting: provider.format(chosen)} if chosen else {}
+    land(tmp_path, PLAYER_RESPONSES, [call(1, 10, at(60), count_body(5))])
+
+    with session_settings(spark, settings):
+        assert stream_latest_player_counts(spark, str(tmp_path), warehouse).count() == 1
+        assert spark.conf.get(setting, None) == settings.get(setting)
+
+    (first_batch,) = Path(warehouse.root).glob("_checkpoints/*/offsets/0")
+    assert provider.format(used) in first_batch.read_text()
+
+
 def test_pages_wait_for_those_before_them(spark, warehouse, tmp_path):
     def games_after(*pages: tuple) -> list[int]:
         land(tmp_path, CATALOG_PAGES, list(pages))

@@ -1,7 +1,9 @@
 """Opening a Spark session and sharing it. The jobs themselves run on any session."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark.sql import SparkSession
@@ -9,18 +11,23 @@ from pyspark.util import inheritable_thread_target
 
 T = TypeVar("T")
 
+# Streams remember every call id, which is more than belongs on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # Applied only where the cluster or spark-submit has not chosen otherwise.
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # The default, INT96, has no statistics, so filters on time could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Streams remember every call id, which is more than belongs on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_CHANGING_SETTINGS = Lock()
+
 
 def open_session(app_name: str) -> SparkSession:
     """The active session, or a new one with ``DEFAULTS``."""
@@ -34,6 +41,20 @@ def open_session(app_name: str) -> SparkSession:
     return spark
 
 
+@contextmanager
+def unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For a short block, one thread at a time, apply those of the settings that the session has left open."""
+    with _CHANGING_SETTINGS:
+        left_open = [key for key in settings if spark.conf.get(key, None) is None]
+        try:
+            for key in left_open:
+                spark.conf.set(key, settings[key])
+            yield
+        finally:
+            for key in left_open:
+                spark.conf.unset(key)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in this one process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from trophylake.operators.copies import thin_out
 from trophylake.operators.skew import hot_keys
+from trophylake.session import STATE_ON_DISK, unless_chosen
 from trophylake.sources.inputs import input_location, input_name, read_input
 from trophylake.sources.storage import file_size, is_folder
 from trophylake.sources.warehouse import Warehouse
@@ -85,7 +86,9 @@ class Feed:
         trigger = {"processingTime": self.cadence.every} if self.cadence.every else {"availableNow": True}
         checkpoint = self.warehouse.folder("_checkpoints", self.name)
         writer = stream.writeStream.foreachBatch(sink).outputMode(output_mode).option("checkpointLocation", checkpoint)
-        query = writer.trigger(**trigger).start()
+        # A stream copies the session's settings as it starts.
+        with unless_chosen(self.warehouse.spark, STATE_ON_DISK):
+            query = writer.trigger(**trigger).start()
         try:
             query.awaitTermination()
         finally:
