@@ -7,7 +7,7 @@ from random import Random
 import pytest
 
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, table, words
-from tests.support import rows_of
+from tests.support import rows_of, session_settings
 from trophylake.llm.decontamination import OverlapRule, drop_contaminated, find_overlaps
 
 ITEM_COLUMNS = "item_id long, text string"
@@ -61,6 +61,13 @@ def test_a_passage_at_the_end_of_a_very_long_text_goes_to_the_first_item_that_ha
     assert rows_of(find_overlaps(corpus, benchmark)) == [(1, 4, 400_000, 400_015, 0)]
 
 
+def test_the_comparison_of_windows_is_small_enough_to_be_compiled(spark):
+    passage = prose(Random(3), 14)
+    with session_settings(spark, {"spark.sql.codegen.fallback": "false"}):
+        found = find_overlaps(documents(spark, [(1, passage)]), table(spark, ITEM_COLUMNS, [(2, passage)]))
+        assert rows_of(found) == [(1, 2, 0, 14, 0)]
+
+
 def test_only_contaminated_rows_are_dropped(spark):
     passage = prose(Random(4), 20)
     corpus = documents(spark, [(1, passage), (1, "clean"), (None, passage), (None, None), (2, "")], "key row")
@@ -75,3 +82,9 @@ def test_only_contaminated_rows_are_dropped(spark):
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss"):
         OverlapRule(masks=("###-####",))
+
+
+def test_windows_too_wide_to_be_compared_are_refused():
+    with pytest.raises(ValueError, match="span"):
+        OverlapRule(window=50)
+    assert OverlapRule(50, 0, ("#" * 40,)).lead == 10

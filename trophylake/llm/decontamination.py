@@ -24,6 +24,9 @@ from trophylake.sources.storage import materialize
 _FILTER_CELL_BITS = (17, 23)
 _FILTER_BIT_SHIFTS = (20, 26, 32)
 
+# The words around a seed get one bit each in a signed 64-bit integer.
+_MAX_CONTEXT_WORDS = 63
+
 _SEEDS = "seed long, position long, words long, context array<int>"
 
 
@@ -45,6 +48,8 @@ class OverlapRule:
     min_words: int = 8
 
     def __post_init__(self):
+        if self.lead + self.window > _MAX_CONTEXT_WORDS:
+            raise ValueError(f"the windows around a seed span over {_MAX_CONTEXT_WORDS} words; use longer masks")
         placed = [
             {start + offset for offset in _offsets(mask)}
             for mask in self.masks
@@ -165,26 +170,26 @@ def _may_hold(cells: np.ndarray, seeds: np.ndarray) -> np.ndarray:
 
 
 def _verified(hits: DataFrame, rule: OverlapRule) -> DataFrame:
-    """Compare, word by word, each window that lies around a hit and inside both texts."""
-    differs = [F.col("context")[place] != F.col("item_context")[place] for place in range(rule.lead + rule.window)]
-    compared = hits.withColumns(
-        {
-            "differing": sum(F.shiftleft(each.cast("long"), place) for place, each in enumerate(differs)),
-            "before": F.least("position", "item_before"),
-            "after": F.least(F.col("words") - F.col("position"), "item_after"),
-        }
-    )
-    allowed = F.when(F.col("window") == rule.window, rule.substitutions).otherwise(0)
-    starts, counts = [], []
-    for lead in range(rule.lead + 1):
-        count = F.bit_count(F.shiftright("differing", rule.lead - lead).bitwiseAND(F.expr("shiftleft(1L, window) - 1")))
-        overlaps = (F.col("before") >= lead) & (F.col("after") >= F.col("window") - lead) & (count <= allowed)
-        starts.append(F.when(overlaps, F.col("position") - lead))
-        counts.append(F.when(overlaps, count))
-    return compared.select(
+    """Compare, word by word, each window that lies around a hit and inside both texts.
+
+    A hit's words are compared once, into the bits of ``differing``, and each window counts its own among them.
+    """
+    differs = F.zip_with("context", "item_context", lambda word, other: (word != other).cast("long"))
+    compared = hits.select(
         "doc_id",
         "item_id",
-        F.array_min(F.array(*starts)).alias("first_word"),
-        (F.array_max(F.array(*starts)) + F.col("window")).alias("end_word"),
-        F.array_min(F.array(*counts)).alias("substitutions"),
-    ).where(F.col("substitutions").isNotNull())
+        "position",
+        "window",
+        F.aggregate(F.reverse(differs), F.lit(0).cast("long"), lambda bits, bit: 2 * bits + bit).alias("differing"),
+        F.least("position", "item_before").cast("int").alias("before"),
+        F.least(F.col("words") - F.col("position"), "item_after").alias("after"),
+    )
+    lead, window = F.col("lead"), F.col("window")
+    around = compared.withColumn("lead", F.explode(F.sequence(F.lit(0), "before")))
+    in_window = F.expr(f"shiftright(differing, {rule.lead} - lead) & (shiftleft(1L, window) - 1)")
+    counted = around.where(F.col("after") >= window - lead).withColumn("substitutions", F.bit_count(in_window))
+    allowed = F.when(window == rule.window, rule.substitutions).otherwise(0)
+    first_word = F.col("position") - lead
+    return counted.where(F.col("substitutions") <= allowed).select(
+        "doc_id", "item_id", first_word.alias("first_word"), (first_word + window).alias("end_word"), "substitutions"
+    )
