@@ -46,16 +46,17 @@ def rows_per_task(spark: SparkSession, fan_out: int = 1) -> int:
     return max(1, int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK))) // fan_out)
 
 
-def hot_keys(rows: DataFrame, keys: list[str], fan_out: int = 1) -> HotKeys:
+def hot_keys(rows: DataFrame, keys: list[str], fan_out: int = 1, partitions: int | None = None) -> HotKeys:
     """The keys with more rows than one task should get, judged from a sample of the key columns.
 
     ``fan_out`` is the number of rows that each row may turn into later.
+    ``partitions`` is the number of tasks that will share the rows, if not the session's.
     """
     limit = rows_per_task(rows.sparkSession, fan_out)
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
     sampled = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("hash")).count()
     crowded = sampled.where(F.col("count") > limit * fraction).orderBy(F.desc("count"))
-    partitions = shuffle_partitions(rows.sparkSession)
+    partitions = partitions or shuffle_partitions(rows.sparkSession)
     # Powers of two, so that there are only a few different numbers of slices.
     return {
         key: _SLICES_PER_TASK * 2 ** math.ceil(math.log2(min(count / fraction / limit, partitions)))

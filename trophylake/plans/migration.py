@@ -6,6 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trophylake.operators.distinct import count_rows
 from trophylake.plans.gold import build_gold
 from trophylake.plans.silver import build_silver_achievements
 from trophylake.session import side_by_side
@@ -37,7 +38,7 @@ def copy_table(warehouse: Warehouse, table: Table, source: DataFrame) -> None:
 
     def check(copy: DataFrame) -> None:
         signed = source.select(*table.names, F.lit(1).alias("sign")).union(copy.select(*table.names, F.lit(-1)))
-        if differing := signed.groupBy(*table.names).agg(F.sum("sign").alias("sum")).where("sum != 0").count():
+        if differing := count_rows(signed, table.names[0], "sign").agg(F.sum("distinct_rows")).first()[0]:
             raise CopyDiffers(f"{differing} rows of {table.layer}.{table.name} differ in {warehouse.file_format}")
 
     warehouse.overwrite(table, source.withColumn("segment", F.lit("migrated")), check)
@@ -47,14 +48,14 @@ def table_profile(warehouse: Warehouse, table: Table) -> DataFrame:
     """One row on a table of games as the catalog has it: its format, rows, distinct rows and games."""
     spark, name = warehouse.spark, warehouse.catalog_name(table)
     details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
-    tally = spark.table(name).groupBy(*table.names).count()
-    return tally.select(
+    games = count_rows(spark.table(name).select(*table.names), "appid")
+    return games.select(
         F.lit(table.layer).alias("layer"),
         F.lit(table.name).alias("table_name"),
         F.lit(details["Provider"].lower()).alias("file_format"),
-        F.coalesce(F.sum("count"), F.lit(0)).alias("row_count"),
-        F.count("*").alias("distinct_rows"),
-        F.count_distinct("appid").alias("games"),
+        F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"),
+        F.coalesce(F.sum("distinct_rows"), F.lit(0)).alias("distinct_rows"),
+        F.count("appid").alias("games"),
     )
 
 
@@ -76,4 +77,5 @@ def migrate_warehouse(
     side_by_side(spark, *[partial(copy_table, target, table, rows) for table, rows in sources.items()])
     build_silver_achievements(spark, in_catalog, target, rule)
     build_gold(target, target.catalog_name(SILVER_ACHIEVEMENTS))
-    return reduce(DataFrame.union, [table_profile(target, table) for table in _COPIED + _REBUILT])
+    profiles = side_by_side(spark, *[partial(table_profile, target, table) for table in _COPIED + _REBUILT])
+    return reduce(DataFrame.union, profiles)
