@@ -8,10 +8,12 @@ from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta, timezone
 from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -134,6 +136,20 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def counting_reads(spark: SparkSession, table: Table) -> Iterator[Accumulator]:
+    """Count the rows that tasks read from a table's folders in any warehouse."""
+    reads, read_folder = spark.sparkContext.accumulator(0), Warehouse._read_folder
+    count_row = F.udf(lambda: reads.add(1) or True, "boolean").asNondeterministic()
+
+    def counted(warehouse: Warehouse, wanted: Table, folder: str) -> DataFrame:
+        rows = read_folder(warehouse, wanted, folder)
+        return rows.where(count_row()) if wanted == table else rows
+
+    with patch.object(Warehouse, "_read_folder", counted):
+        yield reads
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """All rows as tuples in a fixed order, with nulls first and timestamps in UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

Reuse results within an update of the layers

Symptom: recover_failed_writes read 121.1 million rows to update the tables of a 4.1 million row bronze.
Evidence: The weekly history scanned bronze five times, each retried write recomputed it or silver's games, and a load was read again to find its first week.
Fix: Compute each of these once per update: history comes from stored weekly totals (two scans of bronze), retries reuse the finished weeks and games, and the first week is noted while the load is written.
Effect: at 1 GB of input CPU 1457 -> 1096 s, shuffle 5.84 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 4.71 -> 3.36 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 7247 -> 4925 s, shuffle 53.70 -> 33.19 GB, spill 7.14 -> 2.87 GB, read 32.66 -> 23.96 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 906 -> 940 MB; with hot keys, at 1 GB of input CPU 1612 -> 1187 s, shuffle 7.62 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 5.77 -> 4.27 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from trophylake.functions.utc import utc_week
 from trophylake.operators.skew import hot_keys, join_spread
 from trophylake.plans.gold import game_summary
-from trophylake.plans.silver import played_rows, silver_rows
+from trophylake.plans.silver import is_played, played_rows, silver_rows
 from trophylake.settings import DEFAULT_RULE, SilverRule
 from trophylake.sources.inputs import read_input
+from trophylake.sources.storage import materialize
 from trophylake.sources.warehouse import Warehouse
 from trophylake.tables import BRONZE_ACHIEVEMENTS, Table
 
@@ -22,28 +23,31 @@ WEEKLY_SUMMARY = Table(
     "week_start date",
 )
 
+_TITLE = ["appid", "game_name"]
+
 
 def weekly_summaries(achievements: DataFrame, rule: SilverRule = DEFAULT_RULE) -> DataFrame:
     """The summary at the end of every week in which anything was pulled.
 
-    Rows are reduced once, to totals per title and week, and those are accumulated; the history is
-    not summarised anew for each week. Windows and the list of weeks are bounded by the calendar.
+    Rows are reduced once, to stored totals per title and week, and those are accumulated; the history
+    is not summarised anew for each week. Windows and the list of weeks are bounded by the calendar.
     """
-    dated = achievements.withColumn("week", utc_week("pulled_at"))
-    played = played_rows(dated, rule)
+    totals = materialize(_weekly_totals(achievements, rule))
+    played = totals.where(F.col("appid").isNotNull())
 
+    # A game is admitted in the one week that brings it up to the rows needed.
+    needed = max(rule.min_achievements, 1)
     rows_so_far = F.sum("count").over(Window.partitionBy("appid").orderBy("week"))
     admissions = (
         played.groupBy("appid", "week")
-        .count()
+        .agg(F.sum("row_count").alias("count"))
         .withColumn("rows_so_far", rows_so_far)
-        .where(F.col("rows_so_far") >= rule.min_achievements)
-        .groupBy("appid")
-        .agg(F.min("week").alias("admitted"))
+        .where((F.col("rows_so_far") >= needed) & (F.col("rows_so_far") - F.col("count") < needed))
+        .select("appid", F.col("week").alias("admitted"))
     )
     standings = join_spread(_standings(played), admissions, ["appid"], hot=hot_keys(played, ["appid"]))
 
-    all_weeks = dated.select("week").distinct().agg(F.collect_list("week")).scalar()
+    all_weeks = totals.agg(F.collect_set("week")).scalar()
     weeks_in_force = F.filter(
         "all_weeks",
         lambda week: (week >= F.greatest("week", "admitted")) & F.coalesce(week < F.col("next_week"), F.lit(True)),
@@ -81,20 +85,23 @@ def backfill_weekly_summary(
     return warehouse.read(WEEKLY_SUMMARY).select("week_start", *WEEKLY_SUMMARY.names)
 
 
-def _standings(played: DataFrame) -> DataFrame:
-    """A title's summary after each ``week`` in which it got rows; it holds until ``next_week``."""
-    title = ["appid", "game_name"]
+def _weekly_totals(achievements: DataFrame, rule: SilverRule) -> DataFrame:
+    """What each ``week`` added to each title. Rows that are not played only mark their week, under a null ``appid``."""
+    dated = achievements.withColumn("week", utc_week("pulled_at"))
     debuts = (
-        played.where(F.col("achievement_name").isNotNull())
-        .groupBy(*title, "achievement_name")
+        played_rows(dated, rule)
+        .where(F.col("achievement_name").isNotNull())
+        .groupBy(*_TITLE, "achievement_name")
         .agg(F.min("week").alias("week"))
-        .select(*title, "week", F.lit(True).alias("is_debut"))
+        .select(*_TITLE, "week", F.lit(True).alias("is_debut"))
     )
-    weeks = (
-        played.select(*title, "week", "percentage")
+    title_if_played = [F.when(is_played(rule), F.col(name)).alias(name) for name in _TITLE]
+    return (
+        dated.select(*title_if_played, "week", "percentage")
         .unionByName(debuts, allowMissingColumns=True)
-        .groupBy(*title, "week")
+        .groupBy(*_TITLE, "week")
         .agg(
+            (F.count("*") - F.count("is_debut")).alias("row_count"),
             F.count("is_debut").alias("debuts"),
             F.sum("percentage").alias("total"),
             F.count("percentage").alias("known"),
@@ -102,9 +109,13 @@ def _standings(played: DataFrame) -> DataFrame:
             F.max("percentage").alias("highest"),
         )
     )
-    so_far = Window.partitionBy(*title).orderBy("week")
-    return weeks.select(
-        *title,
+
+
+def _standings(totals: DataFrame) -> DataFrame:
+    """A title's summary after each ``week`` in which it got rows; it holds until ``next_week``."""
+    so_far = Window.partitionBy(*_TITLE).orderBy("week")
+    return totals.select(
+        *_TITLE,
         "week",
         F.lead("week").over(so_far).alias("next_week"),
         F.sum("debuts").over(so_far).alias("total_achievements"),

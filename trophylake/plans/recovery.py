@@ -7,22 +7,27 @@ failed can simply be made again.
 import logging
 from collections.abc import Callable
 from datetime import date
+from functools import cache
+from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from trophylake.functions.utc import utc_week
 from trophylake.plans.backfill import WEEKLY_SUMMARY, weekly_summaries
 from trophylake.plans.run_metrics import report
-from trophylake.plans.silver import build_silver
+from trophylake.plans.silver import build_silver, silver_rows
 from trophylake.settings import DEFAULT_RULE, SilverRule
+from trophylake.sources.storage import materialize, release
 from trophylake.sources.warehouse import Warehouse
 from trophylake.tables import BRONZE_ACHIEVEMENTS, SILVER_ACHIEVEMENTS, Table
 
 log = logging.getLogger(__name__)
 
+T = TypeVar("T")
+
 ATTEMPTS = 3
 
 
@@ -39,13 +44,14 @@ def update_layers(
 
     By default that is the week of the load's earliest row. The load is one segment of bronze, so
     making it again doubles nothing. Each failure is passed to ``on_failure`` and the write is
-    retried; the last of ``attempts`` failures is raised.
+    retried; the last of ``attempts`` failures is raised. A retry reuses the games of silver and the
+    weeks of history if an earlier attempt got as far as computing them.
     """
 
-    def persistently(table: Table, write: Callable[[], object]) -> None:
+    def persistently(table: Table, write: Callable[[], T]) -> T:
         for attempt in range(1, attempts + 1):
             try:
-                write()
+                result = write()
                 break
             except (PySparkException, Py4JJavaError) as error:
                 log.warning("attempt %d to write %s.%s failed", attempt, table.layer, table.name)
@@ -54,14 +60,28 @@ def update_layers(
                 if attempt == attempts:
                     raise
         failures[f"{table.layer}.{table.name}"] = attempt - 1
+        return result
+
+    def add_load() -> date | None:
+        """Returns the first week to replace. Unless it is given, it is noted while the load is written."""
+        seen = Observation()
+        load = rows if first_week else rows.observe(seen, utc_week(F.min("pulled_at")).alias("week"))
+        warehouse.replace_partition(BRONZE_ACHIEVEMENTS, load_name, load)
+        return first_week or seen.get["week"]
+
+    @cache
+    def bronze() -> DataFrame:
+        return warehouse.read(BRONZE_ACHIEVEMENTS)
 
-    def replace_weeks() -> None:
-        since = F.lit(first_week) if first_week else rows.agg(F.min(utc_week("pulled_at"))).scalar()
-        weeks = weekly_summaries(warehouse.read(BRONZE_ACHIEVEMENTS), rule).where(F.col("week_start") >= since)
-        warehouse.replace_partitions(WEEKLY_SUMMARY, weeks.hint("rebalance", "week_start"))
+    @cache
+    def weeks_from(week: date | None) -> DataFrame:
+        weeks = weekly_summaries(bronze(), rule).where(F.col("week_start") >= F.lit(week))
+        return materialize(weeks.hint("rebalance", "week_start"))
 
     failures: dict[str, int] = {}
-    persistently(BRONZE_ACHIEVEMENTS, lambda: warehouse.replace_partition(BRONZE_ACHIEVEMENTS, load_name, rows))
-    persistently(SILVER_ACHIEVEMENTS, lambda: build_silver(warehouse, warehouse.read(BRONZE_ACHIEVEMENTS), rule))
-    persistently(WEEKLY_SUMMARY, replace_weeks)
+    silver_once = cache(silver_rows)
+    since = persistently(BRONZE_ACHIEVEMENTS, add_load)
+    persistently(SILVER_ACHIEVEMENTS, lambda: build_silver(warehouse, bronze(), rule, silver_once))
+    persistently(WEEKLY_SUMMARY, lambda: warehouse.replace_partitions(WEEKLY_SUMMARY, weeks_from(since)))
+    release(weeks_from(since))
     report(warehouse, "failed_writes", failures)

@@ -1,5 +1,7 @@
 """The silver layer: achievements of games that people play and that have enough achievements."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,9 +40,17 @@ def silver_rows(achievements: DataFrame, rule: SilverRule = DEFAULT_RULE, only:
     return join_aggregate(played, silver_games(achievements, rule).select("appid"), ["appid"], "left_semi")
 
 
-def build_silver(warehouse: Warehouse, achievements: DataFrame, rule: SilverRule = DEFAULT_RULE) -> DataFrame:
-    """Overwrite the silver table and return its stored rows."""
-    return warehouse.overwrite(SILVER_ACHIEVEMENTS, silver_rows(achievements, rule))
+def build_silver(
+    warehouse: Warehouse,
+    achievements: DataFrame,
+    rule: SilverRule = DEFAULT_RULE,
+    choose_rows: Callable[[DataFrame, SilverRule], DataFrame] = silver_rows,
+) -> DataFrame:
+    """Overwrite the silver table and return its stored rows.
+
+    A caller that may repeat the write passes a memoised ``silver_rows``, so that the games are counted only once.
+    """
+    return warehouse.overwrite(SILVER_ACHIEVEMENTS, choose_rows(achievements, rule))
 
 
 def build_silver_achievements(
