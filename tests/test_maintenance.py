@@ -1,5 +1,6 @@
 """Jobs that change stored tables must be safe to stop, repeat and replay."""
 
+import math
 from collections import Counter
 from dataclasses import replace
 from datetime import timedelta
@@ -9,11 +10,23 @@ from unittest.mock import patch
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, at, call, frame, list_body, metrics_of, pull, rows_of, run_sql, write_tables
+from tests.support import (
+    assert_same_rows,
+    at,
+    call,
+    counting_reads,
+    frame,
+    list_body,
+    metrics_of,
+    pull,
+    rows_of,
+    run_sql,
+    write_tables,
+)
 from trophylake import SilverRule, Warehouse
 from trophylake.plans.backfill import backfill_weekly_summary
 from trophylake.plans.cleaning import validate
-from trophylake.plans.compaction import RowCountMismatch, compact_by_week
+from trophylake.plans.compaction import RowCountMismatch, compact_by_week, weekly_layout
 from trophylake.plans.incremental import SILVER_BY_LOAD, apply_load, refresh_gold_incrementally
 from trophylake.plans.merges import merge_achievement_lists, upsert_catalog, upsert_player_counts
 from trophylake.plans.restartable import LoadStopped, load_achievements_in_batches
@@ -158,6 +171,41 @@ def test_compaction_changes_no_row_and_sizes_each_week(warehouse, achievements):
     assert dict(rows_of(segments)) == {f"week-{week.week_start}": week.row_count for week in layout}
 
 
+def test_compaction_reads_the_old_files_twice_and_the_new_ones_once(spark, warehouse, achievements):
+    replace(warehouse, rows_per_file=100).append_partition(BRONZE_ACHIEVEMENTS, "flushes", achievements)
+    with counting_reads(spark, BRONZE_ACHIEVEMENTS) as reads:
+        compact_by_week(warehouse).collect()
+    assert reads.value == 3 * achievements.count()
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+def test_compaction_reports_nulls_and_copies_as_a_scan_of_the_table_does(spark, warehouse, file_format):
+    copies = pull(10, {"A": math.nan, "": 0.0, None: None}) * 2 + pull(10, {"": -0.0})
+    spread = [(appid, None, "A", 1.0, None, at(7)) for appid in range(29)]
+    rows = frame(spark, BRONZE_ACHIEVEMENTS, copies + spread + pull(None, {"A": 1}, at(microseconds=-1)) * 2)
+    warehouse = replace(warehouse, file_format=file_format)
+    warehouse.append_partition(BRONZE_ACHIEVEMENTS, "flushes", rows)
+
+    layout = compact_by_week(warehouse, rows_per_file=15)
+
+    assert rows_of(layout) == [(at(-7).date(), 2, 1, 0, 1), (at(0).date(), 7, 3, 1, 1), (at(7).date(), 29, 29, 29, 2)]
+    assert_same_rows(layout, weekly_layout(warehouse))
+
+
+@pytest.mark.parametrize("kept", ["achievement_name = 'A'", "false"])
+def test_compaction_keeps_the_old_table_if_the_rewrite_loses_rows(spark, warehouse, kept):
+    rows = frame(spark, BRONZE_ACHIEVEMENTS, pull(10, {"A": 1, "B": 2}))
+    warehouse.append_partition(BRONZE_ACHIEVEMENTS, "first", rows)
+    overwrite = Warehouse.overwrite
+
+    def overwrite_with_a_loss(self, table, arranged, check):
+        return overwrite(self, table, arranged.where(kept), check)
+
+    with patch.object(Warehouse, "overwrite", overwrite_with_a_loss), pytest.raises(RowCountMismatch):
+        compact_by_week(warehouse)
+    assert rows_of(warehouse.read(BRONZE_ACHIEVEMENTS).groupBy("segment").count()) == [("first", 2)]
+
+
 def test_compaction_keeps_the_old_table_if_rows_arrive_meanwhile(spark, warehouse):
     rows = frame(spark, BRONZE_ACHIEVEMENTS, pull(10, {"A": 1, "B": 2}))
     warehouse.append_partition(BRONZE_ACHIEVEMENTS, "first", rows)

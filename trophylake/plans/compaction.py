@@ -1,6 +1,7 @@
 """Rewriting the many small files that frequent appends leave behind into a few large ones per week."""
 
 import math
+from collections import Counter
 from dataclasses import replace
 from itertools import accumulate
 
@@ -28,31 +29,43 @@ def compact_by_week(
     not hold up the job. Run it between loads: a load that is repeated afterwards no longer finds
     its segment to replace.
     """
-    week_segment = F.concat(F.lit("week-"), utc_week("pulled_at").cast("string"))
 
     def by_week() -> DataFrame:
-        return warehouse.read(table).withColumn("segment", week_segment)
+        return warehouse.read(table).withColumn("segment", _week_segment(utc_week("pulled_at")))
 
     def check(rewritten: DataFrame) -> None:
-        # The old table is listed and counted anew, which also catches an append during the rewrite.
-        old, new = _rows_per_segment(by_week()), _rows_per_segment(rewritten)
+        nonlocal layout
+        # One pass over the new files serves the check and the result, which has one row per week.
+        layout = warehouse.spark.createDataFrame(weekly_layout(warehouse, table, rewritten).toArrow())
+        new = dict(layout.select(_week_segment(F.col("week_start")), "row_count").collect())
+        # The old table is listed anew, which catches an append during the rewrite. The same files need no new count.
+        old = counted if warehouse.holds(table, rows) else _rows_per_segment(by_week())
         if old != new:
             raise RowCountMismatch(f"rows per week are {old} but would become {new}")
 
-    rows = by_week()
-    files = {week: math.ceil(count / rows_per_file) for week, count in _rows_per_segment(rows).items()}
-    if files:
-        first_files = dict(zip(files, accumulate(files.values(), initial=0)))
-        # The rows of a pull stay together, which keeps files small without a sort.
-        file_no = _of_segment(first_files) + scatter(["appid", "pulled_at"], _of_segment(files))
-        arranged = rows.withColumn("file_no", file_no).repartitionById(sum(files.values()), "file_no")
-        replace(warehouse, rows_per_file=0).overwrite(table, arranged, check)
-    return weekly_layout(warehouse, table)
-
+    rows, layout = by_week(), None
+    counted = _rows_per_segment(rows)
+    if not counted:
+        return weekly_layout(warehouse, table)
+    files = {week: math.ceil(count / rows_per_file) for week, count in counted.items()}
+    first_files = dict(zip(files, accumulate(files.values(), initial=0)))
+    # The rows of a pull stay together, which keeps files small without a sort.
+    file_no = _of_segment(first_files) + scatter(["appid", "pulled_at"], _of_segment(files))
+    arranged = rows.withColumn("file_no", file_no).repartitionById(sum(files.values()), "file_no")
+    replace(warehouse, rows_per_file=0).overwrite(table, arranged, check)
+    return layout
+
+
+def weekly_layout(
+    warehouse: Warehouse, table: Table = BRONZE_ACHIEVEMENTS, rewritten: DataFrame | None = None
+) -> DataFrame:
+    """Per week of a stored bronze table: its rows, distinct rows, games and data files.
 
-def weekly_layout(warehouse: Warehouse, table: Table = BRONZE_ACHIEVEMENTS) -> DataFrame:
-    """Per week of a stored bronze table: its rows, distinct rows, games and data files."""
-    stored, week = warehouse.read(table), utc_week("pulled_at").alias("week_start")
+    ``rewritten`` is a version of the table with one segment per week, to describe instead of the
+    current one. Its folders tell each file's week, so its rows are read only once.
+    """
+    stored = warehouse.read(table) if rewritten is None else rewritten
+    week = utc_week("pulled_at").alias("week_start")
     contents = (
         stored.groupBy(*table.names)
         .count()
@@ -63,12 +76,21 @@ def weekly_layout(warehouse: Warehouse, table: Table = BRONZE_ACHIEVEMENTS) -> D
             F.count_distinct("appid").alias("games"),
         )
     )
+    if rewritten is not None:
+        listed = Counter(file.split("/")[-2].removeprefix("segment=") for file in rewritten.inputFiles())
+        segments = contents.withColumn("segment", _week_segment(F.col("week_start")))
+        return segments.select(*contents.columns, _of_segment(listed).cast("bigint").alias("file_count"))
     files = stored.select(week, "_metadata.file_path").distinct().groupBy("week_start").count()
     return contents.join(files.withColumnRenamed("count", "file_count"), "week_start")
 
 
+def _week_segment(week_start: Column) -> Column:
+    return F.concat(F.lit("week-"), week_start.cast("string"))
+
+
 def _of_segment(numbers: dict[str, int]) -> Column:
-    return F.map_from_arrays(F.lit(list(numbers)), F.lit(list(numbers.values())))[F.col("segment")]
+    segments = F.lit(list(numbers)).cast("array<string>")
+    return F.map_from_arrays(segments, F.lit(list(numbers.values())))[F.col("segment")]
 
 
 def _rows_per_segment(rows: DataFrame) -> dict[str, int]:
