@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support import at, frame, rows_of
 from trophylake import Warehouse
+from trophylake.operators.distinct import count_rows
 from trophylake.plans.migration import CopyDiffers, copy_table, table_profile
 from trophylake.tables import BRONZE_ACHIEVEMENTS, BRONZE_PLAYER_COUNTS
 
@@ -53,6 +54,22 @@ def test_checking_and_counting_a_table_shuffle_about_what_its_files_hold(spark,
     assert max(checking / 2, counting) < 1.5 * stored
 
 
+def test_a_table_ordered_by_percentage_is_counted_as_cheaply_as_one_ordered_by_game(spark):
+    rows = spark.range(0, 100_000, 1, 1).selectExpr(
+        "nullif(id % 1000, 0) AS appid",
+        "concat('Game ', md5(string(id % 1000))) AS game_name",
+        "pmod(xxhash64(id), 1000) / 10 AS percentage",
+    )
+    counts = []
+
+    def shuffled(*order: str) -> int:
+        ordered = rows.sortWithinPartitions(*order)
+        return bytes_shuffled(spark, lambda: counts.append(rows_of(count_rows(ordered, "appid"))))
+
+    assert shuffled("percentage") < 1.1 * shuffled("appid", "percentage")
+    assert counts[0] == counts[1] == rows_of(rows.groupBy("appid").agg(F.count("*"), F.count_distinct("percentage")))
+
+
 @pytest.mark.parametrize(
     ("written", "differing"),
     [

@@ -19,6 +19,8 @@ from trophylake.operators.skew import hot_keys, is_hot, rows_per_task, shuffle_p
 
 # A task holds about this many times ``rows_per_task`` rows uncompressed, whatever the size of the table.
 _SHARES_IN_MEMORY = 4
+# The usual level of zstd. Arrow would take level 1, which is hardly faster and misses many repeats.
+_ZSTD_LEVEL = 3
 
 
 def count_rows(rows: DataFrame, key: str, weight: str | None = None) -> DataFrame:
@@ -39,13 +41,14 @@ def count_rows(rows: DataFrame, key: str, weight: str | None = None) -> DataFram
         return sums.drop_columns("_weight_sum").append_column("_weight", sums["_weight_sum"])
 
     def parcels(held: list[pa.Table]) -> pa.RecordBatch:
-        table = pa.concat_tables(held).sort_by("_bucket")
+        # Side by side, the rows of a key compress well in whatever order the table is stored.
+        table = pa.concat_tables(held).sort_by([("_bucket", "ascending"), (key, "ascending")])
         found, starts, sizes = np.unique(table["_bucket"].to_numpy(), return_index=True, return_counts=True)
         table, packed = table.drop_columns("_bucket"), []
         for start, size in zip(starts, sizes):
             sink = pa.BufferOutputStream()
             bare = {"use_dictionary": False, "write_statistics": False, "store_schema": False}
-            pq.write_table(table.slice(start, size), sink, compression="zstd", **bare)
+            pq.write_table(table.slice(start, size), sink, compression="zstd", compression_level=_ZSTD_LEVEL, **bare)
             packed.append(sink.getvalue().to_pybytes())
         return pa.record_batch([pa.array(found), pa.array(packed)], names=["_bucket", "parcel"])
 
